@@ -1,3 +1 @@
 """Football ratings, form, predictions and reports for many leagues at once, on Spark."""
-
-__version__ = "0.1.0"

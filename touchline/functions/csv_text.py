@@ -4,11 +4,12 @@ Spark's CSV reader lines files up by position and needs one layout per read. Dow
 their own header, so they are split here and their fields are looked up by name.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_BYTE_ORDER_MARK = "\ufeff"
-_FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
+_QUOTED_TEXT = r'(?<=")(?:[^"]++|"")*+(?=",)'
+_PLAIN_TEXT = r'(?<!")[^,]*+'
+_FIELD_AND_COMMA = f'"?({_PLAIN_TEXT}|{_QUOTED_TEXT})"?,'
 _COUNT = r"\A[0-9]{1,9}\z"
 _DECIMAL = r"\A[0-9]+(?:\.[0-9]+)?\z"
 _DAY_FIRST = r"\A[0-9]{1,2}/[0-9]{1,2}/(?:[0-9]{2}|(?!0000)[0-9]{4})\z"
@@ -16,54 +17,61 @@ _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def lines(body: Column) -> Column:
-    """The lines of a file, without its byte-order mark and its LF or CRLF endings."""
-    text = F.when(body.startswith(_BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
-    return F.split(F.regexp_replace(text, r"\r?\n\z|\r\z", ""), r"\r?\n")
+    """The lines of a file without their LF or CRLF endings, followed by empty ones."""
+    ended = F.concat(body, F.lit("\n"))
+    return F.split(F.replace(ended, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
-def raw_fields(line: Column) -> Column:
-    """The fields of one line, with any quotes still on them."""
+def split_line(line: Column) -> Column:
+    """The fields of one line without their enclosing quotes. Inner quotes are still doubled."""
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
 
 
-def unquote(field: Column) -> Column:
-    """The text of a raw field."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
-
-
 def header_cells(body: Column, line_no: int) -> Column:
-    """The texts of the fields of a header line, or null if the file has no such line."""
-    header_lines = lines(F.substring_index(body, "\n", line_no + 1))
-    return F.transform(raw_fields(F.get(header_lines, line_no - 1)), unquote)
+    """The texts in a header line, after any byte-order mark; null if the file has no such line."""
+    head = F.regexp_replace(F.substring_index(body, "\n", line_no + 1), r"\A\uFEFF|\r?\n?\z", "")
+    return F.transform(split_line(F.get(F.split(head, r"\r?\n"), line_no - 1)), _unescape)
 
 
-def records(body: Column) -> Column:
-    """Generator: a row per line with its 0-based ``index`` and raw ``fields``; nulls for no body.
+def records(files: DataFrame, *keep: str) -> DataFrame:
+    """A row per line of each ``body``: the ``keep`` columns, ``line_no``, ``is_blank`` and ``fields``.
 
-    Splitting inside the generator keeps later filters from repeating the split.
+    ``fields`` holds the line's fields at the file's ``positions``, in that order, with null for any
+    that is absent. A null body gives one row of nulls.
     """
-    return F.posexplode_outer(F.transform(lines(body), raw_fields)).alias("index", "fields")
+
+    def aligned(fields: Column) -> Column:
+        return F.transform("positions", lambda position: F.get(fields, position))
+
+    # Made by a generator, the fields are split once rather than again inside each later filter.
+    fields = F.explode_outer(F.transform(F.array(split_line(F.col("line"))), aligned))
+    numbered = F.posexplode_outer(lines(F.col("body"))).alias("index", "line")
+    return files.select(*keep, "positions", numbered).select(
+        *keep,
+        (F.col("index") + 1).alias("line_no"),
+        (F.col("line") == "").alias("is_blank"),
+        fields.alias("fields"),
+    )
 
 
-def field_at(fields: Column, position: Column) -> Column:
-    """The text of the raw field at a 1-based position; null if it is 0 or past the end."""
-    return unquote(F.get(fields, position.cast("int") - 1))
+def position_of(header: Column | str, name: str) -> Column:
+    """The 0-based position of the first header cell with this name, or -1."""
+    return F.array_position(header, name).cast("int") - 1
 
 
-def parse_text(text: Column) -> Column:
-    """Text as it is, or null if it is empty."""
-    return F.nullif(text, F.lit(""))
+def parse_text(field: Column) -> Column:
+    """A field's text, untrimmed, or null if it is empty."""
+    return F.when(field != "", _unescape(field))
 
 
 def parse_count(text: Column) -> Column:
     """One to nine digits as an integer; anything else is null."""
-    return F.when(text.rlike(_COUNT), text.try_cast("int"))
+    return F.when(text.rlike(_COUNT), text.cast("int"))
 
 
 def parse_decimal(text: Column) -> Column:
     """Digits with an optional decimal fraction as a double; anything else is null."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return F.when(text.rlike(_DECIMAL), text.cast("double"))
 
 
 def parse_match_date(text: Column) -> Column:
@@ -78,6 +86,10 @@ def parse_match_date(text: Column) -> Column:
     )
 
 
+def _unescape(field: Column) -> Column:
+    return F.replace(field, F.lit('""'), F.lit('"'))
+
+
 PARSERS = {
     "string": parse_text,
     "int": parse_count,

@@ -49,6 +49,11 @@ def count_outcome(code: str) -> Column:
     return F.count_if(F.col("ftr") == code)
 
 
+def class_counts() -> Column:
+    """Aggregate: ``class_counts``, the number of rows with each result, in class order."""
+    return F.array(*map(count_outcome, OUTCOMES)).alias("class_counts")
+
+
 def leading_outcome(away: Column, draw: Column, home: Column) -> Column:
     """The result code with the greatest value; ties go to A, then D. Null for null values."""
     best = F.greatest(away, draw, home)

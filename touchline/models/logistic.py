@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.results import OUTCOMES, PROBABILITY_OF
+from touchline.functions.results import OUTCOMES, PROBABILITY_OF, class_counts
 from touchline.models.newton import MAX_ITERATIONS
 from touchline.models.scaling import Scaling, moments, require_features
 from touchline.schemas import MATCH_FEATURES
@@ -60,11 +60,11 @@ class LogisticModel:
 
 def fit_logistic(train: DataFrame, penalty: float = 1.0) -> LogisticModel | None:
     """Fit one model with MLlib; None without rows. A class absent from them gets probability 0."""
-    summary = train.agg(*moments(MATCH_FEATURES), F.collect_set("ftr").alias("seen")).first()
+    summary = train.agg(*moments(MATCH_FEATURES), class_counts()).first()
     scaling = Scaling.combine(MATCH_FEATURES, [summary])
     if scaling is None:
         return None
-    seen = [code for code in OUTCOMES if code in summary["seen"]]
+    seen = [code for code, count in zip(OUTCOMES, summary["class_counts"]) if count]
     no_weights = [0.0] * len(MATCH_FEATURES)
     fitted = {seen[0]: [*no_weights, 0.0]}
     if len(seen) > 1:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.results import OUTCOMES, class_index, count_outcome
+from touchline.functions.results import class_counts, class_index
 from touchline.models import evaluation, newton
 from touchline.models.logistic import MODEL_TYPE, model_of, score_with_own_model
 from touchline.models.scaling import Scaling, moments
@@ -44,8 +44,7 @@ def fit_before(rows: DataFrame, period: str, cutoffs: Sequence) -> DataFrame:
     """Per ascending cutoff: ``n_train``, the rows of earlier periods, and their ``model`` or null."""
     first_use = sum(((F.col(period) >= cutoff).cast("int") for cutoff in cutoffs), F.lit(0))
     train = rows.withColumn("first_use", first_use).where(F.col("first_use") < len(cutoffs))
-    class_counts = F.array(*map(count_outcome, OUTCOMES)).alias("class_counts")
-    summaries = train.groupBy("first_use").agg(class_counts, *moments(MATCH_FEATURES)).collect()
+    summaries = train.groupBy("first_use").agg(class_counts(), *moments(MATCH_FEATURES)).collect()
 
     scalings, searches = {}, {}
     for number in range(len(cutoffs)):

@@ -9,6 +9,12 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot league's join partition even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer generated method, and runs it several times more slowly.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Rows sent to Python are short, so the row limit bounds a batch and it need not be weighed.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+    # Stages and micro-batches repeat the same plans; keep their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions import csv_text
 from touchline.operators.ordered import number_in_slices
-from touchline.schemas import INPUT_TABLES
+from touchline.schemas import INPUT_TABLES, PAIRING
 from touchline.sources import files, tables
 
 
@@ -63,19 +63,12 @@ def _decoded(content: Column) -> Column:
 
 
 def _fixtures(csv_files: DataFrame) -> DataFrame:
-    def team(header: str) -> Column:
-        position = F.array_position("header", header)
-        return csv_text.parse_text(csv_text.field_at(F.col("fields"), position))
-
+    header = csv_text.header_cells(F.col("body"), 1)
+    positions = F.array(*(csv_text.position_of(header, name) for name in ("HomeTeam", "AwayTeam")))
     pairings = (
-        csv_files.withColumn("header", csv_text.header_cells(F.col("body"), 1))
-        .select("stem", "header", csv_text.records(F.col("body")))
-        .where((F.col("index") > 0) & (F.col("fields") != F.array(F.lit(""))))
-        .select(
-            F.col("stem").alias("league"),
-            "index",
-            team("HomeTeam").alias("home_team"),
-            team("AwayTeam").alias("away_team"),
-        )
+        csv_text.records(csv_files.withColumn("positions", positions), "stem")
+        .where((F.col("line_no") > 1) & ~F.col("is_blank"))
+        .select("line_no", "stem", *(csv_text.parse_text(F.get("fields", side)) for side in (0, 1)))
+        .toDF("line_no", *PAIRING)
     )
-    return number_in_slices(pairings, [], ["league", "index"], "fixture_id")
+    return number_in_slices(pairings, [], ["league", "line_no"], "fixture_id")
