@@ -20,7 +20,7 @@ def test_a_stopped_run_resumes_and_new_input_redoes_only_what_depends_on_it(
     spark, data_dir, store, tmp_path, monkeypatch, caplog, capsys
 ):
     def count(query):
-        return database_over(data_dir).sql(f"SELECT count(*) FROM ({query})").fetchone()[0]
+        return database_over(data_dir).sql(f"SELECT count(*) FROM ({query})").fetchall()[0][0]
 
     for name in ("season_files", "player_files", "upcoming_fixtures"):
         land(tmp_path, name, stored_rows(data_dir, name))
