@@ -19,12 +19,18 @@ OUTCOME_MODEL = "outcome_model"
 _MODEL_KINDS = {kind.name: kind for kind in (LogisticModel, OutcomeForest)}
 
 
-def train_outcome_model(store: TableStore) -> outcome.Contest:
-    """Fit both classifiers on the stored ``features`` and save the better one as it is."""
+def split_features(store: TableStore) -> SeasonSplit:
+    """The training and test sets of the stored ``features``; their sizes and seasons are reported."""
     split = SeasonSplit.latest(store.read("features"))
-    contest = outcome.hold_contest(split)
     with store.commit() as commit:
         report(commit, "split", split.sizes())
+    return split
+
+
+def train_outcome_model(store: TableStore) -> outcome.Contest:
+    """Fit both classifiers on the stored ``features`` and save the better one as it is."""
+    contest = outcome.hold_contest(split_features(store))
+    with store.commit() as commit:
         report(commit, "outcome models", contest.standings())
         report(commit, "class scores", contest.classification_report())
         report(commit, "confusion matrix", contest.confusion_matrix())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from touchline.functions.arithmetic import total
 from touchline.functions.results import OUTCOMES, class_index, count_outcome
 from touchline.models import evaluation, newton
-from touchline.models.logistic import MODEL_TYPE, fit_logistic, score_with_own_model
+from touchline.models.logistic import MODEL_TYPE, fit_logistic, score_by_group
 from touchline.operators.skew import by_group_size
 from touchline.schemas import MATCH_FEATURES
 from touchline.sources.tables import small_table
@@ -51,7 +51,7 @@ def judge_league_models(features: DataFrame, splits: DataFrame, models: DataFram
     """Each league's scores on its test season; null for a league without a model."""
     test = features.join(splits, "league").where(F.col("season") == F.col("test_season"))
     return (
-        score_with_own_model(test.join(models, "league", "left"))
+        score_by_group(test, models, "league")
         .groupBy(splits.columns)
         .agg(F.count("*").alias("n_test"), *evaluation.probability_scores())
         .select(

@@ -46,7 +46,7 @@ class LogisticModel:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``p_home``, ``p_draw`` and ``p_away``; they are null where a feature is."""
         model = F.struct(*(F.lit(value).alias(field) for field, value in asdict(self).items()))
-        return score_with_own_model(rows.withColumn("model", model), self.features)
+        return _with_probabilities(_with_weights(rows.withColumn("model", model), self.features), self.features)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model into a new folder."""
@@ -93,27 +93,29 @@ def model_of(scaling: Scaling, coefficients: Sequence[Sequence[float]]) -> Logis
     )
 
 
-def score_with_own_model(rows: DataFrame, features: Sequence[str] = MATCH_FEATURES) -> DataFrame:
-    """Replace each row's ``model`` (of ``MODEL_TYPE``, or null) with the probabilities it gives."""
-    require_features(rows, features)
-    kept = [name for name in rows.columns if name != "model"]
-    standardised = {
-        f"input_{i}": F.expr(f"(`{name}` - model.means[{i}]) / model.deviations[{i}]")
-        for i, name in enumerate(features)
-    }
-    inputs = list(enumerate([*standardised, "1"]))
-    scores = {
-        f"score_{code}": F.expr(" + ".join(f"model.coefficients[{c}][{i}] * {x}" for i, x in inputs))
-        for c, code in enumerate(OUTCOMES)
-    }
+def score_by_group(rows: DataFrame, models: DataFrame, key: str) -> DataFrame:
+    """Score each row with the ``model`` (of ``MODEL_TYPE``) listed for its ``key``, if there is one."""
+    return _with_probabilities(rows.join(_with_weights(models, MATCH_FEATURES), key, "left"), MATCH_FEATURES)
+
+
+def _with_weights(models: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Replace ``model`` with plain columns that apply to unscaled features."""
+    weights, inputs = [], range(len(features))
+    for row, code in enumerate(OUTCOMES):
+        slopes = [f"model.coefficients[{row}][{i}] / model.deviations[{i}]" for i in inputs]
+        shift = " + ".join(f"{slopes[i]} * model.means[{i}]" for i in inputs)
+        weights += [f"{slopes[i]} AS weight_{code}{i}" for i in inputs]
+        weights += [f"model.coefficients[{row}][{len(inputs)}] - ({shift}) AS weight_{code}"]
+    return models.selectExpr("* EXCEPT (model)", *weights)
+
+
+def _with_probabilities(weighted: DataFrame, features: Sequence[str]) -> DataFrame:
+    require_features(weighted, features)
+    scores, weights = {}, []
+    for code in OUTCOMES:
+        terms = {f"weight_{code}{i}": f"`{name}`" for i, name in enumerate(features)} | {f"weight_{code}": "1"}
+        scores[f"score_{code}"] = F.expr(" + ".join(f"{weight} * {value}" for weight, value in terms.items()))
+        weights += terms
     odds = {f"odds_{code}": F.exp(F.col(f"score_{code}") - F.greatest(*scores)) for code in OUTCOMES}
-    all_odds = F.expr(" + ".join(odds))
-    return (
-        rows.withColumns(standardised)
-        .withColumns(scores)
-        .withColumns(odds)
-        .select(
-            *kept,
-            *((F.col(f"odds_{code}") / all_odds).alias(p) for code, p in PROBABILITY_OF.items()),
-        )
-    )
+    shares = {name: F.col(f"odds_{code}") / F.expr(" + ".join(odds)) for code, name in PROBABILITY_OF.items()}
+    return weighted.withColumns(scores).withColumns(odds).withColumns(shares).drop(*weights, *scores, *odds)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.results import class_counts, class_index
 from touchline.models import evaluation, newton
-from touchline.models.logistic import MODEL_TYPE, model_of, score_with_own_model
+from touchline.models.logistic import MODEL_TYPE, model_of, score_by_group
 from touchline.models.scaling import Scaling, moments
 from touchline.schemas import MATCH_FEATURES
 from touchline.sources.tables import small_table
@@ -34,7 +34,8 @@ def judge(tested: DataFrame, models: DataFrame) -> DataFrame:
     """Score the ``tested`` rows of each period in ``models``, a table made by ``fit_before``."""
     period = models.columns[0]
     return (
-        score_with_own_model(tested.join(models, period))
+        score_by_group(tested, models, period)
+        .where(F.col("n_train").isNotNull())
         .groupBy(period, "n_train")
         .agg(F.count("*").alias("n_test"), *evaluation.probability_scores())
     )

@@ -65,6 +65,11 @@ def team_ratings(matches: DataFrame) -> DataFrame:
     return ranked.select(*TEAM_KEY, "elo_rank", *rounded.columns[len(TEAM_KEY) :])
 
 
+def top_rated(ranked: DataFrame, limit: int = 5) -> DataFrame:
+    """Each league's best teams in a ``team_ratings`` table."""
+    return ranked.where(F.col("elo_rank") <= limit)
+
+
 def season_history(matches: DataFrame) -> DataFrame:
     """Each team's opening, closing, lowest and highest rating in every season it played."""
     return _team_seasons(matches).drop("points")

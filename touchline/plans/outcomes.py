@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from touchline.functions.results import PROBABILITIES
 from touchline.jobs import dashboard, predictions, training
-from touchline.jobs.features import build_features
 from touchline.models import baselines, outcome, walk_forward
 from touchline.models.forest import fit_forest, top_features
 from touchline.models.logistic import fit_logistic
 from touchline.operators import features, feed, fixtures
-from touchline.plans.shared import latest_season_split, prepared_for_scoring, training_table
+from touchline.plans.shared import latest_season_split, prepared_for_scoring, store_with_features, training_table
 from touchline.sources.scratch import materialize
 from touchline.sources.store import TableStore
 from touchline.sources.tables import has_table, read_table
@@ -47,7 +46,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both classifiers' accuracy on the held-out season, and which one was saved."""
-    return training.train_outcome_model(_store_with_features(spark, data_dir)).standings()
+    return training.train_outcome_model(store_with_features(spark, data_dir)).standings()
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +97,7 @@ def matchweek_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every upcoming fixture's probabilities and pick from the better classifier."""
     upcoming = read_table(spark, data_dir, "upcoming_fixtures")
-    store = _store_with_features(spark, data_dir)
+    store = store_with_features(spark, data_dir)
     training.train_outcome_model(store)
     return predictions.predict_fixtures(store, read_table(spark, data_dir, "match_results"), upcoming)
 
@@ -107,7 +106,7 @@ def dashboard_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's percentages and picks from the better classifier."""
     has_fixtures = has_table(spark, data_dir, "upcoming_fixtures")
     upcoming = read_table(spark, data_dir, "upcoming_fixtures") if has_fixtures else None
-    store = _store_with_features(spark, data_dir)
+    store = store_with_features(spark, data_dir)
     training.train_outcome_model(store)
     return dashboard.export_predictions(store, read_table(spark, data_dir, "match_results"), upcoming)
 
@@ -121,12 +120,6 @@ def fixture_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcome.judge_fixtures(fixtures.with_results(predicted, played))
 
 
-def _store_with_features(spark: SparkSession, data_dir: str) -> TableStore:
-    store = TableStore.scratch(spark)
-    build_features(store, read_table(spark, data_dir, "match_results"))
-    return store
-
-
 def _training_rows_without_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     matches = read_table(spark, data_dir, "match_results")
     return features.prematch_form(matches).where(features.is_complete())

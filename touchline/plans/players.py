@@ -75,6 +75,11 @@ def player_projections(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.project_players(TableStore.scratch(spark), stints)
 
 
+def top_projected_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten held-out players of whom the better model expects most."""
+    return players.leaderboard(player_projections(spark, data_dir), F.col("predicted_ga_per90"))
+
+
 def regression_to_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the better model expects the ten best seasons to fall back, and whether they did."""
     split = _pair_split(spark, data_dir)

@@ -19,6 +19,14 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(match_features(read_table(spark, data_dir, "match_results")))
 
 
+def store_with_features(spark: SparkSession, data_dir: str) -> TableStore:
+    """A scratch store whose ``features`` are those of the history."""
+    store = TableStore.scratch(spark)
+    with store.commit() as commit:
+        commit.replace("features", match_features(read_table(spark, data_dir, "match_results")))
+    return store
+
+
 def latest_season_split(spark: SparkSession, data_dir: str) -> SeasonSplit:
     """The training table with its latest season held out."""
     return SeasonSplit.latest(training_table(spark, data_dir))

@@ -71,3 +71,8 @@ def team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's ranked table of ratings and recent form."""
     matches = read_table(spark, data_dir, "match_results")
     return dashboard.export_team_ratings(TableStore.scratch(spark), matches)
+
+
+def top_rated_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five rows of each league in the dashboard's ratings table."""
+    return ratings.top_rated(ratings.team_ratings(read_table(spark, data_dir, "match_results")))

@@ -11,14 +11,18 @@ from touchline.streaming.runner import start_updates
 
 
 def start_loading(store: TableStore, files: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append each file's rows to ``matches``, or the file and its reason to ``skipped_files``."""
+    """Append the rows of each new file to ``matches``.
+
+    ``landed_files`` lists every file seen, with the ``reason`` if it was skipped. A file that is
+    delivered again is ignored.
+    """
     return start_updates(files, store, "season_files", _append_files, every)
 
 
 def _append_files(commit: Commit, files: DataFrame) -> None:
-    skipped = season_files.with_skip_reason(files).dropna(subset="reason").drop("body")
+    new = spread(files, "file_id").join(commit.read("landed_files", like=files), "file_id", "left_anti")
     run_together(
         commit.spark,
-        lambda: commit.append("matches", season_files.read_matches(spread(files, "file_id"))),
-        lambda: commit.append("skipped_files", skipped),
+        lambda: commit.append("matches", season_files.read_matches(new)),
+        lambda: commit.append("landed_files", season_files.with_skip_reason(new).drop("body")),
     )
