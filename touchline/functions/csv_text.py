@@ -24,7 +24,8 @@ def lines(body: Column) -> Column:
 
 def split_line(line: Column) -> Column:
     """The fields of one line without their enclosing quotes. Inner quotes are still doubled."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
 def header_cells(body: Column, line_no: int) -> Column:

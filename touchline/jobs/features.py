@@ -9,7 +9,7 @@ from touchline.jobs.reporting import report
 from touchline.jobs.versions import VERSIONS, accept_messages
 from touchline.models.evaluation import majority_share
 from touchline.operators import cleaning, elo, features, form
-from touchline.operators.rewind import Rewind, advance_ratings
+from touchline.operators.rewind import Rewind
 from touchline.operators.sides import team_log
 from touchline.sources.scratch import materialize
 from touchline.sources.store import TableStore
@@ -72,7 +72,7 @@ def refresh_features(store: TableStore, messages: DataFrame) -> DataFrame:
             store.spark,
             lambda: commit.patch("prematch_state", rewind.stale_ids, replayed),
             lambda: commit.patch("features", rewind.stale_ids, features.training_rows(replayed)),
-            lambda: commit.patch("ratings", rewind.leagues, advance_ratings(ratings, replayed)),
+            lambda: commit.patch("ratings", rewind.leagues, elo.closing_ratings(replayed, opening=ratings)),
             lambda: commit.patch("recent_matches", rewind.leagues, still_recent),
         )
     return store.read("features")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,17 +11,17 @@ from touchline.sources.scratch import materialize
 
 
 def linked_teams(matches: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """One row per scope and ``team``, whose ``pool`` is the same for all teams linked to it.
+    """A table of each scope's teams: the ``team``, its ``pool`` and how many matches it ``hosted``.
 
-    The label is the name of one member. A scope with few enough pairings is solved in one task;
-    a larger one is first shrunk by joins until it is small enough.
+    Linked teams share a pool, which is named after one of them. A scope with few enough pairings
+    is solved in one task; a larger one is first shrunk by joins until it is small enough.
     """
-    return _components(_pairings(matches, scope, "home_team", "away_team"), list(scope), depth=0)
-
-
-def _pairings(rows: DataFrame, scope: Sequence[str], one: str, other: str) -> DataFrame:
-    ends = F.least(one, other).alias("team"), F.greatest(one, other).alias("opponent")
-    return materialize(rows.where(F.col(one) != F.col(other)).select(*scope, *ends).distinct())
+    scope = list(scope)
+    named = matches.withColumnsRenamed({"home_team": "team", "away_team": "opponent"})
+    pairings = materialize(named.groupBy(*scope, "team", "opponent").count())
+    hosted = pairings.groupBy(*scope, "team").agg(F.sum("count").alias("hosted"))
+    pools = _components(pairings.drop("count"), scope, depth=0)
+    return materialize(pools.join(hosted, [*scope, "team"], "left").fillna(0, ["hosted"]))
 
 
 def _components(pairings: DataFrame, scope: list[str], depth: int) -> DataFrame:
@@ -34,7 +34,7 @@ def _components(pairings: DataFrame, scope: list[str], depth: int) -> DataFrame:
 
 
 def _union_find(pairings: DataFrame, scope: list[str]) -> DataFrame:
-    def label(group: pd.DataFrame) -> pd.DataFrame:
+    def label(group: pa.Table) -> pa.Table:
         parents: dict[str, str] = {}
 
         def root(team: str) -> str:
@@ -43,14 +43,14 @@ def _union_find(pairings: DataFrame, scope: list[str]) -> DataFrame:
                 team = parent
             return team
 
-        for team, opponent in zip(group["team"], group["opponent"]):
+        for team, opponent in zip(group["team"].to_numpy(), group["opponent"].to_numpy()):
             parents[root(team)] = root(opponent)
         teams = list(parents)
-        labels = group[scope].iloc[[0] * len(teams)]
-        return labels.assign(team=teams, pool=[root(team) for team in teams])
+        repeated_scope = {name: pa.repeat(group[name][0], len(teams)) for name in scope}
+        return pa.table({**repeated_scope, "team": teams, "pool": [root(team) for team in teams]})
 
     schema = pairings.withColumnRenamed("opponent", "pool").schema
-    return pairings.groupBy(scope).applyInPandas(label, schema)
+    return pairings.groupBy(scope).applyInArrow(label, schema)
 
 
 def _shrink_and_solve(pairings: DataFrame, scope: list[str], depth: int) -> DataFrame:
@@ -59,17 +59,22 @@ def _shrink_and_solve(pairings: DataFrame, scope: list[str], depth: int) -> Data
     This is the randomised method of Bögeholz, Brand and Todor (ICDE 2020): each pass removes a
     constant share of the teams on average, so even a long chain takes logarithmically many.
     """
-    ends = F.array("team", "opponent")
-    drawn = [F.struct(F.xxhash64(end, F.lit(depth)).alias("lot"), F.col(end).alias("name"))
-             for end in ("team", "opponent")]
+    ends = ("team", "opponent")
+    lots = [F.struct(F.xxhash64(end, F.lit(depth)).alias("lot"), F.col(end).alias("name")) for end in ends]
     leaders = materialize(
-        pairings.select(*scope, F.least(*drawn).alias("drawn"), F.explode(ends).alias("member"))
+        pairings.select(*scope, F.least(*lots).alias("drawn"), F.explode(F.array(*ends)).alias("member"))
         .groupBy(*scope, F.col("member").alias("team"))
         .agg(F.min("drawn")["name"].alias("leader"))
     )
-    opposing = leaders.withColumnsRenamed({"team": "opponent", "leader": "opposing_leader"})
-    merged = pairings.join(leaders, [*scope, "team"]).join(opposing, [*scope, "opponent"])
-    pools = _components(_pairings(merged, scope, "leader", "opposing_leader"), scope, depth + 1)
-    return leaders.join(pools.withColumnRenamed("team", "leader"), [*scope, "leader"], "left").select(
+    opposing = leaders.withColumnsRenamed({"team": "opponent", "leader": "rival"})
+    merged = (
+        pairings.join(leaders, [*scope, "team"])
+        .join(opposing, [*scope, "opponent"])
+        .where(F.col("leader") != F.col("rival"))
+        .select(*scope, F.least("leader", "rival"), F.greatest("leader", "rival"))
+        .toDF(*scope, *ends)
+    )
+    pools = _components(materialize(merged.distinct()), scope, depth + 1).withColumnRenamed("team", "leader")
+    return leaders.join(pools, [*scope, "leader"], "left").select(
         *scope, "team", F.coalesce("pool", "leader").alias("pool")
     )

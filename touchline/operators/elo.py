@@ -4,9 +4,8 @@ A match depends on the earlier matches of both its teams, so ratings are neither
 aggregate. Work is spread by finding matches that cannot affect each other:
 
 * Leagues are independent, so a league that fits a task is replayed there in one pass.
-* A larger league is taken one period at a time. Within a period its teams fall into pools that do
-  not meet (divisions, regions), which are replayed side by side from the ratings that the earlier
-  periods left. A pool that is still too large is cut into shorter periods.
+* A larger league is taken one period at a time. The period's pools of teams are replayed side by
+  side, from the ratings that the earlier periods left.
 
 Both ways perform the same operations on every rating in the same order, so they agree to the bit.
 """
@@ -14,26 +13,25 @@ Both ways perform the same operations on every rating in the same order, so they
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import DoubleType, LongType, StructType
 
 from touchline.functions.results import home_score
-from touchline.functions.seasons import football_year
 from touchline.operators.cleaning import clean
-from touchline.operators.components import linked_teams
-from touchline.operators.ordered import number_in_slices
+from touchline.operators.periods import POOL_KEY, independent_steps
 from touchline.operators.sides import HomeAndAway, both_sides
-from touchline.operators.skew import by_group_size, group_limit
+from touchline.operators.skew import by_group_size
 from touchline.schemas import MATCH_ORDER, PAIRING, TEAM_KEY, VENUES, fields
 from touchline.sources.scratch import materialize, scratch_folder
 
 BASE_RATING = 1500.0
-_TENFOLD_ODDS_GAP = 400.0
 REPLAY_COLUMNS = ("match_id", *PAIRING, "match_date", "ftr")
-_POOL_KEY = ["league", "period", "pool"]
-_MAX_CUTS = 8
+# How many matches each side has played, counting this one; it orders a team's matches cheaply.
+MATCHES_PLAYED = ("home_played", "away_played")
+_TENFOLD_ODDS_GAP = 400.0
 
 
 @dataclass(frozen=True)
@@ -67,164 +65,114 @@ def rated_matches(
     """The clean matches with ``home_elo`` and ``away_elo`` before each, and its ``elo_change``.
 
     ``keep`` names further columns to carry along. Several ``rules`` share one shuffle and sort.
-    Teams start from ``opening`` (``league``, ``team``, ``elo``) if listed there, else from 1500.
+    Teams start from 1500, or from ``opening``, the ``closing_ratings`` of an earlier history.
     """
     columns = [*REPLAY_COLUMNS, *keep]
     return by_group_size(
         matches,
         ["league"],
-        ordinary=lambda rows: replay_by_league(
-            clean(rows.repartition("league"), columns), rules, opening
-        ),
+        ordinary=lambda rows: replay_by_league(clean(rows.repartition("league"), columns), rules, opening),
         oversized=lambda rows: replay_by_period(clean(rows, columns), rules, opening),
     )
 
 
-def closing_ratings(rated: DataFrame, rules: Sequence[EloRule] = (STANDARD_RULE,)) -> DataFrame:
-    """Each team's ``elo`` after its last rated match, with ``n_matches`` and ``last_date``."""
+def closing_ratings(
+    rated: DataFrame, rules: Sequence[EloRule] = (STANDARD_RULE,), opening: DataFrame | None = None
+) -> DataFrame:
+    """Each team's ``elo`` after its last rated match, with ``n_matches`` and ``last_date``.
+
+    Teams of ``opening`` that have not played since keep their row.
+    """
     ratings = {f"elo{rule.suffix}": rule.ratings_after() for rule in rules}
-    return (
-        both_sides(rated, ["league", *MATCH_ORDER], **ratings)
-        .groupBy(*TEAM_KEY)
-        .agg(
-            *(F.max_by(name, F.struct(*MATCH_ORDER)).alias(name) for name in ratings),
-            F.count("*").alias("n_matches"),
-            F.max("match_date").alias("last_date"),
-        )
+    states = both_sides(rated, ["league"], **ratings, n_matches=MATCHES_PLAYED, last_date=("match_date",) * 2)
+    if opening is not None:
+        states = states.drop("venue").unionByName(opening)
+    return states.groupBy(*TEAM_KEY).agg(
+        *(F.max_by(name, "n_matches").alias(name) for name in ratings),
+        F.max("n_matches").alias("n_matches"),
+        F.max("last_date").alias("last_date"),
     )
 
 
 def replay_by_league(
-    matches: DataFrame,
-    rules: Sequence[EloRule] = (STANDARD_RULE,),
-    opening: DataFrame | None = None,
+    matches: DataFrame, rules: Sequence[EloRule] = (STANDARD_RULE,), opening: DataFrame | None = None
 ) -> DataFrame:
     """Rate the clean matches of leagues that are known to fit one task."""
     return _replay(matches, ["league"], rules, opening)
 
 
 def replay_by_period(
-    matches: DataFrame,
-    rules: Sequence[EloRule] = (STANDARD_RULE,),
-    opening: DataFrame | None = None,
+    matches: DataFrame, rules: Sequence[EloRule] = (STANDARD_RULE,), opening: DataFrame | None = None
 ) -> DataFrame:
     """Rate the clean matches of leagues of any size; all leagues take each step together."""
-    spark = matches.sparkSession
-    stepped = _with_steps(matches)
+    spark, ratings = matches.sparkSession, opening
     folder = scratch_folder(spark)
-    rating_columns = [*TEAM_KEY, *(f"elo{rule.suffix}" for rule in rules)]
-    ratings = None if opening is None else opening.select(rating_columns)
-    last_step = stepped.agg(F.max("step")).first()[0] or 1
-    for step in range(1, last_step + 1):
-        due = stepped.where(F.col("step") == step).drop("step")
-        rated = _replay(due, ["league", "pool"], rules, ratings).drop("pool")
-        rated.write.parquet(f"{folder}/{step}")
-        reader = spark.read.schema(rated.schema)
-        if step < last_step:
-            moved = closing_ratings(reader.parquet(f"{folder}/{step}"), rules)
-            ratings = materialize(_carry_forward(ratings, moved.select(rating_columns)))
-    return reader.option("recursiveFileLookup", True).parquet(folder)
-
-
-def _carry_forward(earlier: DataFrame | None, moved: DataFrame) -> DataFrame:
-    if earlier is None:
-        return moved
-    values = [name for name in moved.columns if name not in TEAM_KEY]
-    return moved.join(earlier, list(TEAM_KEY), "full").select(
-        *TEAM_KEY, *(F.coalesce(moved[name], earlier[name]).alias(name) for name in values)
-    )
-
+    reader = spark.read.schema(_rated_schema(matches, rules)).option("recursiveFileLookup", True)
+    for number, due in enumerate(independent_steps(matches)):
+        if number:
+            ratings = materialize(closing_ratings(reader.parquet(f"{folder}/{number - 1}"), rules, ratings))
+        _replay(due, POOL_KEY, rules, ratings).write.parquet(f"{folder}/{number}")
+    return reader.parquet(folder)
 
-def _with_steps(matches: DataFrame) -> DataFrame:
-    """Add the ``step`` at which each match is due and its ``pool``, stored by step."""
-    yearly = matches.withColumn("period", F.array(football_year(F.col("match_date"))))
-    pooled = _with_bounded_pools(yearly)
-    step = F.row_number().over(Window.partitionBy("league").orderBy("period"))
-    steps = materialize(pooled.select("league", "period").distinct().withColumn("step", step))
-    stepped = pooled.join(steps, ["league", "period"]).select(*matches.columns, "pool", "step")
-    return materialize(stepped.hint("rebalance", "step"), partition_by=["step"])
 
-
-def _with_bounded_pools(matches: DataFrame) -> DataFrame:
-    """Label the pools of each period, cutting periods shorter until every pool fits a task.
-
-    A period is a path such as ``[2019]`` or ``[2019, 3]``, so parts sort in order of play.
-    """
-    matches = materialize(matches)
-    pools = linked_teams(matches, ["league", "period"]).withColumnRenamed("team", "home_team")
-    return by_group_size(
-        matches.join(materialize(pools), ["league", "period", "home_team"]),
-        _POOL_KEY,
-        ordinary=lambda bounded: bounded,
-        oversized=lambda crowded: _with_bounded_pools(_cut_periods(crowded)),
-    )
-
-
-def _cut_periods(crowded: DataFrame) -> DataFrame:
-    size = F.col("count")
-    parts = F.least(F.ceil(size / group_limit(crowded.sparkSession)), F.lit(_MAX_CUTS))
-    part = F.floor((F.col("position") - 1) * parts / size).cast("int")
-    return (
-        number_in_slices(crowded, _POOL_KEY, MATCH_ORDER, "position")
-        .join(materialize(crowded.groupBy(_POOL_KEY).count()), _POOL_KEY)
-        .withColumn("period", F.array_append("period", part))
-        .drop("pool", "position", "count")
-    )
+def _rated_schema(matches: DataFrame, rules: Sequence[EloRule]) -> StructType:
+    ratings = [f"{name}{rule.suffix}" for rule in rules for name in ("home_elo", "away_elo", "elo_change")]
+    return StructType([*matches.schema, *fields(LongType(), *MATCHES_PLAYED), *fields(DoubleType(), *ratings)])
 
 
 def _replay(
     matches: DataFrame, group: Sequence[str], rules: Sequence[EloRule], opening: DataFrame | None
 ) -> DataFrame:
-    """Stream each partition through the update rule, holding only one rating per team and rule."""
-    columns = matches.columns
-    settings = [(rule.k_factor, rule.home_advantage, rule.suffix) for rule in rules]
-    added = [
-        f"{name}{rule.suffix}" for rule in rules for name in ("home_elo", "away_elo", "elo_change")
-    ]
+    """Stream each sorted partition through the rules, holding only one short record per team.
+
+    A record lists the matches played and then a rating for each rule.
+    """
+    schema, carried = _rated_schema(matches, rules), matches.columns
+    newcomer = [0.0] + [BASE_RATING] * len(rules)
+    settings = [(slot, rule.k_factor, rule.home_advantage) for slot, rule in enumerate(rules, start=1)]
 
     def replay_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        carried = {suffix: (None, {}) for _, _, suffix in settings}
-        for batch in batches:
+        current_league, records = None, {}
 
-            def values(*names: str) -> list[list]:
-                return [batch[name].to_numpy(zero_copy_only=False).tolist() for name in names]
-
-            played = values("league", "home_team", "away_team", "score")
-            arrays = [batch[name] for name in columns]
-            for k_factor, advantage, suffix in settings:
-                current_league, ratings = carried[suffix]
-                starts = values(f"home_start{suffix}", f"away_start{suffix}")
-                rated = []
-                for league, home, away, score, home_start, away_start in zip(*played, *starts):
-                    if league != current_league:
-                        current_league, ratings = league, {}
-                    home_elo, away_elo = ratings.get(home, home_start), ratings.get(away, away_start)
-                    odds_against = 10.0 ** ((away_elo - home_elo - advantage) / _TENFOLD_ODDS_GAP)
+        def enrol(team: str, opening_record: pa.Scalar) -> list[float]:
+            return records.setdefault(team, opening_record.as_py() or newcomer.copy())
+
+        for batch in batches:
+            inputs = batch.select([*PAIRING, "score"]).columns
+            played = zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in inputs))
+            values = []
+            for row, (league, home_team, away_team, score) in enumerate(played):
+                if league != current_league:
+                    current_league, records = league, {}
+                home = records.get(home_team) or enrol(home_team, batch["home_record"][row])
+                away = records.get(away_team) or enrol(away_team, batch["away_record"][row])
+                home[0] += 1
+                away[0] += 1
+                values += home[0], away[0]
+                for slot, k_factor, advantage in settings:
+                    odds_against = 10.0 ** ((away[slot] - home[slot] - advantage) / _TENFOLD_ODDS_GAP)
                     change = k_factor * (score - 1 / (1 + odds_against))
-                    ratings[home], ratings[away] = home_elo + change, away_elo - change
-                    rated += home_elo, away_elo, change
-                carried[suffix] = current_league, ratings
-                arrays += [pa.array(rated[offset::3], pa.float64()) for offset in range(3)]
-            yield pa.RecordBatch.from_arrays(arrays, [*columns, *added])
+                    values += home[slot], away[slot], change
+                    home[slot] += change
+                    away[slot] -= change
+            added = np.array(values).reshape(batch.num_rows, -1).T
+            columns = [*batch.select(carried).columns, *added[:2].astype(np.int64), *added[2:]]
+            yield pa.record_batch(columns, schema.names)
 
     return (
-        _with_starting_ratings(matches, rules, opening)
+        _with_opening_records(matches, rules, opening)
         .repartition(*group)
         .sortWithinPartitions("league", *MATCH_ORDER)
         .withColumn("score", home_score())
-        .mapInArrow(replay_partition, StructType([*matches.schema, *fields(DoubleType(), *added)]))
+        .mapInArrow(replay_partition, schema)
     )
 
 
-def _with_starting_ratings(
-    matches: DataFrame, rules: Sequence[EloRule], opening: DataFrame | None
-) -> DataFrame:
+def _with_opening_records(matches: DataFrame, rules: Sequence[EloRule], opening: DataFrame | None) -> DataFrame:
+    if opening is None:
+        return matches.withColumns({f"{venue}_record": F.lit(None).cast("array<double>") for venue in VENUES})
+    records = opening.select(*TEAM_KEY, F.array("n_matches", *(f"elo{rule.suffix}" for rule in rules)))
     for venue in VENUES:
-        names = {f"elo{rule.suffix}": f"{venue}_start{rule.suffix}" for rule in rules}
-        if opening is None:
-            matches = matches.withColumns({name: F.lit(BASE_RATING) for name in names.values()})
-        else:
-            side = opening.select(*TEAM_KEY, *names).toDF("league", f"{venue}_team", *names.values())
-            matches = matches.join(side, ["league", f"{venue}_team"], "left")
-            matches = matches.fillna(BASE_RATING, list(names.values()))
+        key = ["league", f"{venue}_team"]
+        matches = matches.join(records.toDF(*key, f"{venue}_record"), key, "left")
     return matches

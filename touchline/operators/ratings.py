@@ -12,7 +12,7 @@ from touchline.functions.seasons import LAST_SEASON
 from touchline.operators import form
 from touchline.operators.cleaning import clean
 from touchline.operators.components import linked_teams
-from touchline.operators.elo import STANDARD_RULE, EloRule, closing_ratings, rated_matches
+from touchline.operators.elo import MATCHES_PLAYED, STANDARD_RULE, EloRule, closing_ratings, rated_matches
 from touchline.operators.ordered import number_rows
 from touchline.operators.sides import both_sides, form_stats
 from touchline.schemas import MATCH_ORDER, PAIRING, TEAM_KEY
@@ -158,11 +158,7 @@ def parameter_search(
 
 def rating_pools(matches: DataFrame) -> DataFrame:
     """Each team's pool of linked teams, the only teams its rating can be compared with."""
-    meetings = materialize(clean(matches, ["match_id", *PAIRING]).groupBy(*PAIRING).count())
-    hosted = meetings.groupBy("league", F.col("home_team").alias("team")).agg(
-        F.sum("count").alias("hosted")
-    )
-    members = materialize(linked_teams(meetings, ["league"]).join(hosted, list(TEAM_KEY), "left"))
+    members = linked_teams(clean(matches, ["match_id", *PAIRING]), ["league"])
     pools = members.groupBy("league", "pool").agg(
         F.min("team").alias("pool_name"),
         F.count("*").alias("pool_teams"),
@@ -173,11 +169,11 @@ def rating_pools(matches: DataFrame) -> DataFrame:
 
 
 def _team_seasons(matches: DataFrame) -> DataFrame:
-    in_order = F.struct(*MATCH_ORDER)
     return (
         both_sides(
             rated_matches(matches, keep=["season"]),
-            ["league", "season", *MATCH_ORDER],
+            ["league", "season"],
+            played=MATCHES_PLAYED,
             before=("home_elo", "away_elo"),
             after=STANDARD_RULE.ratings_after(),
             pts=(points("home"), points("away")),
@@ -185,8 +181,8 @@ def _team_seasons(matches: DataFrame) -> DataFrame:
         .groupBy("league", "season", "team")
         .agg(
             F.count("*").alias("n_matches"),
-            F.min_by("before", in_order).alias("elo_start"),
-            F.max_by("after", in_order).alias("elo_end"),
+            F.min_by("before", "played").alias("elo_start"),
+            F.max_by("after", "played").alias("elo_end"),
             F.min("after").alias("elo_low"),
             F.max("after").alias("elo_high"),
             F.sum("pts").alias("points"),

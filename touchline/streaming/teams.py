@@ -10,7 +10,7 @@ from touchline.functions.results import is_clean
 from touchline.jobs.versions import VERSIONS, accept_messages
 from touchline.operators import elo, feed, form
 from touchline.operators.cleaning import clean
-from touchline.operators.rewind import Rewind, advance_ratings
+from touchline.operators.rewind import Rewind
 from touchline.operators.sides import team_log
 from touchline.schemas import TEAM_KEY
 from touchline.sources.scratch import materialize
@@ -52,7 +52,7 @@ def _update_ratings(commit: Commit, messages: DataFrame) -> None:
     run_together(
         commit.spark,
         lambda: commit.patch("rated_matches", rewind.stale_ids, replayed),
-        lambda: commit.patch("ratings", rewind.leagues, advance_ratings(opening, replayed)),
+        lambda: commit.patch("ratings", rewind.leagues, elo.closing_ratings(replayed, opening=opening)),
     )
 
 
