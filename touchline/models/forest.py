@@ -1,27 +1,24 @@
-"""The random-forest home/draw/away model, and what MLlib's forests need of their input."""
+"""The random-forest home/draw/away model."""
 
 import json
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar
 
+import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.concurrency import run_together
 from touchline.functions.results import OUTCOMES, PROBABILITY_OF, class_index
-from touchline.models.scaling import require_features
+from touchline.models.groves import fit_groves, with_mean_votes
 from touchline.schemas import MATCH_FEATURES
 from touchline.sources import files
 from touchline.sources.tables import small_table
 
-N_TREES = 300
-SEED = 42
-_SMALLEST_PARTITION = 4_000
-_LARGEST_PARTITION = 250_000
-_SMALL_INPUT_PARTITIONS = 8
 _RATING_BAND = 40
 
 
@@ -32,83 +29,49 @@ class OutcomeForest:
     name: ClassVar[str] = "Random Forest"
 
     features: Sequence[str]
-    trees: RandomForestClassificationModel
+    groves: Sequence[RandomForestClassificationModel]
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``p_home``, ``p_draw`` and ``p_away``; they are null where a feature is."""
-        require_features(rows, self.features)
-        is_complete = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in self.features))
-        scored = self.trees.transform(rows.withColumn("features", feature_vector(self.features)))
-        shares = F.when(is_complete, vector_to_array("probability"))
-        return scored.withColumn("shares", shares).select(
-            *rows.columns,
-            *(F.col("shares")[OUTCOMES.index(code)].alias(p) for code, p in PROBABILITY_OF.items()),
-        )
+        shares = vector_to_array("probability")
+        votes = {name: shares[OUTCOMES.index(code)] for code, name in PROBABILITY_OF.items()}
+        return with_mean_votes(self.groves, rows, self.features, votes)
+
+    def importances(self) -> dict[str, float]:
+        """Each feature's share of a tree's impurity decrease, averaged over the trees."""
+        shares = np.mean([grove.featureImportances.toArray() for grove in self.groves], axis=0)
+        return dict(zip(self.features, shares.tolist()))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model into a new folder."""
-        self.trees.save(f"{folder}/trees")
-        description = {"features": self.features, "classes": OUTCOMES}
+        parts = {f"grove-{number}": grove for number, grove in enumerate(self.groves)}
+        run_together(spark, *(partial(grove.save, f"{folder}/{part}") for part, grove in parts.items()))
+        description = {"features": self.features, "classes": OUTCOMES, "groves": list(parts)}
         files.publish_text(spark, f"{folder}/forest.json", json.dumps(description))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "OutcomeForest":
         """Read a model that ``save`` wrote."""
-        features = json.loads(files.read_text(spark, f"{folder}/forest.json"))["features"]
-        return cls(features, RandomForestClassificationModel.load(f"{folder}/trees"))
+        saved = json.loads(files.read_text(spark, f"{folder}/forest.json"))
+        loads = [partial(RandomForestClassificationModel.load, f"{folder}/{part}") for part in saved["groves"]]
+        return cls(saved["features"], run_together(spark, *loads))
 
 
 def fit_forest(train: DataFrame, max_depth: int = 8) -> OutcomeForest | None:
-    """Fit 300 Gini trees with at least five rows per leaf; None without rows."""
-    n_rows = train.count()
-    if not n_rows:
-        return None
-    all_classes = {"ml_attr": {"type": "nominal", "vals": list(OUTCOMES)}}
-    label = class_index().cast("double").alias("label", metadata=all_classes)
+    """Fit Gini trees on three random features per split and five rows per leaf; None without rows."""
     learner = RandomForestClassifier(
-        numTrees=N_TREES,
-        maxDepth=max_depth,
-        minInstancesPerNode=5,
-        featureSubsetStrategy="3",
-        seed=SEED,
-        cacheNodeIds=True,
+        maxDepth=max_depth, minInstancesPerNode=5, featureSubsetStrategy="3", cacheNodeIds=True
     )
-    alike = [F.floor(F.col("elo_diff") / _RATING_BAND), F.col("home_elo")]
-    with forest_input(train, n_rows, "match_id", alike, MATCH_FEATURES, label) as prepared:
-        return OutcomeForest(list(MATCH_FEATURES), learner.fit(prepared))
+    all_classes = {"ml_attr": {"type": "nominal", "vals": list(OUTCOMES)}}
+    label = class_index().cast("double").alias("label", metadata=all_classes)
+    order = [F.floor(F.col("elo_diff") / _RATING_BAND), "home_elo", "match_id"]
+    groves = fit_groves(learner, train, MATCH_FEATURES, label, order)
+    return OutcomeForest(list(MATCH_FEATURES), groves) if groves else None
 
 
 def top_features(spark: SparkSession, forest: OutcomeForest | None, limit: int = 6) -> DataFrame:
-    """The features with the greatest share of the forest's impurity decrease; none without one."""
-    shares = zip(forest.features, forest.trees.featureImportances.toArray().tolist()) if forest else []
-    ranked = sorted(shares, key=lambda pair: pair[1], reverse=True)[:limit]
-    rows = [(number, name, share) for number, (name, share) in enumerate(ranked, start=1)]
+    """The forest's most important features, ties in column order; none without a forest."""
+    shares = forest.importances() if forest else {}
+    ranked = sorted(shares, key=shares.get, reverse=True)[:limit]
+    rows = [(number, name, shares[name]) for number, name in enumerate(ranked, start=1)]
     return small_table(spark, rows, "list_no int, feature_name string, importance double")
-
-
-def feature_vector(features: Sequence[str]) -> Column:
-    """The features as an MLlib vector. Nulls become 0, so the caller must mask those rows."""
-    return array_to_vector(
-        F.array(*(F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in features))
-    )
-
-
-@contextmanager
-def forest_input(
-    train: DataFrame, n_rows: int, key: str, alike: Sequence[Column], features: Sequence[str], label: Column
-) -> Iterator[DataFrame]:
-    """Training rows in a layout that depends on the data alone, cached for the length of a fit.
-
-    MLlib draws bootstrap samples by partition and position. Fixing both gives the same forest on
-    any cluster, and the same samples again when a lost partition is recomputed. Rows that are
-    ``alike`` sit together: they visit the same tree nodes, which saves a third of the fitting time.
-    """
-    partitions = 1 + max(
-        min(n_rows // _SMALLEST_PARTITION, _SMALL_INPUT_PARTITIONS - 1), n_rows // _LARGEST_PARTITION
-    )
-    ordered = train.repartition(partitions, key).sortWithinPartitions(*alike, key)
-    prepared = ordered.select(feature_vector(features).alias("features"), label).persist()
-    try:
-        yield prepared
-    finally:
-        prepared.unpersist()
