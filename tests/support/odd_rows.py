@@ -2,9 +2,9 @@
 
 import math
 
-from tests.support.rows import fixture, match, message, random_matches, season_file, stint
+from tests.support.rows import fixture, match, message, player_file, random_matches, season_file, stint
 
-NAMES = ["Ash", "ash", "Ash ", "", "Café", "Café", 'The "Herons", Old Quay', "\U0001f981", "Ａsh"]
+NAMES = ["Ash", "ash", "Ash ", "", "Café", "Cafe\u0301", 'The "Herons", Old Quay', "\U0001f981", "\uff21sh"]
 
 MATCHES = [
     *random_matches(1, 520, NAMES, range(200), first_id=100),
@@ -68,15 +68,15 @@ SEASON_FILES = [
     season_file(-2, ""),
     season_file(-3, "<html>\n<h1>Busy</h1>\n", hour=9),
     season_file(-4, "Date,HomeTeam,AwayTeam,FTR\n,,,\n", hour=9),
-    season_file(-5, '﻿"FTR",,HomeTeam,FTR,Date, HS,Odds,Odds\r\nH,x,"A, ""B""",D,1/2/99\r\n\r\nh\r\n'),
+    season_file(-5, '\ufeff"FTR",,HomeTeam,FTR,Date, HS,Odds,Odds\r\nH,x,"A, ""B""",D,1/2/99\r\n\r\nh\r\n'),
     season_file(-6, "Date,FTHG,FTAG,FTR\n31/02/2020,1.0,-1,D,extra\n2020-02-29,007,1234567890, ", "2425"),
 ]
 
 PLAYER_FILES = [
-    {"file_id": -1, "body": None},
-    {"file_id": -2, "body": "player,only one line\n"},
-    {"file_id": -3, "body": "﻿Player,,_age,Playing Time,Playing Time\r\n,season,,90s\r\n N ,0001,n/a,1.\r\n\r\n,,"},
-    {"file_id": -4, "body": 'player,player,Performance,performance, 2 Caps \n,,G-PK,G/PK\n"O""Neil, J",x,1,2,3,4\n'},
+    player_file(-1, None),
+    player_file(-2, "player,only one line\n"),
+    player_file(-3, "\ufeffPlayer,,_age,Playing Time,Playing Time\r\n,season,,90s\r\n N ,0001,n/a,1.\r\n\r\n,,"),
+    player_file(-4, 'player,player,Performance,performance, 2 Caps \n,,G-PK,G/PK\n"O""Neil, J",x,1,2,3,4\n'),
 ]
 
 TABLES = {

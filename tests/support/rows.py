@@ -45,6 +45,10 @@ def season_file(file_id, body, season="2526", hour=0, league="North"):
     return {"file_id": file_id, "league": league, "season": season, "fetched_at": fetched_at, "body": body}
 
 
+def player_file(file_id, body):
+    return {"file_id": file_id, "body": body}
+
+
 def random_matches(seed, count, teams, days, first_id=0, **values):
     """Matches with ids out of date order, missing statistics, unusable rows and repeats."""
     draw = random.Random(seed)

@@ -10,7 +10,7 @@ from touchline.sources.exports import read_export, write_export
 
 
 def test_any_text_survives_a_round_trip_and_a_second_export_replaces_the_first(spark, tmp_path):
-    pieces = ["", " ", "a", ",", '"', "'", "\\", "\n", "\r", "\t", "#", "﻿", "é", "null", "\0"]
+    pieces = ["", " ", "a", ",", '"', "'", "\\", "\n", "\r", "\t", "#", "\ufeff", "e\u0301", "null", "\0"]
     texts = [None, *("".join(parts) for parts in product(pieces, repeat=3))]
     rows = [match(i, text, texts[-i], season="0001", day=i or None) for i, text in enumerate(texts)]
     path = str(tmp_path / "matches")
@@ -21,7 +21,7 @@ def test_any_text_survives_a_round_trip_and_a_second_export_replaces_the_first(s
 
 def test_a_byte_order_mark_and_crlf_are_accepted(spark, tmp_path):
     path = tmp_path / "fixtures.csv"
-    path.write_bytes("﻿fixture_id,league,home_team,away_team\r\n1,North,Nott'm Ash,Elm\r\n".encode())
+    path.write_bytes("\ufefffixture_id,league,home_team,away_team\r\n1,North,Nott'm Ash,Elm\r\n".encode())
     assert records(read_export(spark, str(path), UPCOMING_FIXTURES)) == [fixture(1, "Nott'm Ash", "Elm")]
 
 

@@ -41,10 +41,10 @@ def test_a_stopped_run_resumes_and_new_input_redoes_only_what_depends_on_it(
     assert not store.read("top_goalscorers").isEmpty() and not store.read("ratings_vs_points").isEmpty()
 
     land(tmp_path, "upcoming_fixtures", [fixture(-1, "Ash", "Elm")])
-    places = ["--output", store.root, "--database", run.database]
-    assert cli.main(["run", "--input", run.input_dir, *places]) == 0
+    assert cli.main(["run", "--input", run.input_dir, "--output", store.root, "--database", run.database]) == 0
     assert stages_run(caplog) == ["predict-fixtures", "export-dashboard", "load-catalog", "report"]
-    assert cli.main(["sql", "SELECT concat(Home, ' v ', Away) FROM predictions WHERE League = 'North'", *places]) == 0
+    query = "SELECT concat(Home, ' v ', Away) FROM predictions WHERE League = 'North'"
+    assert cli.main(["sql", query, "--output", store.root]) == 0
     assert "Ash v Elm" in capsys.readouterr().out
 
 

@@ -10,11 +10,10 @@ from pyspark.sql import SparkSession
 
 from touchline.errors import TouchlineError
 from touchline.jobs import stages
-from touchline.jobs.catalog import attach_catalog
+from touchline.jobs.catalog import open_catalog
 from touchline.jobs.reporting import log
 from touchline.jobs.reports import ReportSettings
 from touchline.session import build_session
-from touchline.sources.sql import run_statement, using_database
 from touchline.sources.store import TableStore
 
 
@@ -35,12 +34,12 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--output", required=True, help="folder of stored tables, models and exports")
-    shared.add_argument("--database", default=stages.DEFAULT_DATABASE, help="database of SQL tables")
     parser = argparse.ArgumentParser(prog="touchline", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
     run = commands.add_parser("run", parents=[shared], help="run all unfinished stages, or one")
     run.add_argument("--input", required=True, help="folder of downloads and fixtures")
+    run.add_argument("--database", default=stages.DEFAULT_DATABASE, help="database of the SQL tables")
     run.add_argument("--stage", choices=stages.STAGES, help="run only this stage, even if finished")
     for setting in fields(ReportSettings):
         flag, default = f"--{setting.name.replace('_', '-')}", setting.default
@@ -70,9 +69,7 @@ def _run(store: TableStore, options: argparse.Namespace) -> None:
 
 
 def _sql(store: TableStore, options: argparse.Namespace) -> None:
-    attach_catalog(store, options.database)
-    with using_database(store.spark, options.database):
-        run_statement(store.spark, options.statement).show(options.rows, truncate=False)
+    open_catalog(store).sql(options.statement).show(options.rows, truncate=False)
 
 
 def _show(store: TableStore, options: argparse.Namespace) -> None:

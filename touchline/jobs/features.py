@@ -9,31 +9,37 @@ from touchline.jobs.reporting import report
 from touchline.jobs.versions import VERSIONS, accept_messages
 from touchline.models.evaluation import majority_share
 from touchline.operators import cleaning, elo, features, form
+from touchline.operators.ratings import state_after
 from touchline.operators.rewind import Rewind
 from touchline.operators.sides import team_log
 from touchline.sources.scratch import materialize
-from touchline.sources.store import TableStore
+from touchline.sources.store import Commit, TableStore
 
 
 def build_features(store: TableStore, matches: DataFrame) -> DataFrame:
     """Replace ``features`` with the training table of a raw match history, and return it."""
     with store.commit() as commit:
-        table, _ = run_together(
-            store.spark,
-            lambda: commit.replace("features", features.match_features(matches)),
-            lambda: report(commit, "cleaning", cleaning.audit(matches, keys=())),
-        )
-        labels = table.agg(
-            F.count("*").alias("n_rows"),
-            *(count_outcome(code).alias(code) for code in OUTCOMES),
-            majority_share().alias("majority_share"),
-        )
+        return _store_features(commit, matches, features.prematch_state(matches))
+
+
+def build_features_and_state(store: TableStore, matches: DataFrame) -> None:
+    """As ``build_features``, also storing from the same replay what scoring fixtures needs."""
+    state = materialize(features.prematch_state(matches))
+    with store.commit() as commit:
         run_together(
             store.spark,
-            lambda: cleaning.require_unique(table, ["match_id"], "features"),
-            lambda: report(commit, "labels", labels),
+            lambda: _store_features(commit, matches, state),
+            lambda: store_team_state(commit, state),
         )
-    return table
+
+
+def store_team_state(commit: Commit, state: DataFrame) -> None:
+    """Replace ``team_state`` and ``league_form`` with those that follow from a ``prematch_state``."""
+    run_together(
+        commit.spark,
+        lambda: commit.replace("team_state", state_after(state)),
+        lambda: commit.replace("league_form", form.league_means(state)),
+    )
 
 
 def build_refreshable_features(store: TableStore, matches: DataFrame) -> None:
@@ -78,5 +84,24 @@ def refresh_features(store: TableStore, messages: DataFrame) -> DataFrame:
     return store.read("features")
 
 
+def _store_features(commit: Commit, matches: DataFrame, state: DataFrame) -> DataFrame:
+    table, _ = run_together(
+        commit.spark,
+        lambda: commit.replace("features", features.training_rows(state)),
+        lambda: report(commit, "cleaning", cleaning.audit(matches, keys=())),
+    )
+    labels = table.agg(
+        F.count("*").alias("n_rows"),
+        *(count_outcome(code).alias(code) for code in OUTCOMES),
+        majority_share().alias("majority_share"),
+    )
+    run_together(
+        commit.spark,
+        lambda: cleaning.require_unique(table, ["match_id"], "features"),
+        lambda: report(commit, "labels", labels),
+    )
+    return table
+
+
 def _recent_matches(played: DataFrame) -> DataFrame:
     return form.recent_matches(team_log(played))

@@ -1,6 +1,6 @@
 """A logistic outcome model of its own for every league."""
 
-from dataclasses import asdict
+from itertools import batched
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from touchline.functions.arithmetic import total
 from touchline.functions.results import OUTCOMES, class_index, count_outcome
 from touchline.models import evaluation, newton
-from touchline.models.logistic import MODEL_TYPE, fit_logistic, score_by_group
+from touchline.models.logistic import MODEL_TYPE, model_table, score_by_group
+from touchline.models.shared_fit import Fit, fit_together
 from touchline.operators.skew import by_group_size
 from touchline.schemas import MATCH_FEATURES
-from touchline.sources.tables import small_table
+from touchline.sources.scratch import scratch_folder
 
 _MODEL_TABLE = f"league string, model {MODEL_TYPE}"
+_LEAGUES_PER_PASS = 100
 
 
 def league_splits(features: DataFrame) -> DataFrame:
@@ -36,15 +38,14 @@ def league_splits(features: DataFrame) -> DataFrame:
 def fit_league_models(features: DataFrame, splits: DataFrame) -> DataFrame:
     """One ``model`` per trainable league.
 
-    Leagues that fit a task are fitted there, all at once. Each larger one is a fit across the
-    cluster.
+    A league that fits a task is fitted there. The rows of a larger one stay spread over the cluster.
     """
     train = (
         features.join(splits.where("trained"), "league")
         .where(F.col("season") != F.col("test_season"))
         .select("league", "ftr", *MATCH_FEATURES)
     )
-    return by_group_size(train, ["league"], ordinary=_fit_in_tasks, oversized=_fit_one_by_one)
+    return by_group_size(train, ["league"], ordinary=_fit_in_tasks, oversized=_fit_across_tasks)
 
 
 def judge_league_models(features: DataFrame, splits: DataFrame, models: DataFrame) -> DataFrame:
@@ -65,15 +66,18 @@ def _fit_in_tasks(train: DataFrame) -> DataFrame:
 
     def fit(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         fitted = newton.fit_in_memory(rows[names["features"]].to_numpy().T, rows["label"].to_numpy())
-        return pd.DataFrame({"league": key, "model": [{**names, **fitted}]})
+        return pd.DataFrame({"league": key, "model": [{**names, **fitted, "n_train": len(rows)}]})
 
     labelled = train.withColumn("label", class_index()).drop("ftr")
     return labelled.groupBy("league").applyInPandas(fit, _MODEL_TABLE)
 
 
-def _fit_one_by_one(train: DataFrame) -> DataFrame:
-    models = [
-        (league, asdict(fit_logistic(train.where(F.col("league") == league))))
-        for (league,) in train.select("league").distinct().collect()
-    ]
-    return small_table(train.sparkSession, models, _MODEL_TABLE)
+def _fit_across_tasks(train: DataFrame) -> DataFrame:
+    folder = scratch_folder(train.sparkSession)
+    leagues = (row["league"] for row in train.select("league").distinct().toLocalIterator())
+    for due in batched(leagues, _LEAGUES_PER_PASS):
+        own_rows = [Fit(range(number, number + 1)) for number in range(len(due))]
+        part = F.array_position(F.lit(list(due)), F.col("league")) - 1
+        models = fit_together(train.where(F.col("league").isin(*due)), part, own_rows)
+        model_table(train, "league", dict(zip(due, models))).write.mode("append").parquet(folder)
+    return train.sparkSession.read.schema(_MODEL_TABLE).parquet(folder)

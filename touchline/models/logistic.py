@@ -7,7 +7,7 @@ the same code scores batches, streams and a different model for every league.
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import ClassVar
 
@@ -21,10 +21,11 @@ from touchline.models.newton import MAX_ITERATIONS
 from touchline.models.scaling import Scaling, moments, require_features
 from touchline.schemas import MATCH_FEATURES
 from touchline.sources import files
+from touchline.sources.tables import small_table
 
 MODEL_TYPE = (
     "struct<features: array<string>, classes: array<string>, means: array<double>,"
-    " deviations: array<double>, coefficients: array<array<double>>>"
+    " deviations: array<double>, coefficients: array<array<double>>, n_train: long>"
 )
 _TOLERANCE = 1e-8
 # Every iteration is a Spark job, so smaller partitions cost more in scheduling than they save.
@@ -42,11 +43,13 @@ class LogisticModel:
     means: Sequence[float]
     deviations: Sequence[float]
     coefficients: Sequence[Sequence[float]]
+    n_train: int
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``p_home``, ``p_draw`` and ``p_away``; they are null where a feature is."""
         model = F.struct(*(F.lit(value).alias(field) for field, value in asdict(self).items()))
-        return _with_probabilities(_with_weights(rows.withColumn("model", model), self.features), self.features)
+        weighted = _with_weights(rows.withColumn("model", model), self.features)
+        return _with_probabilities(weighted, self.features)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model into a new folder."""
@@ -89,10 +92,17 @@ def fit_logistic(train: DataFrame, penalty: float = 1.0) -> LogisticModel | None
 def model_of(scaling: Scaling, coefficients: Sequence[Sequence[float]]) -> LogisticModel:
     """The model with this scaling and these coefficients, given in class order."""
     return LogisticModel(
-        scaling.features, list(OUTCOMES), scaling.means, scaling.deviations, coefficients
+        scaling.features, list(OUTCOMES), scaling.means, scaling.deviations, coefficients, scaling.n_rows
     )
 
 
+def model_table(rows: DataFrame, key: str, models: Mapping[object, LogisticModel | None]) -> DataFrame:
+    """A table with a ``model`` for some values of the ``key`` column of ``rows``."""
+    listed = [(value, model and asdict(model)) for value, model in models.items()]
+    columns = f"{key} {rows.schema[key].dataType.simpleString()}, model {MODEL_TYPE}"
+    return small_table(rows.sparkSession, listed, columns)
+
+
 def score_by_group(rows: DataFrame, models: DataFrame, key: str) -> DataFrame:
     """Score each row with the ``model`` (of ``MODEL_TYPE``) listed for its ``key``, if there is one."""
     return _with_probabilities(rows.join(_with_weights(models, MATCH_FEATURES), key, "left"), MATCH_FEATURES)
@@ -113,7 +123,8 @@ def _with_probabilities(weighted: DataFrame, features: Sequence[str]) -> DataFra
     require_features(weighted, features)
     scores, weights = {}, []
     for code in OUTCOMES:
-        terms = {f"weight_{code}{i}": f"`{name}`" for i, name in enumerate(features)} | {f"weight_{code}": "1"}
+        terms = {f"weight_{code}{i}": f"`{name}`" for i, name in enumerate(features)}
+        terms[f"weight_{code}"] = "1"
         scores[f"score_{code}"] = F.expr(" + ".join(f"{weight} * {value}" for weight, value in terms.items()))
         weights += terms
     odds = {f"odds_{code}": F.exp(F.col(f"score_{code}") - F.greatest(*scores)) for code in OUTCOMES}

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from touchline.functions.results import PROBABILITIES, pick, predicted_outcome
 from touchline.models import evaluation
 from touchline.models.forest import OutcomeForest, fit_forest
 from touchline.models.logistic import LogisticModel, fit_logistic
+from touchline.models.shared_fit import Fit, fit_together
 from touchline.models.splits import SeasonSplit
 from touchline.operators.features import is_complete
 from touchline.schemas import FIXTURE_COLUMNS
@@ -87,16 +89,19 @@ def tune(
     split = SeasonSplit.latest(SeasonSplit.latest(features).train)
     n_train = split.train.count()
 
-    def trial(fit, setting: int) -> tuple:
-        model = fit(split.train, setting)
-        scores = model.score(split.test).agg(
-            F.count("*"), evaluation.log_loss(), evaluation.accuracy()
-        )
+    def trial(setting: int, model: OutcomeModel) -> tuple:
+        scores = model.score(split.test).agg(F.count("*"), evaluation.log_loss(), evaluation.accuracy())
         return model.name, setting, n_train, *scores.first()
 
-    candidates = [partial(trial, fit_logistic, penalty) for penalty in sorted(penalties)]
-    candidates += [partial(trial, fit_forest, depth) for depth in sorted(depths)]
-    trials = run_together(spark, *candidates) if n_train else []
+    def logistic_trials() -> list[tuple]:
+        fits = [Fit(range(1), penalty) for penalty in sorted(penalties)]
+        return list(map(trial, sorted(penalties), fit_together(split.train, F.lit(0), fits)))
+
+    def forest_trials(depth: int) -> list[tuple]:
+        return [trial(depth, fit_forest(split.train, depth))]
+
+    work = [logistic_trials, *(partial(forest_trials, depth) for depth in sorted(depths))]
+    trials = list(chain.from_iterable(run_together(spark, *work))) if n_train else []
     best = max(trials, key=lambda row: row[-1], default=None)
     return small_table(
         spark,

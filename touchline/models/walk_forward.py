@@ -1,23 +1,13 @@
-"""Backtests in which every period is predicted by a model fitted on the periods before it.
+"""Backtests in which every period is predicted by a model fitted on the periods before it."""
 
-The training sets overlap almost entirely, so all models are fitted in the same few passes over the
-rows. A pass returns a few hundred sums per model, whatever the number of rows.
-"""
+from collections.abc import Sequence
 
-from collections.abc import Iterator, Sequence
-from dataclasses import asdict
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.results import class_counts, class_index
-from touchline.models import evaluation, newton
-from touchline.models.logistic import MODEL_TYPE, model_of, score_by_group
-from touchline.models.scaling import Scaling, moments
-from touchline.schemas import MATCH_FEATURES
-from touchline.sources.tables import small_table
+from touchline.models import evaluation
+from touchline.models.logistic import model_table, score_by_group
+from touchline.models.shared_fit import Fit, fit_together
 
 
 def periods_of(rows: DataFrame, period: str) -> list:
@@ -30,65 +20,23 @@ def season_backtest(features: DataFrame) -> DataFrame:
     return judge(features, fit_before(features, "season", periods_of(features, "season")[1:]))
 
 
+def fit_before(rows: DataFrame, period: str, cutoffs: Sequence) -> DataFrame:
+    """For each of the ascending ``cutoffs``, the ``model`` of the rows of earlier periods, or null.
+
+    The training sets overlap almost entirely, so all are fitted in the same passes.
+    """
+    cutoffs_passed = sum(((F.col(period) >= cutoff).cast("int") for cutoff in cutoffs), F.lit(0))
+    models = fit_together(rows, cutoffs_passed, [Fit(range(n + 1)) for n in range(len(cutoffs))])
+    return model_table(rows, period, dict(zip(cutoffs, models)))
+
+
 def judge(tested: DataFrame, models: DataFrame) -> DataFrame:
     """Score the ``tested`` rows of each period in ``models``, a table made by ``fit_before``."""
     period = models.columns[0]
+    counted = models.withColumn("n_train", F.coalesce("model.n_train", F.lit(0)))
     return (
-        score_by_group(tested, models, period)
+        score_by_group(tested, counted, period)
         .where(F.col("n_train").isNotNull())
         .groupBy(period, "n_train")
         .agg(F.count("*").alias("n_test"), *evaluation.probability_scores())
     )
-
-
-def fit_before(rows: DataFrame, period: str, cutoffs: Sequence) -> DataFrame:
-    """Per ascending cutoff: ``n_train``, the rows of earlier periods, and their ``model`` or null."""
-    first_use = sum(((F.col(period) >= cutoff).cast("int") for cutoff in cutoffs), F.lit(0))
-    train = rows.withColumn("first_use", first_use).where(F.col("first_use") < len(cutoffs))
-    summaries = train.groupBy("first_use").agg(class_counts(), *moments(MATCH_FEATURES)).collect()
-
-    scalings, searches = {}, {}
-    for number in range(len(cutoffs)):
-        if parts := [part for part in sorted(summaries) if part["first_use"] <= number]:
-            scalings[number] = Scaling.combine(MATCH_FEATURES, parts)
-            counts = np.sum([part["class_counts"] for part in parts], axis=0)
-            searches[number] = newton.Search(counts, len(MATCH_FEATURES))
-
-    inputs = train.select("first_use", class_index().alias("label"), *MATCH_FEATURES)
-    while running := [number for number, search in searches.items() if not search.done]:
-        trials = [(number, scalings[number], searches[number].coefficients) for number in running]
-        for number, sums in zip(running, _loss_sums(inputs, trials)):
-            searches[number].advance(sums)
-
-    fitted = [(cutoff, 0, None) for cutoff in cutoffs]
-    for number, scaling in scalings.items():
-        model = model_of(scaling, searches[number].coefficients.tolist())
-        fitted[number] = (cutoffs[number], scaling.n_rows, asdict(model))
-    period_type = rows.schema[period].dataType.simpleString()
-    columns = f"{period} {period_type}, n_train long, model {MODEL_TYPE}"
-    return small_table(rows.sparkSession, fitted, columns)
-
-
-def _loss_sums(inputs: DataFrame, trials: Sequence[tuple[int, Scaling, np.ndarray]]) -> np.ndarray:
-    """One pass over the rows, giving a row of ``newton.loss_sums`` for every trial."""
-    settings = [
-        (number, np.array(scaling.means), np.array(scaling.deviations), coefficients)
-        for number, scaling, coefficients in trials
-    ]
-
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = None
-        for batch in batches:
-            first_use, labels, *features = (c.to_numpy() for c in batch.sort_by("first_use").columns)
-            values, sums = np.array(features), []
-            for number, means, deviations, coefficients in settings:
-                end = np.searchsorted(first_use, number, side="right")
-                design = newton.design_matrix(values[:, :end], means, deviations)
-                sums.append(newton.loss_sums(design, labels[:end], coefficients))
-            totals = np.ravel(sums) if totals is None else totals + np.ravel(sums)
-        if totals is not None:
-            yield pa.record_batch({"slot": np.arange(totals.size), "value": totals})
-
-    partial_sums = inputs.mapInArrow(sum_partition, "slot long, value double")
-    summed = partial_sums.groupBy("slot").agg(F.sum("value").alias("value")).toArrow()
-    return summed.sort_by("slot")["value"].to_numpy().reshape(len(trials), -1)

@@ -91,7 +91,11 @@ def current_form(matches: DataFrame, span: int = FORM_SPAN) -> DataFrame:
 
 def league_average_form(matches: DataFrame) -> DataFrame:
     """Each league's means over all sides of all its clean matches."""
-    played = clean(matches, ["match_id", "league", "ftr", *FORM_INPUTS])
+    return league_means(clean(matches, ["match_id", "league", "ftr", *FORM_INPUTS]))
+
+
+def league_means(played: DataFrame) -> DataFrame:
+    """The ``league_average_form`` of matches that are already clean."""
     return (
         per_side(played, ["league"], **form_stats())
         .groupBy("league")

@@ -9,9 +9,10 @@ from touchline.schemas import MATCH_FEATURES
 from touchline.sources.scratch import materialize
 
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
-# Quantiles are within 0.1% of their rank; distinct counts have a standard error of about 0.4%.
+# Quantiles are within 0.1% of their rank; distinct counts have a standard error of about 0.8%.
 _QUANTILE_ACCURACY = 1000
-_SKETCH_BITS = 16
+_SKETCH_BITS = 14
+_MERGES_PER_SEASON = 64
 
 
 def ingest_summary(matches: DataFrame, stints: DataFrame) -> DataFrame:
@@ -39,18 +40,19 @@ def ingest_summary(matches: DataFrame, stints: DataFrame) -> DataFrame:
 def season_coverage(matches: DataFrame, stints: DataFrame) -> DataFrame:
     """Row counts and estimated distinct teams and players, per season and in total.
 
-    The total merges the seasons' sketches, so each table is scanned once.
+    Each table is scanned once, into a few sketches per season that are merged for both kinds of row.
     """
 
     def sketch(name: str, *scope: str) -> Column:
         identity = F.when(F.col(name).isNotNull(), F.xxhash64(*scope, name))
         return F.hll_sketch_agg(identity, _SKETCH_BITS)
 
-    teams = matches.groupBy("season").agg(
+    share = (F.spark_partition_id() % _MERGES_PER_SEASON).alias("share")
+    teams = matches.groupBy("season", share).agg(
         F.count("*").alias("n_match_rows"),
         F.hll_union(sketch("home_team", "league"), sketch("away_team", "league")).alias("teams"),
     )
-    players = stints.groupBy("season").agg(
+    players = stints.groupBy("season", share).agg(
         F.count("*").alias("n_player_rows"), sketch("player").alias("players")
     )
     sketches = materialize(teams.unionByName(players, allowMissingColumns=True))

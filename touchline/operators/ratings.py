@@ -44,7 +44,11 @@ def current_ratings(matches: DataFrame, rule: EloRule = STANDARD_RULE) -> DataFr
 
 def team_state(matches: DataFrame) -> DataFrame:
     """Each team's current ``elo`` and form, from one pass over the history."""
-    rated = rated_matches(matches, keep=form.FORM_INPUTS)
+    return state_after(rated_matches(matches, keep=form.FORM_INPUTS))
+
+
+def state_after(rated: DataFrame) -> DataFrame:
+    """The ``team_state`` that follows from matches that are already rated."""
     log = both_sides(
         rated, ["league", *MATCH_ORDER], elo=STANDARD_RULE.ratings_after(), **form_stats()
     )
@@ -54,20 +58,25 @@ def team_state(matches: DataFrame) -> DataFrame:
 
 def team_ratings(matches: DataFrame) -> DataFrame:
     """The dashboard's table: every team's rounded rating and form, ranked within its league."""
-    rounded = team_state(matches).select(
+    return ranked(team_state(matches))
+
+
+def ranked(state: DataFrame) -> DataFrame:
+    """The ``team_ratings`` of a team state."""
+    rounded = state.select(
         *TEAM_KEY,
         F.bround("elo", 1).alias("elo"),
         F.bround("form_pts", 2).alias("form_points"),
         F.bround("form_gf", 2).alias("avg_goals_for"),
         F.bround("form_ga", 2).alias("avg_goals_against"),
     )
-    ranked = number_rows(materialize(rounded), ["league"], [F.desc("elo"), "team"], "elo_rank")
-    return ranked.select(*TEAM_KEY, "elo_rank", *rounded.columns[len(TEAM_KEY) :])
+    numbered = number_rows(materialize(rounded), ["league"], [F.desc("elo"), "team"], "elo_rank")
+    return numbered.select(*TEAM_KEY, "elo_rank", *rounded.columns[len(TEAM_KEY) :])
 
 
-def top_rated(ranked: DataFrame, limit: int = 5) -> DataFrame:
+def top_rated(table: DataFrame, limit: int = 5) -> DataFrame:
     """Each league's best teams in a ``team_ratings`` table."""
-    return ranked.where(F.col("elo_rank") <= limit)
+    return table.where(F.col("elo_rank") <= limit)
 
 
 def season_history(matches: DataFrame) -> DataFrame:

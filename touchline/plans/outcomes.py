@@ -9,7 +9,13 @@ from touchline.models import baselines, outcome, walk_forward
 from touchline.models.forest import fit_forest, top_features
 from touchline.models.logistic import fit_logistic
 from touchline.operators import features, feed, fixtures
-from touchline.plans.shared import latest_season_split, prepared_for_scoring, store_with_features, training_table
+from touchline.plans.shared import (
+    latest_season_split,
+    store_with_better_model,
+    store_with_features,
+    store_with_logistic_model,
+    training_table,
+)
 from touchline.sources.scratch import materialize
 from touchline.sources.store import TableStore
 from touchline.sources.tables import has_table, read_table
@@ -97,23 +103,19 @@ def matchweek_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every upcoming fixture's probabilities and pick from the better classifier."""
     upcoming = read_table(spark, data_dir, "upcoming_fixtures")
-    store = store_with_features(spark, data_dir)
-    training.train_outcome_model(store)
-    return predictions.predict_fixtures(store, read_table(spark, data_dir, "match_results"), upcoming)
+    return predictions.predict_fixtures(store_with_better_model(spark, data_dir), upcoming)
 
 
 def dashboard_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's percentages and picks from the better classifier."""
     has_fixtures = has_table(spark, data_dir, "upcoming_fixtures")
     upcoming = read_table(spark, data_dir, "upcoming_fixtures") if has_fixtures else None
-    store = store_with_features(spark, data_dir)
-    training.train_outcome_model(store)
-    return dashboard.export_predictions(store, read_table(spark, data_dir, "match_results"), upcoming)
+    return dashboard.export_predictions(store_with_better_model(spark, data_dir), upcoming)
 
 
 def fixture_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pre-season predictions judged by the results since, apart for low-confidence fixtures."""
-    store = prepared_for_scoring(spark, data_dir)
+    store = store_with_logistic_model(spark, data_dir)
     inputs = predictions.features_from_state(store, read_table(spark, data_dir, "upcoming_fixtures"))
     predicted = outcome.score(training.load_model_if_any(store), inputs)
     played = feed.played_in(feed.latest_versions(read_table(spark, data_dir, "result_feed")))

@@ -9,12 +9,12 @@ from touchline.concurrency import run_together
 from touchline.jobs import catalog
 from touchline.jobs import reports as report_jobs
 from touchline.jobs.dashboard import RATINGS_HEADERS, under_headers
-from touchline.operators import ratings, reports
-from touchline.operators.features import match_features
+from touchline.operators import features, ratings, reports
 from touchline.plans.shared import scratch_database
 from touchline.sources.exports import write_export
 from touchline.sources.player_files import STINT_NAMES
-from touchline.sources.sql import named_tables, run_statement
+from touchline.sources.scratch import materialize
+from touchline.sources.sql import NamedTables
 from touchline.sources.store import TableStore
 from touchline.sources.tables import read_table, spread
 
@@ -79,8 +79,7 @@ def catalog_sql_query(
     spark: SparkSession, data_dir: str, statement: str = UNCUT_ALL_TIME_TABLE
 ) -> DataFrame:
     """The answer to a SQL query over ``matches``; by default, the uncut all-time table."""
-    with named_tables(spark, matches=read_table(spark, data_dir, "match_results")):
-        return run_statement(spark, statement)
+    return NamedTables(spark, {"matches": read_table(spark, data_dir, "match_results")}).sql(statement)
 
 
 def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +87,8 @@ def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     matches = read_table(spark, data_dir, "match_results")
     players = read_table(spark, data_dir, "player_stints")
     team_ratings = under_headers(ratings.team_ratings(matches), RATINGS_HEADERS)
-    with named_tables(spark, matches=matches, players=players, team_ratings=team_ratings):
-        return report_jobs.run_reports(TableStore.scratch(spark))
+    tables = NamedTables(spark, {"matches": matches, "players": players, "team_ratings": team_ratings})
+    return report_jobs.run_reports(TableStore.scratch(spark), tables)
 
 
 def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,12 +96,13 @@ def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore.scratch(spark)
     matches = read_table(spark, data_dir, "match_results")
     stints = read_table(spark, data_dir, "player_stints")
+    state = materialize(features.prematch_state(matches))
     source_spelling = {name: header.lower() for header, name in STINT_NAMES.items()}
     exports = {
         "matches": lambda: spread(matches, "match_id"),
-        "features": lambda: match_features(matches),
+        "features": lambda: features.training_rows(state),
         "players": lambda: stints.withColumnsRenamed(source_spelling),
-        "team_ratings": lambda: under_headers(ratings.team_ratings(matches), RATINGS_HEADERS),
+        "team_ratings": lambda: under_headers(ratings.ranked(ratings.state_after(state)), RATINGS_HEADERS),
     }
 
     def export(name: str) -> StructType:

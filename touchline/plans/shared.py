@@ -5,10 +5,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.concurrency import run_together
-from touchline.jobs import predictions, training
+from touchline.jobs import training
+from touchline.jobs.features import build_features_and_state, store_team_state
 from touchline.models.logistic import fit_logistic
 from touchline.models.splits import SeasonSplit
-from touchline.operators.features import match_features
+from touchline.operators.features import match_features, prematch_state, training_rows
 from touchline.sources.scratch import materialize
 from touchline.sources.store import TableStore
 from touchline.sources.tables import read_table
@@ -32,16 +33,24 @@ def latest_season_split(spark: SparkSession, data_dir: str) -> SeasonSplit:
     return SeasonSplit.latest(training_table(spark, data_dir))
 
 
-def prepared_for_scoring(spark: SparkSession, data_dir: str) -> TableStore:
+def store_with_logistic_model(spark: SparkSession, data_dir: str) -> TableStore:
     """A scratch store with the logistic model and the team state of the history."""
-    store, matches = TableStore.scratch(spark), read_table(spark, data_dir, "match_results")
-    model, _ = run_together(
-        spark,
-        lambda: fit_logistic(latest_season_split(spark, data_dir).train),
-        lambda: predictions.store_team_state(store, matches),
-    )
+    store = TableStore.scratch(spark)
+    state = materialize(prematch_state(read_table(spark, data_dir, "match_results")))
     with store.commit() as commit:
-        training.save_model(commit, model)
+        run_together(
+            spark,
+            lambda: training.save_model(commit, fit_logistic(SeasonSplit.latest(training_rows(state)).train)),
+            lambda: store_team_state(commit, state),
+        )
+    return store
+
+
+def store_with_better_model(spark: SparkSession, data_dir: str) -> TableStore:
+    """A scratch store with the better classifier and the team state of the history."""
+    store = TableStore.scratch(spark)
+    build_features_and_state(store, read_table(spark, data_dir, "match_results"))
+    training.train_outcome_model(store)
     return store
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans.shared import prepared_for_scoring
+from touchline.plans.shared import store_with_logistic_model
 from touchline.schemas import MATCH_COLUMNS
 from touchline.sources.store import TableStore
 from touchline.sources.tables import read_table, stream_table
@@ -54,7 +54,7 @@ def stream_current_form(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fixture_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fixture as scored on announcement, by a logistic model saved beforehand."""
     announced = stream_table(spark, data_dir, "upcoming_fixtures")
-    store = prepared_for_scoring(spark, data_dir)
+    store = store_with_logistic_model(spark, data_dir)
     fixtures.start_predicting(store, announced).awaitTermination()
     return fixtures.read_predictions(store)
 

@@ -69,8 +69,8 @@ def rating_pools(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's ranked table of ratings and recent form."""
-    matches = read_table(spark, data_dir, "match_results")
-    return dashboard.export_team_ratings(TableStore.scratch(spark), matches)
+    state = ratings.team_state(read_table(spark, data_dir, "match_results"))
+    return dashboard.export_team_ratings(TableStore.scratch(spark), state)
 
 
 def top_rated_teams(spark: SparkSession, data_dir: str) -> DataFrame:
