@@ -51,18 +51,26 @@ def test_the_second_of_two_writers_is_refused(spark, store):
     assert store.note("writer") == "quick"
 
 
-def test_small_patches_leave_the_table_in_place_and_large_ones_are_folded_in(spark, store):
-    def patch(removed, added):
+def test_small_changes_leave_the_table_in_place_and_large_ones_are_folded_in(spark, store):
+    expected = set()
+
+    def patch(removed: range, added: range):
+        keys, rows = (spark.range(span.start, span.stop, 1, 1) for span in (removed, added))
         with store.commit() as commit:
-            commit.patch("numbers", spark.range(*removed, 1, 1), spark.range(*added, 1, 1))
-        return store.location("numbers")
-
-    first_place = patch((0, 0), (0, 10_000))
-    assert patch((0, 4), (2, 4)) == patch((3, 6), (5, 6)) == first_place
-    assert ids(store.read("numbers")) == [2, *range(5, 10_000)]
-    patch((10, 9_998), (10, 11))
-    assert patch((6, 9), (7, 8)) != first_place
-    assert ids(store.read("numbers")) == [2, 5, 7, 9, 10, 9_998, 9_999]
+            commit.patch("numbers", keys if removed else None, rows)
+        expected.difference_update(removed)
+        expected.update(added)
+        assert ids(store.read("numbers")) == sorted(expected)
+        return commit.folders("numbers")
+
+    [table] = patch(range(0), range(40_000))
+    _, sizeable = patch(range(100, 3_000), range(200, 3_000))
+    for start in range(0, 120, 30):
+        patch(range(start, start + 45), range(start + 10, start + 40))
+        folders = patch(range(0), range(50_000 + start, 50_002 + start))
+        assert folders[:2] == [table, sizeable] and len(folders) <= 4
+    patch(range(10, 39_998), range(10, 11))
+    assert len(patch(range(6, 11), range(7, 8))) == 1
 
 
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, tmp_path, monkeypatch):

@@ -3,7 +3,7 @@
 Plain Parquet has no transactions: overwriting a folder exposes it half-written, and a job cannot
 overwrite what it is reading. Here every write goes to a new folder, and a small numbered manifest,
 published last, says which folders are current. A stopped job leaves the earlier manifest in force.
-A store has one writer at a time, and nothing in it is ever deleted by this module.
+A store has one writer at a time, and this module never deletes anything.
 """
 
 import copy
@@ -11,7 +11,8 @@ import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from typing import Any
+from functools import reduce
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,8 +22,16 @@ from touchline.errors import MissingInputError
 from touchline.sources import files
 from touchline.sources.scratch import scratch_folder
 
-# A table is rewritten whole once its patch has grown to this share of its size.
-_MAX_PATCH_SHARE = 0.25
+# A part is written again once the later ones amount to this share of it, so parts stay few.
+_REWRITE_SHARE = 0.25
+
+
+class _Part(NamedTuple):
+    """One write to a table. With a ``key``, it also lists the keys whose earlier rows it replaces."""
+
+    folder: str
+    key: list[str] | None = None
+    size: int = 0
 
 
 class TableStore:
@@ -34,7 +43,7 @@ class TableStore:
         names = files.list_names(spark, f"{self.root}/manifests")
         numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         self._number = max(numbers, default=1) - 1
-        self._manifest: dict[str, dict] = {"entries": {}, "notes": {}}
+        self._manifest: dict[str, dict] = {"parts": {}, "schemas": {}, "notes": {}}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "TableStore":
@@ -43,15 +52,15 @@ class TableStore:
 
     def has(self, name: str) -> bool:
         """Whether a table or model of this name is stored."""
-        return name in self._current()["entries"]
+        return self._current().has(name)
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now; later commits do not change the returned DataFrame."""
-        return self._load(self._entry(name))
+        return self._current().read(name)
 
     def location(self, name: str) -> str:
-        """The folder of a model, or of a table that was stored in one piece."""
-        return f"{self.root}/{self._entry(name)['folders'][0]}"
+        """The folder of a model, or of the oldest part of a table."""
+        return f"{self.root}/{self._current().folders(name)[0]}/content"
 
     def export_path(self, name: str) -> str:
         """The fixed place where other tools find the CSV export ``name``."""
@@ -59,143 +68,145 @@ class TableStore:
 
     def version(self, name: str) -> str | None:
         """A token that changes whenever the table or model does; None if it is absent."""
-        return _folders_of(self._entry(name))[-1] if self.has(name) else None
+        return self._current().folders(name)[-1] if self.has(name) else None
 
     def note(self, key: str) -> Any:
         """What a commit last recorded under ``key``, or None."""
-        return self._current()["notes"].get(key)
+        return self._current().manifest["notes"].get(key)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that are no longer current, which a retention policy may expire."""
-        entries = self._current()["entries"].values()
-        current = {folder for entry in entries for folder in _folders_of(entry)}
+        """Folders that are not current, which a retention policy may expire while no job runs."""
+        snapshot = self._current()
+        current = {folder for name in snapshot.manifest["parts"] for folder in snapshot.folders(name)}
         present = {f"data/{name}" for name in files.list_names(self.spark, f"{self.root}/data")}
         return [f"{self.root}/{folder}" for folder in sorted(present - current)]
 
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
         """Collect changes and publish them together when the block ends without an error."""
-        manifest = copy.deepcopy(self._current())
+        manifest = copy.deepcopy(self._current().manifest)
         path = self._manifest_path(self._number + 1)
-        yield Commit(self, manifest)
+        yield Commit(self.spark, self.root, manifest)
         files.publish_text(self.spark, path, json.dumps(manifest))
 
     def _manifest_path(self, number: int) -> str:
         return f"{self.root}/manifests/{number:010d}.json"
 
-    def _current(self) -> dict[str, dict]:
+    def _current(self) -> "Snapshot":
         while files.exists(self.spark, path := self._manifest_path(number := self._number + 1)):
             self._manifest, self._number = json.loads(files.read_text(self.spark, path)), number
-        return self._manifest
-
-    def _entry(self, name: str) -> dict:
-        if not self.has(name):
-            raise MissingInputError(
-                f"'{name}' is missing from {self.root}; run the job that produces it first."
-            )
-        return self._manifest["entries"][name]
-
-    def _load(self, entry: dict) -> DataFrame:
-        schema = StructType.fromJson(entry["schema"])
-
-        def scan(*folders: str) -> DataFrame:
-            return self.spark.read.schema(schema).parquet(*(f"{self.root}/{f}" for f in folders))
+        return Snapshot(self.spark, self.root, self._manifest)
 
-        rows = scan(*entry["folders"])
-        if patch := entry.get("patch"):
-            replaced = scan(f"{patch['folder']}/keys").select(patch["key"])
-            rows = rows.join(replaced, patch["key"], "left_anti")
-            rows = rows.unionByName(scan(f"{patch['folder']}/rows"))
-        return rows.to(schema)
 
+class Snapshot:
+    """A store's tables according to one manifest."""
 
-class Commit:
-    """Changes to a store that are written but not yet visible."""
-
-    def __init__(self, store: TableStore, manifest: dict[str, dict]):
-        self.spark = store.spark
-        self._store = store
-        self._entries = manifest["entries"]
-        self._notes = manifest["notes"]
+    def __init__(self, spark: SparkSession, root: str, manifest: dict[str, dict]):
+        self.spark = spark
+        self.root = root
+        self.manifest = manifest
 
     def has(self, name: str) -> bool:
-        """Whether the table exists, counting this commit's changes."""
-        return name in self._entries
+        """Whether there is a table or model of this name."""
+        return name in self.manifest["parts"]
+
+    def folders(self, name: str) -> list[str]:
+        """The folders of a table or model, oldest first."""
+        return [part.folder for part in self._parts(name)]
 
     def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
-        """The table as this commit has left it so far; if absent, an empty table ``like`` another."""
+        """The table; if it is absent, an empty table ``like`` another, or else an error."""
         if like is not None and not self.has(name):
             return like.limit(0)
-        return self._store._load(self._entries[name])
+        return self._rows(name, self._parts(name))
+
+    def _parts(self, name: str) -> list[_Part]:
+        if not self.has(name):
+            raise MissingInputError(f"'{name}' is missing from {self.root}; run the job that produces it first.")
+        return [_Part(*part) for part in self.manifest["parts"][name]]
+
+    def _scan(self, name: str, folder: str) -> DataFrame:
+        schema = StructType.fromJson(self.manifest["schemas"][name])
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{folder}").to(schema)
+
+    def _keys(self, name: str, part: _Part) -> DataFrame | None:
+        return self._scan(name, f"{part.folder}/keys").select(part.key) if part.key else None
+
+    def _rows(self, name: str, parts: Sequence[_Part]) -> DataFrame:
+        rows = self._scan(name, f"{parts[0].folder}/content")
+        for part in parts[1:]:
+            rows = _overlaid(rows, self._keys(name, part), self._scan(name, f"{part.folder}/content"))
+        return rows
+
+
+class Commit(Snapshot):
+    """Changes to a store that are written but not yet visible to anyone else."""
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
-        folder = _new_folder(name)
-        rows.write.partitionBy(*partition_by).parquet(self._path(folder))
-        self._entries[name] = {"folders": [folder], "schema": rows.schema.toNullable().jsonValue()}
+        self.manifest["parts"][name] = [self._write(name, rows, None, partition_by)]
+        self.manifest["schemas"][name] = rows.schema.toNullable().jsonValue()
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table that is never patched, creating it if need be."""
-        earlier = self._entries.get(name, {"folders": []})
-        if "patch" in earlier:
-            raise ValueError(f"Cannot append to the patched table '{name}'.")
-        self.replace(name, rows)
-        self._entries[name]["folders"][:0] = earlier["folders"]
-
-    def patch(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
-        """Replace all rows that match one of the non-null ``keys`` with ``rows``.
-
-        A key without new rows is thereby removed. Only changed rows are written, so the cost
-        follows the size of the change rather than that of the table.
+        """Add rows to a table, creating it if need be."""
+        self.patch(name, None, rows)
+
+    def patch(self, name: str, keys: DataFrame | None, rows: DataFrame) -> None:
+        """Put ``rows`` in place of all rows that match one of the non-null ``keys``.
+
+        A key without new rows is thereby removed. Over time, what is written follows the size of
+        the changes rather than that of the table.
         """
         if not self.has(name):
             self.replace(name, rows)
             return
-        entry, key = self._entries[name], keys.columns
-        if earlier := entry.get("patch"):
-            if earlier["key"] != key or self._has_outgrown(earlier["folder"], entry["folders"][0]):
-                self.replace(name, self.read(name).join(keys, key, "left_anti").unionByName(rows))
-                self._entries[name]["schema"] = entry["schema"]
-                return
-            reader, path = self.spark.read, self._path(earlier["folder"])
-            kept = reader.schema(rows.schema).parquet(f"{path}/rows").join(keys, key, "left_anti")
-            rows = rows.unionByName(kept)
-            keys = keys.unionByName(reader.schema(keys.schema).parquet(f"{path}/keys")).distinct()
-        folder = _new_folder(name)
-        run_together(
-            self.spark,
-            lambda: rows.write.parquet(self._path(f"{folder}/rows")),
-            lambda: keys.write.parquet(self._path(f"{folder}/keys")),
-        )
-        entry["patch"] = {"folder": folder, "key": key}
+        parts = self._parts(name)
+        kept = _parts_to_keep(parts, None if keys is None else keys.columns)
+        if absorbed := parts[len(kept) :]:
+            rows = _overlaid(self._rows(name, absorbed), keys, rows)
+            key_lists = [k for k in (keys, *(self._keys(name, part) for part in absorbed)) if k is not None]
+            keys = reduce(DataFrame.union, key_lists).distinct() if kept and key_lists else None
+        self.manifest["parts"][name] = [*kept, self._write(name, rows, keys)]
 
     def folder(self, name: str) -> str:
         """A new folder for the caller to fill, such as with a model, that becomes ``name``."""
-        self._entries[name] = {"folders": [_new_folder(name)]}
-        return self._path(self._entries[name]["folders"][0])
+        part = _Part(_new_folder(name))
+        self.manifest["parts"][name] = [part]
+        return f"{self.root}/{part.folder}/content"
 
     def withdraw(self, name: str) -> None:
         """Stop offering a table or model. Its files stay."""
-        self._entries.pop(name, None)
+        self.manifest["parts"].pop(name, None)
 
     def note(self, key: str, value: Any) -> None:
         """Record a small JSON value together with the other changes, such as progress made."""
-        self._notes[key] = value
-
-    def _path(self, folder: str) -> str:
-        return f"{self._store.root}/{folder}"
+        self.manifest["notes"][key] = value
 
-    def _has_outgrown(self, patch: str, base: str) -> bool:
-        patch_size, base_size = (
-            files.size_in_bytes(self.spark, self._path(folder)) for folder in (patch, base)
-        )
-        return patch_size > base_size * _MAX_PATCH_SHARE
+    def _write(self, name: str, rows: DataFrame, keys: DataFrame | None, partition_by: Sequence[str] = ()) -> _Part:
+        folder = _new_folder(name)
+        path = f"{self.root}/{folder}"
+        writes = [lambda: rows.write.partitionBy(*partition_by).parquet(f"{path}/content")]
+        if keys is not None:
+            writes.append(lambda: keys.write.parquet(f"{path}/keys"))
+        run_together(self.spark, *writes)
+        return _Part(folder, None if keys is None else keys.columns, files.size_in_bytes(self.spark, path))
 
 
 def _new_folder(name: str) -> str:
     return f"data/{name}-{uuid.uuid4().hex}"
 
 
-def _folders_of(entry: dict) -> list[str]:
-    return entry["folders"] + ([entry["patch"]["folder"]] if "patch" in entry else [])
+def _overlaid(earlier: DataFrame, keys: DataFrame | None, later: DataFrame) -> DataFrame:
+    if keys is not None:
+        earlier = earlier.join(keys, keys.columns, "left_anti").to(earlier.schema)
+    return earlier.unionByName(later)
+
+
+def _parts_to_keep(parts: list[_Part], key: list[str] | None) -> list[_Part]:
+    if key and any(part.key not in (None, key) for part in parts):
+        return []
+    for index, part in enumerate(parts):
+        if sum(later.size for later in parts[index + 1 :]) > part.size * _REWRITE_SHARE:
+            return parts[:index]
+    return parts

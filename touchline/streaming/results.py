@@ -93,7 +93,7 @@ def _update_audit(commit: Commit, messages: DataFrame) -> None:
         is_clean().alias("valid"),
         (F.datediff(sent_on, "match_date") > LATE_AFTER_DAYS).alias("late"),
     ).count()
-    seen = commit.read("seen_messages", like=messages.select("message_id"))
+    seen = feed.look_up(commit.read("seen_messages", like=messages.select("message_id")), messages, "message_id")
     deliveries = materialize(deliveries.join(seen.withColumn("seen", F.lit(True)), "message_id", "left"))
     week_key = ["league", "week_start"]
     effects = deliveries.groupBy(week_key).agg(
