@@ -9,6 +9,7 @@ from touchline.errors import DataQualityError
 from touchline.jobs import history
 from touchline.jobs.features import build_features
 from touchline.operators import features, ratings
+from touchline.operators.elo import EloRule
 
 WORKED_EXAMPLE = [
     match(0, "Ash", "Birch", "H", 0, fthg=2, ftag=0, hst=5, ast=2),
@@ -30,8 +31,16 @@ def test_a_worked_example(spark, store):
     assert dict(ratings.current_ratings(matches).select("team", "elo").collect()) == pytest.approx(
         {"Ash": 1518.1056, "Dale": 1511.3307, "Cedar": 1501.5255, "Birch": 1469.0382}, abs=1e-4
     )
-    assert_same_rows(store.note("cleaning"), [{"n_raw": 8, "n_repeats": 1, "n_bad_date": 1, "n_clean": 6}])
-    assert store.note("labels") == [{"n_rows": 4, "A": 2, "D": 1, "H": 1, "majority_share": 0.5}]
+    assert_same_rows(store.noted("cleaning"), [{"n_raw": 8, "n_repeats": 1, "n_bad_date": 1, "n_clean": 6}])
+    assert store.noted("labels") == [{"n_rows": 4, "A": 2, "D": 1, "H": 1, "majority_share": 0.5}]
+
+
+def test_the_rating_rule_and_the_span_of_form_can_be_chosen(spark):
+    matches = frame(spark, "match_results", WORKED_EXAMPLE)
+    table = by_key(features.match_features(matches, EloRule(k_factor=32, home_advantage=0), span=1), "match_id")
+    assert (table[3]["home_elo"], table[3]["away_elo"]) == (1500, 1516)
+    # Match 2 lacks a shot count, and is now all that Birch and Cedar can look back on.
+    assert sorted(table) == [2, 3]
 
 
 def test_ratings_carry_across_arrow_batches_but_not_across_leagues(spark):

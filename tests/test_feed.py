@@ -8,6 +8,7 @@ from tests.support import brute_force, odd_rows
 from tests.support.compare import assert_same_rows, database_over, records
 from tests.support.rows import fixture, frame, land, match, message, random_matches
 from tests.support.spark import stopped_before_publishing
+from touchline import cli
 from touchline.jobs import history
 from touchline.jobs.features import build_refreshable_features, refresh_features
 from touchline.operators import elo, feed
@@ -15,8 +16,9 @@ from touchline.operators.rewind import Rewind
 from touchline.plans import sql
 from touchline.schemas import INPUT_TABLES
 from touchline.sources.store import TableStore
-from touchline.sources.tables import read_table, stream_table
-from touchline.streaming import downloads, fixtures, results, teams
+from touchline.sources.tables import stream_table
+from touchline.streaming import results
+from touchline.streaming.launch import launch
 
 TEAMS = ["Ash", "Birch", "Cedar", "Dale"]
 HISTORY = [
@@ -50,27 +52,25 @@ def deliveries():
     )
 
 
-STREAMS = {
-    "stream_season_files": (downloads.start_loading, ["season_files"], "matches"),
-    "stream_clean_matches": (results.start_clean_results, ["result_feed"], "results"),
-    "stream_standings": (results.start_standings, ["result_feed"], "standings"),
-    "stream_feed_audit": (results.start_feed_audit, ["result_feed"], "feed_audit"),
-    "stream_elo_ratings": (teams.start_ratings, ["match_results", "result_feed"], "ratings"),
-    "stream_current_form": (teams.start_form, ["match_results", "result_feed"], "form"),
-    "stream_fixture_results": (fixtures.start_pairing, ["upcoming_fixtures", "result_feed"], "fixture_results"),
+OUTPUTS = {
+    "stream_season_files": "matches",
+    "stream_clean_matches": "results",
+    "stream_standings": "standings",
+    "stream_feed_audit": "feed_audit",
+    "stream_elo_ratings": "ratings",
+    "stream_current_form": "form",
+    "stream_fixture_results": "fixture_results",
 }
 
 
-@pytest.mark.parametrize("name", STREAMS)
+@pytest.mark.parametrize("name", OUTPUTS)
 def test_a_stream_is_right_after_every_batch_and_resumes_after_a_stop(spark, store, tmp_path, name):
-    start, sources, table = STREAMS[name]
     folder = str(tmp_path / "input")
     for source in INPUT_TABLES:
         land(folder, source, HISTORY if source == "match_results" else [])
 
     def run():
-        opened = [(read_table if s == "match_results" else stream_table)(spark, folder, s) for s in sources]
-        start(TableStore(spark, store.root), *opened).awaitTermination()
+        launch(OUTPUTS[name], TableStore(spark, store.root), folder).awaitTermination()
 
     for number, messages in enumerate(deliveries()):
         land(folder, "result_feed", messages)
@@ -81,7 +81,7 @@ def test_a_stream_is_right_after_every_batch_and_resumes_after_a_stop(spark, sto
                 run()
         run()
         expected = database_over(folder).sql(sql.statement(name)).to_arrow_table().to_pylist()
-        assert_same_rows(store.read(table), expected)
+        assert_same_rows(store.read(OUTPUTS[name]), expected)
 
 
 def test_a_batch_that_was_stored_but_not_acknowledged_is_not_applied_again(spark, store, tmp_path):
@@ -98,6 +98,22 @@ def test_a_batch_that_was_stored_but_not_acknowledged_is_not_applied_again(spark
     assert_same_rows(run(), once)
 
 
+def test_a_file_that_is_delivered_again_is_loaded_once(spark, store, tmp_path):
+    for _ in range(2):
+        land(tmp_path, "season_files", odd_rows.SEASON_FILES)
+        assert cli.main(["stream", "matches", "--input", str(tmp_path), "--output", store.root]) == 0
+    assert store.read("matches").count() == 4
+    reasons = sorted(store.read("landed_files").select("file_id", "reason").collect())
+    assert [reason for _, reason in reasons] == [None, None, "no_matches", "no_result_column", "no_body", "no_body"]
+
+
+def test_a_store_follows_the_feed_for_one_job_only(spark, store, tmp_path):
+    land(tmp_path, "result_feed", deliveries()[0])
+    launch("results", store, str(tmp_path)).awaitTermination()
+    with pytest.raises(Exception, match="already follows the feed for 'results'"):
+        launch("standings", store, str(tmp_path)).awaitTermination()
+
+
 def test_invalid_messages_are_quarantined_once_even_if_superseded(spark, store, tmp_path):
     invalid = message(1, match(1, ftr="X"))
     for batch in ([invalid, invalid, message(2, match(1), hour=1)], [invalid, message(3, match(2, day=None))]):

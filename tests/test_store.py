@@ -30,7 +30,7 @@ def test_a_stopped_commit_changes_nothing(spark, store):
     reopened = TableStore(spark, store.root)
     assert ids(reopened.read("first")) == [0, 1]
     assert not reopened.has("second")
-    assert reopened.note("progress") is None
+    assert reopened.noted("progress") is None
     assert len(reopened.superseded_folders()) == 2
 
 
@@ -48,7 +48,7 @@ def test_the_second_of_two_writers_is_refused(spark, store):
         slow.note("writer", "slow")
         with TableStore(spark, store.root).commit() as quick:
             quick.note("writer", "quick")
-    assert store.note("writer") == "quick"
+    assert store.noted("writer") == "quick"
 
 
 def test_small_changes_leave_the_table_in_place_and_large_ones_are_folded_in(spark, store):

@@ -1,4 +1,4 @@
-"""The command line: run every stage, one stage, or a SQL query over the loaded tables."""
+"""The command line: run the stages or a streaming job, and look at what they stored."""
 
 import argparse
 import logging
@@ -15,6 +15,7 @@ from touchline.jobs.reporting import log
 from touchline.jobs.reports import ReportSettings
 from touchline.session import build_session
 from touchline.sources.store import TableStore
+from touchline.streaming.launch import STREAM_JOBS, launch
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -46,6 +47,12 @@ def _parser() -> argparse.ArgumentParser:
         run.add_argument(flag, type=setting.type, default=default, help=f"for reports ({default})")
     run.set_defaults(action=_run)
 
+    stream = commands.add_parser("stream", parents=[shared], help="keep a table current as input arrives")
+    stream.add_argument("table", choices=STREAM_JOBS)
+    stream.add_argument("--input", required=True, help="folder of Parquet input tables")
+    stream.add_argument("--every", help="such as '1 minute'; without it, stop once the present input is in")
+    stream.set_defaults(action=_stream)
+
     sql = commands.add_parser("sql", parents=[shared], help="print the result of a SQL query")
     sql.add_argument("statement")
     sql.set_defaults(action=_sql)
@@ -68,6 +75,10 @@ def _run(store: TableStore, options: argparse.Namespace) -> None:
         stages.run_all(run).show()
 
 
+def _stream(store: TableStore, options: argparse.Namespace) -> None:
+    launch(options.table, store, options.input, options.every).awaitTermination()
+
+
 def _sql(store: TableStore, options: argparse.Namespace) -> None:
     open_catalog(store).sql(options.statement).show(options.rows, truncate=False)
 

@@ -66,13 +66,13 @@ def refresh_features(store: TableStore, messages: DataFrame) -> DataFrame:
     """
     stored_state = store.read("prematch_state")
     with store.commit() as commit:
-        rewind = Rewind(stored_state, accept_messages(commit, messages), features.FEATURE_INPUTS)
+        rewind = Rewind(stored_state, accept_messages(commit, messages, "features"), features.FEATURE_INPUTS)
         ratings, recent = run_together(
             store.spark,
             lambda: rewind.state_at_cut(commit.read("ratings"), elo.closing_ratings),
             lambda: rewind.state_at_cut(commit.read("recent_matches"), _recent_matches),
         )
-        replayed = materialize(features.prematch_state(rewind.pending, ratings, recent))
+        replayed = materialize(features.prematch_state(rewind.pending, opening=ratings, recent=recent))
         still_recent = form.recent_matches(recent.unionByName(team_log(replayed)))
         run_together(
             store.spark,

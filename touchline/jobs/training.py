@@ -53,7 +53,7 @@ def save_model(commit: Commit, model: outcome.OutcomeModel | None) -> None:
 def load_model(store: TableStore) -> outcome.OutcomeModel:
     """The saved outcome model, with its scaling, classes and feature list."""
     folder = store.location(OUTCOME_MODEL)
-    return _MODEL_KINDS[store.note(OUTCOME_MODEL)].load(store.spark, folder)
+    return _MODEL_KINDS[store.noted(OUTCOME_MODEL)].load(store.spark, folder)
 
 
 def load_model_if_any(store: TableStore) -> outcome.OutcomeModel | None:

@@ -1,6 +1,7 @@
 """The training table: what was known about both teams before each match."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,29 +18,32 @@ FEATURE_INPUTS = (*MATCH_IDENTITY, "ftr", *form.FORM_INPUTS)
 
 def prematch_state(
     matches: DataFrame,
-    opening_ratings: DataFrame | None = None,
-    recent_matches: DataFrame | None = None,
+    rule: elo.EloRule = elo.STANDARD_RULE,
+    span: int = form.FORM_SPAN,
+    opening: DataFrame | None = None,
+    recent: DataFrame | None = None,
 ) -> DataFrame:
     """Every clean match with both teams' ratings and form before it, complete or not.
 
-    To continue an earlier history, pass the ratings and the recent team log rows that it ended
-    with. A league that fits one task is cleaned, given form and rated after a single shuffle.
+    To continue an earlier history, pass the ``opening`` ratings and the ``recent`` team log rows
+    that it left. A league that fits one task is cleaned, given form and rated after a single shuffle.
     """
     return by_group_size(
         matches,
         ["league"],
-        ordinary=lambda rows: elo.replay_by_league(
-            _form_within_league(rows, recent_matches), opening=opening_ratings
-        ),
-        oversized=lambda rows: elo.replay_by_period(
-            _form_by_team(rows, recent_matches), opening=opening_ratings
-        ),
+        ordinary=lambda rows: elo.replay_by_league(_form_within_league(rows, span, recent), [rule], opening),
+        oversized=lambda rows: elo.replay_by_period(_form_by_team(rows, span, recent), [rule], opening),
     )
 
 
-def prematch_form(matches: DataFrame) -> DataFrame:
+def prematch_form(matches: DataFrame, span: int = form.FORM_SPAN) -> DataFrame:
     """As ``prematch_state`` without ratings, for questions that can be answered without a replay."""
-    return by_group_size(matches, ["league"], ordinary=_form_within_league, oversized=_form_by_team)
+    return by_group_size(
+        matches,
+        ["league"],
+        ordinary=lambda rows: _form_within_league(rows, span, None),
+        oversized=lambda rows: _form_by_team(rows, span, None),
+    )
 
 
 def is_complete() -> Column:
@@ -56,9 +60,11 @@ def training_rows(state: DataFrame) -> DataFrame:
     )
 
 
-def match_features(matches: DataFrame) -> DataFrame:
+def match_features(
+    matches: DataFrame, rule: elo.EloRule = elo.STANDARD_RULE, span: int = form.FORM_SPAN
+) -> DataFrame:
     """The training table of a raw match history. Incomplete matches still feed later ones."""
-    return training_rows(prematch_state(matches))
+    return training_rows(prematch_state(matches, rule, span))
 
 
 def coverage(matches: DataFrame) -> DataFrame:
@@ -79,12 +85,14 @@ def coverage(matches: DataFrame) -> DataFrame:
     )
 
 
-def _form_within_league(matches: DataFrame, recent: DataFrame | None = None) -> DataFrame:
-    return _attach_form(clean(matches.repartition("league"), FEATURE_INPUTS), form.roll, recent)
+def _form_within_league(matches: DataFrame, span: int, recent: DataFrame | None) -> DataFrame:
+    played = clean(matches.repartition("league"), FEATURE_INPUTS)
+    return _attach_form(played, partial(form.roll, span=span), recent)
 
 
-def _form_by_team(matches: DataFrame, recent: DataFrame | None = None) -> DataFrame:
-    return _attach_form(materialize(clean(matches, FEATURE_INPUTS)), form.roll_any_size, recent)
+def _form_by_team(matches: DataFrame, span: int, recent: DataFrame | None) -> DataFrame:
+    played = materialize(clean(matches, FEATURE_INPUTS))
+    return _attach_form(played, partial(form.roll_any_size, span=span), recent)
 
 
 def _attach_form(

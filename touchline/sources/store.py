@@ -70,9 +70,9 @@ class TableStore:
         """A token that changes whenever the table or model does; None if it is absent."""
         return self._current().folders(name)[-1] if self.has(name) else None
 
-    def note(self, key: str) -> Any:
+    def noted(self, key: str) -> Any:
         """What a commit last recorded under ``key``, or None."""
-        return self._current().manifest["notes"].get(key)
+        return self._current().noted(key)
 
     def superseded_folders(self) -> list[str]:
         """Folders that are not current, which a retention policy may expire while no job runs."""
@@ -110,6 +110,10 @@ class Snapshot:
         """Whether there is a table or model of this name."""
         return name in self.manifest["parts"]
 
+    def noted(self, key: str) -> Any:
+        """What was last recorded under ``key``, or None."""
+        return self.manifest["notes"].get(key)
+
     def folders(self, name: str) -> list[str]:
         """The folders of a table or model, oldest first."""
         return [part.folder for part in self._parts(name)]

@@ -60,7 +60,8 @@ def _predictions_path(store: TableStore) -> str:
 def _update_pairs(season: str, commit: Commit, arrivals: DataFrame) -> None:
     pairing = list(PAIRING)
     announced = arrivals.dropna(subset="fixture_id").select(*FIXTURE_COLUMNS)
-    changes = accept_messages(commit, arrivals.dropna(subset="message_id").select(RESULT_FEED.names))
+    messages = arrivals.dropna(subset="message_id").select(RESULT_FEED.names)
+    changes = accept_messages(commit, messages, "fixture_results")
     changed = changes.accepted.unionByName(changes.replaced).select(pairing).distinct()
     known = commit.read("fixture_results", like=announced).select(*FIXTURE_COLUMNS)
     due = announced.unionByName(known.join(changed, pairing, "left_semi")).distinct()

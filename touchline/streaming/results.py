@@ -29,7 +29,7 @@ def start_clean_results(
 
     Every invalid message goes to ``rejected_messages`` once, with its reason.
     """
-    return start_updates(messages, store, "clean_results", _update_results, every)
+    return start_updates(messages, store, "results", _update_results, every)
 
 
 def start_standings(
@@ -48,7 +48,7 @@ def start_feed_audit(
 
 def _update_results(commit: Commit, messages: DataFrame) -> None:
     def apply_versions() -> None:
-        changes = accept_messages(commit, messages)
+        changes = accept_messages(commit, messages, "results")
         commit.patch("results", changes.match_ids, changes.accepted.where(is_clean()))
 
     rejected = cleaning.rejected(messages)
@@ -76,7 +76,7 @@ def _update_standings(season: str, commit: Commit, messages: DataFrame) -> None:
             *TEAM_KEY, *((value.cast("long") * sign).alias(name) for name, value in tallied.items())
         )
 
-    changes = accept_messages(commit, messages)
+    changes = accept_messages(commit, messages, "standings")
     effects = effect(changes.accepted, 1).unionByName(effect(changes.replaced, -1))
     leagues = effects.select("league").distinct()
     totals = _added_up(commit, "standings", effects, leagues, list(TEAM_KEY))

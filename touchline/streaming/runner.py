@@ -38,7 +38,7 @@ def start_updates(
     progress = f"last batch of {name}"
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        if store.note(progress) != number:
+        if store.noted(progress) != number:
             with store.commit() as commit:
                 update(commit, batch)
                 commit.note(progress, number)

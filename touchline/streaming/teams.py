@@ -45,7 +45,7 @@ def start_form(
 
 
 def _update_ratings(commit: Commit, messages: DataFrame) -> None:
-    changes = accept_messages(commit, messages)
+    changes = accept_messages(commit, messages, "ratings")
     rewind = Rewind(commit.read("rated_matches"), changes, elo.REPLAY_COLUMNS)
     opening = rewind.state_at_cut(commit.read("ratings"), elo.closing_ratings)
     replayed = materialize(elo.rated_matches(rewind.pending, opening=opening))
@@ -58,7 +58,7 @@ def _update_ratings(commit: Commit, messages: DataFrame) -> None:
 
 def _update_form(history: DataFrame, commit: Commit, messages: DataFrame) -> None:
     team = list(TEAM_KEY)
-    changes, stored = accept_messages(commit, messages), commit.read("recent_matches")
+    changes, stored = accept_messages(commit, messages, "form"), commit.read("recent_matches")
     added = team_log(changes.accepted.where(is_clean()))
     depleted = materialize(
         stored.join(changes.match_ids, "match_id", "left_semi").select(team).distinct()
