@@ -3,6 +3,8 @@ from pathlib import Path
 
 import pytest
 
+from tests.support import odd_rows
+from tests.support.rows import land, stored_rows
 from tests.support.spark import local_session
 from touchline.operators.skew import GROUP_LIMIT_SETTING
 from touchline.sources.store import TableStore
@@ -18,6 +20,16 @@ def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(data_dir, tmp_path_factory) -> str:
+    """The sample tables with odd rows added to each."""
+    folder = tmp_path_factory.mktemp("awkward")
+    for name, rows in odd_rows.TABLES.items():
+        land(folder, name, stored_rows(data_dir, name))
+        land(folder, name, rows)
+    return str(folder)
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "store"))

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 
+from touchline.plans import sql
 from touchline.schemas import INPUT_TABLES
 
 
@@ -47,3 +48,8 @@ def database_over(data_dir):
         path = Path(data_dir) / f"{name}.parquet"
         connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     return connection
+
+
+def stated(data_dir, name) -> list[dict]:
+    """The rows of one of the library's DuckDB statements."""
+    return database_over(data_dir).sql(sql.statement(name)).to_arrow_table().to_pylist()

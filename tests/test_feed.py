@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tests.support import brute_force, odd_rows
-from tests.support.compare import assert_same_rows, database_over, records
+from tests.support.compare import assert_same_rows, records, stated
 from tests.support.rows import fixture, frame, land, match, message, random_matches
 from tests.support.spark import stopped_before_publishing
 from touchline import cli
@@ -13,7 +13,6 @@ from touchline.jobs import history
 from touchline.jobs.features import build_refreshable_features, refresh_features
 from touchline.operators import elo, feed
 from touchline.operators.rewind import Rewind
-from touchline.plans import sql
 from touchline.schemas import INPUT_TABLES
 from touchline.sources.store import TableStore
 from touchline.sources.tables import stream_table
@@ -80,8 +79,7 @@ def test_a_stream_is_right_after_every_batch_and_resumes_after_a_stop(spark, sto
             with stopped_before_publishing():
                 run()
         run()
-        expected = database_over(folder).sql(sql.statement(name)).to_arrow_table().to_pylist()
-        assert_same_rows(store.read(OUTPUTS[name]), expected)
+        assert_same_rows(store.read(OUTPUTS[name]), stated(folder, name))
 
 
 def test_a_batch_that_was_stored_but_not_acknowledged_is_not_applied_again(spark, store, tmp_path):

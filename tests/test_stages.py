@@ -2,11 +2,11 @@ import logging
 
 import pytest
 
-from tests.support.compare import database_over
+from tests.support.compare import stated
 from tests.support.rows import fixture, land, season_file, stored_rows
 from touchline import cli
 from touchline.jobs import dashboard, stages
-from touchline.plans import sql
+from touchline.plans import collection
 from touchline.plans.shared import scratch_database
 
 
@@ -19,9 +19,6 @@ def stages_run(caplog):
 def test_a_stopped_run_resumes_and_new_input_redoes_only_what_depends_on_it(
     spark, data_dir, store, tmp_path, monkeypatch, caplog, capsys
 ):
-    def count(query):
-        return database_over(data_dir).sql(f"SELECT count(*) FROM ({query})").fetchall()[0][0]
-
     for name in ("season_files", "player_files", "upcoming_fixtures"):
         land(tmp_path, name, stored_rows(data_dir, name))
     run, order = stages.Run(str(tmp_path), store, scratch_database()), list(stages.STAGES)
@@ -33,10 +30,10 @@ def test_a_stopped_run_resumes_and_new_input_redoes_only_what_depends_on_it(
     assert stages_run(caplog) == order[:7]
     counts = dict(stages.run_all(run).collect())
     assert stages_run(caplog) == order[6:]
-    assert counts["matches"] == count(sql.statement("refresh_seasons"))
-    assert counts["players"] == count(sql.statement("collect_players"))
-    assert counts["features"] == count(sql.statement("features_from_files"))
-    assert counts["predictions"] == count("FROM upcoming_fixtures")
+    assert counts["matches"] == len(stated(data_dir, "refresh_seasons"))
+    assert counts["players"] == len(stated(data_dir, "collect_players"))
+    assert counts["features"] == len(stated(data_dir, "features_from_files"))
+    assert counts["predictions"] == len(stored_rows(data_dir, "upcoming_fixtures"))
     assert counts["team_ratings"] > 0
     assert not store.read("top_goalscorers").isEmpty() and not store.read("ratings_vs_points").isEmpty()
 
@@ -48,12 +45,12 @@ def test_a_stopped_run_resumes_and_new_input_redoes_only_what_depends_on_it(
     assert "Ash v Elm" in capsys.readouterr().out
 
 
-def test_a_run_without_a_second_season_has_no_predictions(spark, store, tmp_path):
+def test_a_run_without_a_second_season_has_no_predictions(spark, tmp_path):
     body = "Date,HomeTeam,AwayTeam,FTHG,FTAG,FTR,HST,AST\n1/8/25,Ash,Elm,1,0,H,3,2\n8/8/25,Elm,Ash,1,1,D,3,2\n"
     land(tmp_path, "season_files", [season_file(1, body)])
     land(tmp_path, "player_files", [])
     land(tmp_path, "upcoming_fixtures", [fixture(1, "Ash", "Elm")])
-    counts = stages.run_all(stages.Run(str(tmp_path), store, scratch_database()))
+    counts = collection.run_all_stages(spark, str(tmp_path))
     assert [row["n_rows"] for row in counts.collect()] == [2, 0, 1, 2, 0, 0]
 
 
