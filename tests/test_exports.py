@@ -1,3 +1,5 @@
+"""CSV exports. The odd texts and broken files are made up for the tests."""
+
 from itertools import product
 
 import pytest
