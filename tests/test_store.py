@@ -1,8 +1,7 @@
-from pathlib import Path
-
 import pytest
 
 from tests.support.spark import stopped_before_publishing
+from touchline.concurrency import run_together
 from touchline.errors import MissingInputError, OutputConflictError
 from touchline.sources import scratch
 from touchline.sources.store import TableStore
@@ -73,8 +72,13 @@ def test_small_changes_leave_the_table_in_place_and_large_ones_are_folded_in(spa
     assert len(patch(range(6, 11), range(7, 8))) == 1
 
 
-def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, tmp_path, monkeypatch):
+def test_scratch_tables_go_to_the_shared_folder_and_leave_with_their_scope(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "test.shared.dir")
     spark.conf.set("test.shared.dir", str(tmp_path))
-    assert ids(scratch.materialize(spark.range(3))) == [0, 1, 2]
-    assert list(Path(tmp_path).rglob("*.parquet"))
+    lasting = scratch.materialize(spark.range(3))
+    before = set(tmp_path.rglob("*.parquet"))
+    with scratch.scratch_scope(spark):
+        run_together(spark, lambda: scratch.materialize(lasting))
+        assert set(tmp_path.rglob("*.parquet")) > before > set()
+    assert set(tmp_path.rglob("*.parquet")) == before
+    assert ids(lasting) == [0, 1, 2]

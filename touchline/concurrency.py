@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,8 +12,9 @@ from pyspark.sql import SparkSession
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run the actions at the same time and return their results in order.
 
-    Each inherits the caller's job group, so cancelling the caller's Spark jobs cancels theirs.
+    Each inherits the caller's scratch scope and job group, so cancelling that group cancels them too.
     """
     with ThreadPoolExecutor(max_workers=len(actions) or 1) as threads:
-        running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = [inheritable_thread_target(spark)(action) for action in actions]
+        running = [threads.submit(copy_context().run, action) for action in inheriting]
         return [action.result() for action in running]

@@ -1,6 +1,8 @@
 """Small operations on whichever file system a path belongs to (local, HDFS, object store)."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -61,10 +63,22 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise OutputConflictError(f"{path} was written by another job in the meantime.")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a new, uniquely named folder in ``parent`` that goes when the application ends."""
-    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+def make_unique_folder(spark: SparkSession, parent: str, remove_at_exit: bool = False) -> str:
+    """Create a new folder with a name of its own inside ``parent``."""
+    path = f"{parent.rstrip('/')}/touchline-{uuid.uuid4().hex}"
     system, location = _resolve(spark, path)
     system.mkdirs(location)
-    system.deleteOnExit(location)
+    if remove_at_exit:
+        system.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a new folder inside ``parent``, and remove that folder when the block ends."""
+    created = make_unique_folder(spark, parent)
+    try:
+        yield created
+    finally:
+        system, location = _resolve(spark, created)
+        system.delete(location, True)

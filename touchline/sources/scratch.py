@@ -1,7 +1,9 @@
 """Intermediate results in the cluster's shared checkpoint folder, safe from executor loss."""
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +11,7 @@ from touchline.errors import MissingInputError
 from touchline.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -24,8 +27,21 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty shared folder that lasts as long as the application."""
-    return files.make_temporary_folder(spark, _shared_folder(spark), "touchline")
+    """A new, empty shared folder that lasts as long as the ``scratch_scope``, or else the application."""
+    if scope := _scope.get():
+        return files.make_unique_folder(spark, scope)
+    return files.make_unique_folder(spark, _shared_folder(spark), remove_at_exit=True)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the scratch tables made in the block only until it ends, as a job that never stops must."""
+    with files.temporary_folder(spark, _shared_folder(spark)) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

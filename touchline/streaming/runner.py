@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from touchline.sources.scratch import scratch_scope
 from touchline.sources.store import Commit, TableStore
 
 
@@ -39,7 +40,7 @@ def start_updates(
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         if store.noted(progress) != number:
-            with store.commit() as commit:
+            with scratch_scope(store.spark), store.commit() as commit:
                 update(commit, batch)
                 commit.note(progress, number)
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from touchline.concurrency import run_together
 from touchline.functions.results import is_clean
 from touchline.jobs.versions import VERSIONS, accept_messages
-from touchline.operators import elo, feed, form
+from touchline.operators import elo, form
 from touchline.operators.cleaning import clean
 from touchline.operators.rewind import Rewind
 from touchline.operators.sides import team_log
@@ -66,8 +66,7 @@ def _update_form(history: DataFrame, commit: Commit, messages: DataFrame) -> Non
     touched = added.select(team).union(depleted).distinct()
     candidates = stored.join(touched, team, "left_semi").unionByName(added)
     if not depleted.isEmpty():
-        played = feed.overlay(history, commit.read(VERSIONS)).where(is_clean())
-        reread = team_log(played).join(depleted, team, "left_semi").distinct()
+        reread = _whole_log_of(depleted, history, commit.read(VERSIONS))
         candidates = candidates.join(depleted, team, "left_anti").unionByName(reread)
     recent = materialize(form.recent_matches(candidates))
     run_together(
@@ -75,3 +74,12 @@ def _update_form(history: DataFrame, commit: Commit, messages: DataFrame) -> Non
         lambda: commit.patch("recent_matches", touched, recent),
         lambda: commit.patch("form", touched, form.form_of(recent)),
     )
+
+
+def _whole_log_of(teams: DataFrame, history: DataFrame, versions: DataFrame) -> DataFrame:
+    """Some teams' log after all ``versions``. The history is narrowed to them before any shuffle."""
+    stored, amended = (
+        team_log(matches.where(is_clean())).join(teams, list(TEAM_KEY), "left_semi")
+        for matches in (history, versions)
+    )
+    return stored.distinct().join(versions, "match_id", "left_anti").unionByName(amended)
