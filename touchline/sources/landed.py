@@ -13,6 +13,8 @@ from touchline.operators.ordered import number_in_slices
 from touchline.schemas import INPUT_TABLES, PAIRING
 from touchline.sources import files, tables
 
+_CSV_INPUTS = ("season_files", "player_files", "upcoming_fixtures")
+
 
 def has_input(spark: SparkSession, input_dir: str, name: str) -> bool:
     """Whether the input is present, as a table or as a folder of CSV files."""
@@ -26,17 +28,14 @@ def read_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
         return tables.read_table(spark, input_dir, name)
     parts = F.split("path", "/")
     csv_files = _listing(spark, location, "*.csv").select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
+        "path",
         F.element_at(parts, -2).alias("folder"),
         F.regexp_replace(F.element_at(parts, -1), r"\.csv\z", "").alias("stem"),
         F.col("modificationTime").alias("fetched_at"),
         _decoded(F.col("content")).alias("body"),
     )
-    if name == "upcoming_fixtures":
-        rows = _fixtures(csv_files)
-    else:
-        rows = csv_files.withColumnsRenamed({"folder": "league", "stem": "season"})
-    return rows.select(INPUT_TABLES[name].names)
+    present = {"season_files": _season_files, "player_files": _player_files, "upcoming_fixtures": _fixtures}
+    return present[name](csv_files).select(INPUT_TABLES[name].names)
 
 
 def fingerprint(spark: SparkSession, input_dir: str, name: str) -> int | None:
@@ -49,7 +48,7 @@ def fingerprint(spark: SparkSession, input_dir: str, name: str) -> int | None:
 
 def _location(spark: SparkSession, input_dir: str, name: str) -> str:
     folder = f"{input_dir}/{name}"
-    return folder if files.exists(spark, folder) else tables.table_path(input_dir, name)
+    return folder if name in _CSV_INPUTS and files.exists(spark, folder) else tables.table_path(input_dir, name)
 
 
 def _listing(spark: SparkSession, location: str, pattern: str) -> DataFrame:
@@ -62,6 +61,18 @@ def _decoded(content: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text).otherwise(F.decode(content, "ISO-8859-1"))
 
 
+def _season_files(csv_files: DataFrame) -> DataFrame:
+    """Each download of a season has its own id, but only the file's name decides how the ids are ordered."""
+    name_part, time_part = F.hash("folder", "stem").cast("long"), F.shiftrightunsigned(F.xxhash64("fetched_at"), 32)
+    numbered = csv_files.withColumn("file_id", F.shiftleft(name_part, 32) + time_part)
+    return numbered.withColumnsRenamed({"folder": "league", "stem": "season"})
+
+
+def _player_files(csv_files: DataFrame) -> DataFrame:
+    """The order of the paths decides which of a player's stints is the first and which the last."""
+    return number_in_slices(csv_files, [], ["path"], "file_id")
+
+
 def _fixtures(csv_files: DataFrame) -> DataFrame:
     header = csv_text.header_cells(F.col("body"), 1)
     positions = F.array(*(csv_text.position_of(header, name) for name in ("HomeTeam", "AwayTeam")))
