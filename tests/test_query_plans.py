@@ -6,6 +6,7 @@ import pytest
 
 from tests.support.spark import physical_plan, settings
 from touchline.operators.features import match_features
+from touchline.operators.players import season_pairs
 from touchline.plans import collection, features, history, players, reports, teams
 from touchline.sources import season_files
 from touchline.sources.tables import read_table
@@ -22,6 +23,13 @@ def test_season_files_are_parsed_in_the_jvm_without_a_shuffle(spark, data_dir):
     assert not re.search("Exchange|Python|Arrow|Pandas", plan)
 
 
+def test_season_pairs_take_one_scan_that_a_choice_of_seasons_reaches(spark, data_dir):
+    chosen = players.player_season_features(spark, data_dir).where("season IN ('2324', '2425')")
+    plan = physical_plan(season_pairs(chosen))
+    assert (plan.count("FileScan"), plan.count("Join")) == (1, 0)
+    assert "In(season, [2324,2425])" in plan
+
+
 def test_a_lookup_reads_only_its_season(spark, data_dir):
     plan = physical_plan(history.team_season_lookup(spark, data_dir))
     assert re.search(r"PartitionFilters: \[[^]]*season#\d+ = 2526", plan)

@@ -22,7 +22,7 @@ from touchline.models.scaling import require_features
 N_TREES = 300
 N_GROVES = 5
 SEED = 42
-_SMALLEST_PARTITION, _LARGEST_PARTITION = 8_000, 500_000
+_SMALLEST_PARTITION, _LARGEST_PARTITION = 8_000, 100_000
 _PARTITIONS_OF_SMALL_INPUT = 3
 
 
@@ -54,6 +54,11 @@ def fit_groves(
         prepared.unpersist()
 
 
+def sample_means(groves: Sequence[Model]) -> list[float]:
+    """The mean label in the bootstrap sample of each regression tree; 0 if the sample is empty."""
+    return [tree.rootNode().prediction() for grove in groves for tree in grove._java_obj.trees()]
+
+
 def with_mean_votes(
     models: Sequence[Model], rows: DataFrame, features: Sequence[str], votes: Mapping[str, Column]
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.results import is_clean
 from touchline.operators.cleaning import clean
 from touchline.operators.ordered import look_back_in_slices, look_back_in_window, top_per_group
 from touchline.operators.sides import form_stats, per_side, team_log
@@ -31,7 +32,7 @@ def rolling_form(matches: DataFrame, span: int = FORM_SPAN) -> DataFrame:
     rolled = by_group_size(
         matches,
         ["league"],
-        ordinary=lambda rows: roll(team_log(clean(rows.repartition("league"), LOG_INPUTS)), span),
+        ordinary=lambda rows: roll(team_log(rows.where(is_clean())).repartition(*TEAM_KEY).distinct(), span),
         oversized=lambda rows: roll_any_size(team_log(materialize(clean(rows, LOG_INPUTS))), span),
     )
     return rolled.select("match_id", "venue", *TEAM_KEY, "match_date", *FORM_COLUMNS)

@@ -72,10 +72,11 @@ def season_features(stints: DataFrame, min_minutes: int = MIN_MINUTES) -> DataFr
 
 def season_pairs(features: DataFrame) -> DataFrame:
     """Each player season with ``next_ga_p90``, the rate of the very next one. Gaps give no pair."""
-    later = features.select("player", "season", "ga_p90").toDF("player", "next_season", "next_ga_p90")
+    career = F.map_from_entries(F.collect_list(F.struct("season", "ga_p90")).over(Window.partitionBy("player")))
     return (
-        features.withColumn("next_season", next_season(F.col("season")))
-        .join(later, ["player", "next_season"])
+        features.withColumns({"next_season": next_season(F.col("season")), "career": career})
+        .withColumn("next_ga_p90", F.col("career")[F.col("next_season")])
+        .where(F.array_contains(F.map_keys("career"), F.col("next_season")))
         .select("season", "player", "next_season", "team", "pos", *PLAYER_FEATURES, "next_ga_p90")
     )
 
