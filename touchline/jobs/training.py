@@ -78,12 +78,13 @@ def load_league_model(store: TableStore, league: str) -> LogisticModel:
 
 
 def retrain_weekly(
-    store: TableStore, features: DataFrame, season: str = RUNNING_SEASON, weeks_per_commit: int = 26
+    store: TableStore, features: DataFrame, season: str = RUNNING_SEASON, weeks_per_commit: int = 1
 ) -> DataFrame:
     """Fit a model before each week of ``season`` and judge it on that week; return the scores.
 
-    Models go to ``weekly_models`` and scores to ``weekly_scores``. Weeks already there are not
-    redone. The weeks of one commit share their passes over the features.
+    Models go to ``weekly_models`` and scores to ``weekly_scores``. Each week is saved when it is
+    done and is never redone, and its model is where the next fit starts. With more ``weeks_per_commit``,
+    those weeks share their passes over the features and are saved together.
     """
     weekly = features.withColumn("week_start", week_start(F.col("match_date")))
     tested = weekly.where(F.col("season") == season)
@@ -92,8 +93,15 @@ def retrain_weekly(
         finished = set(walk_forward.periods_of(store.read("weekly_scores"), "week_start"))
         weeks = [week for week in weeks if week not in finished]
     for due in list(batched(weeks, weeks_per_commit)) or [()]:
-        models = walk_forward.fit_before(weekly, "week_start", due)
+        models = walk_forward.fit_before(weekly, "week_start", due, near=_latest_weekly_model(store))
         with store.commit() as commit:
             commit.append("weekly_models", models)
             commit.append("weekly_scores", walk_forward.judge(tested, models).drop("baseline"))
     return store.read("weekly_scores")
+
+
+def _latest_weekly_model(store: TableStore) -> LogisticModel | None:
+    if not store.has("weekly_models"):
+        return None
+    latest = store.read("weekly_models").dropna().orderBy(F.desc("week_start")).first()
+    return latest and LogisticModel(**latest["model"].asDict())

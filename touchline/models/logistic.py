@@ -6,19 +6,15 @@ the same code scores batches, streams and a different model for every league.
 """
 
 import json
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import ClassVar
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.results import OUTCOMES, PROBABILITY_OF, class_counts
-from touchline.models.newton import MAX_ITERATIONS
-from touchline.models.scaling import Scaling, moments, require_features
+from touchline.functions.results import OUTCOMES, PROBABILITY_OF
+from touchline.models.scaling import Scaling, require_features
 from touchline.schemas import MATCH_FEATURES
 from touchline.sources import files
 from touchline.sources.tables import small_table
@@ -27,9 +23,6 @@ MODEL_TYPE = (
     "struct<features: array<string>, classes: array<string>, means: array<double>,"
     " deviations: array<double>, coefficients: array<array<double>>, n_train: long>"
 )
-_TOLERANCE = 1e-8
-# Every iteration is a Spark job, so smaller partitions cost more in scheduling than they save.
-_MIN_PARTITION_ROWS = 60_000
 
 
 @dataclass(frozen=True)
@@ -61,34 +54,6 @@ class LogisticModel:
         return cls(**json.loads(files.read_text(spark, f"{folder}/logistic.json")))
 
 
-def fit_logistic(train: DataFrame, penalty: float = 1.0) -> LogisticModel | None:
-    """Fit one model with MLlib; None without rows. A class absent from them gets probability 0."""
-    summary = train.agg(*moments(MATCH_FEATURES), class_counts()).first()
-    scaling = Scaling.combine(MATCH_FEATURES, [summary])
-    if scaling is None:
-        return None
-    seen = [code for code, count in zip(OUTCOMES, summary["class_counts"]) if count]
-    no_weights = [0.0] * len(MATCH_FEATURES)
-    fitted = {seen[0]: [*no_weights, 0.0]}
-    if len(seen) > 1:
-        prepared = scaling.apply(train).select(
-            array_to_vector(F.array(*MATCH_FEATURES)).alias("features"),
-            (F.array_position(F.lit(seen), F.col("ftr")) - 1.0).alias("label"),
-        )
-        # MLlib penalises the mean loss, so the penalty is divided by the number of rows.
-        model = LogisticRegression(
-            family="multinomial",
-            regParam=penalty / scaling.n_rows,
-            standardization=False,
-            maxIter=MAX_ITERATIONS,
-            tol=_TOLERANCE,
-        ).fit(prepared.coalesce(math.ceil(scaling.n_rows / _MIN_PARTITION_ROWS)))
-        rows = zip(seen, model.coefficientMatrix.toArray().tolist(), model.interceptVector)
-        fitted = {code: [*weights, float(intercept)] for code, weights, intercept in rows}
-    coefficients = [fitted.get(code, [*no_weights, -math.inf]) for code in OUTCOMES]
-    return model_of(scaling, coefficients)
-
-
 def model_of(scaling: Scaling, coefficients: Sequence[Sequence[float]]) -> LogisticModel:
     """The model with this scaling and these coefficients, given in class order."""
     return LogisticModel(

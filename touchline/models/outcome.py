@@ -12,8 +12,8 @@ from touchline.concurrency import run_together
 from touchline.functions.results import PROBABILITIES, pick, predicted_outcome
 from touchline.models import evaluation
 from touchline.models.forest import OutcomeForest, fit_forest
-from touchline.models.logistic import LogisticModel, fit_logistic
-from touchline.models.shared_fit import Fit, fit_together
+from touchline.models.logistic import LogisticModel
+from touchline.models.shared_fit import Fit, fit_logistic, fit_together
 from touchline.models.splits import SeasonSplit
 from touchline.operators.features import is_complete
 from touchline.schemas import FIXTURE_COLUMNS
@@ -126,16 +126,18 @@ def dashboard_predictions(model: OutcomeModel | None, features: DataFrame) -> Da
 
 
 def judge_fixtures(predicted: DataFrame) -> DataFrame:
-    """Scores per league and confidence, for scored fixture features with any result in ``ftr``."""
+    """Scores per league and confidence, for scored fixture features with any result in ``ftr``.
+
+    The scores cover the fixtures that have both a result and probabilities, and are null without any.
+    """
+    judged_result = F.when(F.col("p_home").isNotNull(), F.col("ftr"))
     return (
-        predicted.withColumns(
-            {"played": F.col("ftr").isNotNull(), "ftr": F.when(is_complete(), F.col("ftr"))}
-        )
+        predicted.withColumns({"played": F.col("ftr").isNotNull(), "ftr": judged_result})
         .groupBy("league", "low_confidence")
         .agg(
             F.count("*").alias("n_fixtures"),
             F.count_if("played").alias("n_played"),
-            F.count("ftr").alias("n_scored"),
+            F.count_if(F.col("played") & is_complete()).alias("n_scored"),
             *evaluation.probability_scores(),
         )
     )

@@ -1,4 +1,4 @@
-"""Fitting many logistic models over one table in the same few passes.
+"""Fitting one or many logistic models over a table in the same few passes.
 
 Each task returns a few hundred sums per model, whatever its number of rows, and Spark adds them up.
 """
@@ -26,8 +26,18 @@ class Fit:
     penalty: float = 1.0
 
 
-def fit_together(rows: DataFrame, part: Column, fits: Sequence[Fit]) -> list[LogisticModel | None]:
-    """The model of each fit, or None if it has no rows. ``part`` numbers each row's part."""
+def fit_logistic(train: DataFrame, penalty: float = 1.0) -> LogisticModel | None:
+    """Fit one model on all rows; None without any. A class absent from them gets probability 0."""
+    return fit_together(train, F.lit(0), [Fit(range(1), penalty)])[0]
+
+
+def fit_together(
+    rows: DataFrame, part: Column, fits: Sequence[Fit], near: LogisticModel | None = None
+) -> list[LogisticModel | None]:
+    """The model of each fit, or None if it has no rows. ``part`` numbers each row's part.
+
+    Starting from a model that is ``near`` the optimum saves passes and does not change the optimum.
+    """
     n_parts = max((fit.parts.stop for fit in fits), default=0)
     train = rows.withColumn("part", part).where(F.col("part") < n_parts)
     summaries = sorted(train.groupBy("part").agg(class_counts(), *moments(MATCH_FEATURES)).collect())
@@ -37,6 +47,8 @@ def fit_together(rows: DataFrame, part: Column, fits: Sequence[Fit]) -> list[Log
             scalings[fit] = Scaling.combine(MATCH_FEATURES, own)
             counts = np.sum([summary["class_counts"] for summary in own], axis=0)
             searches[fit] = newton.Search(counts, len(MATCH_FEATURES), fit.penalty)
+            if near and counts.all() and np.isfinite(near.coefficients).all():
+                searches[fit].coefficients = np.array(near.coefficients)
 
     inputs = train.select("part", class_index().alias("label"), *MATCH_FEATURES)
     while running := [fit for fit, search in searches.items() if not search.done]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.models import evaluation
-from touchline.models.logistic import model_table, score_by_group
+from touchline.models.logistic import LogisticModel, model_table, score_by_group
 from touchline.models.shared_fit import Fit, fit_together
 
 
@@ -20,13 +20,14 @@ def season_backtest(features: DataFrame) -> DataFrame:
     return judge(features, fit_before(features, "season", periods_of(features, "season")[1:]))
 
 
-def fit_before(rows: DataFrame, period: str, cutoffs: Sequence) -> DataFrame:
+def fit_before(rows: DataFrame, period: str, cutoffs: Sequence, near: LogisticModel | None = None) -> DataFrame:
     """For each of the ascending ``cutoffs``, the ``model`` of the rows of earlier periods, or null.
 
-    The training sets overlap almost entirely, so all are fitted in the same passes.
+    The training sets overlap almost entirely, so all are fitted in the same passes. They start from
+    ``near``, the model of a period shortly before, if there is one.
     """
     cutoffs_passed = sum(((F.col(period) >= cutoff).cast("int") for cutoff in cutoffs), F.lit(0))
-    models = fit_together(rows, cutoffs_passed, [Fit(range(n + 1)) for n in range(len(cutoffs))])
+    models = fit_together(rows, cutoffs_passed, [Fit(range(n + 1)) for n in range(len(cutoffs))], near)
     return model_table(rows, period, dict(zip(cutoffs, models)))
 
 

@@ -7,7 +7,7 @@ from touchline.functions.results import PROBABILITIES
 from touchline.jobs import dashboard, predictions, training
 from touchline.models import baselines, outcome, walk_forward
 from touchline.models.forest import fit_forest, top_features
-from touchline.models.logistic import fit_logistic
+from touchline.models.shared_fit import fit_logistic
 from touchline.operators import features, feed, fixtures
 from touchline.plans.shared import (
     latest_season_split,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.concurrency import run_together
 from touchline.jobs import training
 from touchline.jobs.features import build_features_and_state, store_team_state
-from touchline.models.logistic import fit_logistic
+from touchline.models.shared_fit import fit_logistic
 from touchline.models.splits import SeasonSplit
 from touchline.operators.features import match_features, prematch_state, training_rows
 from touchline.sources.scratch import materialize
