@@ -34,9 +34,9 @@ def test_a_large_league_is_replayed_in_bounded_pools_to_the_same_bits(spark, lim
 
     pool_sizes, replay = [], elo._replay
 
-    def measured(due, group, *arguments):
-        pool_sizes.extend(Counter(due.select(*group).collect()).values())
-        return replay(due, group, *arguments)
+    def measured(due, group, *arguments, **options):
+        pool_sizes.extend(Counter(due.where("record IS NULL").select(*group).collect()).values())
+        return replay(due, group, *arguments, **options)
 
     monkeypatch.setattr(elo, "_replay", measured)
     limit_groups_to(40)

@@ -4,8 +4,8 @@ A match depends on the earlier matches of both its teams, so ratings are neither
 aggregate. Work is spread by finding matches that cannot affect each other:
 
 * Leagues are independent, so a league that fits a task is replayed there in one pass.
-* A larger league is taken one period at a time. The period's pools of teams are replayed side by
-  side, from the ratings that the earlier periods left.
+* A larger league is divided into pools of teams that never meet, which are replayed side by side.
+  A pool that is still too large is taken one period at a time, and divided again within each.
 
 Both ways perform the same operations on every rating in the same order, so they agree to the bit.
 """
@@ -17,15 +17,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
 from touchline.functions.results import home_score
 from touchline.operators.cleaning import clean
 from touchline.operators.periods import POOL_KEY, independent_steps
 from touchline.operators.sides import HomeAndAway, both_sides
 from touchline.operators.skew import by_group_size
-from touchline.schemas import MATCH_ORDER, PAIRING, TEAM_KEY, VENUES, fields
-from touchline.sources.scratch import materialize, scratch_folder
+from touchline.schemas import MATCH_ORDER, PAIRING, TEAM_KEY, fields
+from touchline.sources.scratch import scratch_folder
 
 BASE_RATING = 1500.0
 REPLAY_COLUMNS = ("match_id", *PAIRING, "match_date", "ftr")
@@ -98,44 +98,60 @@ def replay_by_league(
     matches: DataFrame, rules: Sequence[EloRule] = (STANDARD_RULE,), opening: DataFrame | None = None
 ) -> DataFrame:
     """Rate the clean matches of leagues that are known to fit one task."""
-    return _replay(matches, ["league"], rules, opening)
+    return _replay(_with_records(matches, _records(opening, rules)), ["league"], rules).drop("record")
 
 
 def replay_by_period(
     matches: DataFrame, rules: Sequence[EloRule] = (STANDARD_RULE,), opening: DataFrame | None = None
 ) -> DataFrame:
     """Rate the clean matches of leagues of any size; all leagues take each step together."""
-    spark, ratings = matches.sparkSession, opening
-    folder = scratch_folder(spark)
-    reader = spark.read.schema(_rated_schema(matches, rules)).option("recursiveFileLookup", True)
-    for number, due in enumerate(independent_steps(matches)):
-        if number:
-            ratings = materialize(closing_ratings(reader.parquet(f"{folder}/{number - 1}"), rules, ratings))
-        _replay(due, POOL_KEY, rules, ratings).write.parquet(f"{folder}/{number}")
-    return reader.parquet(folder)
+    spark, given = matches.sparkSession, _records(opening, rules)
+    folder, reader = scratch_folder(spark), spark.read.schema(_rated_schema(matches, rules).add("closing", "string"))
+    for number, (due, members) in enumerate(independent_steps(matches)):
+        closed = reader.parquet(folder).where(F.col("closing") == "true").select("league", "home_team", "record")
+        pooled = _with_records(due, [*given, closed]).join(members, ["league", "home_team"])
+        rated = _replay(pooled, POOL_KEY, rules, close=True).withColumn("closing", F.col("record").isNotNull())
+        rated.write.partitionBy("closing").parquet(f"{folder}/step={number}")
+    return reader.parquet(folder).where(F.col("closing") == "false").drop("record", "closing", "step")
+
+
+def _records(opening: DataFrame | None, rules: Sequence[EloRule]) -> list[DataFrame]:
+    """A team's ``record`` lists the matches it has played and then a rating for each rule."""
+    record = F.array("n_matches", *(f"elo{rule.suffix}" for rule in rules)).alias("record")
+    return [] if opening is None else [opening.select("league", F.col("team").alias("home_team"), record)]
+
+
+def _with_records(matches: DataFrame, records: Sequence[DataFrame]) -> DataFrame:
+    """Records travel as rows without a date or an opponent, which sort before all matches."""
+    rows = matches.withColumn("record", F.lit(None).cast("array<double>"))
+    for more in records:
+        rows = rows.unionByName(more, allowMissingColumns=True)
+    return rows
 
 
 def _rated_schema(matches: DataFrame, rules: Sequence[EloRule]) -> StructType:
     ratings = [f"{name}{rule.suffix}" for rule in rules for name in ("home_elo", "away_elo", "elo_change")]
-    return StructType([*matches.schema, *fields(LongType(), *MATCHES_PLAYED), *fields(DoubleType(), *ratings)])
+    added = fields(LongType(), *MATCHES_PLAYED) + fields(DoubleType(), *ratings)
+    return StructType([*matches.schema.toNullable(), *added, *fields(ArrayType(DoubleType()), "record")])
 
 
-def _replay(
-    matches: DataFrame, group: Sequence[str], rules: Sequence[EloRule], opening: DataFrame | None
-) -> DataFrame:
+def _replay(rows: DataFrame, group: Sequence[str], rules: Sequence[EloRule], close: bool = False) -> DataFrame:
     """Stream each sorted partition through the rules, holding only one short record per team.
 
-    A record lists the matches played and then a rating for each rule.
+    A team starts from the latest of its records among the ``rows``. With ``close``, it leaves a new one.
     """
+    matches = rows.drop("record", "pool")
     schema, carried = _rated_schema(matches, rules), matches.columns
     newcomer = [0.0] + [BASE_RATING] * len(rules)
     settings = [(slot, rule.k_factor, rule.home_advantage) for slot, rule in enumerate(rules, start=1)]
 
     def replay_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_league, records = None, {}
+        current_league, records, closing, rated = None, {}, [], None
 
-        def enrol(team: str, opening_record: pa.Scalar) -> list[float]:
-            return records.setdefault(team, opening_record.as_py() or newcomer.copy())
+        def leave_league() -> None:
+            if close:
+                closing.extend({"league": current_league, "home_team": t, "record": r} for t, r in records.items())
+            records.clear()
 
         for batch in batches:
             inputs = batch.select([*PAIRING, "score"]).columns
@@ -143,9 +159,13 @@ def _replay(
             values = []
             for row, (league, home_team, away_team, score) in enumerate(played):
                 if league != current_league:
-                    current_league, records = league, {}
-                home = records.get(home_team) or enrol(home_team, batch["home_record"][row])
-                away = records.get(away_team) or enrol(away_team, batch["away_record"][row])
+                    leave_league()
+                    current_league = league
+                if away_team is None:
+                    records[home_team] = max(records.get(home_team, []), batch["record"][row].as_py())
+                    continue
+                home = records.get(home_team) or records.setdefault(home_team, newcomer.copy())
+                away = records.get(away_team) or records.setdefault(away_team, newcomer.copy())
                 home[0] += 1
                 away[0] += 1
                 values += home[0], away[0]
@@ -155,24 +175,16 @@ def _replay(
                     values += home[slot], away[slot], change
                     home[slot] += change
                     away[slot] -= change
-            added = np.array(values).reshape(batch.num_rows, -1).T
-            columns = [*batch.select(carried).columns, *added[:2].astype(np.int64), *added[2:]]
-            yield pa.record_batch(columns, schema.names)
-
-    return (
-        _with_opening_records(matches, rules, opening)
-        .repartition(*group)
-        .sortWithinPartitions("league", *MATCH_ORDER)
-        .withColumn("score", home_score())
-        .mapInArrow(replay_partition, schema)
-    )
-
-
-def _with_opening_records(matches: DataFrame, rules: Sequence[EloRule], opening: DataFrame | None) -> DataFrame:
-    if opening is None:
-        return matches.withColumns({f"{venue}_record": F.lit(None).cast("array<double>") for venue in VENUES})
-    records = opening.select(*TEAM_KEY, F.array("n_matches", *(f"elo{rule.suffix}" for rule in rules)))
-    for venue in VENUES:
-        key = ["league", f"{venue}_team"]
-        matches = matches.join(records.toDF(*key, f"{venue}_record"), key, "left")
-    return matches
+            batch = batch.filter(batch["away_team"].is_valid())
+            added = np.array(values).reshape(-1, 2 + 3 * len(settings)).T
+            columns = [*batch.select(carried).columns, *added[:2].astype(np.int64), *added[2:], batch["record"]]
+            yield (rated := pa.record_batch(columns, schema.names))
+            if closing:
+                yield pa.RecordBatch.from_pylist(closing, rated.schema)
+                closing.clear()
+        leave_league()
+        if closing:
+            yield pa.RecordBatch.from_pylist(closing, rated.schema)
+
+    arranged = rows.repartition(*group).sortWithinPartitions("league", *MATCH_ORDER)
+    return arranged.withColumn("score", home_score()).mapInArrow(replay_partition, schema)

@@ -1,11 +1,11 @@
 """Cutting leagues that are too large for one task into work that can be replayed side by side.
 
-Over many years all of a league's teams may be linked, but within one year they fall into pools that
-do not meet, such as divisions and regions. A pool that is still too large is cut into shorter
-periods, and so on, down to part of a single day if need be.
+Regions that never meet are replayed whole. Over many years all of a region's teams may be linked,
+but within one year they fall into pools that do not meet, such as divisions. A pool that is still too
+large is cut into shorter periods, and so on, down to part of a single day if need be.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,42 +21,46 @@ POOL_KEY = ["league", "pool"]
 _MAX_CUTS = 8
 
 
-def independent_steps(matches: DataFrame) -> Iterator[DataFrame]:
-    """Share clean matches among steps, adding each match's ``pool``.
+def independent_steps(matches: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Share clean matches among steps. A step is some matches, and the ``pool`` of each ``home_team`` that is due.
 
     Within a step, no team is in two pools and every pool fits one task. No team has a match in a
     later step that was played before one of its matches in an earlier step.
     """
-    return _steps(matches.withColumn("period", football_year(F.col("match_date"))))
+    return _steps(matches.withColumn("period", F.lit(0)), _with_years)
 
 
-def _steps(matches: DataFrame) -> Iterator[DataFrame]:
+def _steps(matches: DataFrame, cut: Callable[[DataFrame, int], DataFrame]) -> Iterator[tuple[DataFrame, DataFrame]]:
     limit = group_limit(matches.sparkSession)
     matches = materialize(matches, partition_by=["period"])
-    hosts = materialize(_pools_of_hosts(matches))
-    periods = hosts.groupBy("period").agg(F.min("pool_size"), F.max("pool_size"))
+    members = materialize(_pools_of_teams(matches))
+    periods = members.groupBy("period").agg(F.min("pool_size"), F.max("pool_size"))
     for period, smallest, largest in sorted(periods.collect()):
-        is_due = F.col("period") == period
-        due = matches.where(is_due).join(hosts.where(is_due), ["league", "period", "home_team"])
+        due, pools = (rows.where(F.col("period") == period).drop("period") for rows in (matches, members))
         if smallest <= limit:
-            yield due.where(F.col("pool_size") <= limit).drop("period", "pool_size")
+            yield due, pools.where(F.col("pool_size") <= limit).drop("pool_size")
         if largest > limit:
-            yield from _steps(_with_shorter_periods(due.where(F.col("pool_size") > limit), limit))
+            crowded = due.join(pools.where(F.col("pool_size") > limit), ["league", "home_team"])
+            yield from _steps(cut(crowded, limit).drop("pool", "pool_size"), _with_shorter_periods)
 
 
-def _pools_of_hosts(matches: DataFrame) -> DataFrame:
-    """The ``pool`` of each period's home teams, and the number of matches in it."""
+def _pools_of_teams(matches: DataFrame) -> DataFrame:
+    """The ``pool`` of each period's teams, as ``home_team``, and the number of matches in it."""
     scope = ["league", "period"]
     members = linked_teams(matches, scope)
     sizes = members.groupBy(*scope, "pool").agg(F.sum("hosted").alias("pool_size"))
     return members.join(sizes, [*scope, "pool"]).drop("hosted").withColumnRenamed("team", "home_team")
 
 
+def _with_years(crowded: DataFrame, limit: int) -> DataFrame:
+    return crowded.withColumn("period", football_year(F.col("match_date")))
+
+
 def _with_shorter_periods(crowded: DataFrame, limit: int) -> DataFrame:
     size = F.col("pool_size")
     parts = F.least(F.ceil(size / limit), F.lit(_MAX_CUTS))
     return (
         number_in_slices(crowded, POOL_KEY, MATCH_ORDER, "position")
         .withColumn("period", F.floor((F.col("position") - 1) * parts / size))
-        .drop("pool", "pool_size", "position")
+        .drop("position")
     )
