@@ -23,12 +23,12 @@ def merged(matches, messages):
     return list({row["match_id"]: row for row in [*matches, *in_order]}.values())
 
 
-def form(career):
-    values = {stat: [game[stat] for game in career[-5:] if game[stat] is not None] for stat in STATS}
+def form(career, span=5):
+    values = {stat: [game[stat] for game in career[-span:] if game[stat] is not None] for stat in STATS}
     return {f"form_{stat}": fmean(known) if known else None for stat, known in values.items()}
 
 
-def replay(matches, k_factor=20, home_advantage=60):
+def replay(matches, k_factor=20, home_advantage=60, span=5):
     """Every clean match with the state before it, and every team's list of games."""
     careers, states = {}, []
     for row in played(matches):
@@ -36,7 +36,7 @@ def replay(matches, k_factor=20, home_advantage=60):
         state = dict(row)
         for venue, career in (("home", home), ("away", away)):
             state[f"{venue}_elo"] = career[-1]["elo"] if career else 1500.0
-            state.update({f"{venue}_{name}": value for name, value in form(career).items()})
+            state.update({f"{venue}_{name}": value for name, value in form(career, span).items()})
         state["elo_diff"] = state["home_elo"] - state["away_elo"]
         odds, outcome = 10 ** ((state["elo_diff"] + home_advantage) / 400), "ADH".index(row["ftr"])
         state["surprise"] = outcome / 2 - odds / (1 + odds)

@@ -44,6 +44,16 @@ def physical_plan(rows) -> str:
         return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(rows, table: str) -> int:
+    """Run a query, and count the rows that it takes from the files of a stored table."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+        leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    own = [scan for scan in scans if f"/{table}-" in scan.relation().location().rootPaths().toString()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in own)
+
+
 @contextmanager
 def stopped_before_publishing():
     """The job in the block writes all its data and then dies, just before its commit shows."""

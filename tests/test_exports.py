@@ -6,19 +6,19 @@ import pytest
 
 from tests.support.compare import assert_same_rows, records
 from tests.support.rows import fixture, frame, match
-from touchline.errors import MissingInputError, OutputConflictError
+from touchline.errors import MissingInputError
 from touchline.schemas import MATCH_RESULTS, UPCOMING_FIXTURES
-from touchline.sources.exports import read_export, write_export
+from touchline.sources.exports import export_of, read_export, write_export
 
 
-def test_any_text_survives_a_round_trip_and_a_second_export_replaces_the_first(spark, tmp_path):
+def test_any_text_survives_a_round_trip_and_a_second_export_replaces_the_first(spark, store):
     pieces = ["", " ", "a", ",", '"', "'", "\\", "\n", "\r", "\t", "#", "\ufeff", "e\u0301", "null", "\0"]
     texts = [None, *("".join(parts) for parts in product(pieces, repeat=3))]
     rows = [match(i, text, texts[-i], season="0001", day=i or None) for i, text in enumerate(texts)]
-    path = str(tmp_path / "matches")
-    write_export(frame(spark, "match_results", [match(-1)]), path)
-    write_export(frame(spark, "match_results", rows * 2), path)
-    assert_same_rows(read_export(spark, path, MATCH_RESULTS), rows * 2)
+    for exported in ([match(-1)], rows * 2):
+        with store.commit() as commit:
+            write_export(commit, "matches", frame(spark, "match_results", exported))
+    assert_same_rows(read_export(spark, store.location(export_of("matches")), MATCH_RESULTS), rows * 2)
 
 
 def test_a_byte_order_mark_and_crlf_are_accepted(spark, tmp_path):
@@ -41,8 +41,16 @@ def test_an_unfinished_export_counts_as_absent(spark, tmp_path):
         read_export(spark, str(tmp_path), UPCOMING_FIXTURES)
 
 
-def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep")
-    with pytest.raises(OutputConflictError, match="notes.txt"):
-        write_export(spark.range(1), str(tmp_path))
-    assert (tmp_path / "notes.txt").read_text() == "keep"
+def test_a_failed_export_leaves_the_earlier_one_current_and_a_later_one_deletes_nothing(spark, store):
+    def export(rows):
+        with store.commit() as commit:
+            write_export(commit, "numbers", rows)
+
+    export(spark.range(3))
+    earlier = store.location(export_of("numbers"))
+    with pytest.raises(Exception, match="simulated stop"):
+        export(spark.range(100).selectExpr("if(id < 99, id, raise_error('simulated stop')) AS id"))
+    assert store.location(export_of("numbers")) == earlier
+    export(spark.range(5))
+    assert store.location(export_of("numbers")) != earlier
+    assert read_export(spark, earlier, spark.range(0).schema).count() == 3

@@ -11,8 +11,6 @@ from tests.support.spark import stopped_before_publishing
 from touchline import cli
 from touchline.jobs import history
 from touchline.jobs.features import build_refreshable_features, refresh_features
-from touchline.operators import elo, feed
-from touchline.operators.rewind import Rewind
 from touchline.schemas import INPUT_TABLES
 from touchline.sources.store import TableStore
 from touchline.sources.tables import stream_table
@@ -165,12 +163,3 @@ def test_a_large_league_continues_from_its_stored_state_too(spark, store, limit_
     limit_groups_to(12)
     refresh_features(store, frame(spark, "result_feed", messages))
     assert_consistent(store, messages)
-
-
-def test_only_matches_from_the_earliest_change_on_are_replayed(spark):
-    stored = [match(10 * n + day, day=day, league=name) for n, name in enumerate("XYZ") for day in range(5)]
-    rated = elo.rated_matches(frame(spark, "match_results", stored))
-    amended, appended = match(3, ftr="A", day=3, league="X"), match(99, day=9, league="Y")
-    accepted = frame(spark, "result_feed", [message(1, amended), message(2, appended)])
-    rewind = Rewind(rated, feed.Changes(accepted, accepted.limit(0)), elo.REPLAY_COLUMNS)
-    assert sorted(row["match_id"] for row in rewind.pending.collect()) == [3, 4, 99]

@@ -1,13 +1,18 @@
 import logging
+from collections import Counter
+from dataclasses import replace
 
 import pytest
 
-from tests.support.compare import stated
-from tests.support.rows import fixture, land, season_file, stored_rows
+from tests.support import brute_force
+from tests.support.compare import assert_same_rows, stated
+from tests.support.rows import fixture, land, random_matches, season_file, stint, stored_rows
 from touchline import cli
 from touchline.jobs import dashboard, stages
+from touchline.jobs.reports import ReportSettings
 from touchline.plans import collection
 from touchline.plans.shared import scratch_database
+from touchline.sources.store import TableStore
 
 
 def stages_run(caplog):
@@ -16,6 +21,14 @@ def stages_run(caplog):
     return started
 
 
+def held_out_players(stints):
+    minutes = Counter()
+    for row in stints:
+        minutes[row["player"], row["season"]] += row["playing_time_min"] or 0
+    aged = {row["player"] for row in stints if row["season"] == "2425" and row["age"] is not None} - {None}
+    return {player for player in aged if min(minutes[player, "2425"], minutes[player, "2526"]) >= 450}
+
+
 def test_a_stopped_run_resumes_and_new_input_redoes_only_what_depends_on_it(
     spark, data_dir, store, tmp_path, monkeypatch, caplog, capsys
 ):
@@ -34,7 +47,9 @@ def test_a_stopped_run_resumes_and_new_input_redoes_only_what_depends_on_it(
     assert counts["players"] == len(stated(data_dir, "collect_players"))
     assert counts["features"] == len(stated(data_dir, "features_from_files"))
     assert counts["predictions"] == len(stored_rows(data_dir, "upcoming_fixtures"))
-    assert counts["team_ratings"] > 0
+    lines = [{**row, "match_id": (row["file_id"], row["line_no"])} for row in stated(data_dir, "refresh_seasons")]
+    assert counts["team_ratings"] == len(brute_force.ratings(lines)) > 0
+    assert counts["player_predictions"] == len(held_out_players(stated(data_dir, "collect_players"))) > 0
     assert not store.read("top_goalscorers").isEmpty() and not store.read("ratings_vs_points").isEmpty()
 
     land(tmp_path, "upcoming_fixtures", [fixture(-1, "Ash", "Elm")])
@@ -45,6 +60,49 @@ def test_a_stopped_run_resumes_and_new_input_redoes_only_what_depends_on_it(
     assert "Ash v Elm" in capsys.readouterr().out
 
 
+def test_a_run_from_tables_obeys_its_settings_and_reruns_when_they_change(spark, store, tmp_path, caplog, capsys):
+    teams = ["Ash", "Birch", "Cedar", "Dale"]
+    matches = random_matches(1, 40, teams, range(30), season="2425") + random_matches(2, 20, teams, range(40, 60), 100)
+    stints = [stint(10 * n + i, f"P{n}", s, 100) for n in range(3) for i, s in enumerate(["2223", "2324", "2425"])]
+    land(tmp_path, "match_results", matches)
+    land(tmp_path, "player_stints", stints)
+    land(tmp_path, "upcoming_fixtures", [fixture(1, "Ash", "Birch")])
+    run = stages.Run(str(tmp_path), store, scratch_database(), from_tables=True)
+    chosen = "--k-factor 32 --home-advantage 0 --form-span 2 --min-minutes 90 --train-season 2223 --test-season 2324"
+    places = ["--input", run.input_dir, "--output", store.root, "--database", run.database]
+    assert cli.main(["run", "--from-tables", *places, *chosen.split()]) == 0
+
+    states, careers = brute_force.replay(matches, k_factor=32, home_advantage=0, span=2)
+    rows = [{name: state[name] for name in store.read("features").columns} for state in states]
+    assert_same_rows(store.read("features"), [row for row in rows if None not in row.values()])
+    state = [{"team": key[1], "elo": games[-1]["elo"], **brute_force.form(games, 2)} for key, games in careers.items()]
+    assert_same_rows(store.read("team_state"), state)
+    assert store.read("player_predictions").count() == 3
+    assert TableStore(spark, store.root).has("outcome_model")
+    assert cli.main(["locate", "predictions", "--output", store.root]) == 0
+    assert spark.read.csv(capsys.readouterr().out.splitlines()[-1], header=True).count() == 1
+
+    caplog.set_level(logging.INFO, "touchline")
+    caplog.clear()
+    stages.run_all(run)
+    assert stages_run(caplog) == list(stages.STAGES)[2:]
+    assert store.read("all_time_table").isEmpty()
+    run = replace(run, database=scratch_database(), report_settings=ReportSettings(min_played=1))
+    stages.run_all(run)
+    assert stages_run(caplog) == ["load-catalog", "report"]
+    assert store.read("all_time_table").count() == 4
+
+    spark.sql(f"DROP TABLE {run.database}.predictions")
+    stages.run_all(run)
+    assert stages_run(caplog) == []
+    assert spark.table(f"{run.database}.predictions").count() == 1
+
+    (tmp_path / "upcoming_fixtures.parquet").rename(tmp_path / "withheld")
+    for stage in ("export-dashboard", "load-catalog"):
+        stages.run_stage(run, stage, only_if_stale=True)
+    assert store.read("predictions").count() == spark.table(f"{run.database}.predictions").count() == 0
+
+
 def test_a_run_without_a_second_season_has_no_predictions(spark, tmp_path):
     body = "Date,HomeTeam,AwayTeam,FTHG,FTAG,FTR,HST,AST\n1/8/25,Ash,Elm,1,0,H,3,2\n8/8/25,Elm,Ash,1,1,D,3,2\n"
     land(tmp_path, "season_files", [season_file(1, body)])

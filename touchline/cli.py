@@ -13,10 +13,14 @@ from touchline.jobs import stages
 from touchline.jobs.catalog import open_catalog
 from touchline.jobs.reporting import log
 from touchline.jobs.reports import ReportSettings
+from touchline.jobs.settings import FeatureSettings, PlayerSettings
 from touchline.session import build_session
+from touchline.sources.exports import export_of
 from touchline.sources.store import TableStore
 from touchline.streaming.launch import STREAM_JOBS, launch
 
+_SETTINGS = {"report_settings": ReportSettings, "feature_settings": FeatureSettings, "player_settings": PlayerSettings}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status."""
@@ -42,9 +46,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--input", required=True, help="folder of downloads and fixtures")
     run.add_argument("--database", default=stages.DEFAULT_DATABASE, help="database of the SQL tables")
     run.add_argument("--stage", choices=stages.STAGES, help="run only this stage, even if finished")
-    for setting in fields(ReportSettings):
-        flag, default = f"--{setting.name.replace('_', '-')}", setting.default
-        run.add_argument(flag, type=setting.type, default=default, help=f"for reports ({default})")
+    run.add_argument("--from-tables", action="store_true", help="start from match_results and player_stints")
+    for title, kind in _SETTINGS.items():
+        group = run.add_argument_group(title.replace("_", " "), kind.__doc__)
+        for setting in fields(kind):
+            flag, default = f"--{setting.name.replace('_', '-')}", setting.default
+            group.add_argument(flag, type=setting.type, default=default, help=f"default: {default}")
     run.set_defaults(action=_run)
 
     stream = commands.add_parser("stream", parents=[shared], help="keep a table current as input arrives")
@@ -61,14 +68,20 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("table")
     show.set_defaults(action=_show)
 
+    locate = commands.add_parser("locate", parents=[shared], help="print the folder of a table's current CSV export")
+    locate.add_argument("table")
+    locate.set_defaults(action=_locate)
+
     for command in (sql, show):
         command.add_argument("--rows", type=int, default=50, help="how many rows to print (50)")
     return parser
 
 
 def _run(store: TableStore, options: argparse.Namespace) -> None:
-    settings = {setting.name: getattr(options, setting.name) for setting in fields(ReportSettings)}
-    run = stages.Run(options.input, store, options.database, ReportSettings(**settings))
+    settings = {
+        name: kind(*(getattr(options, setting.name) for setting in fields(kind))) for name, kind in _SETTINGS.items()
+    }
+    run = stages.Run(options.input, store, options.database, from_tables=options.from_tables, **settings)
     if options.stage:
         stages.run_stage(run, options.stage)
     else:
@@ -85,3 +98,7 @@ def _sql(store: TableStore, options: argparse.Namespace) -> None:
 
 def _show(store: TableStore, options: argparse.Namespace) -> None:
     store.read(options.table).show(options.rows, truncate=False)
+
+
+def _locate(store: TableStore, options: argparse.Namespace) -> None:
+    print(store.location(export_of(options.table)))

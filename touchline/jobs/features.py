@@ -1,85 +1,100 @@
 """Building the stored ``features`` table, and keeping it up to date from the result feed."""
 
+from dataclasses import asdict
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.concurrency import run_together
 from touchline.functions.results import OUTCOMES, count_outcome
 from touchline.jobs.reporting import report
-from touchline.jobs.versions import VERSIONS, accept_messages
+from touchline.jobs.settings import FeatureSettings
+from touchline.jobs.versions import VERSIONS, accept_results, store_places
 from touchline.models.evaluation import majority_share
 from touchline.operators import cleaning, elo, features, form
 from touchline.operators.ratings import state_after
-from touchline.operators.rewind import Rewind
+from touchline.operators.rewind import BY_TEAM, BY_YEAR_AND_LEAGUE, Rewind, with_year
 from touchline.operators.sides import team_log
 from touchline.sources.scratch import materialize
 from touchline.sources.store import Commit, TableStore
 
+_SETTINGS_NOTE = "feature settings"
+
 
-def build_features(store: TableStore, matches: DataFrame) -> DataFrame:
+def build_features(store: TableStore, matches: DataFrame, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
     """Replace ``features`` with the training table of a raw match history, and return it."""
     with store.commit() as commit:
-        return _store_features(commit, matches, features.prematch_state(matches))
+        return _store_features(commit, matches, features.prematch_state(matches, settings.rule, settings.form_span))
 
 
-def build_features_and_state(store: TableStore, matches: DataFrame) -> None:
+def build_features_and_state(
+    store: TableStore, matches: DataFrame, settings: FeatureSettings = FeatureSettings()
+) -> None:
     """As ``build_features``, also storing from the same replay what scoring fixtures needs."""
-    state = materialize(features.prematch_state(matches))
+    state = materialize(features.prematch_state(matches, settings.rule, settings.form_span))
     with store.commit() as commit:
         run_together(
             store.spark,
             lambda: _store_features(commit, matches, state),
-            lambda: store_team_state(commit, state),
+            lambda: store_team_state(commit, state, settings.form_span),
         )
 
 
-def store_team_state(commit: Commit, state: DataFrame) -> None:
+def store_team_state(commit: Commit, state: DataFrame, span: int = form.FORM_SPAN) -> None:
     """Replace ``team_state`` and ``league_form`` with those that follow from a ``prematch_state``."""
     run_together(
         commit.spark,
-        lambda: commit.replace("team_state", state_after(state)),
+        lambda: commit.replace("team_state", state_after(state, span)),
         lambda: commit.replace("league_form", form.league_means(state)),
     )
 
 
-def build_refreshable_features(store: TableStore, matches: DataFrame) -> None:
+def build_refreshable_features(
+    store: TableStore, matches: DataFrame, settings: FeatureSettings = FeatureSettings()
+) -> None:
     """Store ``features`` together with what ``refresh_features`` continues from.
 
-    That is ``prematch_state``, which also has the incomplete matches, and each team's state:
-    ``ratings`` and ``recent_matches``.
+    That is the ``settings``, ``prematch_state``, which also has the incomplete matches, and each
+    team's state: ``ratings`` and ``recent_matches``.
     """
     with store.commit() as commit:
-        state = commit.replace("prematch_state", features.prematch_state(matches))
+        replayed = features.prematch_state(matches, settings.rule, settings.form_span)
+        state = commit.replace("prematch_state", with_year(replayed), BY_YEAR_AND_LEAGUE)
         commit.withdraw(VERSIONS)
+        commit.note(_SETTINGS_NOTE, asdict(settings))
         run_together(
             store.spark,
             lambda: commit.replace("features", features.training_rows(state)),
-            lambda: commit.replace("ratings", elo.closing_ratings(state)),
-            lambda: commit.replace("recent_matches", _recent_matches(state)),
+            lambda: commit.replace("ratings", elo.closing_ratings(state), BY_TEAM),
+            lambda: commit.replace("recent_matches", _recent_matches(settings.form_span, state), BY_TEAM),
+            lambda: store_places(commit, state),
         )
 
 
 def refresh_features(store: TableStore, messages: DataFrame) -> DataFrame:
     """Apply feed messages to features and team state in one commit, and return ``features``.
 
-    Only leagues with a change are touched, and only from their earliest changed match on.
+    Only the matches that a change can reach are replayed.
     """
     stored_state = store.read("prematch_state")
+    settings = FeatureSettings(**store.noted(_SETTINGS_NOTE))
+    span = settings.form_span
     with store.commit() as commit:
-        rewind = Rewind(stored_state, accept_messages(commit, messages, "features"), features.FEATURE_INPUTS)
+        rewind = Rewind(stored_state, *accept_results(commit, messages, "features"), features.FEATURE_INPUTS, span)
         ratings, recent = run_together(
             store.spark,
             lambda: rewind.state_at_cut(commit.read("ratings"), elo.closing_ratings),
-            lambda: rewind.state_at_cut(commit.read("recent_matches"), _recent_matches),
+            lambda: rewind.state_at_cut(commit.read("recent_matches"), partial(_recent_matches, span)),
         )
-        replayed = materialize(features.prematch_state(rewind.pending, opening=ratings, recent=recent))
-        still_recent = form.recent_matches(recent.unionByName(team_log(replayed)))
+        replayed = materialize(features.prematch_state(rewind.pending, settings.rule, span, ratings, recent))
+        still_recent = form.recent_matches(recent.unionByName(team_log(replayed)), span)
         run_together(
             store.spark,
-            lambda: commit.patch("prematch_state", rewind.stale_ids, replayed),
+            lambda: commit.patch("prematch_state", rewind.stale_ids, with_year(replayed)),
             lambda: commit.patch("features", rewind.stale_ids, features.training_rows(replayed)),
-            lambda: commit.patch("ratings", rewind.leagues, elo.closing_ratings(replayed, opening=ratings)),
-            lambda: commit.patch("recent_matches", rewind.leagues, still_recent),
+            lambda: commit.patch("ratings", rewind.teams, elo.closing_ratings(replayed, opening=ratings)),
+            lambda: commit.patch("recent_matches", rewind.teams, still_recent),
         )
     return store.read("features")
 
@@ -103,5 +118,5 @@ def _store_features(commit: Commit, matches: DataFrame, state: DataFrame) -> Dat
     return table
 
 
-def _recent_matches(played: DataFrame) -> DataFrame:
-    return form.recent_matches(team_log(played))
+def _recent_matches(span: int, played: DataFrame) -> DataFrame:
+    return form.recent_matches(team_log(played), span)

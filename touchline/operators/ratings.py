@@ -47,13 +47,13 @@ def team_state(matches: DataFrame) -> DataFrame:
     return state_after(rated_matches(matches, keep=form.FORM_INPUTS))
 
 
-def state_after(rated: DataFrame) -> DataFrame:
+def state_after(rated: DataFrame, span: int = form.FORM_SPAN) -> DataFrame:
     """The ``team_state`` that follows from matches that are already rated."""
     log = both_sides(
         rated, ["league", *MATCH_ORDER], elo=STANDARD_RULE.ratings_after(), **form_stats()
     )
     latest_rating = F.max_by("elo", F.struct(*MATCH_ORDER)).alias("elo")
-    return form.form_of(form.recent_matches(log), latest_rating)
+    return form.form_of(form.recent_matches(log, span), latest_rating)
 
 
 def team_ratings(matches: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from touchline.sources.exports import write_export
 from touchline.sources.player_files import STINT_NAMES
 from touchline.sources.scratch import materialize
 from touchline.sources.sql import NamedTables
-from touchline.sources.store import TableStore
+from touchline.sources.store import Commit, TableStore
 from touchline.sources.tables import read_table, spread
 
 # Ranking goes through each league's distinct point totals, so no task sees a whole league's teams.
@@ -105,10 +105,11 @@ def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         "team_ratings": lambda: under_headers(ratings.ranked(ratings.state_after(state)), RATINGS_HEADERS),
     }
 
-    def export(name: str) -> StructType:
+    def export(commit: Commit, name: str) -> StructType:
         rows = exports[name]()
-        write_export(rows, store.export_path(name))
+        write_export(commit, name, rows)
         return rows.schema
 
-    schemas = run_together(spark, *(partial(export, name) for name in exports))
+    with store.commit() as commit:
+        schemas = run_together(spark, *(partial(export, commit, name) for name in exports))
     return catalog.build_catalog(store, dict(zip(exports, schemas)), scratch_database())

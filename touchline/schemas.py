@@ -72,6 +72,7 @@ MATCH_ORDER = ("match_date", "match_id")
 MATCH_IDENTITY = ("match_id", "league", "season", "match_date", "home_team", "away_team")
 TEAM_KEY = ("league", "team")
 PAIRING = ("league", "home_team", "away_team")
+MATCH_PLACE = ("match_id", *PAIRING, "match_date")
 FIXTURE_COLUMNS = tuple(UPCOMING_FIXTURES.names)
 LINE_KEY = ("file_id", "line_no")
 VENUES = ("home", "away")

@@ -8,8 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from touchline.errors import MissingInputError, OutputConflictError
+from touchline.errors import MissingInputError
 from touchline.sources import files
+from touchline.sources.store import Commit
 
 _DIALECT = {
     "header": True,
@@ -23,13 +24,17 @@ _ROWS_PER_FILE = 1_000_000
 _COMPLETION_MARKER = "_SUCCESS"
 
 
-def write_export(rows: DataFrame, path: str) -> None:
-    """Replace the export at ``path``. Null is an empty field and empty text is ``""``."""
-    names = files.list_names(rows.sparkSession, path)
-    if foreign := [name for name in names if not name.startswith(("part-", "_", "."))]:
-        raise OutputConflictError(f"{path} is not an earlier export: it holds {foreign[0]}.")
-    writer = rows.write.mode("overwrite").option("maxRecordsPerFile", _ROWS_PER_FILE)
-    writer.csv(path, **_DIALECT)
+def export_of(table: str) -> str:
+    """The name under which a store lists the export of ``table``; its ``location`` is the current folder."""
+    return f"{table}_csv"
+
+
+def write_export(commit: Commit, table: str, rows: DataFrame) -> None:
+    """Export ``rows`` to a new folder, which takes the earlier export's place when the commit is published.
+
+    Null is an empty field and empty text is ``""``.
+    """
+    rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE).csv(commit.folder(export_of(table)), **_DIALECT)
 
 
 def has_export(spark: SparkSession, path: str) -> bool:

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from touchline.concurrency import run_together
 from touchline.errors import MissingInputError
 from touchline.sources import files
+from touchline.sources.layout import Layout
 from touchline.sources.scratch import scratch_folder
 
 # A part is written again once the later ones amount to this share of it, so parts stay few.
@@ -43,7 +44,7 @@ class TableStore:
         names = files.list_names(spark, f"{self.root}/manifests")
         numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         self._number = max(numbers, default=1) - 1
-        self._manifest: dict[str, dict] = {"parts": {}, "schemas": {}, "notes": {}}
+        self._manifest: dict[str, dict] = {"parts": {}, "schemas": {}, "layouts": {}, "notes": {}}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "TableStore":
@@ -62,10 +63,6 @@ class TableStore:
         """The folder of a model, or of the oldest part of a table."""
         return f"{self.root}/{self._current().folders(name)[0]}/content"
 
-    def export_path(self, name: str) -> str:
-        """The fixed place where other tools find the CSV export ``name``."""
-        return f"{self.root}/exports/{name}"
-
     def version(self, name: str) -> str | None:
         """A token that changes whenever the table or model does; None if it is absent."""
         return self._current().folders(name)[-1] if self.has(name) else None
@@ -94,7 +91,7 @@ class TableStore:
 
     def _current(self) -> "Snapshot":
         while files.exists(self.spark, path := self._manifest_path(number := self._number + 1)):
-            self._manifest, self._number = json.loads(files.read_text(self.spark, path)), number
+            self._manifest, self._number = self._manifest | json.loads(files.read_text(self.spark, path)), number
         return Snapshot(self.spark, self.root, self._manifest)
 
 
@@ -146,9 +143,10 @@ class Snapshot:
 class Commit(Snapshot):
     """Changes to a store that are written but not yet visible to anyone else."""
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as read back."""
-        self.manifest["parts"][name] = [self._write(name, rows, None, partition_by)]
+    def replace(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as read back. Later changes keep the ``layout``."""
+        self.manifest["layouts"][name] = layout
+        self.manifest["parts"][name] = [self._write(name, rows, None)]
         self.manifest["schemas"][name] = rows.schema.toNullable().jsonValue()
         return self.read(name)
 
@@ -187,10 +185,10 @@ class Commit(Snapshot):
         """Record a small JSON value together with the other changes, such as progress made."""
         self.manifest["notes"][key] = value
 
-    def _write(self, name: str, rows: DataFrame, keys: DataFrame | None, partition_by: Sequence[str] = ()) -> _Part:
+    def _write(self, name: str, rows: DataFrame, keys: DataFrame | None) -> _Part:
         folder = _new_folder(name)
         path = f"{self.root}/{folder}"
-        writes = [lambda: rows.write.partitionBy(*partition_by).parquet(f"{path}/content")]
+        writes = [lambda: Layout(*self.manifest["layouts"].get(name, ())).write(rows, f"{path}/content")]
         if keys is not None:
             writes.append(lambda: keys.write.parquet(f"{path}/keys"))
         run_together(self.spark, *writes)

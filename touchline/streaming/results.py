@@ -15,6 +15,7 @@ from touchline.operators import cleaning, feed
 from touchline.operators.ordered import rank_by_score
 from touchline.operators.sides import team_log
 from touchline.schemas import TEAM_KEY
+from touchline.sources.layout import look_up
 from touchline.sources.scratch import materialize
 from touchline.sources.store import Commit, TableStore
 from touchline.streaming.runner import start_updates
@@ -93,7 +94,7 @@ def _update_audit(commit: Commit, messages: DataFrame) -> None:
         is_clean().alias("valid"),
         (F.datediff(sent_on, "match_date") > LATE_AFTER_DAYS).alias("late"),
     ).count()
-    seen = feed.look_up(commit.read("seen_messages", like=messages.select("message_id")), messages, "message_id")
+    seen = look_up(commit.read("seen_messages", like=messages.select("message_id")), messages, "message_id")
     deliveries = materialize(deliveries.join(seen.withColumn("seen", F.lit(True)), "message_id", "left"))
     week_key = ["league", "week_start"]
     effects = deliveries.groupBy(week_key).agg(

@@ -1,19 +1,20 @@
-"""Live team state: the stored history, carried on by the result feed."""
+"""Live team state: the stored history, carried on by the result feed.
 
-from functools import partial
+The history is read once. A micro-batch then reads only the stored pages near the matches it changes.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.concurrency import run_together
-from touchline.functions.results import is_clean
-from touchline.jobs.versions import VERSIONS, accept_messages
-from touchline.operators import elo, form
+from touchline.jobs.versions import accept_results, store_places
+from touchline.operators import elo, form, sides
 from touchline.operators.cleaning import clean
-from touchline.operators.rewind import Rewind
-from touchline.operators.sides import team_log
-from touchline.schemas import TEAM_KEY
-from touchline.sources.scratch import materialize
+from touchline.operators.ordered import clustered
+from touchline.operators.rewind import BY_TEAM, BY_YEAR_AND_LEAGUE, Rewind, with_year
+from touchline.schemas import MATCH_PLACE, TEAM_KEY
+from touchline.sources.layout import look_up
+from touchline.sources.scratch import materialize, scratch_scope
 from touchline.sources.store import Commit, TableStore
 from touchline.streaming.runner import start_updates
 
@@ -21,11 +22,15 @@ from touchline.streaming.runner import start_updates
 def start_ratings(
     store: TableStore, history: DataFrame, messages: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``ratings`` current. A league is replayed only from its earliest changed match on."""
+    """Keep ``ratings`` current. Only the matches that a change can reach are replayed."""
     if not store.has("rated_matches"):
-        with store.commit() as commit:
-            rated = commit.replace("rated_matches", elo.rated_matches(history))
-            commit.replace("ratings", elo.closing_ratings(rated))
+        with scratch_scope(store.spark), store.commit() as commit:
+            rated = commit.replace("rated_matches", with_year(elo.rated_matches(history)), BY_YEAR_AND_LEAGUE)
+            run_together(
+                store.spark,
+                lambda: commit.replace("ratings", elo.closing_ratings(rated), BY_TEAM),
+                lambda: store_places(commit, rated),
+            )
     return start_updates(messages, store, "ratings", _update_ratings, every)
 
 
@@ -34,52 +39,44 @@ def start_form(
 ) -> StreamingQuery:
     """Keep ``form`` current from each team's stored ``recent_matches``.
 
-    The history is read again only for teams that lose one of those matches to an amendment.
+    Only a team that loses one of those to an amendment has its part of the stored ``team_log`` read.
     """
     if not store.has("form"):
-        with store.commit() as commit:
-            log = team_log(clean(history, form.LOG_INPUTS))
-            recent = commit.replace("recent_matches", form.recent_matches(log))
+        with scratch_scope(store.spark), store.commit() as commit:
+            played = materialize(clean(history, form.LOG_INPUTS))
+            log, _ = run_together(
+                store.spark,
+                lambda: commit.replace("team_log", clustered(sides.team_log(played), TEAM_KEY), BY_TEAM),
+                lambda: store_places(commit, played),
+            )
+            recent = commit.replace("recent_matches", form.recent_matches(log), BY_TEAM)
             commit.replace("form", form.form_of(recent))
-    return start_updates(messages, store, "form", partial(_update_form, history), every)
+    return start_updates(messages, store, "form", _update_form, every)
 
 
 def _update_ratings(commit: Commit, messages: DataFrame) -> None:
-    changes = accept_messages(commit, messages, "ratings")
-    rewind = Rewind(commit.read("rated_matches"), changes, elo.REPLAY_COLUMNS)
+    rewind = Rewind(commit.read("rated_matches"), *accept_results(commit, messages, "ratings"), elo.REPLAY_COLUMNS)
     opening = rewind.state_at_cut(commit.read("ratings"), elo.closing_ratings)
     replayed = materialize(elo.rated_matches(rewind.pending, opening=opening))
     run_together(
         commit.spark,
-        lambda: commit.patch("rated_matches", rewind.stale_ids, replayed),
-        lambda: commit.patch("ratings", rewind.leagues, elo.closing_ratings(replayed, opening=opening)),
+        lambda: commit.patch("rated_matches", rewind.stale_ids, with_year(replayed)),
+        lambda: commit.patch("ratings", rewind.teams, elo.closing_ratings(replayed, opening=opening)),
     )
 
 
-def _update_form(history: DataFrame, commit: Commit, messages: DataFrame) -> None:
-    team = list(TEAM_KEY)
-    changes, stored = accept_messages(commit, messages, "form"), commit.read("recent_matches")
-    added = team_log(changes.accepted.where(is_clean()))
-    depleted = materialize(
-        stored.join(changes.match_ids, "match_id", "left_semi").select(team).distinct()
+def _update_form(commit: Commit, messages: DataFrame) -> None:
+    added, retracted = accept_results(commit, messages, "form")
+    touched = materialize(sides.teams(added.select(*MATCH_PLACE).unionByName(retracted)))
+    stored = materialize(look_up(commit.read("recent_matches"), touched, *TEAM_KEY))
+    depleted = materialize(stored.join(retracted, "match_id", "left_semi").select(*TEAM_KEY))
+    earlier = stored.join(depleted, list(TEAM_KEY), "left_anti").unionByName(
+        look_up(commit.read("team_log"), depleted, *TEAM_KEY).join(retracted, "match_id", "left_anti")
     )
-    touched = added.select(team).union(depleted).distinct()
-    candidates = stored.join(touched, team, "left_semi").unionByName(added)
-    if not depleted.isEmpty():
-        reread = _whole_log_of(depleted, history, commit.read(VERSIONS))
-        candidates = candidates.join(depleted, team, "left_anti").unionByName(reread)
-    recent = materialize(form.recent_matches(candidates))
+    recent = materialize(form.recent_matches(earlier.unionByName(sides.team_log(added))))
     run_together(
         commit.spark,
+        lambda: commit.patch("team_log", retracted.select("match_id"), sides.team_log(added)),
         lambda: commit.patch("recent_matches", touched, recent),
         lambda: commit.patch("form", touched, form.form_of(recent)),
     )
-
-
-def _whole_log_of(teams: DataFrame, history: DataFrame, versions: DataFrame) -> DataFrame:
-    """Some teams' log after all ``versions``. The history is narrowed to them before any shuffle."""
-    stored, amended = (
-        team_log(matches.where(is_clean())).join(teams, list(TEAM_KEY), "left_semi")
-        for matches in (history, versions)
-    )
-    return stored.distinct().join(versions, "match_id", "left_anti").unionByName(amended)
