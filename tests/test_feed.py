@@ -16,6 +16,7 @@ from touchline.sources.store import TableStore
 from touchline.sources.tables import stream_table
 from touchline.streaming import results
 from touchline.streaming.launch import launch
+from touchline.streaming.retention import RETENTION_SETTING
 
 TEAMS = ["Ash", "Birch", "Cedar", "Dale"]
 HISTORY = [
@@ -94,6 +95,25 @@ def test_a_batch_that_was_stored_but_not_acknowledged_is_not_applied_again(spark
     assert_same_rows(run(), once)
 
 
+def test_a_stream_removes_its_own_outdated_folders_but_none_of_an_earlier_run(spark, store, tmp_path):
+    def run(*batches):
+        for batch in batches:
+            land(tmp_path, "result_feed", batch)
+        messages = stream_table(spark, str(tmp_path), "result_feed", files_per_batch=1)
+        results.start_feed_audit(store, messages).awaitTermination()
+
+    first, second, third = deliveries()
+    run(first)
+    earlier = set((tmp_path / "store/data").iterdir())
+    spark.conf.set(RETENTION_SETTING, "0")
+    try:
+        run(second[:9], second[9:], third[:9], third[9:])
+    finally:
+        spark.conf.unset(RETENTION_SETTING)
+    assert store.superseded_folders() == sorted(f"file:{folder}" for folder in earlier)
+    assert store.read("feed_audit").groupBy().sum("n_deliveries").first()[0] == len(first + second + third)
+
+
 def test_a_file_that_is_delivered_again_is_loaded_once(spark, store, tmp_path):
     for _ in range(2):
         land(tmp_path, "season_files", odd_rows.SEASON_FILES)

@@ -80,5 +80,10 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     try:
         yield created
     finally:
-        system, location = _resolve(spark, created)
-        system.delete(location, True)
+        remove_own_folder(spark, created)
+
+
+def remove_own_folder(spark: SparkSession, created: str) -> None:
+    """Remove a folder that the caller itself has ``created`` in this run."""
+    system, location = _resolve(spark, created)
+    system.delete(location, True)

@@ -52,5 +52,5 @@ def near(wanted: DataFrame, keys: Sequence[str], since: Sequence[str] = ()) -> C
 
 
 def look_up(stored: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
-    """The stored rows whose non-null ``keys`` are among those ``wanted``, reading only the pages near them."""
+    """The stored rows whose ``keys`` equal some that are ``wanted``, reading only the pages near them."""
     return stored.where(near(wanted, keys)).join(wanted.select(*keys), list(keys), "left_semi")

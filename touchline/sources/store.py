@@ -73,10 +73,8 @@ class TableStore:
 
     def superseded_folders(self) -> list[str]:
         """Folders that are not current, which a retention policy may expire while no job runs."""
-        snapshot = self._current()
-        current = {folder for name in snapshot.manifest["parts"] for folder in snapshot.folders(name)}
         present = {f"data/{name}" for name in files.list_names(self.spark, f"{self.root}/data")}
-        return [f"{self.root}/{folder}" for folder in sorted(present - current)]
+        return [f"{self.root}/{folder}" for folder in sorted(present - self._current().all_folders())]
 
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
@@ -115,6 +113,10 @@ class Snapshot:
         """The folders of a table or model, oldest first."""
         return [part.folder for part in self._parts(name)]
 
+    def all_folders(self) -> set[str]:
+        """The folders of all tables and models."""
+        return {folder for name in self.manifest["parts"] for folder in self.folders(name)}
+
     def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
         """The table; if it is absent, an empty table ``like`` another, or else an error."""
         if like is not None and not self.has(name):
@@ -150,18 +152,18 @@ class Commit(Snapshot):
         self.manifest["schemas"][name] = rows.schema.toNullable().jsonValue()
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table, creating it if need be."""
-        self.patch(name, None, rows)
+    def append(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> None:
+        """Add rows to a table, creating it with the ``layout`` if need be."""
+        self.patch(name, None, rows, layout)
 
-    def patch(self, name: str, keys: DataFrame | None, rows: DataFrame) -> None:
+    def patch(self, name: str, keys: DataFrame | None, rows: DataFrame, layout: Layout = Layout()) -> None:
         """Put ``rows`` in place of all rows that match one of the non-null ``keys``.
 
         A key without new rows is thereby removed. Over time, what is written follows the size of
         the changes rather than that of the table.
         """
         if not self.has(name):
-            self.replace(name, rows)
+            self.replace(name, rows, layout)
             return
         parts = self._parts(name)
         kept = _parts_to_keep(parts, None if keys is None else keys.columns)

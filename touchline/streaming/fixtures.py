@@ -8,14 +8,17 @@ from pyspark.sql.streaming import StreamingQuery
 from touchline.functions.seasons import RUNNING_SEASON
 from touchline.jobs.predictions import features_from_state
 from touchline.jobs.training import load_model_if_any
-from touchline.jobs.versions import VERSIONS, accept_messages
+from touchline.jobs.versions import accept_messages
 from touchline.models import outcome
 from touchline.operators import feed
-from touchline.operators.fixtures import with_results
+from touchline.operators.fixtures import RESULT_COLUMNS, with_results
 from touchline.schemas import FIXTURE_COLUMNS, PAIRING, RESULT_FEED
+from touchline.sources.layout import Layout, look_up
+from touchline.sources.scratch import materialize
 from touchline.sources.store import Commit, TableStore
 from touchline.streaming.runner import resumable, start_updates
 
+_BY_PAIRING = Layout(order=PAIRING)
 _PREDICTION_COLUMNS = (
     "fixture_id long, league string, home_team string, away_team string,"
     " p_home double, p_draw double, p_away double, pick string, low_confidence boolean"
@@ -58,13 +61,13 @@ def _predictions_path(store: TableStore) -> str:
 
 
 def _update_pairs(season: str, commit: Commit, arrivals: DataFrame) -> None:
-    pairing = list(PAIRING)
     announced = arrivals.dropna(subset="fixture_id").select(*FIXTURE_COLUMNS)
     messages = arrivals.dropna(subset="message_id").select(RESULT_FEED.names)
     changes = accept_messages(commit, messages, "fixture_results")
-    changed = changes.accepted.unionByName(changes.replaced).select(pairing).distinct()
-    known = commit.read("fixture_results", like=announced).select(*FIXTURE_COLUMNS)
-    due = announced.unionByName(known.join(changed, pairing, "left_semi")).distinct()
-    played = feed.played_in(commit.read(VERSIONS), season)
-    candidates = played.join(due.select(pairing).distinct(), pairing, "left_semi")
-    commit.patch("fixture_results", due.select("fixture_id"), with_results(due, candidates))
+    played = feed.played_in(changes.accepted, season).select(*PAIRING, *RESULT_COLUMNS)
+    commit.patch("played_matches", changes.match_ids, played, _BY_PAIRING)
+    known = commit.read("fixture_results", like=announced)
+    affected = look_up(known, changes.accepted.unionByName(changes.replaced), *PAIRING)
+    due = materialize(announced.unionByName(affected.select(*FIXTURE_COLUMNS)).distinct())
+    paired = with_results(due, look_up(commit.read("played_matches"), due, *PAIRING))
+    commit.patch("fixture_results", due.select("fixture_id"), paired, _BY_PAIRING)

@@ -15,12 +15,13 @@ from touchline.operators import cleaning, feed
 from touchline.operators.ordered import rank_by_score
 from touchline.operators.sides import team_log
 from touchline.schemas import TEAM_KEY
-from touchline.sources.layout import look_up
+from touchline.sources.layout import Layout, look_up
 from touchline.sources.scratch import materialize
 from touchline.sources.store import Commit, TableStore
 from touchline.streaming.runner import start_updates
 
 LATE_AFTER_DAYS = 7
+_BY_MESSAGE = Layout(order=["message_id"])
 
 
 def start_clean_results(
@@ -108,7 +109,7 @@ def _update_audit(commit: Commit, messages: DataFrame) -> None:
     run_together(
         commit.spark,
         lambda: commit.patch("feed_audit", weeks, totals),
-        lambda: commit.append("seen_messages", deliveries.where(is_new).select("message_id")),
+        lambda: commit.append("seen_messages", deliveries.where(is_new).select("message_id"), _BY_MESSAGE),
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from touchline.sources.scratch import scratch_scope
 from touchline.sources.store import Commit, TableStore
+from touchline.streaming.retention import Retention
 
 
 def resumable(stream: DataFrame, store: TableStore, name: str, every: str | None) -> DataStreamWriter:
@@ -36,12 +37,14 @@ def start_updates(
 
     A batch that Spark runs again after a stop is recognised by that number and skipped.
     """
-    progress = f"last batch of {name}"
+    progress, retention = f"last batch of {name}", Retention(store)
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         if store.noted(progress) != number:
             with scratch_scope(store.spark), store.commit() as commit:
+                earlier = commit.all_folders()
                 update(commit, batch)
                 commit.note(progress, number)
+            retention.after_commit(commit.all_folders() - earlier, commit.all_folders())
 
     return resumable(stream, store, name, every).foreachBatch(apply_batch).start()
