@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from touchline.sources.scratch import materialize
 from touchline.sources.tables import table_path
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # Shuffles of a corpus are about as large as the corpus, and nothing needs them once their result is stored.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over, outside the heap and in the Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,18 +20,16 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared scratch folder, and have Spark free the shuffles that led to them.
-
-    Shuffles of a corpus are about as large as the corpus. Nothing needs them once their result is
-    stored, so freeing them at once keeps an operator's disk use at that of its largest step.
-    """
+    """Finish a step: write ``rows`` to the shared scratch folder, in bounded memory, and free its shuffles."""
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: settings.get(name) for name in _STEP_SETTINGS}
     try:
+        for name, value in _STEP_SETTINGS.items():
+            settings.set(name, value)
         return materialize(rows)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
