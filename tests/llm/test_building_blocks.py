@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import bag, documents, links_and_classes
+from touchline.llm import bloom
 from touchline.llm.arrays import scramble
 from touchline.llm.batches import portions, split_words, whole_groups
 from touchline.llm.components import connected_components
@@ -38,6 +39,15 @@ def test_one_row_stands_for_a_repeated_id(spark):
     assert bag(kept) == bag([(1, "b", 1), (2, "c", 3), (None, "d", 4), (None, "d", 4)])
 
 
+def test_the_join_filter_passes_few_other_rows_and_loses_none_even_when_it_is_full(spark, monkeypatch):
+    rows, notes = spark.range(10_000), spark.range(0, 10_000, 10).selectExpr("id", "-id AS note")
+    assert 1000 <= bloom.split_by_filter(rows, notes, "id")[0].count() < 1150
+    expected = [(number, None if number % 10 else -number) for number in range(10_000)]
+    for n_words in (bloom.MAX_FILTER_WORDS, 2):
+        monkeypatch.setattr(bloom, "MAX_FILTER_WORDS", n_words)
+        assert sorted(bloom.annotate(rows, notes, "id").collect()) == expected
+
+
 def test_shared_keys_lists_every_occurrence_of_a_key_with_several_holders(spark, chance):
     held = {owner: [0, *chance.choices(range(1, 900), k=8), 1000 + owner, 1000 + owner] for owner in range(90)}
 

@@ -45,11 +45,6 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     return ranked.where(F.col("place") == 1).select("row.*").union(rows.where(F.col(key).isNull()))
 
 
-def annotate(rows: DataFrame, notes: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Add the columns of ``notes`` by id, null where it has none. They replace columns of the same name."""
-    return rows.drop(*(name for name in notes.columns if name != key)).join(notes, key, "left")
-
-
 def text_bytes(docs: DataFrame) -> int:
     """The size of all texts together, in UTF-8."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

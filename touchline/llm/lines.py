@@ -9,7 +9,8 @@ overlapping windows add up to repeated runs of any length.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.corpus import annotate, one_row_per_id, settle
+from touchline.llm.bloom import annotate, join_few
+from touchline.llm.corpus import one_row_per_id, settle
 
 MIN_LINES = 3
 MIN_CHARS = 200
@@ -31,7 +32,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars
     recurring = settle(positions.groupBy("fingerprint").count().where(F.col("count") > 1).select("fingerprint"))
     place = F.struct("doc_id", F.col("window.number").alias("numbers"))
     windows = settle(
-        positions.join(recurring, "fingerprint", "left_semi")
+        join_few(positions, recurring, "fingerprint")
         .select("doc_id", F.explode("windows").alias("window"))
         .select(F.col("window.hash").alias("hashes"), place.alias("place"))
     )

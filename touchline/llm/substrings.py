@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from touchline.llm.arrays import hash_sequences, offsets_of, piece_numbers, ranges, run_starts, scramble
 from touchline.llm.batches import binary_pieces, flat_bytes, portions, whole_groups
+from touchline.llm.bloom import annotate, join_few
 from touchline.llm.bwt import least_of_equal_strings
-from touchline.llm.corpus import annotate, one_row_per_id, settle, text_bytes
+from touchline.llm.corpus import one_row_per_id, settle, text_bytes
 from touchline.llm.shared_keys import Occurrences, shared_keys
 
 MIN_LENGTH = 50
@@ -89,7 +90,8 @@ def _shared_fragments(texts: DataFrame, length: int, anchor_length: int) -> Data
         .groupBy("id")
         .agg(F.collect_list(F.struct("start", "size", "route")).alias("stretches"))
     )
-    return settle(texts.join(stretches, "id").mapInArrow(_cut_fragments, _FRAGMENTS).withColumn("digest", _digest()))
+    fragments = join_few(texts, stretches, "id").mapInArrow(_cut_fragments, _FRAGMENTS)
+    return settle(fragments.withColumn("digest", _digest()))
 
 
 def _relieve_crowded_routes(fragments: DataFrame, length: int, anchor_length: int, shard_bytes: int) -> DataFrame:
