@@ -40,11 +40,11 @@ def test_one_row_stands_for_a_repeated_id(spark):
 
 
 def test_the_join_filter_passes_few_other_rows_and_loses_none_even_when_it_is_full(spark, monkeypatch):
-    rows, notes = spark.range(10_000), spark.range(0, 10_000, 10).selectExpr("id", "-id AS note")
-    assert 1000 <= bloom.split_by_filter(rows, notes, "id")[0].count() < 1150
+    rows, notes = spark.range(10_000), spark.range(0, 10_000, 10).selectExpr("int(id) AS id", "-id AS note")
+    assert 1000 <= bloom.filter_of(notes, "id").split(rows)[0].count() < 1150
     expected = [(number, None if number % 10 else -number) for number in range(10_000)]
-    for n_words in (bloom.MAX_FILTER_WORDS, 2):
-        monkeypatch.setattr(bloom, "MAX_FILTER_WORDS", n_words)
+    for n_keys in (bloom.MAX_FILTER_KEYS, 8):
+        monkeypatch.setattr(bloom, "MAX_FILTER_KEYS", n_keys)
         assert sorted(bloom.annotate(rows, notes, "id").collect()) == expected
 
 

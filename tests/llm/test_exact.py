@@ -2,21 +2,21 @@ import pytest
 
 from tests.llm.support import bag, documents, stated
 from tests.support.compare import assert_same_rows
-from touchline.llm import exact, queries, sql
+from touchline.llm import bloom, exact, queries, sql
 
 
-@pytest.mark.parametrize("max_filter_bytes", [exact.MAX_FILTER_BYTES, 700])
-def test_groups_are_exact_with_one_filter_or_several(spark, max_filter_bytes):
+@pytest.mark.parametrize("rows_per_filter", [bloom.MAX_FILTER_KEYS, 350])
+def test_groups_are_exact_with_one_filter_or_several(spark, rows_per_filter):
     texts = {number: "Hot" if number % 3 == 0 else f"text {number % 700}" for number in range(900)}
     groups = {text: [doc_id for doc_id in texts if texts[doc_id] == text] for text in set(texts.values())}
-    marked = exact.mark_copies(exact.with_text_digest(documents(spark, texts)), max_filter_bytes)
+    marked = exact.mark_copies(exact.with_text_digest(documents(spark, texts)), rows_per_filter)
     expected = [(doc_id, max(ids), len(ids), doc_id == max(ids)) for ids in groups.values() for doc_id in ids]
     assert bag(marked.select("doc_id", "keep_id", "group_size", "kept")) == bag(expected)
 
 
 def test_the_filter_holds_every_copy_and_hardly_any_unique_text(spark):
     digested = exact.with_text_digest(documents(spark, {number: str(number % 5000) for number in range(5100)}))
-    suspects = digested.where(exact.possibly_repeated(exact.repeated_bits(digested, 2 * 5100)))
+    suspects, _ = bloom.filter_of_repeats(digested, "text_sha256").split(digested)
     ids = {row.doc_id for row in suspects.collect()}
     assert ids >= {*range(100), *range(5000, 5100)}
     assert len(ids) < 260
@@ -25,11 +25,11 @@ def test_the_filter_holds_every_copy_and_hardly_any_unique_text(spark):
 def test_odd_rows(spark):
     long = "word " * 500_000
     rows = [(1, None), (2, ""), (3, "Abc"), (4, "aBC"), (4, "aBC"), (5, "É"), (6, "é"), (7, "abc "), (None, "ABC")]
-    rows += [(None, "alone"), (8, long + "a"), (9, long + "b"), (10, long + "A")]
+    rows += [(None, "alone"), (8, long + "a"), (9, long + "b"), (10, long + "A"), (7, "same id")]
     docs = documents(spark, rows).selectExpr("*", "'k' AS kept", "'t' AS text_sha256", "'d' AS document")
     kept = exact.drop_exact_copies(docs)
     assert kept.columns == docs.columns
-    assert bag(kept.drop("text")) == bag([(doc_id, "k", "t", "d") for doc_id in (2, 4, 5, 6, 7, None, 9, 10)])
+    assert bag(kept.drop("text")) == bag([(doc_id, "k", "t", "d") for doc_id in (2, 4, 5, 6, 7, 7, None, 9, 10)])
 
 
 def test_an_empty_table(spark):

@@ -1,38 +1,86 @@
-"""Joining wide rows with a table that concerns few of them, without shuffling the others.
+"""Bloom filters in SQL functions, which let most wide rows pass a join or a grouping unshuffled.
 
-That table grows with the corpus and cannot be broadcast, but a Bloom filter of its keys can: a bounded
-number of 64-bit words, in SQL functions alone. With more keys than the filter can describe, more of the
-other rows are shuffled too, and the result stays the same.
+A table of keys grows with the corpus and cannot be broadcast, but its filter can: a bounded number of
+64-bit words, in one of which each key sets a few bits. With more keys than the filter can describe, more
+of the other rows pass it too, and every result stays the same.
 """
 
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_FILTER_WORDS = 1 << 22
+from touchline.llm.corpus import settle
+
+MAX_FILTER_KEYS = 1 << 24
 # With these, the filter passes about one other key in 130.
 _KEYS_PER_WORD, _BITS_PER_KEY = 4, 3
 
 
-def split_by_filter(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows whose ``key`` may be in the stored table ``wanted``, and those whose key is certainly not."""
-    n_words = min(wanted.count() // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
-    word = F.pmod(F.xxhash64(key), F.lit(n_words)).alias("word")
-    bits = (F.expr(f"shiftleft(1L, hash(`{key}`, {seed}) & 63)") for seed in range(_BITS_PER_KEY))
-    mask = reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
-    words = wanted.groupBy(word).agg(F.bit_or(mask).alias("bits"))
-    probed = rows.select(F.struct("*").alias("row"), word, mask.alias("mask")).join(F.broadcast(words), "word", "left")
-    passes = F.col("bits").bitwiseAND(F.col("mask")).eqNullSafe(F.col("mask"))
-    return probed.where(passes).select("row.*"), probed.where(~passes).select("row.*")
+class BloomFilter(NamedTuple):
+    """The ``words`` of a filter over the column ``key`` that are not zero, out of ``n_words``."""
+
+    key: str
+    n_words: int
+    words: DataFrame
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key has all its bits set, and the others."""
+        wrapped = rows.select(F.struct("*").alias("row"), _word(self.key, self.n_words), _mask(self.key).alias("mask"))
+        probed = wrapped.join(F.broadcast(self.words), "word", "left")
+        passes = F.col("bits").bitwiseAND(F.col("mask")).eqNullSafe(F.col("mask"))
+        return probed.where(passes).select("row.*"), probed.where(~passes).select("row.*")
+
+
+def filter_of(stored: DataFrame, key: str) -> BloomFilter:
+    """A filter that passes every ``key`` of a stored table."""
+    n_words = _n_words(stored)
+    return BloomFilter(key, n_words, stored.groupBy(_word(key, n_words)).agg(F.bit_or(_mask(key)).alias("bits")))
+
+
+def filter_of_repeats(stored: DataFrame, key: str) -> BloomFilter:
+    """A filter that passes every repeated ``key`` of a stored table: the bits that several rows set."""
+    n_words = _n_words(stored)
+    bits = stored.select(_word(key, n_words), F.explode(F.array_distinct(F.array(*_bits(key)))).alias("bit"))
+    set_again = bits.groupBy("word", "bit").count().where(F.col("count") > 1)
+    return BloomFilter(key, n_words, settle(set_again.groupBy("word").agg(F.bit_or("bit").alias("bits"))))
 
 
 def join_few(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The inner join of ``rows`` and ``wanted``. Hashing the latter spares the wide rows a sort."""
-    return split_by_filter(rows, wanted, key)[0].join(wanted.hint("shuffle_hash"), key)
+    """The inner join of ``rows`` and the stored table ``wanted``. Hashing the latter spares the rows a sort."""
+    return filter_of(wanted, key).split(rows)[0].join(wanted.hint("shuffle_hash"), key)
 
 
 def annotate(rows: DataFrame, notes: DataFrame, key: str = "doc_id") -> DataFrame:
     """Add the columns of ``notes`` by key, null where it has none. They replace columns of the same name."""
-    noted, others = split_by_filter(rows.drop(*(name for name in notes.columns if name != key)), notes, key)
+    noted, others = filter_of(notes, key).split(rows.drop(*(name for name in notes.columns if name != key)))
     return noted.join(notes.hint("shuffle_hash"), key, "left").unionByName(others, allowMissingColumns=True)
+
+
+def drop_few(rows: DataFrame, unwanted: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows whose ``key`` is not in the stored table ``unwanted``."""
+    suspects, others = filter_of(unwanted, key).split(rows)
+    return others.unionByName(suspects.join(unwanted.hint("shuffle_hash"), key, "left_anti"))
+
+
+def _n_words(stored: DataFrame) -> int:
+    return min(stored.count(), MAX_FILTER_KEYS) // _KEYS_PER_WORD + 1
+
+
+def _hash(key: str, seed: int) -> Column:
+    # As text, equal numbers hash alike whatever their type.
+    return F.xxhash64(F.col(key).cast("string"), F.lit(seed))
+
+
+def _word(key: str, n_words: int) -> Column:
+    return F.pmod(_hash(key, 0), F.lit(n_words)).alias("word")
+
+
+def _bits(key: str) -> list[Column]:
+    places = (F.shiftright(_hash(key, 1), 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_KEY))
+    return [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+
+
+def _mask(key: str) -> Column:
+    return reduce(lambda mask, bit: mask.bitwiseOR(bit), _bits(key))

@@ -7,126 +7,79 @@ only the possibly repeated ones are shuffled and grouped by their full digest.
 
 import hashlib
 import math
-from collections.abc import Iterator
-from functools import partial, reduce
+from functools import reduce
+from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import run_starts, scramble
-from touchline.llm.batches import binary_pieces, flat_bytes
-from touchline.llm.corpus import one_row_per_id, settle
+from touchline.llm.batches import flat_bytes, portions
+from touchline.llm.bloom import MAX_FILTER_KEYS, filter_of_repeats
+from touchline.llm.corpus import settle
+from touchline.operators.ordered import top_per_group
 from touchline.sources.scratch import materialize
 
-MAX_FILTER_BYTES = 64 << 20
-# With these, about one unique row in 200 is shuffled needlessly.
-_BITS_PER_ROW, _BITS_PER_HASH = 16, 3
-_SEGMENT_BITS = 1 << 16
-
 
 def with_text_digest(docs: DataFrame) -> DataFrame:
-    """Add ``text_sha256``, the hex digest of the text with A-Z lower-cased. A null text counts as empty.
-
-    Rows that share an id are one document.
-    """
-    return one_row_per_id(docs).withColumn("text_sha256", _text_digest(F.col("text")))
+    """Add ``text_sha256``, the hex digest of the text with A-Z lower-cased. A null text counts as empty."""
+    return docs.withColumn("text_sha256", _text_digest(F.col("text")))
 
 
-def mark_copies(digested: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
+def mark_copies(digested: DataFrame, rows_per_filter: int = MAX_FILTER_KEYS) -> DataFrame:
     """Add ``keep_id``, the greatest ``doc_id`` with the row's ``text_sha256``, ``group_size`` and ``kept``.
 
-    A row without an id is kept only if no equal row has one. Other columns pass through, unless they
-    have one of the added names. The filter is broadcast and never exceeds ``max_filter_bytes``: more rows
-    than that can describe are divided by hash into slices, which are filtered one after another.
+    Rows that agree in both id and digest are one document. A row without an id is kept only if no equal
+    row has one. Other columns pass through, unless they have one of the added names.
+
+    The filter is broadcast, so its size is bounded. More than ``rows_per_filter`` rows are divided by
+    hash into slices, which are filtered one after another.
     """
     fingerprints = settle(digested.select("doc_id", "text_sha256"))
-    needed = max(fingerprints.count(), 1) * _BITS_PER_ROW // 8
-    slices = math.ceil(needed / max_filter_bytes)
-    if slices == 1:
-        return _mark(digested, fingerprints, repeated_bits(fingerprints, needed))
-
-    number = F.pmod(F.crc32("text_sha256"), F.lit(slices))
-    sliced = materialize(digested.select(F.struct("*").alias("row"), number.alias("slice")), ["slice"])
-    marked = []
-    for number in range(slices):
-        rows = sliced.where(F.col("slice") == number).select("row.*")
-        bits = repeated_bits(rows, math.ceil(needed / slices))
-        marked.append(settle(_mark(rows, rows, bits)))
-        bits.destroy()
-    return reduce(DataFrame.union, marked)
-
-
-def drop_exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
-    """Of texts that are equal but for the case of A-Z, the one with the greatest id, with all its columns."""
-    digest = _text_digest(F.col("text")).alias("text_sha256")
-    wrapped = one_row_per_id(docs).select(F.struct("*").alias("document"), "doc_id", digest)
-    return mark_copies(wrapped, max_filter_bytes).where("kept").select("document.*")
-
-
-def repeated_bits(fingerprints: DataFrame, n_bytes: int) -> Broadcast:
-    """The filter of the bits that several hashes set. Executors merge it in segments."""
-    segments = (
-        fingerprints.select(F.xxhash64("text_sha256"))
-        .mapInArrow(partial(_bits_by_segment, n_bits=8 * n_bytes), "segment long, bits binary")
-        .groupBy("segment")
-        .applyInArrow(_merge_segment, "segment long, bits binary")
-    )
-    bitmap = np.zeros((math.ceil(8 * n_bytes / _SEGMENT_BITS), _SEGMENT_BITS // 8), np.uint8)
-    for segment, bits in segments.collect():
-        bitmap[segment] = np.frombuffer(bits, np.uint8)
-    return fingerprints.sparkSession.sparkContext.broadcast(bitmap.ravel()[:n_bytes])
-
-
-def possibly_repeated(bits: Broadcast) -> Column:
-    """Whether a row's ``text_sha256`` may occur again. It is never false for one that does."""
+    n_slices = math.ceil(fingerprints.count() / rows_per_filter)
+    if n_slices <= 1:
+        return _mark(digested, fingerprints)
+    numbered = digested.select(F.struct("*").alias("row"), F.pmod(F.crc32("text_sha256"), n_slices).alias("slice"))
+    sliced = materialize(numbered, partition_by=["slice"])
+    slices = (sliced.where(F.col("slice") == number).select("row.*") for number in range(n_slices))
+    return reduce(DataFrame.union, (settle(_mark(rows, rows)) for rows in slices))
 
-    @F.arrow_udf("boolean")
-    def in_filter(hashes: pa.Array) -> pa.Array:
-        places = _bit_places(hashes, 8 * len(bits.value))
-        return pa.array((bits.value[places >> 3] >> (places & 7) & 1).all(axis=1))
 
-    return in_filter(F.xxhash64("text_sha256"))
+def drop_exact_copies(docs: DataFrame, rows_per_filter: int = MAX_FILTER_KEYS) -> DataFrame:
+    """Of texts that are equal but for the case of A-Z, the one with the greatest id, with all its columns."""
+    wrapped = docs.select(F.struct("*").alias("document"), "doc_id", _text_digest(F.col("text")).alias("text_sha256"))
+    return mark_copies(wrapped, rows_per_filter).where("kept").select("document.*")
+
+
+def _mark(digested: DataFrame, fingerprints: DataFrame) -> DataFrame:
+    repeats = filter_of_repeats(fingerprints, "text_sha256")
+    documents = settle(repeats.split(fingerprints)[0].groupBy("text_sha256", "doc_id").count())
+    groups = documents.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    suspects, unique = repeats.split(digested.drop("keep_id", "group_size", "kept"))
+    if not documents.where(F.col("count") > 1).isEmpty():
+        suspects = _each_document_once(suspects)
+    return (
+        unique.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")})
+        .unionByName(suspects.join(settle(groups).hint("shuffle_hash"), "text_sha256"))
+        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
+    )
 
 
-def _mark(digested: DataFrame, fingerprints: DataFrame, bits: Broadcast) -> DataFrame:
-    suspect, rows = possibly_repeated(bits), digested.drop("keep_id", "group_size", "kept")
-    groups = fingerprints.where(suspect).groupBy("text_sha256")
-    groups = settle(groups.agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")))
-    unique = rows.where(~suspect).withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")})
-    marked = unique.unionByName(rows.where(suspect).join(groups, "text_sha256"))
-    return marked.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
+def _each_document_once(rows: DataFrame) -> DataFrame:
+    identity = ["text_sha256", "doc_id"]
+    wrapped = rows.select(F.struct("*").alias("row"), *identity)
+    return top_per_group(wrapped, identity, [F.xxhash64(F.to_json("row"))], 1).select("row.*")
 
 
 def _text_digest(text: Column) -> Column:
     @F.arrow_udf("string")
     def digest(texts: pa.Array) -> pa.Array:
-        data, offsets = flat_bytes(pc.ascii_lower(texts))
-        digests = [hashlib.sha256(data[start:end]).hexdigest() for start, end in zip(offsets, offsets[1:])]
+        digests = []
+        for portion in portions(texts):
+            data, offsets = flat_bytes(pc.ascii_lower(texts[portion]))
+            digests += [hashlib.sha256(data[start:end]).hexdigest() for start, end in pairwise(offsets)]
         return pa.array(digests, pa.string())
 
     # Otherwise Spark would hash each text again for every filter that it pushes below the digest.
     return digest.asNondeterministic()(text)
-
-
-def _bit_places(hashes: pa.Array, n_bits: int) -> np.ndarray:
-    seeds = hashes.to_numpy().view(np.uint64)[:, None] + np.arange(_BITS_PER_HASH, dtype=np.uint64)
-    return (scramble(seeds) % n_bits).astype(np.int64)
-
-
-def _bits_by_segment(batches: Iterator[pa.RecordBatch], n_bits: int) -> Iterator[pa.RecordBatch]:
-    """The bits that a task's hashes set, each listed twice at most, however many copies it has."""
-    places = np.concatenate([np.empty(0, np.int64), *(_bit_places(batch[0], n_bits).ravel() for batch in batches)])
-    places, counts = np.unique(places, return_counts=True)
-    segments, bits = np.divmod(np.repeat(places, np.minimum(counts, 2)), _SEGMENT_BITS)
-    starts = run_starts(segments)
-    listed = binary_pieces(bits.astype(np.uint16), np.append(starts, len(bits)))
-    yield pa.record_batch({"segment": segments[starts], "bits": listed})
-
-
-def _merge_segment(listed: pa.Table) -> pa.Table:
-    counts = np.bincount(flat_bytes(listed["bits"].combine_chunks())[0].view(np.uint16), minlength=_SEGMENT_BITS)
-    return pa.table({"segment": listed["segment"][:1], "bits": [np.packbits(counts > 1, bitorder="little").tobytes()]})
