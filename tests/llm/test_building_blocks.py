@@ -2,6 +2,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -11,7 +12,7 @@ from touchline.llm.arrays import scramble
 from touchline.llm.batches import portions, split_words, whole_groups
 from touchline.llm.components import connected_components
 from touchline.llm.corpus import one_row_per_id
-from touchline.llm.shared_keys import Occurrences, shared_keys
+from touchline.llm.shared_keys import BUCKETS_PER_HOP, KEYS_PER_BUCKET, Occurrences, shared_keys
 
 
 def test_words_end_at_ascii_white_space_only():
@@ -48,7 +49,9 @@ def test_the_join_filter_passes_few_other_rows_and_loses_none_even_when_it_is_fu
         assert sorted(bloom.annotate(rows, notes, "id").collect()) == expected
 
 
-def test_shared_keys_lists_every_occurrence_of_a_key_with_several_holders(spark, chance):
+@pytest.mark.parametrize("buckets_per_hop", [BUCKETS_PER_HOP, 3])
+def test_shared_keys_lists_every_occurrence_of_a_key_with_several_holders(spark, chance, monkeypatch, buckets_per_hop):
+    monkeypatch.setattr("touchline.llm.shared_keys.BUCKETS_PER_HOP", buckets_per_hop)
     held = {owner: [0, *chance.choices(range(1, 900), k=8), 1000 + owner, 1000 + owner] for owner in range(90)}
 
     def keys_of(batch):
@@ -60,8 +63,8 @@ def test_shared_keys_lists_every_occurrence_of_a_key_with_several_holders(spark,
     for owner, keys in held.items():
         for key in keys:
             holders[key].add(owner)
-    expected = [(owner, key, len(holders[key]), min(holders[key])) for owner in held for key in held[owner]]
-    found = shared_keys(documents(spark, held, "id long, keys array<long>"), keys_of, 1000)
+    expected = [(owner, key, len(holders[key]), min(holders[key]), key) for owner in held for key in held[owner]]
+    found = shared_keys(documents(spark, held, "id long, keys array<long>"), keys_of, 20 * KEYS_PER_BUCKET)
     assert bag(found.drop("key")) == bag([row for row in expected if row[2] > 1])
 
 

@@ -3,9 +3,13 @@
 Keys travel in packed arrays, one per bucket of the key space, because a Spark row per key would cost
 several times the key. A task sends each key to its bucket only once, with a count. Further occurrences
 are dealt out by owner and learn the totals through a join, which Spark splits when a key is hot.
+
+With more buckets than a task can fill arrays for, keys reach theirs in several hops, as in a radix sort.
+Every hop merges the counts, so that a hot key never crowds its bucket.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +22,9 @@ from touchline.llm.batches import binary_pieces, flat_bytes
 from touchline.llm.corpus import settle
 
 KEYS_PER_BUCKET = 500_000
+BUCKETS_PER_HOP = 16_384
 _FIELDS = {"key": np.int64, "owner": np.int64, "payload": np.int64, "holders": np.int32}
+_PACKED = "bucket long, " + ", ".join(f"{name} binary" for name in _FIELDS)
 
 
 class Occurrences(NamedTuple):
@@ -34,49 +40,64 @@ def shared_keys(
 ) -> DataFrame:
     """Every occurrence (``key``, ``owner``, ``payload``) of the keys that two or more rows hold.
 
-    Each comes with the key's number of ``holders`` and the least of them, ``first_owner``. ``rows``
-    have a unique ``id``; ``keys_of`` gives the keys in the order of their rows, and splits no row.
+    Each comes with the key's number of ``holders``, and the ``first_owner`` and ``first_payload`` of its first
+    occurrence. ``rows`` have a unique ``id``; ``keys_of`` gives the keys in row order, and splits no row.
     """
     buckets = max(expected_keys // KEYS_PER_BUCKET, rows.sparkSession.sparkContext.defaultParallelism)
+    strides = [1]
+    while strides[0] * BUCKETS_PER_HOP < buckets:
+        strides.insert(0, strides[0] * BUCKETS_PER_HOP)
+
+    def first_hop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in chain.from_iterable(map(keys_of, batches)):
+            if len(found.keys):
+                yield _pack([*found, _holders_in_portion(found)], buckets, strides[0])
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (_pack(found, buckets) for found in keys_of(batch) if len(found.keys))
+    def further_hop(stride: int) -> Callable[[pa.Table], pa.Table]:
+        return lambda bucket: pa.Table.from_batches([_pack(_merge_counts(bucket), buckets, stride)])
 
     # Sorted input makes a task that is run again send every occurrence the same way as before.
-    packed = rows.sortWithinPartitions("id").mapInArrow(
-        pack, "bucket long, " + ", ".join(f"{name} binary" for name in _FIELDS)
-    )
+    packed = rows.sortWithinPartitions("id").mapInArrow(first_hop, _PACKED)
+    for stride in strides[1:]:
+        packed = packed.groupBy("bucket").applyInArrow(further_hop(stride), _PACKED)
     counted = settle(
         packed.groupBy("bucket").applyInArrow(
-            _count_holders, "key long, owner long, payload long, holders long, first_owner long"
+            _count_holders, "key long, owner long, payload long, holders long, first_owner long, first_payload long"
         )
     )
     known = counted.where(F.col("holders") > 0)
-    totals = known.where(F.col("owner") == F.col("first_owner")).select("key", "holders", "first_owner")
+    totals = known.where(F.col("owner") == F.col("first_owner")).drop("owner", "payload")
     further = counted.where(F.col("holders") == 0).select("key", "owner", "payload")
     return known.unionByName(further.join(totals, "key"))
 
 
-def _pack(found: Occurrences, buckets: int) -> pa.RecordBatch:
-    """One row per bucket. A key's first occurrence counts its holders here; the others count 0."""
+def _holders_in_portion(found: Occurrences) -> np.ndarray:
+    """At a key's first occurrence the number of its holders, and 0 at the others."""
     order = np.argsort(found.keys, kind="stable")
     keys = found.keys[order]
     holdings = run_starts(keys, found.owners[order])
     firsts = run_starts(keys[holdings])
     holders = np.zeros(len(keys), np.int32)
     holders[order[holdings[firsts]]] = np.diff(firsts, append=len(holdings))
+    return holders
 
-    bucket = np.where(holders > 0, found.keys, scramble(found.owners.view(np.uint64))) % buckets
-    order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
+
+def _pack(fields: list[np.ndarray], buckets: int, stride: int) -> pa.RecordBatch:
+    """One row per run of ``stride`` buckets, addressed to one of that run at random."""
+    keys, owners, _, holders = fields
+    lots = scramble(owners.view(np.uint64))
+    final = np.where(holders > 0, keys.view(np.uint64), lots) % buckets
+    bucket = final // stride * stride + (lots + keys.view(np.uint64)).sum() % stride
+    order = np.argsort(bucket.astype(np.min_scalar_type(buckets + stride)), kind="stable")
     starts = run_starts(bucket[order])
     columns = {"bucket": bucket[order[starts]].astype(np.int64)}
-    for (name, kind), values in zip(_FIELDS.items(), (*found, holders)):
+    for (name, kind), values in zip(_FIELDS.items(), fields):
         columns[name] = binary_pieces(values[order].astype(kind, copy=False), np.append(starts, len(order)))
     return pa.record_batch(columns)
 
 
-def _count_holders(bucket: pa.Table) -> pa.Table:
+def _with_totals(bucket: pa.Table) -> dict[str, np.ndarray]:
+    """A bucket's occurrences. Those with a count get their key's totals, and the others 0 ``holders``."""
     keys, owners, payloads, counts = (
         flat_bytes(bucket[name].combine_chunks())[0].view(kind) for name, kind in _FIELDS.items()
     )
@@ -84,8 +105,20 @@ def _count_holders(bucket: pa.Table) -> pa.Table:
     counted = counted[np.argsort(keys[counted])]
     starts = run_starts(keys[counted])
     lengths = np.diff(starts, append=len(counted))
-    holders, first_owner = np.zeros((2, len(keys)), np.int64)
+    holders, first_owner, first_payload = np.zeros((3, len(keys)), np.int64)
     holders[counted] = np.repeat(np.add.reduceat(counts[counted], starts, dtype=np.int64), lengths)
     first_owner[counted] = np.repeat(np.minimum.reduceat(owners[counted], starts), lengths)
-    columns = {"key": keys, "owner": owners, "payload": payloads, "holders": holders, "first_owner": first_owner}
-    return pa.table(columns).filter(holders != 1)
+    first_payload[counted] = np.repeat(payloads[counted[(owners == first_owner)[counted]]], lengths)
+    totals = {"holders": holders, "first_owner": first_owner, "first_payload": first_payload}
+    return {"key": keys, "owner": owners, "payload": payloads, **totals}
+
+
+def _merge_counts(bucket: pa.Table) -> list[np.ndarray]:
+    found = _with_totals(bucket)
+    found["holders"] = np.minimum(found["holders"], np.iinfo(np.int32).max) * (found["owner"] == found["first_owner"])
+    return [found[name] for name in _FIELDS]
+
+
+def _count_holders(bucket: pa.Table) -> pa.Table:
+    found = _with_totals(bucket)
+    return pa.table(found).filter(found["holders"] != 1)
