@@ -44,7 +44,8 @@ def test_interval_expansion_gives_the_common_prefixes_up_to_the_limit(unit, repe
 
 
 @pytest.mark.parametrize("length, shard_bytes", [(50, 1 << 18), (50, 600), (9, 4000)])
-def test_spans_equal_brute_force_however_the_shards_are_cut(spark, chance, length, shard_bytes):
+def test_spans_equal_brute_force_however_the_shards_are_cut(spark, chance, monkeypatch, length, shard_bytes):
+    monkeypatch.setattr("touchline.llm.substrings._ANCHORS_PER_PORTION", 200)
     passage, original = invented_words(chance, 60), invented_words(chance, 300)
     texts = [invented_words(chance, 5) + passage + invented_words(chance, 5) for _ in range(60)]
     texts += [edited(chance, original, edits) for edits in (0, 0, 0, 1, 3, 10, 30, 60)]

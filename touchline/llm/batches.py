@@ -23,8 +23,12 @@ class Words(NamedTuple):
 
 def portions(texts: pa.Array, max_bytes: int = PORTION_BYTES) -> Iterator[slice]:
     """Slices of about ``max_bytes`` that cover all texts and split none."""
-    before = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
-    for start, stop in pairwise([*run_starts(before // max_bytes).tolist(), len(texts)]):
+    return slices_by_size(pc.binary_length(texts).fill_null(0).to_numpy(), max_bytes)
+
+
+def slices_by_size(sizes: np.ndarray, total: int) -> Iterator[slice]:
+    """Consecutive slices of items, whose sizes add up to about ``total`` each."""
+    for start, stop in pairwise([*run_starts(offsets_of(sizes)[:-1] // total).tolist(), len(sizes)]):
         yield slice(start, stop)
 
 

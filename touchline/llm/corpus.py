@@ -43,8 +43,3 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     order = Window.partitionBy(F.col("row")[key]).orderBy(F.col("row")[content].desc(), F.to_json("row"))
     ranked = named.select(F.struct("*").alias("row")).withColumn("place", F.row_number().over(order))
     return ranked.where(F.col("place") == 1).select("row.*").union(rows.where(F.col(key).isNull()))
-
-
-def text_bytes(docs: DataFrame) -> int:
-    """The size of all texts together, in UTF-8."""
-    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

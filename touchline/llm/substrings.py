@@ -4,10 +4,11 @@ A window is a string of the minimum length, and its anchor is the least hash amo
 substrings. Equal windows have equal anchors, which lets the corpus be indexed in shards, exactly:
 
 1. Windows whose anchor no other document holds cannot repeat. The rest are cut out as fragments and
-   routed to the first document that holds their anchor, so that long repeats stay in one piece.
-2. The fragments of a route that outgrows a shard are cut up and routed by anchor, then by window.
-3. Each shard of distinct fragments gets a suffix array and a Burrows-Wheeler transform, on which
+   routed to the place where their anchor first occurs, so that long repeats stay in one piece.
+2. Each shard of distinct fragments gets a suffix array and a Burrows-Wheeler transform, on which
    interval expansion finds the equal windows and with them each window's first document.
+3. A route that outgrows a shard is salted over several. A window that comes first in its own shard is
+   then still undecided. Those few go through the same steps again, now as their own anchors.
 4. Windows that start in a later document are merged into spans and removed.
 """
 
@@ -22,24 +23,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import hash_sequences, offsets_of, piece_numbers, ranges, run_starts, scramble
-from touchline.llm.batches import binary_pieces, flat_bytes, portions, whole_groups
+from touchline.llm.batches import binary_pieces, flat_bytes, slices_by_size, whole_groups
 from touchline.llm.bloom import annotate, join_few
 from touchline.llm.bwt import least_of_equal_strings
-from touchline.llm.corpus import one_row_per_id, settle, text_bytes
+from touchline.llm.corpus import one_row_per_id, settle
 from touchline.llm.shared_keys import Occurrences, shared_keys
 
 MIN_LENGTH = 50
 SHARD_BYTES = 1 << 18
 _HASHED_AT_ONCE = 1 << 15
+_ANCHORS_PER_PORTION = 400_000
 _MAX_RUN = 255
-_FRAGMENTS = "id long, start long, route long, fragment binary"
+_ROUTE_BYTES = 4096
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
 class _Runs(NamedTuple):
-    """Runs of consecutive windows with one ``anchor``: in which ``row``, from which ``start``, and how many."""
+    """Runs of consecutive windows with one ``anchor``: in which ``piece``, from which ``start``, and how many."""
 
-    row: np.ndarray
+    piece: np.ndarray
     start: np.ndarray
     windows: np.ndarray
     anchor: np.ndarray
@@ -59,12 +61,7 @@ def remove_repeated_substrings(
     if min_length < 8:
         raise ValueError("The minimum length must be at least 8 bytes.")
     docs = one_row_per_id(docs)
-    texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("id"), "text")
-    anchor_length = 8 * max(1, min_length // 12)
-    fragments = _shared_fragments(texts, min_length, anchor_length)
-    fragments = _relieve_crowded_routes(fragments, min_length, anchor_length, shard_bytes)
-    repeats = _repeated_spans(fragments, min_length, shard_bytes)
-
+    repeats = _repeated_spans(docs.where(F.col("doc_id").isNotNull()), min_length, shard_bytes)
     cut = F.arrow_udf(_cut_out, "spans array<struct<start long, end long>>, kept binary")
     decode = F.arrow_udf(_whole_characters, "string")
     return (
@@ -75,63 +72,86 @@ def remove_repeated_substrings(
     )
 
 
-def _shared_fragments(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
-    def anchors_of(batch: pa.RecordBatch) -> Iterator[Occurrences]:
-        for portion in portions(batch["text"]):
-            runs = _anchor_runs(*flat_bytes(batch["text"][portion]), length, anchor_length)
-            yield Occurrences(runs.anchor, batch["id"][portion].to_numpy()[runs.row], runs.start << 8 | runs.windows)
+def _repeated_spans(docs: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+    """The possibly overlapping ``removed_spans`` of the documents that have any."""
+    whole = F.struct(F.lit(0).cast("long").alias("start"), F.col("text").cast("binary").alias("undecided"))
+    undecided = docs.select(F.col("doc_id").cast("long").alias("id"), F.array(whole).alias("pieces"))
+    first_place = F.xxhash64("first_owner", F.floor(F.shiftright("first_payload", 8) / _ROUTE_BYTES))
+    # The last pass gives every distinct window a route of its own, which cannot be crowded.
+    passes = [(8 * max(1, length // 12), first_place, True), (length, first_place, True), (length, F.col("key"), False)]
+
+    judged = []
+    for anchor_length, route, may_salt in passes:
+        fragments = _shared_fragments(undecided, length, anchor_length, route)
+        judged.append(_judge(fragments, length, shard_bytes, may_salt))
+        left = judged[-1].where(~F.col("repeated"))
+        if left.isEmpty():
+            break
+        pieces = F.sort_array(F.collect_list(F.struct("start", "undecided")))
+        undecided = settle(left.groupBy("id").agg(pieces.alias("pieces")))
+    spans = F.collect_list(F.array("start", F.col("start") + F.col("size"))).alias("removed_spans")
+    return settle(reduce(DataFrame.union, judged).where("repeated").groupBy(F.col("id").alias("doc_id")).agg(spans))
+
 
-    shared = shared_keys(texts, anchors_of, 2 * text_bytes(texts) // (length - anchor_length + 2))
+def _shared_fragments(undecided: DataFrame, length: int, anchor_length: int, route: Column) -> DataFrame:
+    """The stretches of the documents' ``pieces`` whose anchors another document holds too."""
+    bytes_per_anchor = (length - anchor_length + 2) // 2
+
+    def anchors_of(batch: pa.RecordBatch) -> Iterator[Occurrences]:
+        data, offsets = flat_bytes(batch["pieces"].flatten().field("undecided"))
+        ids, n_pieces = batch["id"].to_numpy(), batch["pieces"].value_lengths().to_numpy()
+        firsts, rows = offsets_of(n_pieces), piece_numbers(n_pieces)
+        for few in slices_by_size(np.diff(offsets[firsts]), _ANCHORS_PER_PORTION * bytes_per_anchor):
+            edges = offsets[firsts[few.start] : firsts[few.stop] + 1]
+            runs = _anchor_runs(data[edges[0] : edges[-1]], edges - edges[0], length, anchor_length)
+            row = rows[firsts[few.start] + runs.piece]
+            # Until the fragments are cut, a position counts the bytes of the document's pieces alone.
+            positions = edges[0] + runs.start - offsets[firsts[row]]
+            yield Occurrences(runs.anchor, ids[row], positions << 8 | runs.windows)
+
+    n_bytes = undecided.select(F.inline("pieces")).agg(F.sum(F.length("undecided"))).first()[0] or 0
     stretches = settle(
-        shared.select("owner", "payload", "first_owner")
+        shared_keys(undecided, anchors_of, n_bytes // bytes_per_anchor)
+        .select("owner", "payload", route)
         .repartition("owner")
         .sortWithinPartitions("owner", "payload")
-        .mapInArrow(partial(_join_runs, length=length), "id long, start long, size long, route long")
+        .mapInArrow(partial(_join_runs, length=length), "id long, position long, size long, route long")
         .groupBy("id")
-        .agg(F.collect_list(F.struct("start", "size", "route")).alias("stretches"))
+        .agg(F.collect_list(F.struct("position", "size", "route")).alias("stretches"))
+    )
+    return settle(
+        join_few(undecided, stretches, "id")
+        .mapInArrow(_cut_fragments, "id long, start long, route long, fragment binary")
+        .withColumn("digest", F.unhex(F.substring(F.sha2("fragment", 256), 1, 32)))
     )
-    fragments = join_few(texts, stretches, "id").mapInArrow(_cut_fragments, _FRAGMENTS)
-    return settle(fragments.withColumn("digest", _digest()))
-
-
-def _relieve_crowded_routes(fragments: DataFrame, length: int, anchor_length: int, shard_bytes: int) -> DataFrame:
-    """Equal windows share a route, so they are re-routed together and still meet afterwards."""
-    placed = []
-    for finer in (anchor_length, length):
-        sizes = fragments.select("route", "digest", F.length("fragment").alias("size")).distinct()
-        crowded = settle(sizes.groupBy("route").agg(F.sum("size").alias("size")).where(F.col("size") > shard_bytes))
-        if crowded.isEmpty():
-            break
-        placed.append(settle(fragments.join(crowded, "route", "left_anti")))
-        recut = partial(_recut_fragments, length=length, anchor_length=finer)
-        moving = fragments.join(crowded, "route", "left_semi").mapInArrow(recut, _FRAGMENTS)
-        fragments = settle(moving.withColumn("digest", _digest()))
-    return reduce(DataFrame.unionByName, placed, fragments)
 
 
-def _repeated_spans(fragments: DataFrame, length: int, shard_bytes: int) -> DataFrame:
-    index = partial(_first_holders, length=length, shard_bytes=shard_bytes)
+def _judge(fragments: DataFrame, length: int, shard_bytes: int, may_salt: bool) -> DataFrame:
+    """The stretches of the fragments that are ``repeated``, and those that remain ``undecided``."""
+    distinct = fragments.groupBy("route", "digest", "fragment")
+    distinct = settle(distinct.agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")))
+    loads = distinct.groupBy("route").agg(F.ceil(F.sum(F.length("fragment")) / shard_bytes).alias("n_shards"))
+    salt = F.pmod(F.xxhash64("digest"), F.col("n_shards"))
     holders = settle(
-        fragments.groupBy("route", "digest", "fragment")
-        .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-        .repartition("route")
-        .sortWithinPartitions("route")
-        .mapInArrow(index, "digest binary, offset long, size long, holder long")
+        distinct.join(settle(loads.where((F.col("n_shards") > 1) & may_salt)), "route", "left")
+        .withColumns({"shard": F.xxhash64("route", salt), "salted": salt.isNotNull()})
+        .repartition("shard")
+        .sortWithinPartitions("shard")
+        .mapInArrow(
+            partial(_first_holders, length=length, shard_bytes=shard_bytes),
+            "digest binary, offset long, size long, holder long, undecided binary",
+        )
     )
-    start = F.col("start") + F.col("offset")
+    repeated, start = F.col("holder") < F.col("id"), F.col("start") + F.col("offset")
+    undecided = F.when(~repeated, F.col("undecided")).alias("undecided")
     return settle(
         fragments.select("id", "start", "digest")
         .join(holders, "digest")
-        .where(F.col("holder") < F.col("id"))
-        .groupBy(F.col("id").alias("doc_id"))
-        .agg(F.collect_list(F.array(start, start + F.col("size"))).alias("removed_spans"))
+        .where(repeated | (F.length("undecided") > 0))
+        .select("id", start.alias("start"), "size", repeated.alias("repeated"), undecided)
     )
 
 
-def _digest() -> Column:
-    return F.unhex(F.substring(F.sha2("fragment", 256), 1, 32))
-
-
 def _anchors(data: np.ndarray, length: int, anchor_length: int) -> np.ndarray:
     """The anchor of the window at every position of ``data`` that has one."""
     words = np.ndarray(len(data) - 7, "<u8", data, strides=1).copy()
@@ -155,9 +175,9 @@ def _anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int, anchor_leng
         starts.append(begin + found)
         anchors.append(scramble(least[found]))
     starts, anchors = np.concatenate(starts), np.concatenate(anchors)
-    rows = piece_numbers(np.diff(np.searchsorted(starts, offsets)))
-    runs = _Runs(rows, starts - offsets[rows], np.diff(starts, append=n_windows), anchors)
-    inside = starts < past_last_window[rows]
+    pieces = piece_numbers(np.diff(np.searchsorted(starts, offsets)))
+    runs = _Runs(pieces, starts, np.diff(starts, append=n_windows), anchors)
+    inside = starts < past_last_window[pieces]
     return _Runs(*(column[inside] for column in runs))
 
 
@@ -171,53 +191,48 @@ def _join_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
         yield pa.record_batch({"id": ids[firsts], "start": starts[firsts], "size": sizes, "route": routes[firsts]})
 
 
-def _fragment_rows(ids, starts, routes, data: np.ndarray, places: np.ndarray, sizes: np.ndarray):
-    for rows in np.split(np.arange(len(sizes)), run_starts(offsets_of(sizes)[:-1] // SHARD_BYTES)[1:]):
-        fragments = binary_pieces(data[ranges(places[rows], sizes[rows])], offsets_of(sizes[rows]))
-        yield pa.record_batch({"id": ids[rows], "start": starts[rows], "route": routes[rows], "fragment": fragments})
-
-
 def _cut_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        data, offsets = flat_bytes(batch["text"])
+        piece_starts, pieces = batch["pieces"].flatten().flatten()
+        data, offsets = flat_bytes(pieces)
         rows = pc.list_parent_indices(batch["stretches"]).to_numpy()
-        starts, sizes, routes = (field.to_numpy() for field in batch["stretches"].flatten().flatten())
-        yield from _fragment_rows(batch["id"].to_numpy()[rows], starts, routes, data, offsets[rows] + starts, sizes)
+        positions, sizes, routes = (field.to_numpy() for field in batch["stretches"].flatten().flatten())
+        places = offsets[offsets_of(batch["pieces"].value_lengths().to_numpy())[rows]] + positions
+        piece = np.searchsorted(offsets, places, side="right") - 1
+        starts = piece_starts.to_numpy()[piece] + places - offsets[piece]
+        located = pa.record_batch({"id": batch["id"].take(rows), "start": starts, "route": routes})
+        for few in slices_by_size(sizes, SHARD_BYTES):
+            yield located[few].append_column("fragment", _slices(data, places[few], sizes[few]))
 
 
-def _recut_fragments(batches: Iterator[pa.RecordBatch], length: int, anchor_length: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for portion in portions(batch["fragment"], SHARD_BYTES):
-            data, offsets = flat_bytes(batch["fragment"][portion])
-            runs = _anchor_runs(data, offsets, length, anchor_length)
-            ids, starts = (batch[name][portion].to_numpy()[runs.row] for name in ("id", "start"))
-            places, sizes = offsets[runs.row] + runs.start, runs.windows + length - 1
-            yield from _fragment_rows(ids, starts + runs.start, runs.anchor.view(np.int64), data, places, sizes)
+def _slices(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return binary_pieces(data[ranges(starts, sizes)], offsets_of(sizes))
 
 
 def _first_holders(batches: Iterator[pa.RecordBatch], length: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The stretches of each fragment that some of its documents repeat, with the first document to hold them."""
-    for routes in whole_groups(batches, ["route"]):
-        firsts = run_starts(routes["route"].to_numpy())
-        before = flat_bytes(routes["fragment"])[1][firsts]
-        cuts = firsts[run_starts(before // (shard_bytes // 2))]
-        for start, count in zip(cuts, np.diff(cuts, append=routes.num_rows)):
-            yield _index_shard(routes.slice(start, count), length)
+    """Index whole shards, several small ones at a time."""
+    for shards in whole_groups(batches, ["shard"]):
+        edges = np.append(run_starts(shards["shard"].to_numpy()), shards.num_rows)
+        for few in slices_by_size(np.diff(flat_bytes(shards["fragment"])[1][edges]), shard_bytes // 2):
+            yield _index_shard(shards[edges[few.start] : edges[few.stop]], length)
 
 
 def _index_shard(shard: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """The stretches of each fragment that are repeated or undecided, with the first document to hold them."""
     text, offsets = flat_bytes(shard["fragment"])
-    rows = piece_numbers(np.diff(offsets))
+    rows, first_ids = piece_numbers(np.diff(offsets)), shard["first_id"].to_numpy()
     # A window that runs on into the next fragment is held by no document.
-    nobody, crossing = np.iinfo(np.int64).max, (offsets[1:, None] - np.arange(1, length)).ravel()
-    holders = shard["first_id"].to_numpy()[rows]
-    holders[crossing] = nobody
-    holders = least_of_equal_strings(text, holders, length)
-    holders[crossing] = nobody
-    starts = run_starts(rows, holders)
-    sizes, rows, holders = np.diff(starts, append=len(text)) + length - 1, rows[starts], holders[starts]
+    whole = np.ones(len(text), bool)
+    whole[(offsets[1:, None] - np.arange(1, length)).ravel()] = False
+    holders = least_of_equal_strings(text, np.where(whole, first_ids[rows], np.iinfo(np.int64).max), length)
+
+    edges = np.append(run_starts(whole, holders * whole), len(text))
+    starts, sizes = edges[:-1][whole[edges[:-1]]], np.diff(edges)[whole[edges[:-1]]] + length - 1
+    rows, holders = rows[starts], holders[starts]
+    undecided = shard["salted"].to_numpy(zero_copy_only=False)[rows] & (holders == first_ids[rows])
     columns = {"digest": shard["digest"].take(rows), "offset": starts - offsets[rows], "size": sizes, "holder": holders}
-    return pa.record_batch(columns).filter(holders < shard["last_id"].to_numpy()[rows])
+    stretches = pa.record_batch({**columns, "undecided": _slices(text, starts, sizes * undecided)})
+    return stretches.filter(undecided | (holders < shard["last_id"].to_numpy()[rows]))
 
 
 def _cut_out(texts: pa.Array, repeats: pa.Array) -> pa.Array:
