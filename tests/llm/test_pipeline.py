@@ -1,7 +1,10 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.support import documents, edited, invented_words
+from touchline.llm import queries
 from touchline.llm.corpus import settle
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, score string, size string"
@@ -29,6 +32,14 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, chance):
     assert Counter(row.doc_id for row in results["packing"] if row.token_start == 0) == ids["source_mix"]
 
 
+@pytest.mark.parametrize("query", [corpus_pipeline.run, queries.secret_findings, queries.repeated_substrings])
+def test_bytes_that_are_not_utf8_stop_nothing(spark, tmp_path, query):
+    # This text is corrupted on purpose for the test.
+    broken = spark.range(1).selectExpr("id AS doc_id", "string(x'6162FF20E282') AS text", "'x' AS lang", "'' AS source")
+    broken.write.parquet(str(tmp_path / "documents.parquet"))
+    assert {row.doc_id for row in query(spark, str(tmp_path)).collect()} == {0}
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     documents(spark, [], COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

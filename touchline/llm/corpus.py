@@ -1,6 +1,6 @@
 """The corpus tables, and the steps that all operators take with them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.sources.scratch import materialize
@@ -32,6 +32,11 @@ def settle(rows: DataFrame) -> DataFrame:
             settings.set(name, value)
 
 
+def valid_text() -> Column:
+    """The ``text`` with a replacement character for any bytes that are not UTF-8, as Python needs it."""
+    return F.make_valid_utf8("text").alias("text")
+
+
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Let the row with the greatest ``content`` stand for all rows of its id; rows without an id all stay.
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from touchline.errors import DataQualityError
 from touchline.llm.arrays import offsets_of, piece_numbers, ranges, run_starts
 from touchline.llm.batches import PORTION_BYTES, flat_bytes, portions, split_words
+from touchline.llm.corpus import valid_text
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -89,7 +90,7 @@ def fit_language_model(labelled: DataFrame, documents_per_language: int = DOCUME
     if sizes:
         number = F.array_position(F.lit(list(sizes)), F.col("lang")) - 1
         lot = F.pmod(F.xxhash64("text"), F.lit(list(sizes.values()))[number])
-        sample = labelled.where(lot < documents_per_language).select("text", number.alias("language"))
+        sample = labelled.where(lot < documents_per_language).select(valid_text(), number.alias("language"))
         counted = sample.mapInArrow(_count_features, "feature long, language long, count double")
         totals = counted.groupBy("feature", "language").sum("count").toArrow()
         features, languages, sums = (column.to_numpy() for column in totals.columns)
@@ -157,7 +158,7 @@ def _verdict(docs: DataFrame, model: LanguageModel, penalty: float) -> Column:
         label = partial(_label, model=LanguageModel(*shared.value), penalty=penalty)
         return pa.concat_arrays([label(texts[portion]) for portion in portions(texts, portion_bytes)])
 
-    return judge("text")
+    return judge(valid_text())
 
 
 def _spell(vocabulary: pa.Array) -> _Spelling:

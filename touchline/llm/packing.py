@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.corpus import settle
+from touchline.llm.corpus import settle, valid_text
 from touchline.llm.tokens import document_encoder
 
 # What a sequence of each length costs to train on, in tokens: a fixed part, the tokens, and attention.
@@ -110,7 +110,7 @@ def assemble_sequences(docs: DataFrame, plan: DataFrame, vocabulary: Broadcast)
 
 
 def _identified(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), valid_text())
 
 
 def _steps(start: Column, stop: Column, step: int) -> Column:

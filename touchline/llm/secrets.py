@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.corpus import settle
+from touchline.llm.corpus import settle, valid_text
 from touchline.sources.store import TableStore
 
 LEDGER = "secret_ledger"
@@ -65,7 +65,7 @@ def scan_versions(
     Other columns are ignored. The ledger holds positions only, never a secret.
     """
     blob = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
-    addressed = versions.select(F.struct(*keys).alias("keys"), blob.alias("blob"), "text")
+    addressed = versions.select(F.struct(*keys).alias("keys"), blob.alias("blob"), valid_text())
     index = settle(addressed.drop("text"))
     unseen = _unseen(index, store, rules)
     if not (store.has(LEDGER) and unseen.isEmpty()):
