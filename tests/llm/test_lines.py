@@ -34,7 +34,7 @@ def test_deleted_lines_equal_brute_force(spark, chance, min_lines, min_chars):
 
 def test_winnowing_picks_few_lines_but_one_in_every_window(spark):
     picked = lines.fingerprints(documents(spark, {1: "\n".join(map(str, range(1000)))}), 5, 200)
-    rows = picked.collect()
+    rows = picked.select(lines.choosing_windows(5, 200).alias("windows")).collect()
     assert len(rows) == pytest.approx(1000 * 2 / 6, rel=0.1)
     assert sorted(window[0].number for row in rows for window in row.windows) == list(range(996))
     assert "Python" not in physical_plan(picked)

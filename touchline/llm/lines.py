@@ -33,7 +33,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars
     place = F.struct("doc_id", F.col("window.number").alias("numbers"))
     windows = settle(
         join_few(positions, recurring, "fingerprint")
-        .select("doc_id", F.explode("windows").alias("window"))
+        .select("doc_id", F.explode(choosing_windows(min_lines, min_chars)).alias("window"))
         .select(F.col("window.hash").alias("hashes"), place.alias("place"))
     )
     earliest = settle(windows.groupBy("hashes").agg(F.min("place").alias("earliest")))
@@ -52,8 +52,10 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars
 
 
 def fingerprints(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """One row per line that is the rightmost minimum of a window: its ``fingerprint`` and those ``windows``."""
-    reach = min_lines - 1
+    """One row per line that is the rightmost minimum of a window.
+
+    It has the line's hash as ``fingerprint``, the lines ``near`` it, and how many of those come ``before`` it.
+    """
 
     def describe(line: Column, number: Column) -> Column:
         return F.struct(number.alias("number"), F.xxhash64(line).alias("hash"), F.length(line).alias("chars"))
@@ -62,12 +64,18 @@ def fingerprints(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     hashed = docs.select("doc_id", F.filter(F.transform(trimmed, describe), lambda line: line.chars > 0).alias("lines"))
 
     def surroundings(line: Column, index: Column) -> Column:
-        before = F.least(index, F.lit(reach))
+        before = F.least(index, F.lit(min_lines - 1))
         near = F.slice("lines", index - before + 1, before + min_lines)
         return F.struct(line.hash.alias("fingerprint"), before.alias("before"), near.alias("near"))
 
+    positions = hashed.select("doc_id", F.inline(F.transform("lines", surroundings)))
+    return positions.where(F.size(choosing_windows(min_lines, min_chars)) > 0)
+
+
+def choosing_windows(min_lines: int, min_chars: int) -> Column:
+    """Extend a position both ways, into all windows that have it as their fingerprint."""
+
     def window(left: int, length: int) -> Column:
-        """The ``length`` lines from ``left`` above this one, if they form a window that chooses it."""
         lines = F.slice("near", F.col("before") - left + 1, length)
         inside = (F.col("before") >= left) & (F.col("before") - left + length <= F.size("near"))
         chars = F.aggregate(lines.chars, F.lit(0), lambda total, more: total + more)
@@ -75,11 +83,7 @@ def fingerprints(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
         return F.when(inside, F.when(chooses & (F.lit(length == min_lines) | (chars >= min_chars)), lines))
 
     shapes = [window(left, length) for length in range(1, min_lines + 1) for left in range(length)]
-    return (
-        hashed.select("doc_id", F.inline(F.transform("lines", surroundings)))
-        .select("doc_id", "fingerprint", F.array_compact(F.array(*shapes)).alias("windows"))
-        .where(F.size("windows") > 0)
-    )
+    return F.array_compact(F.array(*shapes))
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:
