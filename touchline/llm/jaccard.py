@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from touchline.llm import tiles
 from touchline.llm.arrays import hash_sequences, offsets_of, piece_numbers, ranges, run_starts, scramble
 from touchline.llm.batches import binary_pieces, flat_bytes, portions, split_words
+from touchline.llm.bloom import drop_few, join_few
 from touchline.llm.components import connected_components
 from touchline.llm.corpus import one_row_per_id, settle
 from touchline.llm.shared_keys import Occurrences, shared_keys
@@ -77,14 +78,14 @@ def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: i
     """The document with the least id of each class, with all its columns. Rows without an id stay."""
     docs = one_row_per_id(docs)
     later = near_duplicate_classes(docs, words, percent).where(F.col("doc_id") != F.col("component_id"))
-    return docs.join(settle(later.select("doc_id")), "doc_id", "left_anti")
+    return drop_few(docs, settle(later.select("doc_id")))
 
 
 def _links(texts: DataFrame, distinct_sets: DataFrame, words: int, percent: int, count_links: bool) -> DataFrame:
     postings = _postings(texts, distinct_sets, words, percent)
     candidates = settle(tiles.home_groups(postings).join(distinct_sets.select("id", "copies"), "id"))
     members = settle(
-        texts.join(candidates, "id")
+        join_few(texts, candidates, "id")
         .mapInArrow(partial(_attach_sets, words=words), "id long, group long, copies long, shingles binary")
         .withColumns({"bytes": F.length("shingles") + _SET_OVERHEAD_BYTES, "component": F.col("id")})
     )
@@ -116,8 +117,9 @@ def _postings(texts: DataFrame, distinct_sets: DataFrame, words: int, percent: i
         for rows, shingles, sizes in _sets([batch], words):
             yield _sketch_blocks(rows["id"].to_numpy(), shingles, sizes, percent)
 
-    n_shingles = distinct_sets.agg(F.sum("size")).first()[0] or 0
-    shared = shared_keys(texts.join(distinct_sets, "id", "left_semi"), blocks_of, n_shingles)
+    # Copies are sketched too and dropped afterwards, as picking them out first would shuffle all texts.
+    n_shingles = distinct_sets.agg(F.sum(F.col("size") * F.col("copies"))).first()[0] or 0
+    shared = shared_keys(texts.dropna(subset="id"), blocks_of, n_shingles)
     commonest_first = Window.partitionBy("owner", "payload").orderBy(F.desc("holders"), "key")
     return settle(
         shared.withColumn("place", F.row_number().over(commonest_first))
@@ -171,7 +173,7 @@ def _sketch_blocks(ids: np.ndarray, shingles: np.ndarray, sizes: np.ndarray, per
     own_band, lowest_band = _band(sizes), _band(-(-sizes * percent // 100))
     owners, found = piece_numbers(sizes), []
     for band in range(lowest_band.min(), own_band.max() + 1):
-        present = (lowest_band <= band) & (band <= own_band)
+        present = (sizes > 0) & (lowest_band <= band) & (band <= own_band)
         chosen = np.repeat(present, sizes)
         hashes, holder = shingles[chosen], owners[chosen]
         block = hashes >> (64 - max(band - 1, _MIN_BLOCK_BITS))
