@@ -27,7 +27,7 @@ _MIN_WIDTH = 64
 _VALUES_PER_PORTION = 1 << 17
 _TRIAL_PAIRS = 2000
 # What a vector counts for in a cell besides its values; this bounds a tile's matrix of cosines.
-_VECTOR_OVERHEAD_BYTES = 4096
+_VECTOR_OVERHEAD_BYTES = 2048
 
 
 class HashPlan(NamedTuple):

@@ -1,8 +1,9 @@
 """Bringing rows that share a key together for comparison, without ever listing their pairs.
 
 Rows that are likely to be similar are put into one group, and groups are cut into cells of bounded
-size. A tile is a cell on its own, or two cells whose groups share a key. A row lies in one cell, so two
-rows meet in at most one tile however many keys they share, and a hot key becomes many bounded tasks.
+size. A tile is a cell on its own, or a cell with a bounded party of guests: rows of smaller groups that
+share a key with it, and rows of earlier cells of its own group. Two rows thus meet in at most one tile
+however many keys they share, and a hot key becomes many bounded tasks.
 
 ``postings`` are rows of ``shared_keys`` with a flag ``visiting``; two visitors of a key need not meet.
 ``members`` have an ``id``, a ``group``, their ``bytes``, the ``component`` that they are already known
@@ -19,12 +20,14 @@ from pyspark.sql import functions as F
 
 from touchline.llm.arrays import run_starts
 from touchline.llm.batches import whole_groups
+from touchline.llm.bloom import join_few
 from touchline.llm.corpus import settle
 
 CELL_BYTES_SETTING = "spark.touchline.llm.cellBytes"
-DEFAULT_CELL_BYTES = 4 << 20
+DEFAULT_CELL_BYTES = 1 << 20
+_CELL = ["group", "lot"]
 
-# A comparison is given a tile's rows and how many of them are in its first cell. It answers with the
+# A comparison is given a tile's rows and how many of them are the cell's own. It answers with the
 # positions of the linked rows, for each a position that it is connected to, and its number of links.
 Comparison = Callable[[pa.RecordBatch, int], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
@@ -45,34 +48,20 @@ def compare_in_tiles(members: DataFrame, postings: DataFrame, compare: Compariso
 
     Gives rows (``id``, ``other``, ``n_links``) that connect the same ids as all links found would.
     """
-    groups = _groups(members)
-    lot = F.pmod(F.xxhash64("id"), F.col("n_cells"))
-    seats = settle(members.join(groups, "group").select("id", "group", "connected", lot.alias("lot")))
-    cells = settle(seats.groupBy("group", "lot").agg(F.min("id").alias("cell")))
-
-    present = settle(
-        postings.join(seats.withColumnRenamed("id", "owner"), "owner")
-        .groupBy("key", "group", "connected")
-        .agg(F.bool_and("visiting").alias("visiting"))
-    )
-    hosts = present.where(~F.col("visiting")).select("key", F.col("group").alias("host"))
-    meetings = (
-        hosts.join(present, "key")
-        .where((F.col("host") != F.col("group")) | ~F.col("connected"))
-        .select(F.least("host", "group").alias("group"), F.greatest("host", "group").alias("other_group"))
-    )
-    tiles = (
-        settle(meetings.distinct())
-        .join(cells, "group")
-        .join(cells.toDF("other_group", "other_lot", "other_cell"), "other_group")
-        .where((F.col("group") != F.col("other_group")) | (F.col("cell") <= F.col("other_cell")))
-    )
-    first = F.struct("group", "lot", F.lit(0).alias("side"))
-    second = F.struct(F.col("other_group").alias("group"), F.col("other_lot").alias("lot"), F.lit(1).alias("side"))
-    sides = F.when(F.col("cell") == F.col("other_cell"), F.array(first)).otherwise(F.array(first, second))
-    invited = tiles.select("cell", "other_cell", F.inline(sides))
-    seated = members.join(seats.select("id", "lot"), "id")
-    return _compare(invited.join(seated, ["group", "lot"]), compare)
+    lot = F.pmod(F.xxhash64("id"), F.col("n_cells")).alias("lot")
+    seats = settle(members.select("id", "group", "bytes").join(settle(_groups(members)), "group").select("*", lot))
+    guests = settle(_guests(seats, postings))
+    loads = guests.groupBy(*_CELL).agg(F.ceil(F.sum("bytes") / cell_bytes(members.sparkSession)).alias("n_parties"))
+    cells = seats.groupBy(*_CELL, "connected").agg(F.min("id").alias("cell"))
+    cells = settle(cells.join(loads, _CELL, "left"))
+
+    # Party 0 has no guests, and is where a cell's own rows are compared.
+    party = F.pmod(F.xxhash64("id", "cell"), F.col("n_parties")) + 1
+    invited = settle(guests.join(cells, _CELL).select("id", *_CELL, "cell", party.alias("party")))
+    alone = cells.where(~F.col("connected")).select(*_CELL, "cell", F.lit(0))
+    hosting = seats.select("id", *_CELL).join(invited.drop("id").distinct().union(alone), _CELL)
+    places = hosting.withColumn("side", F.lit(0)).unionByName(invited.withColumn("side", F.lit(1)))
+    return _compare(places.drop(*_CELL).join(members, "id"), compare)
 
 
 def compare_within_large_groups(members: DataFrame, compare: Comparison, deals: int = 2) -> DataFrame | None:
@@ -80,25 +69,47 @@ def compare_within_large_groups(members: DataFrame, compare: Comparison, deals:
 
     This is linear in a group's size, and connects it if it consists of similar rows. None if no group is large.
     """
-    large = _groups(members).where(F.col("n_cells") > 1)
+    large = settle(_groups(members).where(F.col("n_cells") > 1))
     if large.isEmpty():
         return None
-    dealt = members.join(large, "group").withColumn("deal", F.explode(F.sequence(F.lit(1), F.lit(deals))))
+    dealt = join_few(members, large, "group").withColumn("deal", F.explode(F.sequence(F.lit(1), F.lit(deals))))
     cell = F.xxhash64("group", "deal", F.pmod(F.xxhash64("id", "deal"), F.col("n_cells")))
-    return _compare(dealt.withColumns({"cell": cell, "other_cell": cell, "side": F.lit(0)}), compare)
+    return _compare(dealt.withColumns({"cell": cell, "party": F.lit(0), "side": F.lit(0)}), compare)
 
 
 def _groups(members: DataFrame) -> DataFrame:
-    return settle(
-        members.groupBy("group").agg(
-            F.ceil(F.sum("bytes") / cell_bytes(members.sparkSession)).alias("n_cells"),
-            (F.min("component") == F.max("component")).alias("connected"),
-        )
+    return members.groupBy("group").agg(
+        F.count("*").alias("group_size"),
+        F.ceil(F.sum("bytes") / cell_bytes(members.sparkSession)).alias("n_cells"),
+        (F.min("component") == F.max("component")).alias("connected"),
+    )
+
+
+def _guests(seats: DataFrame, postings: DataFrame) -> DataFrame:
+    """Each member's ``id`` and ``bytes``, once for every other cell that it has to visit."""
+    standing = F.struct("group_size", "group").alias("standing")
+    held = postings.join(seats.withColumnRenamed("id", "owner"), "owner")
+    held = settle(held.select("key", "visiting", F.col("owner").alias("id"), "bytes", standing, "lot"))
+    crossing = held.groupBy("key").agg((F.min("standing.group") != F.max("standing.group")).alias("crosses"))
+    held = settle(join_few(held, settle(crossing.where("crosses").select("key")), "key"))
+    by_cell = held.groupBy("key", F.col("standing").alias("host"), "lot")
+    by_cell = settle(by_cell.agg(F.bool_and("visiting").alias("away")))
+    # Going by group first keeps a key that is hot within one group from pairing its rows with all its cells.
+    foreign = (
+        held.drop("lot")
+        .join(settle(by_cell.select("key", "host").distinct()), "key")
+        .where(F.col("standing") < F.col("host"))
+        .join(by_cell, ["key", "host"])
+        .where(~(F.col("visiting") & F.col("away")))
+        .select("id", "bytes", "host.group", "lot")
     )
+    unsettled = seats.where(~F.col("connected") & (F.col("lot") + 1 < F.col("n_cells")))
+    later_cells = F.explode(F.sequence(F.col("lot") + 1, F.col("n_cells") - 1))
+    return foreign.distinct().union(unsettled.select("id", "bytes", "group", later_cells))
 
 
 def _compare(seated: DataFrame, compare: Comparison) -> DataFrame:
-    keys = ["cell", "other_cell"]
+    keys = ["cell", "party"]
 
     def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, keys):
