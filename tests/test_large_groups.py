@@ -10,7 +10,7 @@ from tests.support import brute_force
 from tests.support.compare import assert_same_rows, records
 from tests.support.rows import frame, match, random_matches
 from tests.support.spark import many_partitions
-from touchline.operators import cleaning, elo, features, form, ordered, ratings
+from touchline.operators import cleaning, elo, features, form, ordered, periods, ratings
 from touchline.operators.components import linked_teams
 from touchline.sources.tables import small_table
 
@@ -25,7 +25,9 @@ def pyramid():
     return rows
 
 
-def test_a_large_league_is_replayed_in_bounded_pools_to_the_same_bits(spark, limit_groups_to, monkeypatch):
+@pytest.mark.parametrize(("limit", "cuts"), [(40, 8), (30, 2)], ids=["in a few parts", "by year and shorter periods"])
+def test_a_large_league_is_replayed_in_bounded_pools_to_the_same_bits(spark, limit_groups_to, monkeypatch, limit, cuts):
+    monkeypatch.setattr(periods, "_MAX_CUTS", cuts)
     # One name plays more matches on one day than a task may hold, so that year has to be cut.
     crowd = [match(1000 + i, "A", f"Guest {i % 7}", "HDA"[i % 3], day=9) for i in range(45)]
     rows = pyramid() + crowd + [crowd[0]] * 200
@@ -39,11 +41,11 @@ def test_a_large_league_is_replayed_in_bounded_pools_to_the_same_bits(spark, lim
         return replay(due, group, *arguments, **options)
 
     monkeypatch.setattr(elo, "_replay", measured)
-    limit_groups_to(40)
+    limit_groups_to(limit)
     spread_out = features.match_features(matches)
     assert_same_rows(spread_out, in_one_task, tolerance=0)
     assert_same_rows(spread_out, brute_force.features(rows, spread_out.columns))
-    assert max(pool_sizes) <= 40
+    assert max(pool_sizes) <= limit
     assert sum(pool_sizes) == len(brute_force.played(rows))
 
 

@@ -17,11 +17,13 @@ def linked_teams(matches: DataFrame, scope: Sequence[str]) -> DataFrame:
     is solved in one task; a larger one is first shrunk by joins until it is small enough.
     """
     scope = list(scope)
-    named = matches.withColumnsRenamed({"home_team": "team", "away_team": "opponent"})
-    pairings = materialize(named.groupBy(*scope, "team", "opponent").count())
-    hosted = pairings.groupBy(*scope, "team").agg(F.sum("count").alias("hosted"))
-    pools = _components(pairings.drop("count"), scope, depth=0)
-    return materialize(pools.join(hosted, [*scope, "team"], "left").fillna(0, ["hosted"]))
+    ends = {"team": F.least("home_team", "away_team"), "opponent": F.greatest("home_team", "away_team")}
+    at_home = [F.count_if(F.col("home_team") == F.col(end)).alias(f"{end}_hosted") for end in ends]
+    pairings = materialize(matches.withColumns(ends).groupBy(*scope, *ends).agg(*at_home))
+    sides = F.array(*(F.struct(F.col(end).alias("team"), F.col(f"{end}_hosted").alias("hosted")) for end in ends))
+    hosted = pairings.select(*scope, F.inline(sides)).groupBy(*scope, "team").agg(F.sum("hosted").alias("hosted"))
+    pools = _components(pairings.select(*scope, *ends), scope, depth=0)
+    return materialize(pools.join(hosted, [*scope, "team"]))
 
 
 def _components(pairings: DataFrame, scope: list[str], depth: int) -> DataFrame:

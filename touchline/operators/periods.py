@@ -1,10 +1,11 @@
 """Cutting leagues that are too large for one task into work that can be replayed side by side.
 
-Regions that never meet are replayed whole. Over many years all of a region's teams may be linked,
-but within one year they fall into pools that do not meet, such as divisions. A pool that is still too
-large is cut into shorter periods, and so on, down to part of a single day if need be.
+Regions that never meet are replayed whole, or in a few consecutive parts if that makes them fit. A
+larger one is divided again within each year, when its teams fall into pools that do not meet, such as
+divisions. A pool that is still too large is cut into shorter periods, and so on, down to part of a day.
 """
 
+import math
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
@@ -39,9 +40,14 @@ def _steps(matches: DataFrame, cut: Callable[[DataFrame, int], DataFrame]) -> It
         due, pools = (rows.where(F.col("period") == period).drop("period") for rows in (matches, members))
         if smallest <= limit:
             yield due, pools.where(F.col("pool_size") <= limit).drop("pool_size")
-        if largest > limit:
-            crowded = due.join(pools.where(F.col("pool_size") > limit), ["league", "home_team"])
+        large = pools.where(F.col("pool_size") > limit)
+        crowded = due.join(large, ["league", "home_team"])
+        if largest > _MAX_CUTS * limit:
             yield from _steps(cut(crowded, limit).drop("pool", "pool_size"), _with_shorter_periods)
+        elif largest > limit:
+            parts = materialize(_with_shorter_periods(crowded, limit), partition_by=["period"])
+            for part in range(math.ceil(largest / limit)):
+                yield parts.where(F.col("period") == part).select(due.columns), large.drop("pool_size")
 
 
 def _pools_of_teams(matches: DataFrame) -> DataFrame:
