@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import run_starts, scramble
@@ -24,7 +24,7 @@ from touchline.llm.corpus import settle
 KEYS_PER_BUCKET = 500_000
 BUCKETS_PER_HOP = 16_384
 _FIELDS = {"key": np.int64, "owner": np.int64, "payload": np.int64, "holders": np.int32}
-_PACKED = "bucket long, " + ", ".join(f"{name} binary" for name in _FIELDS)
+_PACKED = "bucket int, " + ", ".join(f"{name} binary" for name in _FIELDS)
 
 
 class Occurrences(NamedTuple):
@@ -59,9 +59,9 @@ def shared_keys(
     # Sorted input makes a task that is run again send every occurrence the same way as before.
     packed = rows.sortWithinPartitions("id").mapInArrow(first_hop, _PACKED)
     for stride in strides[1:]:
-        packed = packed.groupBy("bucket").applyInArrow(further_hop(stride), _PACKED)
+        packed = _by_bucket(packed).applyInArrow(further_hop(stride), _PACKED)
     counted = settle(
-        packed.groupBy("bucket").applyInArrow(
+        _by_bucket(packed).applyInArrow(
             _count_holders, "key long, owner long, payload long, holders long, first_owner long, first_payload long"
         )
     )
@@ -71,6 +71,12 @@ def shared_keys(
     return known.unionByName(further.join(totals, "key"))
 
 
+def _by_bucket(packed: DataFrame) -> GroupedData:
+    """Buckets are equally large, so dealing them out in turn loads tasks more evenly than hashing would."""
+    partitions = int(packed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return packed.repartitionById(partitions, "bucket").groupBy("bucket")
+
+
 def _holders_in_portion(found: Occurrences) -> np.ndarray:
     """At a key's first occurrence the number of its holders, and 0 at the others."""
     order = np.argsort(found.keys, kind="stable")
@@ -90,7 +96,7 @@ def _pack(fields: list[np.ndarray], buckets: int, stride: int) -> pa.RecordBatch
     bucket = final // stride * stride + (lots + keys.view(np.uint64)).sum() % stride
     order = np.argsort(bucket.astype(np.min_scalar_type(buckets + stride)), kind="stable")
     starts = run_starts(bucket[order])
-    columns = {"bucket": bucket[order[starts]].astype(np.int64)}
+    columns = {"bucket": bucket[order[starts]].astype(np.int32)}
     for (name, kind), values in zip(_FIELDS.items(), fields):
         columns[name] = binary_pieces(values[order].astype(kind, copy=False), np.append(starts, len(order)))
     return pa.record_batch(columns)
