@@ -18,13 +18,12 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import run_starts, scramble
-from touchline.llm.batches import binary_pieces, flat_bytes
 from touchline.llm.corpus import settle
 
 KEYS_PER_BUCKET = 500_000
 BUCKETS_PER_HOP = 16_384
-_FIELDS = {"key": np.int64, "owner": np.int64, "payload": np.int64, "holders": np.int32}
-_PACKED = "bucket int, " + ", ".join(f"{name} binary" for name in _FIELDS)
+_RECORD = np.dtype([("key", np.int64), ("owner", np.int64), ("payload", np.int64), ("holders", np.int64)])
+_PACKED = "bucket int, records binary"
 
 
 class Occurrences(NamedTuple):
@@ -51,7 +50,7 @@ def shared_keys(
     def first_hop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in chain.from_iterable(map(keys_of, batches)):
             if len(found.keys):
-                yield _pack([*found, _holders_in_portion(found)], buckets, strides[0])
+                yield _pack(_records(found), buckets, strides[0])
 
     def further_hop(stride: int) -> Callable[[pa.Table], pa.Table]:
         return lambda bucket: pa.Table.from_batches([_pack(_merge_counts(bucket), buckets, stride)])
@@ -77,54 +76,59 @@ def _by_bucket(packed: DataFrame) -> GroupedData:
     return packed.repartitionById(partitions, "bucket").groupBy("bucket")
 
 
-def _holders_in_portion(found: Occurrences) -> np.ndarray:
-    """At a key's first occurrence the number of its holders, and 0 at the others."""
+def _records(found: Occurrences) -> np.ndarray:
+    """A key's first occurrence counts its ``holders`` in this portion, and the others count 0."""
+    records = np.zeros(len(found.keys), _RECORD)
+    records["key"], records["owner"], records["payload"] = found
     order = np.argsort(found.keys, kind="stable")
     keys = found.keys[order]
     holdings = run_starts(keys, found.owners[order])
     firsts = run_starts(keys[holdings])
-    holders = np.zeros(len(keys), np.int32)
-    holders[order[holdings[firsts]]] = np.diff(firsts, append=len(holdings))
-    return holders
+    records["holders"][order[holdings[firsts]]] = np.diff(firsts, append=len(holdings))
+    return records
 
 
-def _pack(fields: list[np.ndarray], buckets: int, stride: int) -> pa.RecordBatch:
-    """One row per run of ``stride`` buckets, addressed to one of that run at random."""
-    keys, owners, _, holders = fields
-    lots = scramble(owners.view(np.uint64))
-    final = np.where(holders > 0, keys.view(np.uint64), lots) % buckets
-    bucket = final // stride * stride + (lots + keys.view(np.uint64)).sum() % stride
+def _pack(records: np.ndarray, buckets: int, stride: int) -> pa.RecordBatch:
+    """One row per run of ``stride`` buckets, addressed to one of that run at random.
+
+    A row holds the first bytes of all its records, then the second ones, and so on, which compresses well.
+    """
+    keys, lots = records["key"].view(np.uint64), scramble(records["owner"].view(np.uint64))
+    final = np.where(records["holders"] > 0, keys, lots) % buckets
+    bucket = final // stride * stride + (keys + lots).sum() % stride
     order = np.argsort(bucket.astype(np.min_scalar_type(buckets + stride)), kind="stable")
     starts = run_starts(bucket[order])
-    columns = {"bucket": bucket[order[starts]].astype(np.int32)}
-    for (name, kind), values in zip(_FIELDS.items(), fields):
-        columns[name] = binary_pieces(values[order].astype(kind, copy=False), np.append(starts, len(order)))
-    return pa.record_batch(columns)
+    as_bytes = records.view(np.uint8).reshape(len(records), -1).take(order, axis=0)
+    packed = [own.T.tobytes() for own in np.split(as_bytes, starts[1:])]
+    return pa.record_batch({"bucket": bucket[order[starts]].astype(np.int32), "records": packed})
 
 
-def _with_totals(bucket: pa.Table) -> dict[str, np.ndarray]:
-    """A bucket's occurrences. Those with a count get their key's totals, and the others 0 ``holders``."""
-    keys, owners, payloads, counts = (
-        flat_bytes(bucket[name].combine_chunks())[0].view(kind) for name, kind in _FIELDS.items()
-    )
-    counted = np.flatnonzero(counts)
-    counted = counted[np.argsort(keys[counted])]
-    starts = run_starts(keys[counted])
-    lengths = np.diff(starts, append=len(counted))
-    holders, first_owner, first_payload = np.zeros((3, len(keys)), np.int64)
-    holders[counted] = np.repeat(np.add.reduceat(counts[counted], starts, dtype=np.int64), lengths)
-    first_owner[counted] = np.repeat(np.minimum.reduceat(owners[counted], starts), lengths)
-    first_payload[counted] = np.repeat(payloads[counted[(owners == first_owner)[counted]]], lengths)
-    totals = {"holders": holders, "first_owner": first_owner, "first_payload": first_payload}
-    return {"key": keys, "owner": owners, "payload": payloads, **totals}
+def _unpack(bucket: pa.Table) -> np.ndarray:
+    rows = [np.frombuffer(row.as_buffer(), np.uint8).reshape(_RECORD.itemsize, -1).T for row in bucket["records"]]
+    records = np.empty(sum(map(len, rows)), _RECORD)
+    np.concatenate(rows, out=records.view(np.uint8).reshape(len(records), -1))
+    return records
+
+
+def _add_up(records: np.ndarray) -> np.ndarray:
+    """Give each record with a count its key's total. Returns, for each, where its key's first one is."""
+    counted = np.flatnonzero(records["holders"])
+    counted = counted[np.argsort(records["key"][counted])]
+    starts, owners = run_starts(records["key"][counted]), records["owner"][counted]
+    lengths, firsts = np.diff(starts, append=len(counted)), np.arange(len(records))
+    records["holders"][counted] = np.repeat(np.add.reduceat(records["holders"][counted], starts), lengths)
+    firsts[counted] = np.repeat(counted[owners == np.repeat(np.minimum.reduceat(owners, starts), lengths)], lengths)
+    return firsts
 
 
-def _merge_counts(bucket: pa.Table) -> list[np.ndarray]:
-    found = _with_totals(bucket)
-    found["holders"] = np.minimum(found["holders"], np.iinfo(np.int32).max) * (found["owner"] == found["first_owner"])
-    return [found[name] for name in _FIELDS]
+def _merge_counts(bucket: pa.Table) -> np.ndarray:
+    records = _unpack(bucket)
+    records["holders"][_add_up(records) != np.arange(len(records))] = 0
+    return records
 
 
 def _count_holders(bucket: pa.Table) -> pa.Table:
-    found = _with_totals(bucket)
-    return pa.table(found).filter(found["holders"] != 1)
+    records = _unpack(bucket)
+    firsts, shared = _add_up(records), np.flatnonzero(records["holders"] != 1)
+    columns = {name: records[name][shared] for name in _RECORD.names}
+    return pa.table(columns | {f"first_{name}": records[name][firsts[shared]] for name in ("owner", "payload")})
