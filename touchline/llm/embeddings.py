@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm import tiles
 from touchline.llm.arrays import scramble
+from touchline.llm.bloom import join_few
 from touchline.llm.components import connected_components, least_reachable
 from touchline.llm.corpus import one_row_per_id, settle
 from touchline.llm.shared_keys import Occurrences, shared_keys
@@ -114,9 +115,11 @@ def _links(
     n_keys = distinct.count() * plan.tables * plan.probes
     shared = shared_keys(located.join(distinct, "id", "left_semi"), partial(_bucket_keys, plan=plan), n_keys)
     postings = settle(shared.withColumn("visiting", F.col("payload") > 0))
-    members = located.join(tiles.home_groups(postings), "id").join(distinct, "id")
-    members = members.withColumns({"bytes": 8 * F.size("vector") + _VECTOR_OVERHEAD_BYTES, "component": F.col("id")})
-    return tiles.compare_in_tiles(settle(members), postings, partial(_verify_tile, threshold=threshold))
+    members = join_few(located, settle(tiles.home_groups(postings).join(distinct, "id")), "id")
+    weight = 8 * F.size("vector") + _VECTOR_OVERHEAD_BYTES
+    members = settle(members.withColumns({"bytes": weight, "component": F.col("id")}))
+    contents = members.select("id", "copies", "space", "vector")
+    return tiles.compare_in_tiles(members, postings, contents, partial(_verify_tile, threshold=threshold))
 
 
 def _width(length: int) -> int:

@@ -63,7 +63,10 @@ def near_duplicate_classes(
         .groupBy("digest")
         .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.max("n_shingles").alias("size"))
     )
-    links = _links(texts, distinct_sets, words, percent, count_links)
+    copies = join_few(digests, distinct_sets.where(F.col("copies") > 1), "digest").where(F.col("doc_id") > F.col("id"))
+    originals = drop_few(texts.dropna(subset="id"), settle(copies.select("doc_id").toDF("id")), "id")
+    postings = _postings(originals, distinct_sets.agg(F.sum("size")).first()[0] or 0, words, percent)
+    links = _links(texts, postings, distinct_sets, words, percent, count_links)
 
     classes = distinct_sets.join(connected_components(links), "id", "left")
     columns = ["doc_id", "n_shingles", F.coalesce(F.when(comparable, F.coalesce("component", "id")), "doc_id")]
@@ -81,19 +84,19 @@ def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: i
     return drop_few(docs, settle(later.select("doc_id")))
 
 
-def _links(texts: DataFrame, distinct_sets: DataFrame, words: int, percent: int, count_links: bool) -> DataFrame:
-    postings = _postings(texts, distinct_sets, words, percent)
-    candidates = settle(tiles.home_groups(postings).join(distinct_sets.select("id", "copies"), "id"))
-    members = settle(
-        join_few(texts, candidates, "id")
-        .mapInArrow(partial(_attach_sets, words=words), "id long, group long, copies long, shingles binary")
-        .withColumns({"bytes": F.length("shingles") + _SET_OVERHEAD_BYTES, "component": F.col("id")})
-    )
+def _links(
+    texts: DataFrame, postings: DataFrame, distinct_sets: DataFrame, words: int, percent: int, count_links: bool
+) -> DataFrame:
+    weight = 8 * F.col("size") + _SET_OVERHEAD_BYTES
+    members = tiles.home_groups(postings).join(distinct_sets.drop("digest"), "id")
+    members = settle(members.withColumns({"bytes": weight, "component": F.col("id")}))
+    wanted = join_few(texts, members.select("id", "copies"), "id")
+    sets = settle(wanted.mapInArrow(partial(_attach_sets, words=words), "id long, copies long, shingles binary"))
     verify = partial(_verify_tile, percent=percent, count_links=count_links)
-    early = None if count_links else tiles.compare_within_large_groups(members, verify)
+    early = None if count_links else tiles.compare_within_large_groups(members, sets, verify)
     if early is None:
-        return tiles.compare_in_tiles(members, postings, verify)
-    return early.union(tiles.compare_in_tiles(_regroup(members, early), postings, verify))
+        return tiles.compare_in_tiles(members, postings, sets, verify)
+    return early.union(tiles.compare_in_tiles(_regroup(members, early), postings, sets, verify))
 
 
 def _regroup(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -110,16 +113,14 @@ def _regroup(members: DataFrame, links: DataFrame) -> DataFrame:
     return settle(regrouped.select(members.columns))
 
 
-def _postings(texts: DataFrame, distinct_sets: DataFrame, words: int, percent: int) -> DataFrame:
+def _postings(texts: DataFrame, n_shingles: int, words: int, percent: int) -> DataFrame:
     """The blocks that a set shares with others, without the commonest ones that it can spare."""
 
     def blocks_of(batch: pa.RecordBatch) -> Iterator[Occurrences]:
         for rows, shingles, sizes in _sets([batch], words):
             yield _sketch_blocks(rows["id"].to_numpy(), shingles, sizes, percent)
 
-    # Copies are sketched too and dropped afterwards, as picking them out first would shuffle all texts.
-    n_shingles = distinct_sets.agg(F.sum(F.col("size") * F.col("copies"))).first()[0] or 0
-    shared = shared_keys(texts.dropna(subset="id"), blocks_of, n_shingles)
+    shared = shared_keys(texts, blocks_of, n_shingles)
     commonest_first = Window.partitionBy("owner", "payload").orderBy(F.desc("holders"), "key")
     return settle(
         shared.withColumn("place", F.row_number().over(commonest_first))

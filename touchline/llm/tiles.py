@@ -6,8 +6,8 @@ share a key with it, and rows of earlier cells of its own group. Two rows thus m
 however many keys they share, and a hot key becomes many bounded tasks.
 
 ``postings`` are rows of ``shared_keys`` with a flag ``visiting``; two visitors of a key need not meet.
-``members`` have an ``id``, a ``group``, their ``bytes``, the ``component`` that they are already known
-to belong to, and whatever the comparison reads.
+``members`` have an ``id``, a ``group``, their ``bytes`` and the ``component`` that they are already known
+to belong to. Their ``contents``, whatever the comparison reads, are fetched by id only once the tiles are set.
 """
 
 from collections.abc import Callable, Iterator
@@ -43,7 +43,7 @@ def home_groups(postings: DataFrame) -> DataFrame:
     return postings.groupBy(F.col("owner").alias("id")).agg(F.max_by("first_owner", popularity).alias("group"))
 
 
-def compare_in_tiles(members: DataFrame, postings: DataFrame, compare: Comparison) -> DataFrame:
+def compare_in_tiles(members: DataFrame, postings: DataFrame, contents: DataFrame, compare: Comparison) -> DataFrame:
     """Compare all members that share a key, unless they are known to be connected.
 
     Gives rows (``id``, ``other``, ``n_links``) that connect the same ids as all links found would.
@@ -61,20 +61,20 @@ def compare_in_tiles(members: DataFrame, postings: DataFrame, compare: Compariso
     alone = cells.where(~F.col("connected")).select(*_CELL, "cell", F.lit(0))
     hosting = seats.select("id", *_CELL).join(invited.drop("id").distinct().union(alone), _CELL)
     places = hosting.withColumn("side", F.lit(0)).unionByName(invited.withColumn("side", F.lit(1)))
-    return _compare(places.drop(*_CELL).join(members, "id"), compare)
+    return _compare(places.join(members.select("id", "component"), "id"), contents, compare)
 
 
-def compare_within_large_groups(members: DataFrame, compare: Comparison, deals: int = 2) -> DataFrame | None:
-    """Deal the groups of several cells out at random a few times, and compare only within each cell.
+def compare_within_large_groups(members: DataFrame, contents: DataFrame, compare: Comparison) -> DataFrame | None:
+    """Deal the groups of several cells out at random twice, and compare only within each cell.
 
     This is linear in a group's size, and connects it if it consists of similar rows. None if no group is large.
     """
     large = settle(_groups(members).where(F.col("n_cells") > 1))
     if large.isEmpty():
         return None
-    dealt = join_few(members, large, "group").withColumn("deal", F.explode(F.sequence(F.lit(1), F.lit(deals))))
+    dealt = members.join(large, "group").withColumn("deal", F.explode(F.lit([1, 2])))
     cell = F.xxhash64("group", "deal", F.pmod(F.xxhash64("id", "deal"), F.col("n_cells")))
-    return _compare(dealt.withColumns({"cell": cell, "party": F.lit(0), "side": F.lit(0)}), compare)
+    return _compare(dealt.withColumns({"cell": cell, "party": F.lit(0), "side": F.lit(0)}), contents, compare)
 
 
 def _groups(members: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def _guests(seats: DataFrame, postings: DataFrame) -> DataFrame:
     return foreign.distinct().union(unsettled.select("id", "bytes", "group", later_cells))
 
 
-def _compare(seated: DataFrame, compare: Comparison) -> DataFrame:
+def _compare(places: DataFrame, contents: DataFrame, compare: Comparison) -> DataFrame:
     keys = ["cell", "party"]
 
     def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,5 +119,6 @@ def _compare(seated: DataFrame, compare: Comparison) -> DataFrame:
                 found.append((ids[start + linked], ids[start + others], counts))
             yield pa.record_batch([np.concatenate(column) for column in zip(*found)], ["id", "other", "n_links"])
 
+    seated = join_few(contents, settle(places.select("id", "component", *keys, "side")), "id")
     arranged = seated.repartition(*keys).sortWithinPartitions(*keys, "side", "id")
     return settle(arranged.mapInArrow(compare_tiles, "id long, other long, n_links long"))
