@@ -6,12 +6,10 @@ from pyspark.sql import functions as F
 from touchline.sources.scratch import materialize
 from touchline.sources.tables import table_path
 
-_STEP_SETTINGS = {
-    # Shuffles of a corpus are about as large as the corpus, and nothing needs them once their result is stored.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # A batch of texts is held several times over, outside the heap and in the Python worker.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
-}
+# Texts are held several times over outside the heap: in each batch for Python, and in each parallel read.
+MEMORY_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m", "parquet.hadoop.vectored.io.enabled": "false"}
+# Shuffles of a corpus are about as large as the corpus, and nothing needs them once their result is stored.
+_STEP_SETTINGS = {**MEMORY_SETTINGS, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,14 +20,17 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 def settle(rows: DataFrame) -> DataFrame:
     """Finish a step: write ``rows`` to the shared scratch folder, in bounded memory, and free its shuffles."""
     settings = rows.sparkSession.conf
-    before = {name: settings.get(name) for name in _STEP_SETTINGS}
+    before = {name: settings.get(name, None) for name in _STEP_SETTINGS}
     try:
         for name, value in _STEP_SETTINGS.items():
             settings.set(name, value)
         return materialize(rows)
     finally:
         for name, value in before.items():
-            settings.set(name, value)
+            if value is None:
+                settings.unset(name)
+            else:
+                settings.set(name, value)
 
 
 def valid_text() -> Column:
