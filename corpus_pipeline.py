@@ -11,18 +11,23 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.llm import exact, jaccard, language, mixing, packing
-from touchline.llm.corpus import read_corpus_table, settle
+from touchline.llm.corpus import MEMORY_SETTINGS, read_corpus_table, settle
 from touchline.llm.tokens import share_vocabulary
 from touchline.session import build_session
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages of the labelled documents, and drop the texts that are in none or have no letter."""
+    """Learn the languages of the labelled documents, and drop the texts that are in none or have no letter.
+
+    As the first stage, it also bounds the session's buffers, since callers write the stages' results themselves.
+    """
+    for name, value in MEMORY_SETTINGS.items():
+        spark.conf.set(name, value)
     return language.keep_identified(docs, language.fit_language_model(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row per id, and of equal texts the one with the greatest id."""
+    """Of equal texts and repeated rows, keep one with the greatest id."""
     return exact.drop_exact_copies(docs)
 
 
@@ -64,9 +69,7 @@ def main() -> None:
     parser.add_argument("input", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the plan")
     arguments = parser.parse_args()
-    # Documents can be long, so the batches sent to Python are bounded by their size.
-    spark = build_session({"spark.sql.execution.arrow.maxBytesPerBatch": "32m"})
-    run(spark, arguments.input).write.parquet(arguments.output)
+    run(build_session(), arguments.input).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
