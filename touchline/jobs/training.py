@@ -5,6 +5,7 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.concurrency import run_together
 from touchline.errors import MissingInputError
 from touchline.functions.seasons import RUNNING_SEASON, week_start
 from touchline.jobs.reporting import log, report
@@ -30,13 +31,16 @@ def split_features(store: TableStore) -> SeasonSplit:
 def train_outcome_model(store: TableStore) -> outcome.Contest:
     """Fit both classifiers on the stored ``features`` and save the better one as it is."""
     contest = outcome.hold_contest(split_features(store))
+    forest = contest.winner if isinstance(contest.winner, OutcomeForest) else None
     with store.commit() as commit:
-        report(commit, "outcome models", contest.standings())
-        report(commit, "class scores", contest.classification_report())
-        report(commit, "confusion matrix", contest.confusion_matrix())
-        forest = contest.winner if isinstance(contest.winner, OutcomeForest) else None
-        report(commit, "top features", top_features(store.spark, forest))
-        save_model(commit, contest.winner)
+        run_together(
+            store.spark,
+            lambda: report(commit, "outcome models", contest.standings()),
+            lambda: report(commit, "class scores", contest.classification_report()),
+            lambda: report(commit, "confusion matrix", contest.confusion_matrix()),
+            lambda: report(commit, "top features", top_features(store.spark, forest)),
+            lambda: save_model(commit, contest.winner),
+        )
     return contest
 
 

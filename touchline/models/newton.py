@@ -1,4 +1,4 @@
-"""Newton steps for the three-class logistic model, for fitting many models at once.
+"""Newton steps for the three-class logistic model.
 
 MLlib fits one model per call, in some forty passes over the rows. The sums here add up across
 partitions and reach the same optimum in four or five passes, which any number of models can share.
