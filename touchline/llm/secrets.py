@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm.bloom import join_few
 from touchline.llm.corpus import settle, valid_text
 from touchline.sources.store import TableStore
 
@@ -69,8 +70,9 @@ def scan_versions(
     index = settle(addressed.drop("text"))
     unseen = _unseen(index, store, rules)
     if not (store.has(LEDGER) and unseen.isEmpty()):
-        # The place is part of the join key, so that the copies of one blob do not meet in one task.
-        wanted = addressed.select("blob", F.xxhash64("keys").alias("place"), "text").join(unseen, ["blob", "place"])
+        # Texts are fetched by place rather than by blob, so that the copies of one do not meet in a task.
+        placed = addressed.select(_place().alias("place"), F.col("blob").alias("content"), "text")
+        wanted = join_few(placed, unseen, "place").where(F.col("content") == F.col("blob"))
         entries = wanted.mapInArrow(partial(_scan, rules=tuple(rules)), _ENTRY).dropDuplicates(["blob"])
         with store.commit() as commit:
             commit.append(LEDGER, entries)
@@ -82,9 +84,13 @@ def scan_versions(
     )
 
 
+def _place() -> Column:
+    return F.xxhash64("keys", "blob")
+
+
 def _unseen(index: DataFrame, store: TableStore, rules: Sequence[Rule]) -> DataFrame:
     """The blobs that some rule has not seen, with those ``rules`` and one ``place`` to read the blob from."""
-    blobs = index.groupBy("blob").agg(F.min(F.xxhash64("keys")).alias("place"))
+    blobs = index.groupBy("blob").agg(F.min(_place()).alias("place"))
     missing = F.lit([rule.version for rule in rules])
     if store.has(LEDGER):
         seen = store.read(LEDGER).groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))
