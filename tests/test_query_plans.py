@@ -5,7 +5,9 @@ import re
 import pytest
 
 from tests.support.spark import physical_plan, settings
+from touchline.operators import form, ratings
 from touchline.operators.features import match_features
+from touchline.operators.fixtures import fixture_features
 from touchline.operators.players import season_pairs
 from touchline.plans import collection, features, history, players, reports, teams
 from touchline.sources import season_files
@@ -59,3 +61,19 @@ def test_no_join_insists_on_a_broadcast_and_nothing_gathers_in_one_task(spark, d
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = physical_plan(query(spark, data_dir))
     assert not re.search("Broadcast|Cartesian|SinglePartition", plan)
+
+
+def test_a_join_on_a_hot_league_is_split_when_nothing_can_be_broadcast(spark, data_dir):
+    matches = read_table(spark, data_dir, "match_results")
+    league = "if(id % 3 = 0, 'Hot', string(id)) AS league"
+    fixtures = spark.range(30_000).selectExpr("id AS fixture_id", league, "string(id) AS home_team", "'B' AS away_team")
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    with settings(spark, scaled_down):
+        joined = fixture_features(fixtures, ratings.team_state(matches), form.league_average_form(matches))
+        assert len(joined.collect()) == 30_000
+        assert re.search(r"SortMergeJoin\(skew=true\) \[league#\d+\],", physical_plan(joined))

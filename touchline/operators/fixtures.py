@@ -14,6 +14,7 @@ from touchline.functions.seasons import LAST_SEASON
 from touchline.operators.elo import BASE_RATING
 from touchline.operators.ordered import top_per_group
 from touchline.operators.sides import teams
+from touchline.operators.skew import splittable
 from touchline.schemas import (
     FIXTURE_COLUMNS,
     FORM_COLUMNS,
@@ -34,7 +35,7 @@ RESULT_COLUMNS = ("match_id", "match_date", "fthg", "ftag", "ftr")
 
 def fixture_features(fixtures: DataFrame, state: DataFrame, league_form: DataFrame) -> DataFrame:
     """The 13 features of each fixture. An unseen team gets 1500 and its league's average form."""
-    with_averages = fixtures.join(league_form.select("league", *FORM_COLUMNS), "league", "left")
+    with_averages = fixtures.join(splittable(league_form.select("league", *FORM_COLUMNS)), "league", "left")
     stand_in = {name: F.col(name) for name in FORM_COLUMNS}
     return _with_team_state(with_averages, state, stand_in).select(
         *FIXTURE_COLUMNS, *MATCH_FEATURES, "low_confidence"

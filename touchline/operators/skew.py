@@ -39,3 +39,8 @@ def by_group_size(
     small, large = split_by_size(rows, keys)
     result = ordinary(small)
     return result if large is None else result.unionByName(oversized(large))
+
+
+def splittable(summary: DataFrame) -> DataFrame:
+    """Give a per-group ``summary`` a shuffle of its own, without which Spark cannot split a hot group's join."""
+    return summary.hint("rebalance")
