@@ -8,11 +8,13 @@ each assistant text is under the loss mask exactly once.
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.operators.ordered import number_rows
+from touchline.operators.ordered import number_in_slices, number_in_window
+from touchline.operators.skew import by_group_size
 
 SYSTEM, ASSISTANT = "system", "assistant"
 
@@ -101,14 +103,16 @@ def format_conversations(
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     tokens = (F.zeroifnull(count_tokens(text)) + estimate_tokens(role) + 3).cast("long")
     rows = turns.select(F.struct("conv_id"), "turn", role, text, tokens).toDF("chat", "turn", "role", "text", "tokens")
-    numbered = number_rows(rows, ["chat"], [F.asc_nulls_last("turn"), "role", "text"], "number")
-    written = numbered.select("chat", _written_turn(template).alias("turn"))
-    systems = written.where("turn.retained").withColumnRenamed("turn", "system")
+    blocks = by_group_size(
+        rows,
+        ["chat"],
+        ordinary=partial(_blocks_within_task, template=template, budget=budget),
+        oversized=partial(_blocks_across_tasks, template=template, budget=budget),
+    )
 
     charged = F.transform("turns", lambda turn: F.when(turn.retained, 0).otherwise(turn.tokens))
     spans = (
-        _blocks(written, budget)
-        .join(systems, "chat", "left")
+        blocks.withColumn("system", F.when(F.col("opening.retained"), F.col("opening")))
         .withColumns({"before": _prefix_sums(charged), "room": budget.tokens - F.zeroifnull("system.tokens")})
         .select("chat", "system", "turns", F.inline(_spans(budget)))
     )
@@ -148,6 +152,29 @@ def _written_turn(template: Template) -> Column:
     )
 
 
+def _written(rows: DataFrame, number: Callable[..., DataFrame], template: Template) -> DataFrame:
+    numbered = number(rows, ["chat"], [F.asc_nulls_last("turn"), "role", "text"], "number")
+    return numbered.select("chat", _written_turn(template).alias("turn"))
+
+
+def _blocks_within_task(rows: DataFrame, template: Template, budget: Budget) -> DataFrame:
+    """Blocks with their conversation's ``opening`` turn, after a single shuffle by conversation."""
+    opening = F.first(F.col("turns")[0]).over(Window.partitionBy("chat").orderBy("block"))
+    return _blocks(_written(rows, number_in_window, template), budget).withColumn("opening", opening)
+
+
+def _blocks_across_tasks(rows: DataFrame, template: Template, budget: Budget) -> DataFrame:
+    """The same for conversations of any length: the opening turn travels to the blocks, which stay apart."""
+    written = _written(rows, number_in_slices, template)
+    last_block = F.floor((F.max("turn.number") - 1) / budget.turns)
+    openings = (
+        written.groupBy("chat")
+        .agg(F.min_by("turn", "turn.number").alias("opening"), last_block.alias("last_block"))
+        .select("chat", "opening", F.explode(F.sequence(F.lit(0), "last_block")).alias("block"))
+    )
+    return _blocks(written, budget).join(openings, ["chat", "block"])
+
+
 def _blocks(written: DataFrame, budget: Budget) -> DataFrame:
     """Arrays of a bounded number of consecutive ``turns``, led by the ``n_earlier`` that may serve as history."""
     own, led = (F.floor((F.col("turn.number") - 1 + ahead) / budget.turns) for ahead in (0, budget.history_turns))
