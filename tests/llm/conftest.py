@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from touchline.llm.salting import MIN_SALT_ROWS_SETTING
 from touchline.llm.tiles import CELL_BYTES_SETTING
 
 
@@ -10,6 +11,14 @@ def chance() -> random.Random:
     return random.Random(7)
 
 
+@pytest.fixture(scope="package", autouse=True)
+def small_salts(spark):
+    """Let the hot keys of small tables be salted as those of large ones are."""
+    spark.conf.set(MIN_SALT_ROWS_SETTING, "2")
+    yield
+    spark.conf.unset(MIN_SALT_ROWS_SETTING)
+
+
 @pytest.fixture
 def small_cells(spark):
     """Make a few dozen rows too many for one cell."""

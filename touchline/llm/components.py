@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.corpus import settle
+from touchline.llm.salting import join_salted
 from touchline.operators.skew import group_limit
 
 
@@ -40,16 +41,22 @@ def connected_components(links: DataFrame, depth: int = 0) -> DataFrame:
     drawn = settle(
         links.select(F.least(*lots).alias("drawn"), F.explode(F.array("id", "other")).alias("id"))
         .groupBy("id")
-        .agg(F.min("drawn")["node"].alias("node"))
+        .agg(F.min("drawn")["node"].alias("node"), F.count("*").alias("degree"))
     )
-    names = drawn.groupBy("node").agg(F.min("id").alias("leader"))
-    leaders = settle(drawn.join(settle(names), "node").select("id", "leader"))
-    merged = links.join(leaders, "id").join(leaders.toDF("other", "other_leader"), "other")
-    solved = connected_components(merged.select("leader", "other_leader").toDF("id", "other"), depth + 1)
-    labelled = leaders.join(solved.toDF("leader", "component"), "leader", "left")
+    names = settle(drawn.groupBy("node").agg(F.min("id").alias("leader"), F.count("*").alias("n_merged")))
+    leaders = settle(join_salted(drawn, names, "node", size="n_merged", spread_by=["id"]).drop("node", "n_merged"))
+    solved = connected_components(_merge_one_end(_merge_one_end(links, leaders), leaders), depth + 1)
+    labels = settle(names.join(solved.toDF("leader", "component"), "leader", "left"))
+    labelled = join_salted(leaders, labels, "leader", size="n_merged", spread_by=["id"])
     return settle(labelled.select("id", F.coalesce("component", "leader").alias("component")))
 
 
+def _merge_one_end(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Replace each ``id`` by its leader and turn the link around, so that a second call does the other end."""
+    led = join_salted(links, leaders, "id", size="degree", spread_by=["other"])
+    return led.select("other", "leader").toDF("id", "other").distinct()
+
+
 def _label_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if batches := list(batches):
         links = pa.concat_batches(batches)

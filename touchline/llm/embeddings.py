@@ -21,6 +21,7 @@ from touchline.llm.arrays import scramble
 from touchline.llm.bloom import join_few
 from touchline.llm.components import connected_components, least_reachable
 from touchline.llm.corpus import one_row_per_id, settle
+from touchline.llm.salting import join_salted
 from touchline.llm.shared_keys import Occurrences, shared_keys
 
 COSINE_THRESHOLD = 0.93
@@ -78,9 +79,9 @@ def similar_vector_classes(
     links = _links(located, classes.select("id", "copies"), threshold, recall, probes, seed)
 
     totals = links.groupBy("id").agg(F.sum("n_links").alias("n_links"))
-    classes = classes.join(totals, "id", "left").join(connected_components(links), "id", "left")
+    classes = settle(classes.join(totals, "id", "left").join(connected_components(links), "id", "left"))
     component = F.coalesce("component", "id", "vec_id")
-    return digests.join(classes, "digest", "left").select(
+    return join_salted(digests, classes, "digest", size="copies", spread_by=["vec_id"], how="left").select(
         "vec_id",
         (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("n_links")).alias("n_links"),
         component.alias("component_id"),

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from touchline.llm.batches import flat_bytes, portions
 from touchline.llm.bloom import MAX_FILTER_KEYS, filter_of_repeats
 from touchline.llm.corpus import settle
+from touchline.llm.salting import join_salted
 from touchline.operators.ordered import top_per_group
 from touchline.sources.scratch import materialize
 
@@ -59,9 +60,12 @@ def _mark(digested: DataFrame, fingerprints: DataFrame) -> DataFrame:
     suspects, unique = repeats.split(digested.drop("keep_id", "group_size", "kept"))
     if not documents.where(F.col("count") > 1).isEmpty():
         suspects = _each_document_once(suspects)
+    grouped = join_salted(
+        suspects, settle(groups), "text_sha256", size="group_size", spread_by=["doc_id"], strategy="shuffle_hash"
+    )
     return (
         unique.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")})
-        .unionByName(suspects.join(settle(groups).hint("shuffle_hash"), "text_sha256"))
+        .unionByName(grouped)
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
     )
 

@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 from touchline.llm import tiles
 from touchline.llm.arrays import hash_sequences, offsets_of, piece_numbers, ranges, run_starts, scramble
 from touchline.llm.batches import binary_pieces, flat_bytes, portions, split_words
-from touchline.llm.bloom import drop_few, join_few
+from touchline.llm.bloom import drop_few, filter_of, join_few
 from touchline.llm.components import connected_components
 from touchline.llm.corpus import one_row_per_id, settle
+from touchline.llm.salting import join_salted
 from touchline.llm.shared_keys import Occurrences, shared_keys
 
 SHINGLE_WORDS = 5
@@ -58,12 +59,16 @@ def near_duplicate_classes(
     digest_sets = partial(_digest_sets, words=words)
     digests = settle(texts.mapInArrow(digest_sets, "doc_id long, n_shingles long, digest binary"))
     comparable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
+    digests = digests.withColumn("digest", F.when(comparable, F.col("digest")))
     distinct_sets = settle(
         digests.where(comparable)
         .groupBy("digest")
         .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.max("n_shingles").alias("size"))
     )
-    copies = join_few(digests, distinct_sets.where(F.col("copies") > 1), "digest").where(F.col("doc_id") > F.col("id"))
+    by_digest = partial(join_salted, key="digest", size="copies", spread_by=["doc_id"])
+    repeated = distinct_sets.where(F.col("copies") > 1)
+    suspects, _ = filter_of(repeated, "digest").split(digests)
+    copies = by_digest(suspects, repeated).where(F.col("doc_id") > F.col("id"))
     originals = drop_few(texts.dropna(subset="id"), settle(copies.select("doc_id").toDF("id")), "id")
     postings = _postings(originals, distinct_sets.agg(F.sum("size")).first()[0] or 0, words, percent)
     links = _links(texts, postings, distinct_sets, words, percent, count_links)
@@ -74,7 +79,7 @@ def near_duplicate_classes(
         classes = classes.join(links.groupBy("id").agg(F.sum("n_links").alias("n_links")), "id", "left")
         columns.append(F.when(comparable, F.col("copies") - 1 + F.zeroifnull("n_links")).otherwise(0))
     names = ["doc_id", "n_shingles", "component_id", "n_links"][: len(columns)]
-    return digests.join(classes, "digest", "left").select(*columns).toDF(*names)
+    return by_digest(digests, settle(classes), how="left").select(*columns).toDF(*names)
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = THRESHOLD_PERCENT) -> DataFrame:
@@ -102,9 +107,11 @@ def _links(
 def _regroup(members: DataFrame, links: DataFrame) -> DataFrame:
     """Give every large component a group of its own, within which nothing is left to compare."""
     found = connected_components(links).withColumnRenamed("component", "found")
-    sizes = members.join(found, "id").groupBy("found").agg(F.sum("bytes").alias("found_bytes"))
+    totals = [F.sum("bytes").alias("found_bytes"), F.count("*").alias("n_found")]
+    sizes = settle(members.join(found, "id").groupBy("found").agg(*totals))
+    sized = join_salted(found, sizes, "found", size="n_found", spread_by=["id"])
     is_large = F.col("found_bytes") > tiles.cell_bytes(members.sparkSession) / 2
-    regrouped = members.join(found.join(settle(sizes), "found"), "id", "left").withColumns(
+    regrouped = members.join(sized, "id", "left").withColumns(
         {
             "component": F.coalesce("found", "component"),
             "group": F.when(is_large, F.xxhash64("found")).otherwise(F.col("group")),

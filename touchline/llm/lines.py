@@ -9,8 +9,9 @@ overlapping windows add up to repeated runs of any length.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.bloom import annotate, join_few
+from touchline.llm.bloom import annotate, filter_of
 from touchline.llm.corpus import one_row_per_id, settle
+from touchline.llm.salting import join_salted
 
 MIN_LINES = 3
 MIN_CHARS = 200
@@ -29,16 +30,17 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars
         raise ValueError("A run needs at least one line.")
     docs = one_row_per_id(docs)
     positions = settle(fingerprints(docs.where(F.col("doc_id").isNotNull()), min_lines, min_chars))
-    recurring = settle(positions.groupBy("fingerprint").count().where(F.col("count") > 1).select("fingerprint"))
+    recurring = settle(positions.groupBy("fingerprint").count().where(F.col("count") > 1))
+    candidates, _ = filter_of(recurring, "fingerprint").split(positions)
     place = F.struct("doc_id", F.col("window.number").alias("numbers"))
     windows = settle(
-        join_few(positions, recurring, "fingerprint")
+        join_salted(candidates, recurring, "fingerprint", size="count", spread_by=["doc_id"], strategy="shuffle_hash")
         .select("doc_id", F.explode(choosing_windows(min_lines, min_chars)).alias("window"))
         .select(F.col("window.hash").alias("hashes"), place.alias("place"))
     )
-    earliest = settle(windows.groupBy("hashes").agg(F.min("place").alias("earliest")))
+    runs = windows.groupBy("hashes").agg(F.min("place").alias("earliest"), F.count("*").alias("count"))
     repeated = settle(
-        windows.join(earliest, "hashes")
+        join_salted(windows, settle(runs.where(F.col("count") > 1)), "hashes", size="count", spread_by=["place"])
         .where(F.col("place") > F.col("earliest"))
         .select("place.doc_id", F.explode("place.numbers").alias("number"))
         .groupBy("doc_id")

@@ -7,11 +7,13 @@ size is fixed in words: it is the leading part of that order which comes nearest
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.corpus import settle
+from touchline.llm.salting import join_salted
 from touchline.operators.ordered import number_in_slices
 
 BUDGET_SHARE = 1.5
@@ -59,10 +61,11 @@ def plan_mix(
     sized = sized.withColumn("priority", level)
     sizes = settle(sized.drop("document"))
     sources = _with_scale(_targets(sizes, weights, budget_share, max_copies), sizes)
-    sources = settle(sources.join(_cutoffs(sizes.join(sources, "source")), "source", "left"))
+    by_source = partial(join_salted, key="source", size="n_documents", spread_by=["lot"])
+    sources = settle(sources.join(_cutoffs(by_source(sizes, sources)), "source", "left"))
     drawn = F.coalesce(_pareto_rank() <= F.col("cutoff"), F.lit(False))
     copies = F.col("certain_copies") + drawn.cast("long")
-    return sized.join(sources, "source").select("document", "size", "source_size", "target", copies.alias("copies"))
+    return by_source(sized, sources).select("document", "size", "source_size", "target", copies.alias("copies"))
 
 
 def take_mix(plan: DataFrame) -> DataFrame:

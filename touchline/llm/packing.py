@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.corpus import settle, valid_text
+from touchline.llm.salting import join_salted
 from touchline.llm.tokens import document_encoder
 
 # What a sequence of each length costs to train on, in tokens: a fixed part, the tokens, and attention.
@@ -96,12 +97,12 @@ def assemble_sequences(docs: DataFrame, plan: DataFrame, vocabulary: Broadcast)
             yield pa.array([encode(text.as_py()) for text in texts], pa.list_(pa.int32()))
 
     document = F.struct("doc_id", "text_hash").alias("document")
-    distinct = _identified(docs).select(document, "text").dropDuplicates(["document"])
+    distinct = _identified(docs).groupBy(document).agg(F.first("text").alias("text"), F.count("*").alias("copies"))
+    encoded = settle(distinct.select("document", "copies", tokenize("text").alias("tokens")))
     tokens = F.slice("tokens", (F.col("token_start") + 1).cast("int"), F.col("n_tokens").cast("int"))
     piece = F.struct(F.struct("offset", "n_tokens", "doc_id").alias("piece"), tokens.alias("tokens"))
     return (
-        plan.select("*", document)
-        .join(settle(distinct.select("document", tokenize("text").alias("tokens"))), "document")
+        join_salted(plan.select("*", document), encoded, "document", size="copies", spread_by=["copy"])
         .groupBy("sequence_id", "capacity")
         .agg(F.sort_array(F.collect_list(piece)).alias("parts"))
         .withColumns({"token_ids": F.flatten("parts.tokens"), "pieces": F.col("parts.piece")})

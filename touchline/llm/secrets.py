@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.bloom import join_few
 from touchline.llm.corpus import settle, valid_text
+from touchline.llm.salting import join_salted
 from touchline.sources.store import TableStore
 
 LEDGER = "secret_ledger"
@@ -68,7 +69,8 @@ def scan_versions(
     blob = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
     addressed = versions.select(F.struct(*keys).alias("keys"), blob.alias("blob"), valid_text())
     index = settle(addressed.drop("text"))
-    unseen = _unseen(index, store, rules)
+    blobs = _distinct_blobs(index, store, rules)
+    unseen = blobs.where(F.size("rules") > 0)
     if not (store.has(LEDGER) and unseen.isEmpty()):
         # Texts are fetched by place rather than by blob, so that the copies of one do not meet in a task.
         placed = addressed.select(_place().alias("place"), F.col("blob").alias("content"), "text")
@@ -78,8 +80,10 @@ def scan_versions(
             commit.append(LEDGER, entries)
 
     hits = store.read(LEDGER).where(F.size("found") > 0).groupBy("blob")
-    findings = settle(hits.agg(_current_findings(F.flatten(F.collect_list("found")), rules).alias("findings")))
-    return index.join(findings, "blob", "left").select(
+    findings = hits.agg(_current_findings(F.flatten(F.collect_list("found")), rules).alias("findings"))
+    known = blobs.select("blob", "copies").join(findings, "blob", "left")
+    notable = settle(known.where((F.col("copies") > 1) | F.col("findings").isNotNull()))
+    return join_salted(index, notable, "blob", size="copies", spread_by=["keys"], how="left").select(
         "keys.*", F.lower(F.hex("blob")).alias("blob"), F.coalesce("findings", F.array()).alias("findings")
     )
 
@@ -88,14 +92,14 @@ def _place() -> Column:
     return F.xxhash64("keys", "blob")
 
 
-def _unseen(index: DataFrame, store: TableStore, rules: Sequence[Rule]) -> DataFrame:
-    """The blobs that some rule has not seen, with those ``rules`` and one ``place`` to read the blob from."""
-    blobs = index.groupBy("blob").agg(F.min(_place()).alias("place"))
+def _distinct_blobs(index: DataFrame, store: TableStore, rules: Sequence[Rule]) -> DataFrame:
+    """Each blob's number of ``copies``, one ``place`` to read it from, and the ``rules`` that have not seen it."""
+    blobs = index.groupBy("blob").agg(F.count("*").alias("copies"), F.min(_place()).alias("place"))
     missing = F.lit([rule.version for rule in rules])
     if store.has(LEDGER):
         seen = store.read(LEDGER).groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))
         blobs, missing = blobs.join(seen, "blob", "left"), F.array_except(missing, F.coalesce("seen", F.array()))
-    return settle(blobs.select("blob", "place", missing.alias("rules")).where(F.size("rules") > 0))
+    return settle(blobs.select("blob", "copies", "place", missing.alias("rules")))
 
 
 def _current_findings(found: Column, rules: Sequence[Rule]) -> Column:

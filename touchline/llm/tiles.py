@@ -22,6 +22,7 @@ from touchline.llm.arrays import run_starts
 from touchline.llm.batches import whole_groups
 from touchline.llm.bloom import join_few
 from touchline.llm.corpus import settle
+from touchline.llm.salting import join_salted
 
 CELL_BYTES_SETTING = "spark.touchline.llm.cellBytes"
 DEFAULT_CELL_BYTES = 1 << 20
@@ -49,7 +50,7 @@ def compare_in_tiles(members: DataFrame, postings: DataFrame, contents: DataFram
     Gives rows (``id``, ``other``, ``n_links``) that connect the same ids as all links found would.
     """
     lot = F.pmod(F.xxhash64("id"), F.col("n_cells")).alias("lot")
-    seats = settle(members.select("id", "group", "bytes").join(settle(_groups(members)), "group").select("*", lot))
+    seats = settle(_with_group(members.select("id", "group", "bytes"), settle(_groups(members))).select("*", lot))
     guests = settle(_guests(seats, postings))
     loads = guests.groupBy(*_CELL).agg(F.ceil(F.sum("bytes") / cell_bytes(members.sparkSession)).alias("n_parties"))
     cells = seats.groupBy(*_CELL, "connected").agg(F.min("id").alias("cell"))
@@ -72,7 +73,7 @@ def compare_within_large_groups(members: DataFrame, contents: DataFrame, compare
     large = settle(_groups(members).where(F.col("n_cells") > 1))
     if large.isEmpty():
         return None
-    dealt = members.join(large, "group").withColumn("deal", F.explode(F.lit([1, 2])))
+    dealt = _with_group(members, large).withColumn("deal", F.explode(F.lit([1, 2])))
     cell = F.xxhash64("group", "deal", F.pmod(F.xxhash64("id", "deal"), F.col("n_cells")))
     return _compare(dealt.withColumns({"cell": cell, "party": F.lit(0), "side": F.lit(0)}), contents, compare)
 
@@ -85,6 +86,10 @@ def _groups(members: DataFrame) -> DataFrame:
     )
 
 
+def _with_group(members: DataFrame, groups: DataFrame) -> DataFrame:
+    return join_salted(members, groups, "group", size="group_size", spread_by=["id"])
+
+
 def _guests(seats: DataFrame, postings: DataFrame) -> DataFrame:
     """Each member's ``id`` and ``bytes``, once for every other cell that it has to visit."""
     standing = F.struct("group_size", "group").alias("standing")
