@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.bloom import join_few
+from touchline.llm.bloom import filter_of, join_few
 from touchline.llm.corpus import settle, valid_text
 from touchline.llm.salting import join_salted
 from touchline.sources.store import TableStore
@@ -70,11 +70,8 @@ def scan_versions(
     addressed = versions.select(F.struct(*keys).alias("keys"), blob.alias("blob"), valid_text())
     index = settle(addressed.drop("text"))
     blobs = _distinct_blobs(index, store, rules)
-    unseen = blobs.where(F.size("rules") > 0)
-    if not (store.has(LEDGER) and unseen.isEmpty()):
-        # Texts are fetched by place rather than by blob, so that the copies of one do not meet in a task.
-        placed = addressed.select(_place().alias("place"), F.col("blob").alias("content"), "text")
-        wanted = join_few(placed, unseen, "place").where(F.col("content") == F.col("blob"))
+    if not (store.has(LEDGER) and blobs.where(F.size("rules") > 0).isEmpty()):
+        wanted = _texts_to_scan(addressed, blobs, rules)
         entries = wanted.mapInArrow(partial(_scan, rules=tuple(rules)), _ENTRY).dropDuplicates(["blob"])
         with store.commit() as commit:
             commit.append(LEDGER, entries)
@@ -102,6 +99,28 @@ def _distinct_blobs(index: DataFrame, store: TableStore, rules: Sequence[Rule])
     return settle(blobs.select("blob", "copies", "place", missing.alias("rules")))
 
 
+def _texts_to_scan(addressed: DataFrame, blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The ``blob``, ``text`` and due ``rules`` of all that the ledger lacks, shuffling as few texts as possible.
+
+    A later run fetches the few texts that are due. In a first one most blobs are new and occur once; those
+    are scanned where they lie, and only the exceptions are fetched.
+    """
+    exceptions = blobs.where((F.col("copies") > 1) | (F.size("rules") < len(rules)))
+    if 2 * exceptions.count() >= blobs.count():
+        return _fetch_due(addressed, blobs)
+    sieve = filter_of(exceptions, "blob")
+    suspects, new = sieve.split(addressed)
+    fetched = _fetch_due(suspects, settle(sieve.split(blobs)[0]))
+    return new.select("blob", "text", F.lit([rule.version for rule in rules]).alias("rules")).unionByName(fetched)
+
+
+def _fetch_due(addressed: DataFrame, blobs: DataFrame) -> DataFrame:
+    # Texts are fetched by place rather than by blob, so that the copies of one do not meet in a task.
+    placed = addressed.select(_place().alias("place"), F.col("blob").alias("content"), "text")
+    fetched = join_few(placed, blobs.where(F.size("rules") > 0), "place")
+    return fetched.where(F.col("content") == F.col("blob")).select("blob", "text", "rules")
+
+
 def _current_findings(found: Column, rules: Sequence[Rule]) -> Column:
     """Order and name what the current ``rules`` found, leaving out the findings of retired ones."""
     versions, kinds = F.lit([rule.version for rule in rules]), F.lit([rule.kind for rule in rules])
