@@ -51,6 +51,12 @@ def test_chances_follow_the_priority_and_reruns_agree(spark):
     assert_near_targets(equal)
 
 
+def test_rows_without_an_id_are_drawn_one_by_one(spark):
+    docs = documents(spark, [(None, f"text {number}", "only") for number in range(200)], SOURCED)
+    plan = flat(mixing.plan_mix(docs, mixing.cycling_weights(docs)))
+    assert Counter(row.copies for row in plan) == {1: 100, 2: 100}
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "empty"), (2, " \t", "empty"), (3, "a b", None), (3, "a b", None), (None, "a b", None)]
     rows += [(4, "word " * 300_000, "long"), (5, "a b c", "unlisted")]

@@ -49,11 +49,12 @@ def plan_mix(
 
     A null text has size 0, a null source is a source, and a source without a weight gets nothing. A draw
     depends only on the seed, the id and the size, so reruns agree and repeated rows are taken together.
+    In a row without an id, the text takes the id's place.
     """
     sized = docs.select(
         F.struct("*").alias("document"),
         F.struct("source").alias("source"),
-        F.xxhash64("doc_id", F.lit(seed)).alias("lot"),
+        F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")), F.lit(seed)).alias("lot"),
         word_count(F.col("text")).alias("size"),
         (F.lit(None) if priority is None else F.zeroifnull(priority)).cast("long").alias("priority"),
     )
