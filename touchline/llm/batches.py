@@ -32,6 +32,18 @@ def slices_by_size(sizes: np.ndarray, total: int) -> Iterator[slice]:
         yield slice(start, stop)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], min_bytes: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows, with small batches joined until they have ``min_bytes``."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(rows.nbytes for rows in waiting) >= min_bytes:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings in a row, and the offset of each. A null counts as empty."""
     values = values.cast(pa.large_binary()).fill_null(b"")
@@ -40,6 +52,11 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def code_points(texts: pa.Array) -> np.ndarray:
+    """The code points of all texts in a row."""
+    return np.frombuffer(flat_bytes(texts)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
+
+
 def binary_pieces(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The raw bytes of ``values``, cut into one binary value between each two ``offsets``."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64) * values.itemsize), pa.py_buffer(values)]

@@ -33,6 +33,11 @@ def settle(rows: DataFrame) -> DataFrame:
                 settings.set(name, value)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks among which the session deals out a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def valid_text() -> Column:
     """The ``text`` with a replacement character for any bytes that are not UTF-8, as Python needs it."""
     return F.make_valid_utf8("text").alias("text")

@@ -22,12 +22,19 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _STRETCH = re.compile(r".{1,8192}(?:\Z|(?= \S))|.{8192}", re.DOTALL)
 
 
+def tokenizer_file(path: str | None, default_name: str) -> Path:
+    """The file at ``path``, or else the one of the default name in the folder that ``TOKENIZER_DIR`` names."""
+    if path is None and FOLDER_VARIABLE not in os.environ:
+        raise MissingInputError(f"Name a tokenizer's file, or set {FOLDER_VARIABLE}.")
+    file = Path(path or Path(os.environ[FOLDER_VARIABLE]) / default_name)
+    if not file.is_file():
+        raise MissingInputError(f"The tokenizer's file is missing: {file}")
+    return file
+
+
 def share_vocabulary(spark: SparkSession, ranks_file: str | None = None) -> Broadcast:
     """Send a rank file to the executors; by default the one in the folder that ``TOKENIZER_DIR`` names."""
-    if ranks_file is None and FOLDER_VARIABLE not in os.environ:
-        raise MissingInputError(f"Name a tokenizer's rank file, or set {FOLDER_VARIABLE}.")
-    path = Path(ranks_file or Path(os.environ[FOLDER_VARIABLE]) / DEFAULT_RANKS_FILE)
-    return spark.sparkContext.broadcast(path.read_bytes())
+    return spark.sparkContext.broadcast(tokenizer_file(ranks_file, DEFAULT_RANKS_FILE).read_bytes())
 
 
 def document_encoder(vocabulary: bytes) -> Callable[[str | None], np.ndarray]:
