@@ -54,3 +54,19 @@ def stated(data_dir, statement: str) -> list[dict]:
 def bag(rows) -> list[tuple]:
     """The rows of a DataFrame or a list as tuples, in an order that does not depend on the given one."""
     return sorted(map(tuple, rows if isinstance(rows, list) else rows.collect()), key=repr)
+
+
+def spelling_groups(counts: dict[str, int], ratio: int = 10) -> list[tuple]:
+    """Each word with its form, root, count, number of near words and form's count, by trying every edit."""
+    letters, near, forms = {"", *"".join(counts)}, {}, {}
+    for word in counts:
+        places = range(len(word) + 1)
+        edits = {word[:at] + letter + word[at + gone :] for at in places for letter in letters for gone in (0, 1)}
+        near[word] = sorted(counts.keys() & (edits - {word}), key=lambda other: (-counts[other], other))
+        if near[word] and counts[near[word][0]] >= ratio * counts[word]:
+            forms[word] = near[word][0]
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return [(w, forms.get(w), root(w), n, len(near[w]), counts.get(forms.get(w))) for w, n in counts.items()]

@@ -3,10 +3,28 @@
 Texts are reported as digests, so that two runs or two copies of a corpus are cheap to compare.
 """
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import chat, embeddings, exact, jaccard, language, lines, mixing, packing, secrets, substrings
+from touchline.llm import (
+    chat,
+    collocations,
+    embeddings,
+    exact,
+    jaccard,
+    language,
+    lines,
+    mixing,
+    packing,
+    pieces,
+    secrets,
+    spelling,
+    substrings,
+)
 from touchline.llm.corpus import read_corpus_table, settle
 from touchline.llm.tokens import share_vocabulary
 from touchline.sources.store import TableStore
@@ -114,5 +132,40 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.plan_sequences(_texts(spark, data_dir), share_vocabulary(spark))
 
 
+def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of SentencePiece ids, with digests of the ids and of the text decoded from them."""
+    model = pieces.share_piece_model(spark)
+    encoded = pieces.encode_texts(_texts(spark, data_dir), model)
+    digests = pieces.decode_ids(encoded, model).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        _digest_of_ids(F.col("token_ids")).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+    return settle(digests)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each repeated word of seven letters or more, with the much commoner spelling that it is a variant of."""
+    return spelling.group_variants(spelling.word_occurrences(_texts(spark, data_dir)))
+
+
+def top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most strongly bound phrases of two to five words that occur 100 times or more."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return collocations.top_collocations(collocations.mine_collocations(docs))
+
+
+def _digest_of_ids(ids: Column) -> Column:
+    """SHA-256 of the ids as little-endian 32-bit integers, a form that no SQL function gives an array."""
+
+    @F.arrow_udf("string")
+    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            yield pa.array([hashlib.sha256(one.values.to_numpy().astype("<u4")).hexdigest() for one in lists])
+
+    return digest(ids)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")

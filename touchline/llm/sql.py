@@ -50,3 +50,34 @@ SELECT vec_id, (SELECT count(*) FROM links WHERE one = vec_id) AS n_links, min(r
     min(reached) = vec_id AS kept
 FROM reachable GROUP BY vec_id
 """
+
+TOP_PHRASES = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+        regexp_extract_all(unnest(regexp_split_to_array({_LOWERED_TEXT}, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+')
+            AS words
+    FROM documents
+), counts AS MATERIALIZED (
+    SELECT lang, words[start : start + size - 1] AS words, count(*) AS f
+    FROM (SELECT *, unnest(range(1, 6)) AS size FROM (SELECT *, generate_subscripts(words, 1) AS start FROM pieces))
+    WHERE start + size - 1 <= len(words) GROUP BY 1, 2
+), candidates AS MATERIALIZED (
+    SELECT lang, words, array_to_string(words, ' ') AS phrase, f AS a FROM counts WHERE len(words) > 1 AND f >= 100
+), cuts AS (
+    SELECT cut.lang, phrase, a, head.f AS l, rest.f AS r, n,
+        (1000::HUGEINT * a * n // (l::HUGEINT * r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM candidates) cut
+    JOIN counts head ON head.lang = cut.lang AND head.words = cut.words[:k]
+    JOIN counts rest ON rest.lang = cut.lang AND rest.words = cut.words[k + 1:]
+    JOIN (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang) sizes
+        ON sizes.lang = cut.lang
+    QUALIFY row_number() OVER (PARTITION BY cut.lang, phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM cuts WHERE NOT EXISTS (
+    FROM candidates longer WHERE longer.lang = cuts.lang AND longer.phrase <> cuts.phrase AND longer.a >= cuts.a
+        AND contains(' ' || longer.phrase || ' ', ' ' || cuts.phrase || ' ')
+)
+QUALIFY rank <= 2000
+"""
