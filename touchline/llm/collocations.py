@@ -7,18 +7,16 @@ the counts of the candidates' parts, and their greatest entries show which candi
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.corpus import settle, shuffle_partitions, valid_text
+from touchline.llm.corpus import settle, valid_text
 from touchline.llm.language import UNDETERMINED
-from touchline.llm.salting import join_salted
+from touchline.llm.salting import first_per_group, join_salted
 from touchline.llm.stripes import OCCURRENCES_PER_SEGMENT, count_stripes
-from touchline.operators.ordered import top_per_group
 
 MAX_WORDS = 5
 MIN_COUNT = 100
 SUBSUMING_PERCENT = 100
 TOP_PHRASES = 2000
 _SCORE_UNIT = 1000
-_LISTS_PER_MERGE = 256
 
 
 def mine_collocations(
@@ -70,17 +68,9 @@ def score_phrases(stripes: DataFrame, subsuming_percent: int = SUBSUMING_PERCENT
 
 
 def top_collocations(phrases: DataFrame, limit: int = TOP_PHRASES) -> DataFrame:
-    """Each language's first phrases with their ``rank``: by score, then by count, then in code point order.
-
-    Shortlists are made side by side and merged, so that no task sorts all phrases of a language.
-    """
-    order, columns = [F.desc("score"), F.desc("a"), "phrase"], phrases.drop("lang").columns
-    n_lists = shuffle_partitions(phrases.sparkSession)
-    while n_lists > 1:
-        dealt = phrases.withColumn("shortlist", F.pmod(F.xxhash64("phrase"), F.lit(n_lists)))
-        phrases = top_per_group(dealt, ["lang", "shortlist"], order, limit).select("lang", *columns)
-        n_lists //= _LISTS_PER_MERGE
-    return top_per_group(phrases, ["lang"], order, limit, "rank").select("lang", F.col("rank").cast("long"), *columns)
+    """Each language's first phrases with their ``rank``: by score, then by count, then in code point order."""
+    ranked = first_per_group(phrases, "lang", [F.desc("score"), F.desc("a"), "phrase"], limit, spread_by="phrase")
+    return ranked.select("lang", F.col("rank").cast("long"), *phrases.drop("lang").columns)
 
 
 def _with_part_totals(phrases: DataFrame, prefixes: DataFrame) -> DataFrame:

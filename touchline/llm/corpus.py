@@ -1,5 +1,8 @@
 """The corpus tables, and the steps that all operators take with them."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,20 +20,26 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Finish a step: write ``rows`` to the shared scratch folder, in bounded memory, and free its shuffles."""
-    settings = rows.sparkSession.conf
-    before = {name: settings.get(name, None) for name in _STEP_SETTINGS}
+@contextmanager
+def step_settings(spark: SparkSession) -> Iterator[None]:
+    """Bound memory and free shuffles early within the block, then give the session its own settings back."""
+    before = {name: spark.conf.get(name, None) for name in _STEP_SETTINGS}
     try:
         for name, value in _STEP_SETTINGS.items():
-            settings.set(name, value)
-        return materialize(rows)
+            spark.conf.set(name, value)
+        yield
     finally:
         for name, value in before.items():
             if value is None:
-                settings.unset(name)
+                spark.conf.unset(name)
             else:
-                settings.set(name, value)
+                spark.conf.set(name, value)
+
+
+def settle(rows: DataFrame) -> DataFrame:
+    """Finish a step: write ``rows`` to the shared scratch folder, in bounded memory, and free its shuffles."""
+    with step_settings(rows.sparkSession):
+        return materialize(rows)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

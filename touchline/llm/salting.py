@@ -10,9 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm.corpus import shuffle_partitions
+from touchline.operators.ordered import Order, top_per_group
+
 MIN_SALT_ROWS_SETTING = "spark.touchline.llm.minSaltRows"
 DEFAULT_MIN_SALT_ROWS = 256
-_SALTS_PER_PARTITION = 2
+_SALTS_PER_PARTITION, _LISTS_PER_MERGE = 2, 256
 
 
 def join_salted(
@@ -44,6 +47,20 @@ def join_salted(
     return dealt.join(repeated.hint(strategy) if strategy else repeated, [key, salt], how).drop(salt)
 
 
+def first_per_group(rows: DataFrame, key: str, order: Order, limit: int, *, spread_by: str) -> DataFrame:
+    """The first ``limit`` rows of each ``key``, with their ``rank`` from 1.
+
+    Spark shortens groups before its shuffle only for small limits. Here shortlists are made side by side,
+    by the hash of the column ``spread_by``, and then merged, so no task sorts a whole group.
+    """
+    columns, n_lists = rows.columns, shuffle_partitions(rows.sparkSession)
+    while n_lists > 1:
+        dealt = rows.withColumn("shortlist", F.pmod(F.xxhash64(spread_by), F.lit(n_lists)))
+        rows = top_per_group(dealt, [key, "shortlist"], order, limit).select(columns)
+        n_lists //= _LISTS_PER_MERGE
+    return top_per_group(rows, [key], order, limit, "rank")
+
+
 def _rows_per_salt(summary: DataFrame, size: str) -> float:
     settings = summary.sparkSession.conf
     n_salts = _SALTS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
