@@ -27,6 +27,19 @@ def tokenize():
     return lambda text: (*tokenizer.encode(text or "", add_special_tokens=False).ids, END_TOKEN)
 
 
+def naive_best_fit(sizes):
+    """Each bin's final capacity and the numbers of its items, by looking at every bin for every item."""
+    rooms, contents = [], []
+    for item, size in enumerate(sizes):
+        if max(rooms, default=0) < size:
+            rooms.append(min((length for length in COSTS if length >= size), key=lambda length: COSTS[length] / length))
+            contents.append([])
+        number = rooms.index(min(room for room in rooms if room >= size))
+        rooms[number] -= size
+        contents[number].append(item)
+    return [(min(n for n in COSTS if n >= sum(sizes[item] for item in items)), items) for items in contents]
+
+
 def test_the_cheapest_length_is_opened_filled_best_and_downsized():
     # 12 needs the long length. 7 opens the cheapest per token, 3 fills it exactly, and the last bin shrinks.
     assert packing.best_fit([12, 7, 3, 3, 2], COSTS) == ([0, 1, 1, 0, 2], [0, 0, 7, 12, 0], [16, 10, 4])
@@ -47,29 +60,46 @@ def test_sequences_give_back_every_row_even_odd_ones(spark, vocabulary, tokenize
     rows += [(1, None), (2, ""), *[(3, "again")] * 1500, (3, "other"), (None, "<|endoftext|>")]
     rows.append((4, "  \n ".join(invented_words(chance, 5000))))
     docs, costs = documents(spark, rows).selectExpr("*", "1 AS count", "2 AS document"), {32: 40, 64: 70, 128: 150}
-    plan = packing.plan_sequences(docs, vocabulary, costs, pieces_per_shard=200)
-    sequences = {row.sequence_id: row for row in packing.assemble_sequences(docs, plan, vocabulary).collect()}
-    assert all(len(row.token_ids) <= row.capacity in costs for row in sequences.values())
+    sequences = packing.pack_sequences(docs, vocabulary, costs, documents_per_shard=200).collect()
+    assert all(len(row.token_ids) == row.n_tokens <= row.capacity in costs for row in sequences)
 
     rebuilt = defaultdict(tuple)
-    for piece in plan.orderBy("token_start").collect():
-        held = sequences[piece.sequence_id].token_ids[piece.offset : piece.offset + piece.n_tokens]
-        rebuilt[piece.doc_id, piece.text_hash, piece.copy] += tuple(held)
+    placed = [(piece, row.token_ids) for row in sequences for piece in row.pieces]
+    for piece, ids in sorted(placed, key=lambda pair: pair[0].token_start):
+        rebuilt[piece.doc_id, piece.text_hash, piece.copy] += tuple(ids[piece.offset : piece.offset + piece.n_tokens])
     assert Counter((key[0], ids) for key, ids in rebuilt.items()) == Counter((one, tokenize(t)) for one, t in rows)
-    assert sum(len(row.token_ids) for row in sequences.values()) == sum(map(len, rebuilt.values()))
-    assert bag(plan) == bag(packing.plan_sequences(documents(spark, rows[::-1], partitions=5), vocabulary, costs, 200))
+    assert sum(row.n_tokens for row in sequences) == sum(map(len, rebuilt.values()))
+    again = packing.pack_sequences(documents(spark, rows[::-1], partitions=5), vocabulary, costs, 200)
+    assert bag(sequences) == bag(again)
+
+
+def test_sequences_equal_a_naive_best_fit(spark, vocabulary, chance):
+    sizes = [chance.randint(1, 16) for _ in range(300)]
+    docs = documents(spark, {number: " word" * (size - 1) for number, size in enumerate(sizes)})
+    longest_first = sorted(range(300), key=lambda number: -sizes[number])
+    expected = naive_best_fit([sizes[number] for number in longest_first])
+    found = packing.pack_sequences(docs, vocabulary, COSTS).orderBy("sequence_id").select("capacity", "doc_ids")
+    assert found.collect() == [(capacity, [longest_first[item] for item in items]) for capacity, items in expected]
+
+
+@pytest.mark.parametrize("gap", ["", "\n", "日本", "\n" * 20_000, " \u00a0" * 20_000 + "\x1c"], ids=len)
+def test_long_unspaced_text_has_the_tokens_of_the_whole(vocabulary, tokenize, chance, gap):
+    text = gap.join(invented_words(chance, 5000 if len(gap) < 9 else 3)) + gap
+    assert tuple(tokens.document_encoder(vocabulary.value)(text)) == tokenize(text)
 
 
-def test_an_endless_word_is_tokenized_whole(vocabulary):
-    assert len(tokens.document_encoder(vocabulary.value)("\x01" * 1_000_000)) == 1_000_001
+def test_an_endless_word_or_gap_is_tokenized_whole(vocabulary):
+    encode = tokens.document_encoder(vocabulary.value)
+    assert len(encode("\x01" * 1_000_000)) == 1_000_001
+    assert len(encode("\n" * 2_000_001 + "x")) == 1_000_003
 
 
 def test_an_empty_table(spark, vocabulary):
-    assert packing.plan_sequences(documents(spark, []), vocabulary).collect() == []
+    assert packing.pack_sequences(documents(spark, []), vocabulary).collect() == []
 
 
 def test_the_query_places_all_tokens_with_little_padding(spark, data_dir, tokenize):
-    pieces = queries.packed_sequences(spark, data_dir).collect()
+    sequences = queries.packed_sequences(spark, data_dir).collect()
     n_tokens = sum(len(tokenize(row["text"])) for row in stated(data_dir, "FROM documents"))
-    assert sum(piece.n_tokens for piece in pieces) == n_tokens
-    assert n_tokens > 0.98 * sum({piece.sequence_id: piece.capacity for piece in pieces}.values())
+    assert sum(len(row.token_ids) for row in sequences) == n_tokens
+    assert n_tokens > 0.98 * sum(row.capacity for row in sequences)

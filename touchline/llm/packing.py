@@ -1,6 +1,7 @@
 """Packing documents into training sequences of several permitted lengths, by best fit.
 
-Only documents beyond the greatest length are cut. Pieces are dealt into shards of bounded size by hash.
+Texts are tokenized once, and only those beyond the greatest length are cut. A single shuffle deals the
+pieces, with their tokens, into shards of bounded size by hash.
 In a shard they are placed longest first, each into the open sequence of any length that it fills best.
 When none has room, the length with the least cost per token among those that hold the piece is opened.
 At the end every sequence shrinks to the cheapest length that holds its contents.
@@ -17,15 +18,21 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.corpus import settle, valid_text
-from touchline.llm.salting import join_salted
+from touchline.llm.arrays import offsets_of, piece_numbers, ranges
+from touchline.llm.batches import binary_pieces, flat_bytes, portions, slices_by_size
+from touchline.llm.bloom import filter_of
+from touchline.llm.corpus import settle, shuffle_partitions, valid_text
 from touchline.llm.tokens import document_encoder
 
 # What a sequence of each length costs to train on, in tokens: a fixed part, the tokens, and attention.
 SEQUENCE_COSTS = {length: 64 + length + length**2 / 65536 for length in (512, 1024, 2048, 4096, 8192)}
-PIECES_PER_SHARD = 8192
+DOCUMENTS_PER_SHARD = 8192
+_TEXT_BYTES_PER_SHARD, _SHARDS_PER_TASK, _TOKENS_PER_BATCH = 8 << 20, 4, 1 << 19
 _COPIES_PER_ROW = 1024
 _PIECE = ["doc_id", "text_hash", "copy", "token_start", "n_tokens"]
+_CUT = "doc_id long, text_hash long, first_copy long, n_copies long, token_start long, n_tokens long, tokens binary"
+_PLACED = ", ".join(f"{name} long" for name in [*_PIECE, "offset"])
+_SEQUENCE = f"sequence_id long, capacity long, n_tokens long, token_ids array<int>, pieces array<struct<{_PLACED}>>"
 
 
 def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int], list[int], list[int]]:
@@ -49,85 +56,96 @@ def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int
     return bins, offsets, [next(length for length in by_cost if length >= filled) for filled in used]
 
 
-def plan_sequences(
+def pack_sequences(
     docs: DataFrame,
     vocabulary: Broadcast,
     costs: Mapping[int, float] = SEQUENCE_COSTS,
-    pieces_per_shard: int = PIECES_PER_SHARD,
+    documents_per_shard: int = DOCUMENTS_PER_SHARD,
 ) -> DataFrame:
-    """One row per piece of a document, with its ``sequence_id``, that sequence's ``capacity`` and its ``offset``.
+    """One row per sequence: ``sequence_id``, ``capacity``, ``n_tokens``, unpadded ``token_ids``, and its ``pieces``.
 
-    A piece is ``n_tokens`` tokens from ``token_start``, and every token is in exactly one piece. ``costs``
-    gives the permitted lengths. A document ends with an end token, which is all that a null or empty text has.
+    ``costs`` gives the permitted capacities. A piece is ``n_tokens`` tokens of the document ``doc_id`` from
+    ``token_start``, which lie at ``offset`` in the sequence; ``doc_ids`` lists the pieces' documents. Every token
+    is in exactly one piece, and a very long text has the same tokens as if it were not cut. A document ends
+    with an end token, which is all that a null or empty text has.
 
     Every row is packed, since a mix repeats documents on purpose. Rows with the same or a null ``doc_id`` are
-    told apart by ``text_hash`` and ``copy``, counted from 0. Other columns are ignored. Reruns agree.
+    told apart by the piece's ``text_hash`` and ``copy``, counted from 0. Pieces of equal size are placed in the
+    order of those three and of ``token_start``, so reruns agree. Other columns are ignored.
     """
     if not costs or min(costs) < 1:
         raise ValueError("Packing needs at least one sequence length, and all must be positive.")
-    counted = _identified(docs).mapInArrow(
-        partial(_count_tokens, vocabulary=vocabulary), "doc_id long, text_hash long, length long"
-    )
-    lengths = settle(counted.groupBy("doc_id", "text_hash", "length").count())
-    longest = max(costs)
-    n_pieces = lengths.agg(F.sum(F.col("count") * F.ceil(F.col("length") / longest))).first()[0] or 1
-
-    # Copies are numbered in two steps, so that no task has to list all those of one document.
-    last_copy = F.least(F.col("first_copy") + _COPIES_PER_ROW, F.col("count"))
-    pieces = (
-        lengths.withColumn("first_copy", _steps(F.lit(0), F.col("count"), _COPIES_PER_ROW))
-        .repartition("doc_id", "text_hash", "first_copy")
-        .withColumn("copy", _steps(F.col("first_copy"), last_copy, 1))
-        .withColumn("token_start", _steps(F.lit(0), F.col("length"), longest))
-        .withColumn("n_tokens", F.least(F.col("length") - F.col("token_start"), F.lit(longest)))
-    )
-    shard = F.pmod(F.xxhash64(*_PIECE), F.lit(math.ceil(n_pieces / pieces_per_shard)))
-    schema = ", ".join(f"{name} long" for name in [*_PIECE, "sequence_id", "capacity", "offset"])
-    shards = pieces.select(*_PIECE, shard.alias("shard")).groupBy("shard")
-    return shards.applyInArrow(lambda shard: _pack_shard(shard, costs), schema)
-
-
-def assemble_sequences(docs: DataFrame, plan: DataFrame, vocabulary: Broadcast) -> DataFrame:
-    """The sequences of a plan: ``sequence_id``, ``capacity``, unpadded ``token_ids``, and the ``pieces`` in them."""
-
-    @F.arrow_udf("array<int>")
-    def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = document_encoder(vocabulary.value)
-        for texts in batches:
-            yield pa.array([encode(text.as_py()) for text in texts], pa.list_(pa.int32()))
-
-    document = F.struct("doc_id", "text_hash").alias("document")
-    distinct = _identified(docs).groupBy(document).agg(F.first("text").alias("text"), F.count("*").alias("copies"))
-    encoded = settle(distinct.select("document", "copies", tokenize("text").alias("tokens")))
-    tokens = F.slice("tokens", (F.col("token_start") + 1).cast("int"), F.col("n_tokens").cast("int"))
-    piece = F.struct(F.struct("offset", "n_tokens", "doc_id").alias("piece"), tokens.alias("tokens"))
+    identity = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    texts = docs.select(identity.alias("document"), valid_text())
+    totals = [F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("size")]
+    sizes = settle(texts.groupBy("document").agg(*totals))
+    n_rows, n_bytes = (total or 1 for total in sizes.agg(F.sum("rows"), F.sum("size")).first())
+    n_shards = math.ceil(max(n_rows / documents_per_shard, n_bytes / _TEXT_BYTES_PER_SHARD))
+    n_tasks = max(min(n_shards, shuffle_partitions(docs.sparkSession)), n_shards // _SHARDS_PER_TASK)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _pack_shard(pa.concat_batches(list(batches)), costs)
+
     return (
-        join_salted(plan.select("*", document), encoded, "document", size="copies", spread_by=["copy"])
-        .groupBy("sequence_id", "capacity")
-        .agg(F.sort_array(F.collect_list(piece)).alias("parts"))
-        .withColumns({"token_ids": F.flatten("parts.tokens"), "pieces": F.col("parts.piece")})
-        .drop("parts")
+        _with_copies(texts, sizes.where(F.col("rows") > 1))
+        .mapInArrow(partial(_cut, vocabulary=vocabulary, longest=max(costs)), _CUT)
+        .withColumn("copy", _steps(F.col("first_copy"), F.col("first_copy") + F.col("n_copies"), 1))
+        .select(*_PIECE, "tokens", F.pmod(F.xxhash64(*_PIECE), F.lit(n_shards)).cast("int").alias("shard"))
+        .repartitionById(n_tasks, "shard")
+        .groupBy("shard")
+        .applyInArrow(pack, _SEQUENCE)
+        .withColumn("doc_ids", F.col("pieces.doc_id"))
     )
 
 
-def _identified(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), valid_text())
+def _with_copies(texts: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Let a row stand for ``n_copies`` equal ones from ``first_copy``. Only repeated rows are shuffled for that."""
+    suspects, single = filter_of(repeated, "document").split(texts)
+    runs = suspects.groupBy("document", "text").count()
+    runs = settle(runs).withColumn("first_copy", _steps(F.lit(0), F.col("count"), _COPIES_PER_ROW))
+    is_crowd = F.col("count") > _COPIES_PER_ROW
+    if n_crowded := runs.where(is_crowd).count():
+        n_tasks = min(n_crowded, shuffle_partitions(texts.sparkSession))
+        runs = runs.where(~is_crowd).union(runs.where(is_crowd).repartition(n_tasks, "document", "first_copy"))
+    n_copies = F.least(F.col("count") - F.col("first_copy"), F.lit(_COPIES_PER_ROW)).alias("n_copies")
+    return runs.select("document.*", "first_copy", n_copies, "text").union(
+        single.select("document.*", F.lit(0), F.lit(1), "text")
+    )
 
 
 def _steps(start: Column, stop: Column, step: int) -> Column:
     return F.explode(F.sequence(start.cast("long"), stop - 1, F.lit(step).cast("long")))
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, longest: int) -> Iterator[pa.RecordBatch]:
     encode = None
     for batch in batches:
         encode = encode or document_encoder(vocabulary.value)
-        lengths = pa.array([len(encode(text.as_py())) for text in batch["text"]], pa.int64())
-        yield batch.drop_columns("text").append_column("length", lengths)
-
-
-def _pack_shard(shard: pa.Table, costs: Mapping[int, float]) -> pa.Table:
-    pieces = shard.select(_PIECE).sort_by([("n_tokens", "descending"), *((name, "ascending") for name in _PIECE[:-1])])
-    bins, offsets, capacities = map(np.int64, best_fit(pieces["n_tokens"].to_pylist(), costs))
-    placed = {"sequence_id": (shard["shard"][0].as_py() << 32) + bins, "capacity": capacities[bins], "offset": offsets}
-    return pa.table({**dict(zip(_PIECE, pieces.columns)), **placed})
+        for rows in (batch[portion] for portion in portions(batch["text"])):
+            encoded = [encode(text.as_py()) for text in rows["text"]]
+            lengths = np.int64([len(tokens) for tokens in encoded])
+            row, starts = piece_numbers(-(-lengths // longest)), longest * ranges(0, -(-lengths // longest))
+            sizes = np.minimum(lengths[row] - starts, longest)
+            tokens, owners = binary_pieces(np.concatenate(encoded), offsets_of(sizes)), rows.drop_columns("text")
+            names = [*owners.column_names, "token_start", "n_tokens", "tokens"]
+            yield pa.record_batch([*owners.take(row).columns, starts, sizes, tokens], names)
+
+
+def _pack_shard(shard: pa.RecordBatch, costs: Mapping[int, float]) -> Iterator[pa.RecordBatch]:
+    shard = shard.sort_by([("n_tokens", "descending"), *((name, "ascending") for name in _PIECE[:-1])])
+    bins, offsets, capacities = map(np.int64, best_fit(shard["n_tokens"].to_pylist(), costs))
+    in_order, first_pieces = np.lexsort((offsets, bins)), offsets_of(np.bincount(bins))
+    filled, placed = np.int64(np.bincount(bins, shard["n_tokens"])), shard.append_column("offset", pa.array(offsets))
+    for due in slices_by_size(filled, _TOKENS_PER_BATCH):
+        edges = first_pieces[due.start : due.stop + 1]
+        pieces = placed.take(in_order[edges[0] : edges[-1]])
+        data, _ = flat_bytes(pieces["tokens"])
+        token_ids = data.view(f"u{len(data) // filled[due].sum()}").astype(np.int32)
+        sequences = {
+            "sequence_id": (shard["shard"][0].as_py() << 32) + np.arange(due.start, due.stop),
+            "capacity": capacities[due],
+            "n_tokens": filled[due],
+            "token_ids": pa.ListArray.from_arrays(offsets_of(filled[due]), token_ids),
+            "pieces": pa.ListArray.from_arrays(edges - edges[0], pieces.select([*_PIECE, "offset"]).to_struct_array()),
+        }
+        yield pa.record_batch(sequences)

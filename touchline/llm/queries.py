@@ -73,7 +73,7 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, and the member of it that stays."""
-    digests = settle(exact.with_text_digest(_texts(spark, data_dir)).drop("text"))
+    digests = exact.with_text_digest(_texts(spark, data_dir))
     return exact.mark_copies(digests).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
@@ -128,8 +128,8 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every token of every document goes in training sequences of 512 to 8,192 tokens."""
-    return packing.plan_sequences(_texts(spark, data_dir), share_vocabulary(spark))
+    """All tokens of all documents, in training sequences of 512 to 8,192 tokens."""
+    return packing.pack_sequences(_texts(spark, data_dir), share_vocabulary(spark))
 
 
 def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ import base64
 import os
 import re
 from collections.abc import Callable
+from functools import cache
+from itertools import cycle
 from pathlib import Path
 
 import numpy as np
@@ -17,9 +19,9 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 # The published pattern by which these vocabularies split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Texts are encoded in stretches that end before a word's leading space, where the pattern splits anyway.
-# Only a stretch without any is cut elsewhere, which keeps endless words from stalling the tokenizer.
-_STRETCH = re.compile(r".{1,8192}(?:\Z|(?= \S))|.{8192}", re.DOTALL)
+# A long run of white space would overflow the stack of that pattern's engine. This finds the same piece of it.
+_SPACE, _LONG_RUN = r"[^\S\x1c-\x1f]", 1 << 14
+_LONG_BLANK = re.compile(rf"(?<!{_SPACE})({_SPACE}{{{_LONG_RUN},}})(?={_SPACE}|\Z)")
 
 
 def tokenizer_file(path: str | None, default_name: str) -> Path:
@@ -38,13 +40,18 @@ def share_vocabulary(spark: SparkSession, ranks_file: str | None = None) -> Broa
 
 
 def document_encoder(vocabulary: bytes) -> Callable[[str | None], np.ndarray]:
-    """A function from a text to its token ids, followed by the first free id to end the document."""
+    """A function from a whole text to its token ids and the first free id as its end, in the narrowest type."""
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-    encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     end_of_document = np.uint32([max(ranks.values()) + 1])
 
+    @cache
+    def encoding(pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
     def encode(text: str | None) -> np.ndarray:
-        parts = [encoding.encode_to_numpy(part, disallowed_special=()) for part in _STRETCH.findall(text or "")]
-        return np.concatenate([*parts, end_of_document]).view(np.int32)
+        parts = _LONG_BLANK.split(text) if len(text or "") >= _LONG_RUN else [text or ""]
+        patterns = cycle([SPLIT_PATTERN, r"\s+"])
+        ids = [encoding(pattern).encode_to_numpy(part, disallowed_special=()) for part, pattern in zip(parts, patterns)]
+        return np.concatenate([*ids, end_of_document]).astype(np.min_scalar_type(end_of_document[0]))
 
     return encode
