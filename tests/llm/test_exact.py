@@ -3,13 +3,15 @@ import pytest
 from tests.llm.support import bag, documents, stated
 from tests.support.compare import assert_same_rows
 from touchline.llm import bloom, exact, queries, sql
+from touchline.llm.corpus import settle
 
 
-@pytest.mark.parametrize("rows_per_filter", [bloom.MAX_FILTER_KEYS, 350])
-def test_groups_are_exact_with_one_filter_or_several(spark, rows_per_filter):
+@pytest.mark.parametrize("max_keys, words_per_shard", [(bloom.MAX_FILTER_KEYS, bloom.WORDS_PER_SHARD), (100, 3)])
+def test_groups_are_exact_with_a_sharded_and_folded_filter_too(spark, monkeypatch, max_keys, words_per_shard):
+    monkeypatch.setattr(bloom, "MAX_FILTER_KEYS", max_keys)
     texts = {number: "Hot" if number % 3 == 0 else f"text {number % 700}" for number in range(900)}
     groups = {text: [doc_id for doc_id in texts if texts[doc_id] == text] for text in set(texts.values())}
-    marked = exact.mark_copies(exact.with_text_digest(documents(spark, texts)), rows_per_filter)
+    marked = exact.mark_copies(exact.with_text_digest(documents(spark, texts)), words_per_shard)
     expected = [(doc_id, max(ids), len(ids), doc_id == max(ids)) for ids in groups.values() for doc_id in ids]
     assert bag(marked.select("doc_id", "keep_id", "group_size", "kept")) == bag(expected)
 
@@ -22,6 +24,17 @@ def test_the_filter_holds_every_copy_and_hardly_any_unique_text(spark):
     assert len(ids) < 260
 
 
+def test_more_shards_take_no_more_jobs(spark):
+    digested = settle(exact.with_text_digest(documents(spark, {number: str(number % 900) for number in range(1000)})))
+    context, n_jobs = spark.sparkContext, []
+    for words_per_shard in (bloom.WORDS_PER_SHARD, 2):
+        context.setLocalProperty("spark.jobGroup.id", group := f"shards of {words_per_shard}")
+        bloom.filter_of_repeats(digested, "text_sha256", words_per_shard)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        n_jobs.append(len(context.statusTracker().getJobIdsForGroup(group)))
+    assert n_jobs[0] == n_jobs[1] > 0
+
+
 def test_odd_rows(spark):
     long = "word " * 500_000
     rows = [(1, None), (2, ""), (3, "Abc"), (4, "aBC"), (4, "aBC"), (5, "É"), (6, "é"), (7, "abc "), (None, "ABC")]

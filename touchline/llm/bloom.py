@@ -1,19 +1,26 @@
-"""Bloom filters in SQL functions, which let most wide rows pass a join or a grouping unshuffled.
+"""Bloom filters, probed in SQL functions, which let most wide rows pass a join or a grouping unshuffled.
 
 A table of keys grows with the corpus and cannot be broadcast, but its filter can: a bounded number of
 64-bit words, in one of which each key sets a few bits. With more keys than the filter can describe, more
 of the other rows pass it too, and every result stays the same.
 """
 
-from functools import reduce
+from collections.abc import Iterator
+from functools import partial, reduce
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm.arrays import run_starts
+from touchline.llm.batches import gathered
 from touchline.llm.corpus import settle
 
 MAX_FILTER_KEYS = 1 << 24
+WORDS_PER_SHARD = 1 << 20
+_BITMAP_BYTES = 16 << 20
 # With these, the filter passes about one other key in 130.
 _KEYS_PER_WORD, _BITS_PER_KEY = 4, 3
 
@@ -39,12 +46,28 @@ def filter_of(stored: DataFrame, key: str) -> BloomFilter:
     return BloomFilter(key, n_words, stored.groupBy(_word(key, n_words)).agg(F.bit_or(_mask(key)).alias("bits")))
 
 
-def filter_of_repeats(stored: DataFrame, key: str) -> BloomFilter:
-    """A filter that passes every repeated ``key`` of a stored table: the bits that several rows set."""
+def filter_of_repeats(stored: DataFrame, key: str, words_per_shard: int = WORDS_PER_SHARD) -> BloomFilter:
+    """A filter that passes every repeated ``key`` of a stored table: the bits that several rows set.
+
+    Each task records the bits it has seen and those it has seen again. These bitmaps grow with the table,
+    and are merged in shards, all in one job. Few bits are set again, so that bitmap can be folded onto
+    itself until it is small enough to broadcast.
+    """
     n_words = _n_words(stored)
-    bits = stored.select(_word(key, n_words), F.explode(F.array_distinct(F.array(*_bits(key)))).alias("bit"))
-    set_again = bits.groupBy("word", "bit").count().where(F.col("count") > 1)
-    return BloomFilter(key, n_words, settle(set_again.groupBy("word").agg(F.bit_or("bit").alias("bits"))))
+    n_unfolded = n_words * (stored.count() // MAX_FILTER_KEYS + 1)
+    shard_size = min(words_per_shard, n_unfolded // stored.sparkSession.sparkContext.defaultParallelism + 1)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _merge_bitmaps(batches, shard_size)
+
+    set_again = (
+        stored.select(_word(key, n_unfolded), _mask(key).alias("mask"))
+        .mapInArrow(partial(_task_bitmaps, shard_size=shard_size), "shard long, bitmaps binary")
+        .groupBy("shard")
+        .applyInArrow(merge, "word long, bits long")
+    )
+    folded = set_again.groupBy((F.col("word") % n_words).alias("word")).agg(F.bit_or("bits").alias("bits"))
+    return BloomFilter(key, n_words, settle(folded))
 
 
 def join_few(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -64,6 +87,33 @@ def drop_few(rows: DataFrame, unwanted: DataFrame, key: str = "doc_id") -> DataF
     return others.unionByName(suspects.join(unwanted.hint("shuffle_hash"), key, "left_anti"))
 
 
+def _task_bitmaps(batches: Iterator[pa.RecordBatch], shard_size: int) -> Iterator[pa.RecordBatch]:
+    """Per shard, the words that are not zero: their places, the bits seen, and the bits seen again."""
+    for batch in gathered(batches, _BITMAP_BYTES):
+        words, seen = (column.to_numpy().copy() for column in batch.sort_by("word").columns)
+        again, step = np.zeros_like(seen), 1
+        # Doubling the step leaves the last row of each word with the bits of all its rows.
+        while len(earlier := np.flatnonzero(words[step:] == words[:-step])):
+            again[earlier + step] |= again[earlier] | seen[earlier] & seen[earlier + step]
+            seen[earlier + step] |= seen[earlier]
+            step *= 2
+        lasts = np.append(run_starts(words)[1:], len(words)) - 1
+        shards, places = np.divmod(words[lasts], shard_size)
+        bitmaps = np.split(np.stack([places, seen[lasts], again[lasts]]), run_starts(shards)[1:], axis=1)
+        yield pa.record_batch({"shard": shards[run_starts(shards)], "bitmaps": [part.tobytes() for part in bitmaps]})
+
+
+def _merge_bitmaps(batches: Iterator[pa.RecordBatch], shard_size: int) -> pa.RecordBatch:
+    seen, again = np.zeros((2, shard_size), np.int64)
+    for batch in batches:
+        first_word = batch["shard"][0].as_py() * shard_size
+        for bitmaps in batch["bitmaps"]:
+            places, seen_there, again_there = np.frombuffer(bitmaps.as_py(), np.int64).reshape(3, -1)
+            again[places] |= again_there | seen[places] & seen_there
+            seen[places] |= seen_there
+    return pa.record_batch({"word": first_word + np.flatnonzero(again), "bits": again[again != 0]})
+
+
 def _n_words(stored: DataFrame) -> int:
     return min(stored.count(), MAX_FILTER_KEYS) // _KEYS_PER_WORD + 1
 

@@ -6,8 +6,6 @@ only the possibly repeated ones are shuffled and grouped by their full digest.
 """
 
 import hashlib
-import math
-from functools import reduce
 from itertools import pairwise
 
 import pyarrow as pa
@@ -16,11 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.batches import flat_bytes, portions
-from touchline.llm.bloom import MAX_FILTER_KEYS, filter_of_repeats
+from touchline.llm.bloom import WORDS_PER_SHARD, filter_of, filter_of_repeats
 from touchline.llm.corpus import settle
 from touchline.llm.salting import join_salted
 from touchline.operators.ordered import top_per_group
-from touchline.sources.scratch import materialize
 
 
 def with_text_digest(docs: DataFrame) -> DataFrame:
@@ -28,52 +25,40 @@ def with_text_digest(docs: DataFrame) -> DataFrame:
     return docs.withColumn("text_sha256", _text_digest(F.col("text")))
 
 
-def mark_copies(digested: DataFrame, rows_per_filter: int = MAX_FILTER_KEYS) -> DataFrame:
-    """Add ``keep_id``, the greatest ``doc_id`` with the row's ``text_sha256``, ``group_size`` and ``kept``.
+def mark_copies(digested: DataFrame, words_per_shard: int = WORDS_PER_SHARD) -> DataFrame:
+    """Per ``doc_id`` and ``text_sha256``: ``keep_id``, the greatest id with that digest, ``group_size`` and ``kept``.
 
-    Rows that agree in both id and digest are one document. A row without an id is kept only if no equal
-    row has one. Other columns pass through, unless they have one of the added names.
-
-    The filter is broadcast, so its size is bounded. More than ``rows_per_filter`` rows are divided by
-    hash into slices, which are filtered one after another.
+    Rows that agree in both id and digest are one document, and ``n_rows`` counts them. A row without an id is
+    kept only if no equal row has one. Other columns are ignored. The filter is built in shards of
+    ``words_per_shard``, which changes neither the result nor the number of jobs.
     """
     fingerprints = settle(digested.select("doc_id", "text_sha256"))
-    n_slices = math.ceil(fingerprints.count() / rows_per_filter)
-    if n_slices <= 1:
-        return _mark(digested, fingerprints)
-    numbered = digested.select(F.struct("*").alias("row"), F.pmod(F.crc32("text_sha256"), n_slices).alias("slice"))
-    sliced = materialize(numbered, partition_by=["slice"])
-    slices = (sliced.where(F.col("slice") == number).select("row.*") for number in range(n_slices))
-    return reduce(DataFrame.union, (settle(_mark(rows, rows)) for rows in slices))
-
-
-def drop_exact_copies(docs: DataFrame, rows_per_filter: int = MAX_FILTER_KEYS) -> DataFrame:
-    """Of texts that are equal but for the case of A-Z, the one with the greatest id, with all its columns."""
-    wrapped = docs.select(F.struct("*").alias("document"), "doc_id", _text_digest(F.col("text")).alias("text_sha256"))
-    return mark_copies(wrapped, rows_per_filter).where("kept").select("document.*")
-
-
-def _mark(digested: DataFrame, fingerprints: DataFrame) -> DataFrame:
-    repeats = filter_of_repeats(fingerprints, "text_sha256")
-    documents = settle(repeats.split(fingerprints)[0].groupBy("text_sha256", "doc_id").count())
+    suspects, unique = filter_of_repeats(fingerprints, "text_sha256", words_per_shard).split(fingerprints)
+    documents = settle(suspects.groupBy("doc_id", "text_sha256").agg(F.count("*").alias("n_rows")))
     groups = documents.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    suspects, unique = repeats.split(digested.drop("keep_id", "group_size", "kept"))
-    if not documents.where(F.col("count") > 1).isEmpty():
-        suspects = _each_document_once(suspects)
-    grouped = join_salted(
-        suspects, settle(groups), "text_sha256", size="group_size", spread_by=["doc_id"], strategy="shuffle_hash"
-    )
+    grouped = join_salted(documents, settle(groups), "text_sha256", size="group_size", spread_by=["doc_id"])
+    one = F.lit(1).cast("long")
     return (
-        unique.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")})
+        unique.withColumns({"keep_id": F.col("doc_id"), "group_size": one, "n_rows": one})
         .unionByName(grouped)
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
     )
 
 
-def _each_document_once(rows: DataFrame) -> DataFrame:
-    identity = ["text_sha256", "doc_id"]
-    wrapped = rows.select(F.struct("*").alias("row"), *identity)
-    return top_per_group(wrapped, identity, [F.xxhash64(F.to_json("row"))], 1).select("row.*")
+def drop_exact_copies(docs: DataFrame) -> DataFrame:
+    """Of texts that are equal but for the case of A-Z, the one with the greatest id, with all its columns.
+
+    A null text counts as empty, and a very long one is compared whole. Of rows with the same id and text,
+    one stays. Each text is hashed once; only the rows whose id may lose a row are shuffled and hashed again.
+    """
+    marks = mark_copies(with_text_digest(docs.select("doc_id", "text")))
+    identity = F.struct("doc_id", "text_sha256").alias("identity")
+    verdicts = settle(marks.where(~F.col("kept") | (F.col("n_rows") > 1)).select("doc_id", identity, "kept"))
+    suspects, untouched = filter_of(verdicts, "doc_id").split(docs)
+    rows = with_text_digest(suspects.select(F.struct("*").alias("row"), "doc_id", "text")).select("row", identity)
+    each_once = top_per_group(rows, ["identity"], [F.xxhash64(F.to_json("row"))], 1)
+    stays = each_once.join(verdicts.where(~F.col("kept")), "identity", "left_anti")
+    return untouched.union(stays.select("row.*"))
 
 
 def _text_digest(text: Column) -> Column:
