@@ -1,3 +1,4 @@
+import math
 from collections import Counter, defaultdict
 
 import pytest
@@ -51,6 +52,39 @@ def test_chances_follow_the_priority_and_reruns_agree(spark):
     assert_near_targets(equal)
 
 
+@pytest.mark.parametrize("unit", [1e-3, 2e6])
+def test_the_sample_equals_sorting_by_odds_for_priorities_of_any_size(spark, chance, unit):
+    sizes, worths = chance.choices(range(1, 30), k=500), chance.choices([0, 0.1, 0.9, 1.7, 50], k=500)
+    rows = [(n, "word " * sizes[n], "only", unit * worths[n]) for n in range(500)]
+    docs = documents(spark, rows, f"{SOURCED}, worth double")
+    lots = F.xxhash64(F.xxhash64("doc_id", F.lit(42)), mixing.word_count(F.col("text")))
+    draws = {doc_id: ((lot % 2**64 >> 12) + 0.5) / 2**52 for doc_id, lot in docs.select("doc_id", lots).collect()}
+    missing, low, high = 0.45 * sum(sizes), 0, 100
+    for _ in range(80):
+        scale = (low + high) / 2
+        too_few = sum(size * min(1, scale * worth) for size, worth in zip(sizes, worths)) < missing
+        low, high = (scale, high) if too_few else (low, scale)
+
+    def odds(n):
+        return draws[n] / (1 - draws[n]) * (1 / min(1, scale * worths[n]) - 1) if worths[n] else math.inf
+
+    expected = set()
+    for n in sorted(draws, key=odds):
+        if sizes[n] / 2 > missing:
+            break
+        expected.add(n)
+        missing -= sizes[n]
+    plan = mixing.plan_mix(docs, documents(spark, [("only", 1.0)], WEIGHTS), 0.45, priority=F.col("worth"))
+    assert {row.doc_id for row in flat(plan) if row.copies} == expected
+
+
+@pytest.mark.parametrize("priority", [-1.0, math.nan])
+def test_a_priority_that_gives_no_chance_is_refused(spark, priority):
+    docs = documents(spark, [(1, "word", "only")], SOURCED)
+    with pytest.raises(Exception, match="finite and not negative"):
+        mixing.plan_mix(docs, documents(spark, [("only", 1.0)], WEIGHTS), priority=F.lit(priority))
+
+
 def test_rows_without_an_id_are_drawn_one_by_one(spark):
     docs = documents(spark, [(None, f"text {number}", "only") for number in range(200)], SOURCED)
     plan = flat(mixing.plan_mix(docs, mixing.cycling_weights(docs)))

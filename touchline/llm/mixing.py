@@ -6,6 +6,7 @@ ranked by their random odds divided by their inclusion odds, and the lowest rank
 size is fixed in words: it is the leading part of that order which comes nearest to the target.
 """
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -18,7 +19,7 @@ from touchline.operators.ordered import number_in_slices
 
 BUDGET_SHARE = 1.5
 MAX_COPIES = 2
-MAX_PRIORITY = 1_000_000
+_LEVELS_PER_DOUBLING = 1024
 
 
 def word_count(text: Column) -> Column:
@@ -44,22 +45,23 @@ def plan_mix(
 
     The sources share ``budget_share`` of all words by their ``weights`` (``source``, ``weight``). No target
     exceeds ``max_copies`` times its source; the excess is shared among the others by weight. The words taken
-    miss a target by at most half a document. ``priority`` is a whole number from 1 to a million, by default
-    the document's size; a constant gives equal chances.
+    miss a target by at most half a document. Chances are in proportion to ``priority``, by default the size;
+    a constant gives equal ones. Documents with a null or zero priority are drawn after all others, and one
+    that is negative or not finite is an error.
 
-    A null text has size 0, a null source is a source, and a source without a weight gets nothing. A draw
-    depends only on the seed, the id and the size, so reruns agree and repeated rows are taken together.
-    In a row without an id, the text takes the id's place.
+    A null text has size 0, and a very long one counts in full. A null source is a source, and a source without
+    a weight gets nothing. A draw depends only on the seed, the id and the size, so reruns agree, and repeated
+    rows are drawn as one larger document. In a row without an id, the text takes the id's place.
     """
     sized = docs.select(
         F.struct("*").alias("document"),
         F.struct("source").alias("source"),
         F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")), F.lit(seed)).alias("lot"),
         word_count(F.col("text")).alias("size"),
-        (F.lit(None) if priority is None else F.zeroifnull(priority)).cast("long").alias("priority"),
+        (F.lit(None) if priority is None else F.zeroifnull(priority)).cast("double").alias("priority"),
     )
-    level = F.least(F.greatest(F.coalesce("priority", "size"), F.lit(1)), F.lit(MAX_PRIORITY))
-    sized = sized.withColumn("priority", level)
+    level, refusal = F.coalesce("priority", "size"), F.raise_error("A priority must be finite and not negative.")
+    sized = sized.withColumn("priority", F.when((level >= 0) & (level < math.inf), level).otherwise(refusal))
     sizes = settle(sized.drop("document"))
     sources = _with_scale(_targets(sizes, weights, budget_share, max_copies), sizes)
     by_source = partial(join_salted, key="source", size="n_documents", spread_by=["lot"])
@@ -102,22 +104,33 @@ def _with_scale(sources: DataFrame, sizes: DataFrame) -> DataFrame:
     """Add the ``scale`` at which the probabilities min(1, scale * priority) give the remainder on average.
 
     Assuming that the highest priorities are certain gives a lower bound of it; the best bound is exact.
+    Priorities are summed in levels that are 0.07% wide, so that a source has few rows here however many
+    different ones it has. Only a level that is partly certain leaves the scale short, by less than that.
     """
-    levels = sizes.groupBy("source", "priority").agg(F.sum("size").cast("decimal(20,0)").alias("words"))
-    descending = Window.partitionBy("source").orderBy(F.desc("priority"))
-    ascending = Window.partitionBy("source").orderBy("priority")
+    level = F.pow(2, F.floor(F.log2("priority") * _LEVELS_PER_DOUBLING) / _LEVELS_PER_DOUBLING)
+    # Decimal sums do not depend on the order of the rows.
+    in_levels = F.sum(F.col("size") * (F.col("priority") / F.col("level")).cast("decimal(14,12)"))
+    levels = (
+        sizes.where(F.col("priority") > 0)
+        .withColumn("level", level)
+        .groupBy("source", "level")
+        .agg(F.sum("size").alias("words"), (in_levels * F.col("level")).alias("weighted"))
+    )
+    descending = Window.partitionBy("source").orderBy(F.desc("level"))
+    ascending = Window.partitionBy("source").orderBy("level")
     certain_words = F.sum("words").over(descending) - F.col("words")
-    bound = F.try_divide(F.col("remainder") - certain_words, F.sum(F.col("words") * F.col("priority")).over(ascending))
+    bound = F.try_divide(F.col("remainder") - certain_words, F.sum("weighted").over(ascending))
     bounds = levels.join(sources, "source").select("source", bound.alias("bound"))
-    return settle(sources.join(bounds.groupBy("source").agg(F.max("bound").alias("scale")), "source"))
+    return settle(sources.join(bounds.groupBy("source").agg(F.max("bound").alias("scale")), "source", "left"))
 
 
 def _pareto_rank() -> Column:
-    """Random odds over inclusion odds, q, as q / (1 + q) in [0, 1]. Certain documents rank below 0."""
+    """Random odds over inclusion odds, q, as q / (1 + q) in [0, 1]. Certain documents rank below, hopeless ones above."""
     draw = (F.shiftrightunsigned(F.xxhash64("lot", "size"), 12) + 0.5) / 2.0**52
     chance = F.col("scale") * F.col("priority")
     against = draw * (1 - chance)
-    return F.when(chance >= 1, draw - 1).when(chance > 0, against / (against + (1 - draw) * chance))
+    by_odds = against / (against + (1 - draw) * chance)
+    return F.when(chance >= 1, draw - 1).when(chance > 0, by_odds).otherwise(draw + 1)
 
 
 def _cutoffs(rows: DataFrame) -> DataFrame:
