@@ -1,10 +1,13 @@
 """The languages here are made up for the test: random words over different letters."""
 
 import random
+from collections import Counter
 from itertools import product
+from math import log
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import bag, documents, invented_words, stated
 from touchline.llm import language, queries
@@ -47,6 +50,55 @@ def test_paragraphs_get_spans_but_a_stray_word_does_not(spark, model, chance):
     assert list(map(tuple, found[2].lang_spans)) == [(0, len(texts[2]), "aa")]
 
 
+def test_a_word_ends_where_its_script_changes(spark, model, chance):
+    unspaced = prose(chance, "cy", 100).replace(" ", "")
+    found = language.identify_languages(documents(spark, {1: f"ab A-{unspaced}", 2: "где abc"}), model)
+    first, second = found.orderBy("doc_id").collect()
+    assert list(map(tuple, first.lang_spans)) == [(0, 5, "aa"), (5, 5 + len(unspaced), "cy")]
+    assert (first.lang_pred, first.score) == ("cy", pytest.approx(len(unspaced) / (len(unspaced) + 3)))
+    assert second.lang_pred == "aa", "a tie goes to the first language"
+
+
+def test_copies_of_a_text_leave_the_model_unchanged(spark, chance):
+    docs = documents(spark, [(0, prose(chance, lang, 20), lang) for lang in LETTERS for _ in range(7)], LABELLED)
+    copies = spark.range(500_000).select("id", *map(F.lit, docs.select("text", "lang").first()))
+    plain, flooded = (language.fit_language_model(rows, 5) for rows in (docs, docs.union(copies)))
+    assert all(map(np.array_equal, plain, flooded))
+
+
+def test_hundreds_of_languages_are_told_apart(spark):
+    rows = [(n, " ".join([chr(0x4E00 + n) * 3] * 5), f"l{n}") for n in range(300)]
+    docs = documents(spark, rows, LABELLED)
+    found = language.identify_languages(docs, language.fit_language_model(docs))
+    assert found.where("lang = lang_pred").count() == 300
+
+
+def test_spans_equal_naive_bayes_and_viterbi_in_plain_python(spark, chance):
+    def grams(word):
+        return [*word, *(f" {word} "[at : at + n] for n in (2, 3, 4) for at in range(len(word) + 3 - n))]
+
+    vocabulary = {lang: invented_words(chance, 25, "abcdef") for lang in ("xx", "yy", "zz")}
+    counts = {lang: Counter(gram for word in words for gram in grams(word)) for lang, words in vocabulary.items()}
+
+    def labels(words):
+        paths = {lang: (0, []) for lang in counts}
+        for word in words:
+            fit = {lang: sum(log(n[gram] / n.total() + 1e-7) for gram in grams(word)) / 4 for lang, n in counts.items()}
+            best, way = max(paths.values())
+            paths = {lang: max(paths[lang], (best - language.SWITCH_PENALTY - 1e-6, way)) for lang in counts}
+            gains = {lang: max(fit[lang] - max(fit.values()), -6) for lang in counts}
+            paths = {lang: (worth + gains[lang], [*way, lang]) for lang, (worth, way) in paths.items()}
+        return max(paths.values())[1]
+
+    plans = [zip((one, stray, one, last), (9, 1, 7, 4)) for one, stray, last in product(vocabulary.values(), repeat=3)]
+    texts = [[word for words, n in plan for word in chance.choices(words, k=n)] for plan in plans]
+    labelled = documents(spark, [(0, " ".join(words), lang) for lang, words in vocabulary.items()], LABELLED)
+    docs = documents(spark, dict(enumerate(map(" ".join, texts))))
+    for row in language.identify_languages(docs, language.fit_language_model(labelled)).collect():
+        found = [lang for start, end, lang in row.lang_spans for _ in row.text[start:end].split()]
+        assert found == labels(row.text.split())
+
+
 def test_odd_rows(spark, model, chance):
     clean = prose(chance, "ee", 30)
     rows = [(1, None), (2, ""), (3, "12 ?! \x00😀"), (4, "日本語"), (5, clean), (5, clean), (None, clean)]

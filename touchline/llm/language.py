@@ -1,11 +1,12 @@
 """Language identification that labels the spans of mixed-language text.
 
-Each word is scored for each language by naive Bayes over its hashed character n-grams. The word's
-script rules out the languages that are not written in it. Viterbi then finds the best sequence of
-languages when every switch costs a penalty, so a stray word changes nothing and a paragraph does.
+Words end at white space and where the script changes. Each is scored for each language by naive Bayes over
+its hashed character n-grams, and its script rules out the languages that are not written in it.
+Viterbi then finds the best sequence of languages when every switch costs a penalty, so a stray word
+changes nothing and a paragraph does.
 """
 
-import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -16,13 +17,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.errors import DataQualityError
 from touchline.llm.arrays import offsets_of, piece_numbers, ranges, run_starts
-from touchline.llm.batches import PORTION_BYTES, flat_bytes, portions, split_words
-from touchline.llm.corpus import valid_text
+from touchline.llm.batches import PORTION_BYTES, Words, binary_pieces, code_points, flat_bytes, portions, split_words
+from touchline.llm.bloom import filter_of
+from touchline.llm.corpus import settle, valid_text
+from touchline.llm.salting import first_per_group
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 DOCUMENTS_PER_LANGUAGE = 5000
 SWITCH_PENALTY = 14.0
 MIN_SCORE = 0.3
@@ -52,18 +53,24 @@ _GRAM_BITS = 18
 _N_GRAMS = 1 << _GRAM_BITS
 # The most that one word can count against a language of its script, and against any other.
 _WORST_SCORE, _RULED_OUT = -6.0, -1e4
-_WORD = re.compile(r"[^ \t-\r]+")
+# The same floor for all languages keeps unseen n-grams from favouring the one with the least text.
+_LEAST_PROBABILITY = 1e-7
+_WHITE_SPACE = [9, 10, 11, 12, 13, 32]
+_LAST_BASIC_LATIN = SCRIPT_RANGES["Latin"][0][1]
 _VERDICT = "lang_pred string, score double, lang_spans array<struct<start long, end long, lang string>>"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "lang": pa.string()}))
 
 
 class LanguageModel(NamedTuple):
-    """Per language, the log probability of each n-gram and whether it is ``written_in`` each script.
+    """For each n-gram, the languages that have it; and whether each language is ``written_in`` each script.
 
-    It takes 1 MiB per language, whatever the corpus.
+    N-gram g has the entries from ``starts[g]`` to ``starts[g + 1]``: one of its ``holders``, and its log
+    probability there. Only n-grams that a language's sample held take room, which is 2 MiB at the most.
     """
 
     languages: list[str]
+    starts: np.ndarray
+    holders: np.ndarray
     log_probabilities: np.ndarray
     written_in: np.ndarray
 
@@ -78,41 +85,45 @@ class _Spelling(NamedTuple):
 
 
 def fit_language_model(labelled: DataFrame, documents_per_language: int = DOCUMENTS_PER_LANGUAGE) -> LanguageModel:
-    """Learn from ``text`` and ``lang``, taking about ``documents_per_language`` whole texts of each at most.
+    """Learn from ``text`` and ``lang``, taking at most ``documents_per_language`` whole texts of each language.
 
-    The sample is drawn by a hash of the text. Rows in which either column is null teach nothing.
+    These are its distinct texts of least hash, so repeating a text changes nothing. Rows in which either
+    column is null teach nothing. There may be any number of languages.
     """
-    labelled = labelled.select("text", "lang").where(F.col("lang").isNotNull())
-    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
-    if len(sizes) > MAX_LANGUAGES:
-        raise DataQualityError(f"A language model holds at most {MAX_LANGUAGES} languages.")
-    counts = np.zeros((_N_GRAMS + _N_SCRIPTS, len(sizes)))
-    if sizes:
-        number = F.array_position(F.lit(list(sizes)), F.col("lang")) - 1
-        lot = F.pmod(F.xxhash64("text"), F.lit(list(sizes.values()))[number])
-        sample = labelled.where(lot < documents_per_language).select(valid_text(), number.alias("language"))
-        counted = sample.mapInArrow(_count_features, "feature long, language long, count double")
-        totals = counted.groupBy("feature", "language").sum("count").toArrow()
-        features, languages, sums = (column.to_numpy() for column in totals.columns)
-        counts[features, languages] = sums
-
-    grams, scripts = counts[:_N_GRAMS], counts[_N_GRAMS:]
-    grams[0] = 0
-    # The same floor for all languages keeps unseen n-grams from favouring the one with the least text.
-    log_probabilities = np.log(grams / np.maximum(grams.sum(axis=0), 1) + 1e-7).astype(np.float32)
-    return LanguageModel(list(sizes), log_probabilities, scripts > _MIN_SCRIPT_SHARE * scripts.sum(axis=0))
+    lot = F.struct("lang", F.xxhash64("text").alias("hash")).alias("lot")
+    labelled = labelled.select("text", "lang").dropna().select(lot, valid_text())
+    lots = labelled.select("lot.*").distinct()
+    drawn = settle(first_per_group(lots, "lang", ["hash"], documents_per_language, spread_by="hash"))
+    languages = sorted(row.lang for row in drawn.select("lang").distinct().collect())
+    wanted = drawn.select(F.struct("lang", "hash").alias("lot"))
+    sample = filter_of(wanted, "lot").split(labelled)[0].distinct().join(wanted, "lot", "left_semi")
+    counted = sample.select("text", "lot.lang").mapInArrow(
+        partial(_count_features, languages=languages), "feature int, language int, count double"
+    )
+    totals = settle(counted.groupBy("feature", "language").agg(F.sum("count").alias("count"))).toArrow()
+    in_order = totals.sort_by([("feature", "ascending"), ("language", "ascending")])
+    features, holders, counts = (column.to_numpy() for column in in_order.columns)
+
+    of_grams, of_scripts = (0 < features) & (features < _N_GRAMS), features >= _N_GRAMS
+    scripts = np.zeros((_N_SCRIPTS, len(languages)))
+    scripts[features[of_scripts] - _N_GRAMS, holders[of_scripts]] = counts[of_scripts]
+    features, holders, counts = features[of_grams], holders[of_grams], counts[of_grams]
+    log_probabilities = np.log(counts / np.bincount(holders, counts)[holders] + _LEAST_PROBABILITY).astype(np.float32)
+    starts, written_in = np.searchsorted(features, np.arange(_N_GRAMS + 1)), scripts > _MIN_SCRIPT_SHARE * sum(scripts)
+    return LanguageModel(languages, starts, holders, log_probabilities, written_in)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: float = SWITCH_PENALTY) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``lang_spans``, from ``text`` alone.
 
     The spans cover the text, in code points with the end exclusive. The prediction is the language of
-    most letters. The score is its share of all letters times the model's belief in it; letters of a script
-    that the language is not written in do not count for it.
+    most letters, on a tie the first in code point order, as it is between languages that fit equally well.
+    The score is its share of all letters times the model's belief in it; letters of a script that the
+    language is not written in do not count for it.
 
     A text that is null or has no letter is ``und``, with score 0 and no spans, as is every text under a
-    model without languages. Each row is judged on its own. Other columns pass through, unless they have
-    one of the added names.
+    model without languages. Each row is judged on its own, and a very long text whole. Other columns pass
+    through, unless they have one of the added names.
     """
     judged = docs.withColumn("lang_pred", _verdict(docs, model, switch_penalty))
     return judged.withColumns({name: F.col("lang_pred")[name] for name in ("lang_pred", "score", "lang_spans")})
@@ -165,7 +176,7 @@ def _spell(vocabulary: pa.Array) -> _Spelling:
     """N-gram 0 stands for none: one that runs past its word or starts away from any letter."""
     padded = pc.binary_join_element_wise(" ", pc.utf8_lower(vocabulary.cast(pa.string())), " ", "")
     widths = pc.utf8_length(padded).to_numpy()
-    points = np.frombuffer(flat_bytes(padded)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
+    points = code_points(padded)
     is_letter = np.strings.isalpha(points.view("U1"))
     points = np.where(is_letter | (points > 127), points, np.uint32(ord(" ")))
     offsets = offsets_of(widths)
@@ -178,31 +189,73 @@ def _spell(vocabulary: pa.Array) -> _Spelling:
 
     letters_before = offsets_of(is_letter)[offsets]
     first_letters = np.append(points[is_letter], 0)[letters_before[:-1]]
-    scripts = np.zeros(len(widths), np.int64)
-    for script, blocks in enumerate(SCRIPT_RANGES.values(), start=1):
-        for first, last in blocks:
-            scripts[(first <= first_letters) & (first_letters <= last)] = script
-    return _Spelling(widths, grams, np.diff(letters_before), scripts)
+    return _Spelling(widths, grams, np.diff(letters_before), _scripts(first_letters))
 
 
-def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scripts(letters: np.ndarray) -> np.ndarray:
+    scripts = np.zeros(len(letters), np.int64)
+    for script, blocks in enumerate(SCRIPT_RANGES.values(), start=1):
+        for first, last in blocks:
+            scripts[(first <= letters) & (letters <= last)] = script
+    return scripts
+
+
+def _script_changes(points: np.ndarray, word_starts: np.ndarray) -> np.ndarray:
+    """The places of the letters whose script is not that of the letter before them in their word."""
+    if points.max(initial=0) <= _LAST_BASIC_LATIN:
+        return np.zeros(0, np.int64)
+    letters = np.flatnonzero(np.strings.isalpha(points.view("U1")))
+    changes = np.flatnonzero(np.diff(_scripts(points[letters])))
+    before, after = np.searchsorted(word_starts, [letters[changes], letters[changes + 1]], side="right")
+    return letters[changes + 1][before == after]
+
+
+def _words(texts: pa.Array) -> Words:
+    """Split texts at white space, and then each distinct word where its script changes."""
+    vocabulary, codes, counts = words = split_words(texts)
+    offsets = offsets_of(pc.utf8_length(vocabulary).to_numpy())
+    if not len(changes := _script_changes(code_points(vocabulary), offsets[:-1])):
+        return words
+    data, _ = flat_bytes(vocabulary)
+    byte_places = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+    parts = binary_pieces(data, byte_places[np.sort(np.append(offsets, changes))]).view(pa.string())
+    first_parts = np.arange(len(offsets)) + np.searchsorted(changes, offsets)
+    n_parts = np.diff(first_parts)[codes]
+    return Words(parts, ranges(first_parts[codes], n_parts), np.diff(offsets_of(n_parts)[offsets_of(counts)]))
+
+
+def _count_features(batches: Iterator[pa.RecordBatch], languages: list[str]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for language in batch["language"].unique():
-            texts = batch["text"].filter(pc.equal(batch["language"], language))
+        for lang in batch["lang"].unique():
+            texts = batch["text"].filter(pc.equal(batch["lang"], lang))
             counts = np.zeros(_N_GRAMS + _N_SCRIPTS)
             for portion in portions(texts):
-                words = split_words(texts[portion])
+                words = _words(texts[portion])
                 spelling, uses = _spell(words.vocabulary), np.bincount(words.codes, minlength=len(words.vocabulary))
                 for grams in spelling.grams:
                     counts += np.bincount(grams, np.repeat(uses, spelling.widths), len(counts))
                 counts += np.bincount(_N_GRAMS + spelling.scripts, uses * spelling.letters, len(counts))
-            seen = np.flatnonzero(counts)
-            yield pa.record_batch({"feature": seen, "language": pa.repeat(language, len(seen)), "count": counts[seen]})
+            seen = np.flatnonzero(counts).astype(np.int32)
+            language = np.full_like(seen, bisect_left(languages, lang.as_py()))
+            yield pa.record_batch({"feature": seen, "language": language, "count": counts[seen]})
+
+
+def _gram_table(grams: list[np.ndarray], model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """A row with every language's log probability for each n-gram in use, and the number of each one's row."""
+    in_use = np.zeros(_N_GRAMS, bool)
+    for of_one_length in grams:
+        in_use[of_one_length] = True
+    n_holders = np.diff(model.starts)[in_use]
+    table = np.full((len(n_holders), len(model.languages)), np.log(_LEAST_PROBABILITY), np.float32)
+    entries = ranges(model.starts[:-1][in_use], n_holders)
+    table[piece_numbers(n_holders), model.holders[entries]] = model.log_probabilities[entries]
+    return table, np.cumsum(in_use) - 1
 
 
 def _word_scores(spelling: _Spelling, model: LanguageModel) -> np.ndarray:
     """Each word's score for each language, relative to its best candidate."""
-    by_position = sum(model.log_probabilities.take(grams, axis=0) for grams in spelling.grams)
+    table, rows = _gram_table(spelling.grams, model)
+    by_position = sum(table.take(rows[grams], axis=0) for grams in spelling.grams)
     scores = np.add.reduceat(by_position, offsets_of(spelling.widths)[:-1]) / _LONGEST_GRAM
     open_to = model.written_in | ~model.written_in.any(axis=1, keepdims=True)
     candidates = open_to[spelling.scripts] | (spelling.letters == 0)[:, None]
@@ -212,7 +265,7 @@ def _word_scores(spelling: _Spelling, model: LanguageModel) -> np.ndarray:
 
 def _label(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.Array:
     predictions, confidences, spans = [UNDETERMINED] * len(texts), np.zeros(len(texts)), [[]] * len(texts)
-    words = split_words(texts)
+    words = _words(texts)
     if model.languages and len(words.codes):
         spelling = _spell(words.vocabulary)
         scores = _word_scores(spelling, model).take(words.codes, axis=0)
@@ -238,5 +291,9 @@ def _label(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.Array:
 
 
 def _word_starts(text: pa.Scalar, numbers: np.ndarray) -> list[int]:
-    starts = [word.start() for word in _WORD.finditer(text.as_py())] if len(numbers) else []
-    return [starts[number] for number in numbers]
+    if not len(numbers):
+        return []
+    points = code_points(pa.array([text]))
+    is_blank = np.isin(points, _WHITE_SPACE)
+    starts = np.flatnonzero(~is_blank & np.append(True, is_blank[:-1]))
+    return np.union1d(starts, _script_changes(points, starts))[numbers].tolist()
