@@ -1,12 +1,16 @@
 """All chat turns here are made up for the test."""
 
+from collections import defaultdict
+from hashlib import sha256
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import bag, documents
+from tests.llm.support import bag, documents, stated
 from tests.support.spark import physical_plan
-from touchline.llm import chat
+from touchline.llm import chat, queries
 from touchline.llm.chat import Budget, Template
+from touchline.llm.corpus import read_corpus_table
 
 TURNS = "conv_id long, turn long, role string, text string"
 MARKUP_TOKENS = {"system": 4, "user": 4, "assistant": 5}
@@ -23,7 +27,7 @@ def brute_force(turns, budget):
 
     for number in range(len(system), len(turns)):
         history, new = windows[-1]
-        if (new and cost([*system, *history, *new, number]) > budget.tokens) or (number and number % budget.turns == 0):
+        if new and cost([*system, *history, *new, number]) > budget.tokens:
             history = list(range(max(number - budget.history_turns, len(system)), number))
             while history and (
                 cost(history) > budget.history_tokens or cost([*system, *history, number]) > budget.tokens
@@ -37,13 +41,12 @@ def brute_force(turns, budget):
         yield text, targets, cost(system + history + new)
 
 
-@pytest.mark.parametrize("group_limit", [1_000_000, 30])
-def test_windows_equal_brute_force_even_if_a_conversation_outgrows_a_task(spark, chance, limit_groups_to, group_limit):
-    limit_groups_to(group_limit)
-    budget, rows, expected = Budget(tokens=70, history_turns=2, history_tokens=30, turns=8), [], []
-    for conv_id, length in enumerate([1, 1, 2, 7, 8, 8, 9, 16, 17, 25, 200]):
+@pytest.mark.parametrize("sizes", [[0, 3, 8, 15, 30, 90], [0, 0, 1]])
+def test_windows_equal_brute_force_even_if_a_conversation_outgrows_a_task(spark, chance, sizes):
+    budget, rows, expected = Budget(tokens=70, history_turns=2, history_tokens=30), [], []
+    for conv_id, length in enumerate([1, 1, 2, 7, 8, 8, 9, 16, 17, 25, 26, 26, 50, 51, 200, 333]):
         roles = (["system"] * (1 - conv_id % 2) + ["user", "assistant"] * length)[:length]
-        turns = [(role, chance.choice("xyé😀") * chance.choice([0, 3, 8, 15, 30, 90])) for role in roles]
+        turns = [(role, chance.choice("xyé😀") * chance.choice(sizes)) for role in roles]
         rows += [(conv_id, 10 * number, *turn) for number, turn in enumerate(turns)]
         expected += [(conv_id, *window, window[2] > 70) for window in brute_force(turns, budget)]
     windows = chat.format_conversations(documents(spark, rows, TURNS), budget=budget, count_tokens=F.length)
@@ -84,5 +87,17 @@ def test_odd_rows(spark):
     }
 
 
+def test_digests_read_back_from_the_windows_are_those_of_the_turns(spark, data_dir):
+    chats = defaultdict(list)
+    for row in stated(data_dir, "FROM conversations ORDER BY turn"):
+        chats[row["conv_id"]].append((row["role"], row["text"] or ""))
+    expected = []
+    for conv_id, turns in chats.items():
+        said, loss = "".join(f"{r}\n{t}\n" for r, t in turns), "".join(t for r, t in turns if r == "assistant")
+        expected.append((conv_id, len(turns), *(sha256(text.encode()).hexdigest() for text in (said, loss)), len(loss)))
+    digests = queries.conversation_digests(read_corpus_table(spark, data_dir, "conversations"))
+    assert bag(digests.select("conv_id", "n_turns", "turns_sha256", "loss_sha256", "loss_chars")) == bag(expected)
+
+
 def test_an_empty_table(spark):
     assert chat.format_conversations(documents(spark, [], TURNS)).collect() == []

@@ -3,20 +3,24 @@
 Prefix sums of the turns' tokens cut a conversation into windows of whole turns. Every window starts
 with the conversation's system turn and repeats a little history. Repeated turns are context only, so
 each assistant text is under the loss mask exactly once.
+
+A long conversation is worked on in blocks of turns, by many tasks. Its windows cross the blocks' edges
+and are the same as if it had been cut in one pass.
 """
 
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.ordered import number_in_slices, number_in_window
-from touchline.operators.skew import by_group_size
+from touchline.llm.corpus import settle
+from touchline.operators.ordered import number_in_slices
 
 SYSTEM, ASSISTANT = "system", "assistant"
+_MARKER_TOKENS = 3
+_OWN_TURNS = ((0, "begin"), (1, "end"))
 
 
 @dataclass(frozen=True)
@@ -66,16 +70,20 @@ class Template:
 
 @dataclass(frozen=True)
 class Budget:
-    """The ``tokens`` of a window, how much history it may repeat, and the most new turns it may have."""
+    """The ``tokens`` of a window, and how many turns and tokens of history it may repeat."""
 
     tokens: int = 1024
     history_turns: int = 2
     history_tokens: int = 384
-    turns: int = 256
 
     def __post_init__(self):
-        if not 0 <= self.history_turns <= self.turns or self.turns < 1:
-            raise ValueError("A window needs room for a new turn, and cannot repeat more turns than it may add.")
+        if self.tokens < 1 or self.history_turns < 0:
+            raise ValueError("A window needs room for a token, and cannot repeat fewer than no turns.")
+
+    @property
+    def block_turns(self) -> int:
+        """More turns than any window can add or repeat, since each has its markers."""
+        return max(self.tokens // _MARKER_TOKENS + 2, self.history_turns + 1)
 
 
 def estimate_tokens(text: Column) -> Column:
@@ -101,21 +109,16 @@ def format_conversations(
     Other columns are ignored, though ``count_tokens`` may read a column of exact counts instead of the text.
     """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    tokens = (F.zeroifnull(count_tokens(text)) + estimate_tokens(role) + 3).cast("long")
+    tokens = (F.greatest(count_tokens(text), F.lit(0)) + estimate_tokens(role) + _MARKER_TOKENS).cast("long")
     rows = turns.select(F.struct("conv_id"), "turn", role, text, tokens).toDF("chat", "turn", "role", "text", "tokens")
-    blocks = by_group_size(
-        rows,
-        ["chat"],
-        ordinary=partial(_blocks_within_task, template=template, budget=budget),
-        oversized=partial(_blocks_across_tasks, template=template, budget=budget),
-    )
-
-    charged = F.transform("turns", lambda turn: F.when(turn.retained, 0).otherwise(turn.tokens))
-    spans = (
-        blocks.withColumn("system", F.when(F.col("opening.retained"), F.col("opening")))
-        .withColumns({"before": _prefix_sums(charged), "room": budget.tokens - F.zeroifnull("system.tokens")})
-        .select("chat", "system", "turns", F.inline(_spans(budget)))
-    )
+    long = settle(rows.groupBy("chat").count().where(F.col("count") > budget.block_turns).select("chat"))
+    if long.isEmpty():
+        blocks = _single_blocks(rows, template, budget)
+    else:
+        blocks = _single_blocks(rows.join(long, "chat", "left_anti"), template, budget).unionByName(
+            _chained_blocks(rows.join(long, "chat", "left_semi"), template, budget)
+        )
+    spans = blocks.select("chat", "system", "turns", F.inline_outer(_spans(budget))).where(F.col("stop").isNotNull())
     body = F.filter(F.slice("turns", F.col("start") + 1, F.col("stop") - F.col("start")), lambda turn: ~turn.retained)
     windows = spans.select(
         "chat.conv_id",
@@ -139,82 +142,118 @@ def loss_text(template: Template = Template()) -> Column:
     return F.array_join(F.transform("loss_spans", covered), "")
 
 
-def _written_turn(template: Template) -> Column:
-    head = F.concat(F.lit(template.opening), template.escape(F.col("role")), F.lit(template.separator))
+def _written_turn(turn: Column, number: Column, template: Template) -> Column:
+    head = F.concat(F.lit(template.opening), template.escape(turn.role), F.lit(template.separator))
     return F.struct(
-        "number",
-        "tokens",
-        ((F.col("number") == 1) & (F.col("role") == SYSTEM)).alias("retained"),
-        (F.col("role") == ASSISTANT).alias("is_reply"),
+        number.cast("long").alias("number"),
+        turn.tokens.alias("tokens"),
+        ((number == 1) & (turn.role == SYSTEM)).alias("retained"),
+        (turn.role == ASSISTANT).alias("is_reply"),
         F.length(head).alias("head_chars"),
         F.lit(len(template.closing)).alias("tail_chars"),
-        F.concat(head, template.escape(F.col("text")), F.lit(template.closing)).alias("written"),
+        F.concat(head, template.escape(turn.text), F.lit(template.closing)).alias("written"),
     )
 
 
-def _written(rows: DataFrame, number: Callable[..., DataFrame], template: Template) -> DataFrame:
-    numbered = number(rows, ["chat"], [F.asc_nulls_last("turn"), "role", "text"], "number")
-    return numbered.select("chat", _written_turn(template).alias("turn"))
-
-
-def _blocks_within_task(rows: DataFrame, template: Template, budget: Budget) -> DataFrame:
-    """Blocks with their conversation's ``opening`` turn, after a single shuffle by conversation."""
-    opening = F.first(F.col("turns")[0]).over(Window.partitionBy("chat").orderBy("block"))
-    return _blocks(_written(rows, number_in_window, template), budget).withColumn("opening", opening)
-
+def _single_blocks(rows: DataFrame, template: Template, budget: Budget) -> DataFrame:
+    """A block holds consecutive ``turns``, and has the windows that open from position ``entry`` up to ``end``.
 
-def _blocks_across_tasks(rows: DataFrame, template: Template, budget: Budget) -> DataFrame:
-    """The same for conversations of any length: the opening turn travels to the blocks, which stay apart."""
-    written = _written(rows, number_in_slices, template)
-    last_block = F.floor((F.max("turn.number") - 1) / budget.turns)
+    A conversation that is known to be short is one block, after a single shuffle.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull(), "turn", "role", "text", "tokens")))
+    written = F.transform(in_order, lambda turn, index: _written_turn(turn, index + 1, template))
+    blocks = rows.groupBy("chat").agg(written.alias("turns"), F.count("*").cast("int").alias("end"))
+    return _measured(blocks.withColumns({"opening": F.col("turns")[0], "entry": F.lit(0)}), budget)
+
+
+def _chained_blocks(rows: DataFrame, template: Template, budget: Budget) -> DataFrame:
+    """The blocks of conversations of any length, each with the history before it and the next block's turns."""
+    numbered = number_in_slices(rows, ["chat"], [F.asc_nulls_last("turn"), "role", "text"], "number")
+    turn = _written_turn(F.struct("role", "text", "tokens"), F.col("number"), template).alias("turn")
+    own, led = (F.floor((F.col("number") - 1 + ahead) / budget.block_turns) for ahead in (0, budget.history_turns))
+    block, in_order = F.col("block"), F.sort_array(F.collect_list("turn")).alias("turns")
     openings = (
-        written.groupBy("chat")
-        .agg(F.min_by("turn", "turn.number").alias("opening"), last_block.alias("last_block"))
+        numbered.groupBy("chat")
+        .agg(F.max(F.when(F.col("number") == 1, turn)).alias("opening"), F.max(own).alias("last_block"))
         .select("chat", "opening", F.explode(F.sequence(F.lit(0), "last_block")).alias("block"))
     )
-    return _blocks(written, budget).join(openings, ["chat", "block"])
+    blocks = settle(
+        numbered.select("chat", "number", turn)
+        .withColumn("block", F.explode(F.sequence(own - 1, led)))
+        .groupBy("chat", "block")
+        .agg(in_order, *(F.count_if(own < block + more).cast("int").alias(name) for more, name in _OWN_TURNS))
+        .join(openings, ["chat", "block"])
+        .transform(_measured, budget)
+    )
+    entered = blocks.join(_overhangs(blocks, budget), ["chat", "block"], "left")
+    return entered.withColumn("entry", F.col("begin") + F.zeroifnull("overhang")).drop("block", "begin", "overhang")
 
 
-def _blocks(written: DataFrame, budget: Budget) -> DataFrame:
-    """Arrays of a bounded number of consecutive ``turns``, led by the ``n_earlier`` that may serve as history."""
-    own, led = (F.floor((F.col("turn.number") - 1 + ahead) / budget.turns) for ahead in (0, budget.history_turns))
+def _measured(blocks: DataFrame, budget: Budget) -> DataFrame:
+    """Add the retained ``system`` turn, the ``room`` that it leaves, and the other tokens ``before`` each turn."""
+    charged = F.transform("turns", lambda turn: F.when(turn.retained, 0).otherwise(turn.tokens))
     return (
-        written.withColumn("block", F.explode(F.sequence(own, led)))
-        .groupBy("chat", "block")
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"), F.count_if(own < F.col("block")).alias("n_earlier"))
-        .where(F.size("turns") > F.col("n_earlier"))
+        blocks.withColumn("system", F.when(F.col("opening.retained"), F.col("opening")))
+        .withColumns({"before": _prefix_sums(charged), "room": budget.tokens - F.zeroifnull("system.tokens")})
+        .drop("opening")
     )
 
 
+def _overhangs(blocks: DataFrame, budget: Budget) -> DataFrame:
+    """How many of each block's turns belong to a window that opened in the block before.
+
+    Every block lists the overhang that it leaves for each one that it might receive. Those lists are then
+    composed over twice as many blocks in every round.
+    """
+
+    def step_back(later: Column, turn: Column) -> Column:
+        stop = _window_at(turn, budget).stop
+        return F.array_prepend(later, F.coalesce(F.get(later, stop - turn - 1), stop - F.col("end")))
+
+    backwards = F.sequence(F.col("end") - 1, "begin", F.lit(-1))
+    leaves = F.aggregate(backwards, F.array().cast("array<int>"), step_back).alias("leaves")
+    chains, reach = settle(blocks.where(F.size("turns") > F.col("end")).select("chat", "block", leaves)), 1
+    last_block = chains.agg(F.max("block")).first()[0]
+    while reach <= last_block:
+        earlier = chains.select("chat", (F.col("block") + reach).alias("block"), F.col("leaves").alias("received"))
+        composed = F.coalesce(F.transform("received", lambda overhang: F.col("leaves")[overhang]), "leaves")
+        chains = settle(chains.join(earlier, ["chat", "block"], "left").withColumn("leaves", composed).drop("received"))
+        reach *= 2
+    return chains.select("chat", (F.col("block") + 1).alias("block"), F.col("leaves")[0].alias("overhang"))
+
+
 def _prefix_sums(values: Column) -> Column:
     """The sum of the values before each position, and lastly of all."""
     start = F.array(F.lit(0)).cast("array<long>")
     return F.aggregate(values, start, lambda sums, value: F.array_append(sums, F.element_at(sums, -1) + value))
 
 
-def _spans(budget: Budget) -> Column:
-    """A block's windows, as positions in its turns: history from ``start``, and ``first_new`` up to ``stop``."""
-    before, room, n_turns = F.col("before"), F.col("room"), F.size("turns")
+def _window_at(turn: Column, budget: Budget) -> Column:
+    """The window that opens at a position of a block: history from ``start``, and ``first_new`` up to ``stop``."""
+    before, room = F.col("before"), F.col("room")
 
-    def opened_at(turn: Column) -> Column:
-        def fits(start: Column) -> Column:
-            return (before[turn] - before[start] <= budget.history_tokens) & (before[turn + 1] - before[start] <= room)
+    def fits(start: Column) -> Column:
+        return (before[turn] - before[start] <= budget.history_tokens) & (before[turn + 1] - before[start] <= room)
 
-        starts = F.filter(F.sequence(F.greatest(turn - budget.history_turns, F.lit(0)), turn), fits)
-        return F.struct(F.coalesce(F.array_min(starts), turn).alias("start"), turn.alias("first_new"))
+    def filled_from(start: Column) -> Column:
+        # The first turn that costs anything is taken even if it exceeds the room.
+        n_fitting = F.size(F.filter(before, lambda total: total - before[start] <= room)) - 1
+        n_needed = F.least(F.size(F.filter(before, lambda total: total <= before[turn])), F.size(before) - 1)
+        return F.struct(start.alias("start"), turn.alias("first_new"), F.greatest(n_fitting, n_needed).alias("stop"))
 
-    def place(spans: Column, turn: Column) -> Column:
-        base = before[F.try_element_at(spans, F.lit(-1))["start"]]
-        continues = (before[turn + 1] - base <= room) | (before[turn] == base)
-        return F.when(continues, spans).otherwise(F.array_append(spans, opened_at(turn)))
+    earlier = F.sequence(turn, F.greatest(turn - budget.history_turns, F.lit(0)), F.lit(-1))
+    return F.aggregate(earlier, turn, lambda best, start: F.when(fits(start), start).otherwise(best), filled_from)
 
-    def close(spans: Column) -> Column:
-        return F.transform(
-            spans, lambda span, index: span.withField("stop", F.coalesce(F.get(spans, index + 1)["first_new"], n_turns))
-        )
 
-    new = F.sequence(F.col("n_earlier").cast("int"), n_turns - 1)
-    return F.aggregate(new, F.array().cast("array<struct<start int, first_new int>>"), place, close)
+def _spans(budget: Budget) -> Column:
+    """A block's windows, each of which opens where the one before it stops."""
+
+    def place(spans: Column, turn: Column) -> Column:
+        opens = turn == F.coalesce(F.try_element_at(spans, F.lit(-1)).stop, "entry")
+        return F.when(opens, F.array_append(spans, _window_at(turn, budget))).otherwise(spans)
+
+    no_spans = F.array().cast("array<struct<start int, first_new int, stop int>>")
+    return F.aggregate(F.sequence(F.lit(0), F.col("end") - 1), no_spans, place)
 
 
 def _render(windows: DataFrame) -> DataFrame:
