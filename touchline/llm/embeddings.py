@@ -56,8 +56,8 @@ def similar_vector_classes(
     and closer ones more surely, at any size of the table; no pair below it is ever linked.
 
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing, and
-    neither does a row without an id or without a value of ``within``. Rows that share an id are one
-    vector, and other columns are ignored.
+    neither does a row without an id or without a value of ``within``. Of rows that share an id, only
+    the one with the greatest vector counts. Other columns are ignored.
     """
     values = F.col("embedding").cast("array<double>")
     scope = F.col(within).cast("string") if within else F.lit("")

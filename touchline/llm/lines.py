@@ -24,7 +24,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars
     input. Lines are compared without outer blanks, as 64-bit hashes. Blank lines stay and interrupt no run.
     Adds ``removed_lines``, their numbers from 0. Other columns pass through, unless they have that name.
 
-    A null text stays null. Rows that share an id are one document, and a row without an id loses nothing.
+    A null text stays null, and a very long one is searched whole. Of rows that share an id, only the one with
+    the greatest text stays, and a row without an id loses nothing.
     """
     if min_lines < 1:
         raise ValueError("A run needs at least one line.")

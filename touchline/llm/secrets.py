@@ -64,7 +64,7 @@ def scan_versions(
     ``keys`` say where a ``text`` was found, such as a path and a commit. Findings are whole matches, as
     (``kind``, ``start``, ``end``) in code points with the end exclusive, ordered by start and then by rule.
     A null text counts as empty. Null and repeated keys are allowed, and each row gets its own findings.
-    Other columns are ignored. The ledger holds positions only, never a secret.
+    A very long text is scanned whole. Other columns are ignored. The ledger holds positions only, never a secret.
     """
     blob = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
     addressed = versions.select(F.struct(*keys).alias("keys"), blob.alias("blob"), valid_text())

@@ -56,7 +56,8 @@ def remove_repeated_substrings(
     and ``kept_bytes``, and makes ``text`` those bytes less any character that a span cut through.
     Other columns pass through, unless they have one of those names.
 
-    A null text counts as empty. Rows that share an id are one document, and a row without an id loses nothing.
+    A null text counts as empty, and a very long one is searched whole. Of rows that share an id, only the one
+    with the greatest text stays, and a row without an id loses nothing.
     """
     if min_length < 8:
         raise ValueError("The minimum length must be at least 8 bytes.")
