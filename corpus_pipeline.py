@@ -11,15 +11,19 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.llm import exact, jaccard, language, mixing, packing
-from touchline.llm.corpus import MEMORY_SETTINGS, read_corpus_table, settle
-from touchline.llm.tokens import share_vocabulary
+from touchline.llm.corpus import MEMORY_SETTINGS, read_corpus_table, step_settings
+from touchline.llm.tokens import DEFAULT_RANKS_FILE, share_vocabulary, tokenizer_file
 from touchline.session import build_session
+from touchline.sources.landed import fingerprint
+from touchline.sources.scratch import scratch_scope
+from touchline.sources.store import TableStore
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages of the labelled documents, and drop the texts that are in none or have no letter.
 
     As the first stage, it also bounds the session's buffers, since callers write the stages' results themselves.
+    ``run`` gives the session its own settings back.
     """
     for name, value in MEMORY_SETTINGS.items():
         spark.conf.set(name, value)
@@ -42,8 +46,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of every row, repeated ones too, in a training sequence."""
-    return packing.plan_sequences(docs, share_vocabulary(spark))
+    """The training sequences, which hold every token of every row, repeated ones too."""
+    return packing.pack_sequences(docs, share_vocabulary(spark))
 
 
 STAGES = [
@@ -55,21 +59,34 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``; each one's result is stored as Parquet and read back."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``; each one's result is stored as Parquet and read back.
+
+    The ``store`` keeps each result under its stage's name, together with what it was made from. Another run
+    with the same store redoes only the stages that are unfinished or whose input has changed.
+    """
+    tokenizer_file(None, DEFAULT_RANKS_FILE)
+    store = store or TableStore.scratch(spark)
+    docs, origin = read_corpus_table(spark, sf_dir, "documents"), fingerprint(spark, sf_dir, "documents")
+    with step_settings(spark):
+        for name, stage in STAGES:
+            if not store.has(name) or store.noted(name) != origin:
+                with scratch_scope(spark), store.commit() as commit:
+                    commit.replace(name, stage(spark, docs, sf_dir))
+                    commit.note(name, origin)
+            docs, origin = store.read(name), store.version(name)
     return docs
 
 
 def main() -> None:
-    """Run the pipeline from the command line."""
-    parser = argparse.ArgumentParser(description="Turn documents into a plan of packed training sequences.")
+    """Run the pipeline from the command line, and print the folder of the sequences."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
     parser.add_argument("input", help="the folder that holds documents.parquet")
-    parser.add_argument("output", help="a new folder for the plan")
+    parser.add_argument("output", help="the folder of the stages' results; a stopped run resumes from it")
     arguments = parser.parse_args()
-    run(build_session(), arguments.input).write.parquet(arguments.output)
+    store = TableStore(build_session(), arguments.output)
+    run(store.spark, arguments.input, store)
+    print(store.location(STAGES[-1][0]))
 
 
 if __name__ == "__main__":
