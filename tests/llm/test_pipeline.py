@@ -1,9 +1,11 @@
 from collections import Counter
+from functools import partial
 
 import pytest
 
 import corpus_pipeline
 from tests.llm.support import documents, edited, invented_words
+from touchline.errors import MissingInputError
 from touchline.llm import queries
 from touchline.llm.corpus import settle
 
@@ -24,12 +26,13 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, chance):
         results[name] = docs.collect()
         assert docs.columns == columns or name == "packing"
 
+    pieces = [piece for sequence in results.pop("packing") for piece in sequence.pieces]
     ids = {name: Counter(row.doc_id for row in rows) for name, rows in results.items()}
     assert ids["language_id"] == Counter([*range(40), 5, 43, 44, None])
     assert ids["exact_dedup"] == Counter([*range(1, 40), 43, 44, None])
     assert ids["near_dedup"] == Counter([*range(1, 40), 43, None])
     assert ids["source_mix"].keys() <= ids["near_dedup"].keys() and set(ids["source_mix"].values()) == {1, 2}
-    assert Counter(row.doc_id for row in results["packing"] if row.token_start == 0) == ids["source_mix"]
+    assert Counter(piece.doc_id for piece in pieces if piece.token_start == 0) == ids["source_mix"]
 
 
 @pytest.mark.parametrize("query", [corpus_pipeline.run, queries.secret_findings, queries.repeated_substrings])
@@ -37,7 +40,33 @@ def test_bytes_that_are_not_utf8_stop_nothing(spark, tmp_path, query):
     # This text is corrupted on purpose for the test.
     broken = spark.range(1).selectExpr("id AS doc_id", "string(x'6162FF20E282') AS text", "'x' AS lang", "'' AS source")
     broken.write.parquet(str(tmp_path / "documents.parquet"))
-    assert {row.doc_id for row in query(spark, str(tmp_path)).collect()} == {0}
+    (row,) = query(spark, str(tmp_path)).collect()
+    assert (row.doc_ids if query is corpus_pipeline.run else [row.doc_id]) == [0]
+
+
+def test_a_stopped_run_redoes_only_its_unfinished_stages(spark, store, tmp_path, monkeypatch):
+    started, setting = [], "spark.sql.execution.arrow.maxBytesPerBatch"
+
+    def stand_in(name, spark, docs, folder):
+        started.append(name)
+        if len(started) == 4:
+            raise OSError("simulated stop")
+        return docs
+
+    names, before = [name for name, _ in corpus_pipeline.STAGES], spark.conf.get(setting)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(stand_in, name)) for name in names])
+    documents(spark, {1: "one"}).write.parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(OSError, match="simulated stop"):
+        corpus_pipeline.run(spark, str(tmp_path), store)
+    corpus_pipeline.run(spark, str(tmp_path), store)
+    assert started == names[:4] + names[3:] and spark.conf.get(setting) == before
+    documents(spark, {2: "two"}).write.parquet(str(tmp_path / "documents.parquet"), mode="append")
+    assert corpus_pipeline.run(spark, str(tmp_path), store).count() == 2
+
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    with pytest.raises(MissingInputError):
+        corpus_pipeline.run(spark, str(tmp_path))
+    assert started[6:] == names
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
