@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.support import bag, documents, edited, invented_words, links_and_classes, stated, with_shuffled_ids
 from tests.support.compare import assert_same_rows
-from touchline.llm import jaccard, queries, sql
+from touchline.llm import jaccard, queries, sql, tiles
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -76,3 +76,13 @@ def test_an_empty_table(spark):
 
 def test_the_query_equals_its_sql(spark, data_dir):
     assert_same_rows(queries.near_duplicates(spark, data_dir), stated(data_dir, sql.NEAR_DUPLICATES))
+
+
+def test_pages_on_one_template_are_not_all_compared_and_keep_their_links(spark, chance, small_cells, monkeypatch):
+    template, seats, compare = invented_words(chance, 164), [], tiles._compare
+    pages = [template + invented_words(chance, 40) for _ in range(600)]
+    pages += [edited(chance, pages[0], 1), pages[1][:-3]]
+    texts = dict(enumerate(map(" ".join, pages)))
+    monkeypatch.setattr(tiles, "_compare", lambda places, *rest: seats.append(places.count()) or compare(places, *rest))
+    assert bag(jaccard.near_duplicate_classes(documents(spark, texts))) == bag([row[:3] for row in brute_force(texts)])
+    assert sum(seats) < 5 * len(pages)

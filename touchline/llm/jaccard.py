@@ -8,6 +8,7 @@ places as the sets differ in shingles: their Hamming distance is a lower bound o
    in. By the pigeonhole principle, similar sets agree in a whole block, so equal blocks are joined.
    Each set leaves out its commonest blocks as far as the principle allows, which sheds boilerplate.
 3. Sets that meet are screened by the Hamming distance of bit sketches, and verified on their shingles.
+   A crowd of near copies, or of pages on one template, is settled without comparing all its pairs.
 
 No step can lose a link. Shingles are compared as 64-bit hashes.
 """
@@ -47,8 +48,8 @@ def near_duplicate_classes(
 
     Words are runs between ASCII white space, with A-Z lower-cased. Two documents link when their sets
     of shingles share at least ``percent`` of their union. A text of fewer than ``words`` words is one
-    shingle. A null or blank text, and a row without an id, link with nothing. Rows that share an id
-    are one document, and other columns are ignored.
+    shingle. A null or blank text, and a row without an id, link with nothing. A very long text is
+    compared whole. Of rows that share an id, only the one with the greatest text counts. Other columns are ignored.
 
     With ``count_links``, ``n_links`` gives the number of documents linked directly. All pairs of near
     copies must then be verified, whereas the classes alone skip pairs that are already connected.
@@ -101,7 +102,8 @@ def _links(
     early = None if count_links else tiles.compare_within_large_groups(members, sets, verify)
     if early is None:
         return tiles.compare_in_tiles(members, postings, sets, verify)
-    return early.union(tiles.compare_in_tiles(_regroup(members, early), postings, sets, verify))
+    regrouped = _set_apart(_regroup(members, early), postings, sets, percent)
+    return early.union(tiles.compare_in_tiles(regrouped, postings, sets, verify))
 
 
 def _regroup(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -120,6 +122,35 @@ def _regroup(members: DataFrame, links: DataFrame) -> DataFrame:
     return settle(regrouped.select(members.columns))
 
 
+def _set_apart(members: DataFrame, postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Of the sets that crowd around a block, move those that cannot link to a group in which nothing is compared.
+
+    The shingles that no other of these sets holds are part of every difference. Linked sets differ in at
+    most a fixed share of their joint size, so two sets that each have more than that share to themselves
+    never link. That is so for pages that have nothing in common but their template.
+    """
+    crowds = postings.groupBy(F.col("owner").alias("id")).agg(F.max("holders").alias("holders"))
+    is_crowded = F.col("holders") * F.col("bytes") > tiles.cell_bytes(members.sparkSession)
+    unconnected = members.where(F.col("group") != F.xxhash64("component"))
+    crowded = settle(unconnected.join(crowds, "id").where(is_crowded).select("id", "size"))
+    if not (n_shingles := crowded.agg(F.sum("size")).first()[0]):
+        return members
+    shared = shared_keys(join_few(sets, crowded, "id"), _shingles_of, n_shingles)
+    n_own = F.col("size") - F.zeroifnull("count")
+    verdicts = crowded.join(shared.groupBy(F.col("owner").alias("id")).count(), "id", "left").select(
+        "id", (n_own * (100 + percent) > F.col("size") * (100 - percent)).alias("apart")
+    )
+    judged = members.join(verdicts, "id", "left").fillna(False, ["apart"])
+    group = F.when(F.col("apart"), F.xxhash64(F.lit("apart"))).otherwise(F.col("group"))
+    return settle(judged.withColumn("group", group))
+
+
+def _shingles_of(sets: pa.RecordBatch) -> Iterator[Occurrences]:
+    data, offsets = flat_bytes(sets["shingles"])
+    owners = sets["id"].to_numpy().repeat(np.diff(offsets) // 8)
+    yield Occurrences(data.view(np.uint64), owners, np.zeros_like(owners))
+
+
 def _postings(texts: DataFrame, n_shingles: int, words: int, percent: int) -> DataFrame:
     """The blocks that a set shares with others, without the commonest ones that it can spare."""
 

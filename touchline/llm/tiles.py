@@ -79,10 +79,12 @@ def compare_within_large_groups(members: DataFrame, contents: DataFrame, compare
 
 
 def _groups(members: DataFrame) -> DataFrame:
+    """A group counts as ``connected``, with nothing to compare, also if all its members are marked ``apart``."""
+    all_apart = F.bool_and("apart") if "apart" in members.columns else F.lit(False)
     return members.groupBy("group").agg(
         F.count("*").alias("group_size"),
         F.ceil(F.sum("bytes") / cell_bytes(members.sparkSession)).alias("n_cells"),
-        (F.min("component") == F.max("component")).alias("connected"),
+        ((F.min("component") == F.max("component")) | all_apart).alias("connected"),
     )
 
 
