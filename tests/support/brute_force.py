@@ -5,6 +5,8 @@ from statistics import fmean
 import numpy as np
 
 STATS = ("gf", "ga", "sot_for", "sot_against", "pts")
+VENUES = ("home", "away")
+FEATURES = ("home_elo", "away_elo", "elo_diff", *(f"{venue}_form_{stat}" for venue in VENUES for stat in STATS))
 
 
 def played(matches):
@@ -54,6 +56,22 @@ def features(matches, columns):
     return [row for row in rows if None not in row.values()]
 
 
+def training_rows(matches, *settings):
+    return [state for state in replay(matches, *settings)[0] if None not in map(state.get, FEATURES)]
+
+
+def fixture_inputs(fixture, matches, k_factor=20, home_advantage=60, span=5):
+    """A fixture with its features and its flag, after the whole history."""
+    careers = replay([row for row in matches if row["league"] == fixture["league"]], k_factor, home_advantage)[1]
+    all_games, inputs = [game for games in careers.values() for game in games], dict(fixture, low_confidence=False)
+    for venue in VENUES:
+        games = careers.get((fixture["league"], fixture[f"{venue}_team"]))
+        own = {"elo": games[-1]["elo"], **form(games, span)} if games else {"elo": 1500.0, **form(all_games, 10**9)}
+        inputs |= {f"{venue}_{name}": value for name, value in own.items()}
+        inputs["low_confidence"] |= not games
+    return inputs | {"elo_diff": inputs["home_elo"] - inputs["away_elo"]}
+
+
 def ratings(matches):
     return [
         dict(league=league, team=team, elo=games[-1]["elo"], n_matches=len(games), last_date=games[-1]["day"])
@@ -102,6 +120,13 @@ def logistic(train, test, names, penalty=1.0):
     return probabilities
 
 
+def scored(train, rows):
+    """The rows with the optimum's probabilities, which are None where a feature is."""
+    complete = [row for row in rows if None not in map(row.get, FEATURES)]
+    chances, names = iter(logistic(train, complete, FEATURES).tolist()), ("p_away", "p_draw", "p_home")
+    return [row | dict(zip(names, next(chances) if row in complete else [None] * 3)) for row in rows]
+
+
 def logistic_scores(train, test, names, penalty=1.0):
     probabilities = logistic(train, test, names, penalty)
     labels = np.array(["ADH".index(row["ftr"]) for row in test])

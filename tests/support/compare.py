@@ -41,12 +41,13 @@ def _same(got, wanted, tolerance):
 
 
 def database_over(data_dir):
-    """An in-process DuckDB connection with a view for each input table."""
+    """An in-process DuckDB connection with a view for each input table that is present."""
     connection = duckdb.connect()
     connection.sql("SET TimeZone = 'UTC'")
     for name in INPUT_TABLES:
         path = Path(data_dir) / f"{name}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        if path.exists():
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     return connection
 
 

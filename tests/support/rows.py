@@ -67,6 +67,13 @@ def random_matches(seed, count, teams, days, first_id=0, **values):
     return rows + draw.sample(rows, count // 10)
 
 
+def two_seasons(seed, **values):
+    """Enough of one league's history to train and test on. Each seed has ids of its own."""
+    teams, first_id = ["Ash", "Birch", "Cedar", "Dale"], 200 * seed
+    earlier = random_matches(2 * seed, 60, teams, range(30), first_id, season="2425", **values)
+    return earlier + random_matches(2 * seed + 1, 30, teams, range(40, 60), first_id + 100, **values)
+
+
 def arrow_table(name, rows):
     return pa.Table.from_pylist(list(rows), to_arrow_schema(INPUT_TABLES[name]))
 

@@ -1,5 +1,6 @@
 """The tests' session, and ways to look into plans and to interrupt jobs."""
 
+import uuid
 from contextlib import contextmanager
 from unittest.mock import patch
 
@@ -44,14 +45,26 @@ def physical_plan(rows) -> str:
         return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def rows_scanned(rows, table: str) -> int:
-    """Run a query, and count the rows that it takes from the files of a stored table."""
+def rows_scanned(rows, table: str, metric: str = "numOutputRows") -> int:
+    """Run a query, and count the rows that it takes from the files of a stored table, or another scan metric."""
     with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
         rows.collect()
         leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
     scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
     own = [scan for scan in scans if f"/{table}-" in scan.relation().location().rootPaths().toString()]
-    return sum(scan.metrics().apply("numOutputRows").value() for scan in own)
+    return sum(scan.metrics().apply(metric).value() for scan in own)
+
+
+def jobs_run(spark, action) -> int:
+    """The number of Spark jobs that a function starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
 
 
 @contextmanager

@@ -9,6 +9,14 @@ class MissingInputError(TouchlineError):
     """A table, file or model that the job needs does not exist."""
 
 
+class MissingColumnError(MissingInputError):
+    """An input table exists, but lacks a column."""
+
+
+class SettingsMismatchError(TouchlineError):
+    """A model was fitted on features built under other settings than those it is asked to score."""
+
+
 class DataQualityError(TouchlineError):
     """Data breaks a rule that later steps depend on."""
 

@@ -2,10 +2,10 @@
 
 import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 
 from touchline.sources.store import Commit
 
@@ -24,3 +24,19 @@ def announce(title: str, figures: DataFrame | Mapping[str, Any]) -> Any:
 def report(commit: Commit, title: str, figures: DataFrame | Mapping[str, Any]) -> None:
     """Log a summary and keep it with the outputs it describes, as the store's note ``title``."""
     commit.note(title, announce(title, figures))
+
+
+def replace_observed(
+    commit: Commit, name: str, rows: DataFrame, figures: Sequence[Column]
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Replace a table; return it with aggregate ``figures`` that the write itself gathers, in no job of their own."""
+    observation = Observation()
+    table = commit.replace(name, rows.observe(observation, *figures))
+    return table, observation.get
+
+
+def replace_and_report(commit: Commit, name: str, rows: DataFrame, title: str, figures: Sequence[Column]) -> DataFrame:
+    """Replace a table and return it; the ``figures`` observed on the way are reported as one row."""
+    table, observed = replace_observed(commit, name, rows, figures)
+    commit.note(title, [announce(title, observed)])
+    return table

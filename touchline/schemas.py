@@ -71,6 +71,7 @@ MATCH_COLUMNS = tuple(MATCH_RESULTS.names)
 MATCH_ORDER = ("match_date", "match_id")
 MATCH_IDENTITY = ("match_id", "league", "season", "match_date", "home_team", "away_team")
 TEAM_KEY = ("league", "team")
+SEASON_KEY = ("league", "season")
 PAIRING = ("league", "home_team", "away_team")
 MATCH_PLACE = ("match_id", *PAIRING, "match_date")
 FIXTURE_COLUMNS = tuple(UPCOMING_FIXTURES.names)
@@ -81,3 +82,4 @@ FORM_STATS = ("gf", "ga", "sot_for", "sot_against", "pts")
 FORM_COLUMNS = tuple(f"form_{stat}" for stat in FORM_STATS)
 FORM_FEATURES = tuple(f"{venue}_{name}" for venue in VENUES for name in FORM_COLUMNS)
 MATCH_FEATURES = ("home_elo", "away_elo", "elo_diff", *FORM_FEATURES)
+LEADING_FEATURES = ("home_elo", "away_elo", "home_form_pts", "away_form_pts")
