@@ -1,38 +1,63 @@
 """CSV exports. The odd texts and broken files are made up for the tests."""
 
+import csv
+from functools import partial
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, records
 from tests.support.rows import fixture, frame, match
+from tests.support.spark import many_partitions, settings
 from touchline.errors import MissingInputError
 from touchline.schemas import MATCH_RESULTS, UPCOMING_FIXTURES
 from touchline.sources.exports import export_of, read_export, write_export
 
 
-def test_any_text_survives_a_round_trip_and_a_second_export_replaces_the_first(spark, store):
-    pieces = ["", " ", "a", ",", '"', "'", "\\", "\n", "\r", "\t", "#", "\ufeff", "e\u0301", "null", "\0"]
+@pytest.fixture
+def read(spark):
+    """Read exports in splits of a few kilobytes."""
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        yield partial(read_export, spark)
+
+
+@pytest.mark.parametrize("name", ["Ash", 'Old\n"Quay"\r\n\n2,North'])
+def test_one_large_file_is_read_by_several_tasks(spark, tmp_path, name):
+    rows = [fixture(number, name * (1 + 900 * (number == 700)), f"Team {number}") for number in range(2000)]
+    with open(tmp_path / "fixtures.csv", "w", newline="") as file:
+        csv.writer(file).writerows([UPCOMING_FIXTURES.names, *(row.values() for row in rows)])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5k"}), many_partitions(spark):
+        found = read_export(spark, file.name, UPCOMING_FIXTURES)
+        assert found.select(F.spark_partition_id()).distinct().count() > 4
+        assert_same_rows(found, rows)
+
+
+@pytest.mark.parametrize("line_breaks", ["", "\n\r"])
+def test_any_text_survives_a_round_trip_and_a_second_export_replaces_the_first(spark, store, read, line_breaks):
+    pieces = ["", " ", "a", ",", '"', "'", "\\", *line_breaks, "\t", "#", "\ufeff", "e\u0301", "null", "\0"]
     texts = [None, *("".join(parts) for parts in product(pieces, repeat=3))]
     rows = [match(i, text, texts[-i], season="0001", day=i or None) for i, text in enumerate(texts)]
     for exported in ([match(-1)], rows * 2):
         with store.commit() as commit:
             write_export(commit, "matches", frame(spark, "match_results", exported))
-    assert_same_rows(read_export(spark, store.location(export_of("matches")), MATCH_RESULTS), rows * 2)
+    assert_same_rows(read(store.location(export_of("matches")), MATCH_RESULTS), rows * 2)
 
 
-def test_a_byte_order_mark_and_crlf_are_accepted(spark, tmp_path):
+@pytest.mark.parametrize("name", ["Elm", "E\r\nlm"])
+def test_a_byte_order_mark_and_crlf_are_accepted(read, tmp_path, name):
     path = tmp_path / "fixtures.csv"
-    path.write_bytes("\ufefffixture_id,league,home_team,away_team\r\n1,North,Nott'm Ash,Elm\r\n".encode())
-    assert records(read_export(spark, str(path), UPCOMING_FIXTURES)) == [fixture(1, "Nott'm Ash", "Elm")]
+    path.write_bytes(f"\ufefffixture_id,league,home_team,away_team\r\n1,North,Nott'm Ash,\"{name}\"\r\n".encode())
+    assert records(read(str(path), UPCOMING_FIXTURES)) == [fixture(1, "Nott'm Ash", name)]
 
 
 @pytest.mark.parametrize("header", ["fixture_id,league,away_team,home_team", "fixture_id,league,home_team"])
-def test_a_file_with_another_header_is_rejected(spark, tmp_path, header):
+@pytest.mark.parametrize("name", ["Elm", '"E\nlm"'])
+def test_a_file_with_another_header_is_rejected(read, tmp_path, header, name):
     path = tmp_path / "fixtures.csv"
-    path.write_text(f"{header}\n1,North,Ash,Elm\n")
+    path.write_text(f"{header}\n1,North,Ash,{name}\n")
     with pytest.raises(Exception, match="CSV header"):
-        read_export(spark, str(path), UPCOMING_FIXTURES).collect()
+        read(str(path), UPCOMING_FIXTURES).collect()
 
 
 def test_an_unfinished_export_counts_as_absent(spark, tmp_path):

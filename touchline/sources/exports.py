@@ -6,10 +6,12 @@ An export is a folder of part files, each with the header; sorted rows stay in p
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.errors import MissingInputError
-from touchline.sources import files
+from touchline.functions import csv_text
+from touchline.sources import csv_splits, files
 from touchline.sources.store import Commit
 
 _DIALECT = {
@@ -19,7 +21,6 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Text may hold line breaks, so a part file cannot be split and has to be kept to one task's worth.
 _ROWS_PER_FILE = 1_000_000
 _COMPLETION_MARKER = "_SUCCESS"
 
@@ -42,18 +43,29 @@ def has_export(spark: SparkSession, path: str) -> bool:
     return files.exists(spark, path if path.endswith(".csv") else f"{path}/{_COMPLETION_MARKER}")
 
 
+def export_columns(spark: SparkSession, path: str) -> list[str]:
+    """The names in an export's header."""
+    return spark.read.csv(path, **_DIALECT).columns
+
+
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read an export. Using the rows fails if a file's header or a value contradicts ``schema``."""
+    """Read an export. Using the rows fails if a file's header or a value contradicts ``schema``.
+
+    Large files are read in splits. The lines are shuffled only if some field holds a line break.
+    """
     if not has_export(spark, path):
         raise MissingInputError(f"There is no complete export at {path}.")
     # With the default null token, a quoted empty field would be read as null too.
-    unused_token = uuid.uuid4().hex
-    return spark.read.csv(
-        path,
-        schema,
-        nullValue=unused_token,
-        multiLine=True,
-        enforceSchema=False,
-        mode="FAILFAST",
-        **_DIALECT,
-    )
+    options = {**_DIALECT, "nullValue": uuid.uuid4().hex, "mode": "FAILFAST"}
+    if csv_splits.has_quoted_line_breaks(spark, path):
+        return _parsed(csv_splits.whole_records(spark, path), schema, options)
+    return spark.read.csv(path, schema, enforceSchema=False, **options)
+
+
+def _parsed(records: DataFrame, schema: StructType, options: dict) -> DataFrame:
+    cells = F.transform(csv_text.header_cells(F.col("record"), 1), lambda cell: F.lower(cell))
+    complaint = F.concat(F.lit("A CSV header does not conform to the schema: "), "record")
+    conforms = F.assert_true(cells == F.lit([name.lower() for name in schema.names]), complaint).isNull()
+    rows = records.where(~F.when(F.col("is_header"), conforms).otherwise(False))
+    # Made by a generator, each record is parsed once rather than once for each of its columns.
+    return rows.select(F.inline(F.array(F.from_csv("record", schema.toDDL(), options))))
