@@ -1,41 +1,67 @@
-"""Plain CSV files in folders, presented as the input tables that hold the same downloads.
+"""The input tables in any of their forms: Parquet, headed CSV, or folders of plain downloads.
 
+    <table>.parquet, <table>.csv or an export in <table>/
     season_files/<league>/<season>.csv
     player_files/**/*.csv
     upcoming_fixtures/<league>.csv        headed HomeTeam,AwayTeam
+
+A league or season that no file could be named after is written as ``league=<name>`` or ``season=<name>``
+with percent escapes. A folder whose name ends in ``%`` continues in the next, so names may be of any length.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from touchline.errors import MissingColumnError, MissingInputError
 from touchline.functions import csv_text
+from touchline.operators.cleaning import require_unique
 from touchline.operators.ordered import number_in_slices
-from touchline.schemas import INPUT_TABLES, PAIRING
-from touchline.sources import files, tables
+from touchline.schemas import INPUT_TABLES, PAIRING, SEASON_KEY
+from touchline.sources import exports, files, tables
 
-_CSV_INPUTS = ("season_files", "player_files", "upcoming_fixtures")
+_DOWNLOADED = ("season_files", "player_files", "upcoming_fixtures")
 
 
 def has_input(spark: SparkSession, input_dir: str, name: str) -> bool:
-    """Whether the input is present, as a table or as a folder of CSV files."""
+    """Whether the input is present, in any form."""
     return files.exists(spark, _location(spark, input_dir, name))
 
 
+def download_folder(spark: SparkSession, input_dir: str, name: str) -> str | None:
+    """The input's folder of plain downloads, if that is the form it has."""
+    folder = f"{input_dir}/{name}"
+    is_plain = name in _DOWNLOADED and files.exists(spark, folder) and not exports.has_export(spark, folder)
+    return folder if is_plain else None
+
+
 def read_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """The input ``name``, from its folder of CSV files if there is one, else from its table."""
-    location = _location(spark, input_dir, name)
-    if location == tables.table_path(input_dir, name):
-        return tables.read_table(spark, input_dir, name)
-    parts = F.split("path", "/")
-    csv_files = _listing(spark, location, "*.csv").select(
-        "path",
-        F.element_at(parts, -2).alias("folder"),
-        F.regexp_replace(F.element_at(parts, -1), r"\.csv\z", "").alias("stem"),
-        F.col("modificationTime").alias("fetched_at"),
-        _decoded(F.col("content")).alias("body"),
+    """The input ``name`` with its declared columns. A table may have them in any order, and others besides.
+
+    Plain downloads are numbered in the order of their paths, so their ids hold only for this one reading.
+    """
+    if not (folder := download_folder(spark, input_dir, name)):
+        return _read_table(spark, input_dir, name)
+    csv_files = _listing(spark, folder, "*.csv").select(
+        "path", *_names(F.col("path")), F.col("modificationTime").alias("fetched_at"), _body()
     )
-    present = {"season_files": _season_files, "player_files": _player_files, "upcoming_fixtures": _fixtures}
-    return present[name](csv_files).select(INPUT_TABLES[name].names)
+    present = _fixtures if name == "upcoming_fixtures" else _numbered
+    return present(csv_files).select(INPUT_TABLES[name].names)
+
+
+def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Each season file of a folder, also an empty one: ``league``, ``season``, ``body``, size, checksum and time."""
+    if not files.exists(spark, folder):
+        raise MissingInputError(f"The folder of season files is missing: {folder}")
+    listing = _listing(spark, folder, "*.csv")
+    # A scan passes over empty files, but the listing that Spark has made for it names them.
+    addresses = tables.small_table(spark, [(address,) for address in listing.inputFiles()], "address string")
+    listed = addresses.select(*_names(_unescaped(F.col("address"))))
+    require_unique(listed, SEASON_KEY, folder)
+    filled = listing.select(*_names(F.col("path")), "content", F.col("modificationTime").alias("fetched_at"))
+    empty = listed.join(filled, list(SEASON_KEY), "left_anti").withColumn("content", F.lit(b""))
+    figures = [F.length("content").cast("long").alias("n_bytes"), F.sha2("content", 256).alias("sha256")]
+    return filled.unionByName(empty, allowMissingColumns=True).select(*SEASON_KEY, _body(), *figures, "fetched_at")
 
 
 def fingerprint(spark: SparkSession, input_dir: str, name: str) -> int | None:
@@ -47,8 +73,24 @@ def fingerprint(spark: SparkSession, input_dir: str, name: str) -> int | None:
 
 
 def _location(spark: SparkSession, input_dir: str, name: str) -> str:
-    folder = f"{input_dir}/{name}"
-    return folder if name in _CSV_INPUTS and files.exists(spark, folder) else tables.table_path(input_dir, name)
+    as_csv = (path for path in (f"{input_dir}/{name}.csv", f"{input_dir}/{name}") if exports.has_export(spark, path))
+    as_parquet = tables.table_path(input_dir, name)
+    table = as_parquet if tables.has_table(spark, input_dir, name) else next(as_csv, as_parquet)
+    return download_folder(spark, input_dir, name) or table
+
+
+def _read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    location, schema = _location(spark, input_dir, name), INPUT_TABLES[name]
+    if location == tables.table_path(input_dir, name):
+        rows, present = tables.read_table(spark, input_dir, name), spark.read.parquet(location).columns
+    else:
+        present = exports.export_columns(spark, location)
+        declared = {field.name: field for field in schema}
+        in_order = [declared.get(column.lower(), StructField(column, StringType())) for column in present]
+        rows = exports.read_export(spark, location, StructType(in_order or schema.fields))
+    if missing := [column for column in schema.names if column not in map(str.lower, present)]:
+        raise MissingColumnError(f"The {name} table lacks the columns {', '.join(missing)}: {location}")
+    return rows.select(schema.names)
 
 
 def _listing(spark: SparkSession, location: str, pattern: str) -> DataFrame:
@@ -56,24 +98,33 @@ def _listing(spark: SparkSession, location: str, pattern: str) -> DataFrame:
     return reader.options(recursiveFileLookup=True, pathGlobFilter=pattern).load(location)
 
 
-def _decoded(content: Column) -> Column:
-    text = content.cast("string")
-    return F.when(F.is_valid_utf8(text), text).otherwise(F.decode(content, "ISO-8859-1"))
+def _names(path: Column) -> list[Column]:
+    """A file's folder as ``league``, and its stem as ``season``."""
+    rejoined = F.when(path.contains("/league="), F.replace(path, F.lit("%/"))).otherwise(path)
+    parts, names = F.split(F.regexp_replace(rejoined, r"\.csv\z", ""), "/"), []
+    for index, key in zip((-2, -1), SEASON_KEY):
+        part = F.element_at(parts, index)
+        escaped = F.when(part.startswith(f"{key}="), _unescaped(F.substr(part, F.lit(len(key) + 2))))
+        names.append(F.coalesce(escaped, part).alias(key))
+    return names
+
+
+def _unescaped(text: Column) -> Column:
+    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _season_files(csv_files: DataFrame) -> DataFrame:
-    """Each download of a season has its own id, but only the file's name decides how the ids are ordered."""
-    name_part, time_part = F.hash("folder", "stem").cast("long"), F.shiftrightunsigned(F.xxhash64("fetched_at"), 32)
-    numbered = csv_files.withColumn("file_id", F.shiftleft(name_part, 32) + time_part)
-    return numbered.withColumnsRenamed({"folder": "league", "stem": "season"})
+def _body() -> Column:
+    text = F.col("content").cast("string")
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.decode("content", "ISO-8859-1")).alias("body")
 
 
-def _player_files(csv_files: DataFrame) -> DataFrame:
+def _numbered(csv_files: DataFrame) -> DataFrame:
     """The order of the paths decides which of a player's stints is the first and which the last."""
     return number_in_slices(csv_files, [], ["path"], "file_id")
 
 
 def _fixtures(csv_files: DataFrame) -> DataFrame:
+    csv_files = csv_files.withColumnRenamed("season", "stem")
     header = csv_text.header_cells(F.col("body"), 1)
     positions = F.array(*(csv_text.position_of(header, name) for name in ("HomeTeam", "AwayTeam")))
     pairings = (
