@@ -50,21 +50,34 @@ def dashboard_features(fixtures: DataFrame, state: DataFrame) -> DataFrame:
     return with_state.withColumns(shots).select(*FIXTURE_COLUMNS, *MATCH_FEATURES)
 
 
-def unseen_teams(fixtures: DataFrame, matches: DataFrame) -> DataFrame:
-    """The fixture teams without a clean match in their league, whether promoted or misspelt."""
-    known = materialize(teams(matches.where(is_clean())))
-    leagues = known.select("league").distinct().withColumn("league_has_history", F.lit(True))
+def fixture_teams(fixtures: DataFrame) -> DataFrame:
+    """Each team named in the fixtures, with ``n_fixtures`` and its ``first_fixture_id``."""
     named = F.array_compact(F.array_distinct(F.array("home_team", "away_team")))
     return (
         fixtures.select("fixture_id", "league", F.explode(named).alias("team"))
         .groupBy(*TEAM_KEY)
         .agg(F.count("*").alias("n_fixtures"), F.min("fixture_id").alias("first_fixture_id"))
+    )
+
+
+def unseen_teams(fixtures: DataFrame, matches: DataFrame) -> DataFrame:
+    """The fixture teams without a clean match in their league, whether promoted or misspelt."""
+    known = materialize(teams(matches.where(is_clean())))
+    leagues = known.select("league").distinct().withColumn("league_has_history", F.lit(True))
+    return (
+        fixture_teams(fixtures)
         .join(known, list(TEAM_KEY), "left_anti")
         .join(leagues, "league", "left")
         .fillna(False, ["league_has_history"])
     )
 
 
+def absent_teams(fixtures: DataFrame, matches: DataFrame, season: str = LAST_SEASON) -> DataFrame:
+    """The fixture teams that are in no row of ``season`` in their league, whether usable or not."""
+    present = teams(matches.where(F.col("season") == season))
+    return fixture_teams(fixtures).join(present, list(TEAM_KEY), "left_anti")
+
+
 def past_meetings(fixtures: DataFrame, matches: DataFrame, season: str = LAST_SEASON) -> DataFrame:
     """Every stored match of ``season`` between a fixture's two teams, at either venue."""
 
