@@ -1,6 +1,5 @@
 """Building the stored ``features`` table, and keeping it up to date from the result feed."""
 
-from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,46 +7,67 @@ from pyspark.sql import functions as F
 
 from touchline.concurrency import run_together
 from touchline.functions.results import OUTCOMES, count_outcome
-from touchline.jobs.reporting import report
-from touchline.jobs.settings import FeatureSettings
+from touchline.jobs.reporting import replace_and_report, report
+from touchline.jobs.settings import FeatureSettings, note_settings, settings_of
 from touchline.jobs.versions import VERSIONS, accept_results, store_places
 from touchline.models.evaluation import majority_share
 from touchline.operators import cleaning, elo, features, form
 from touchline.operators.ratings import state_after
 from touchline.operators.rewind import BY_TEAM, BY_YEAR_AND_LEAGUE, Rewind, with_year
 from touchline.operators.sides import team_log
+from touchline.schemas import TEAM_KEY
 from touchline.sources.scratch import materialize
 from touchline.sources.store import Commit, TableStore
 
-_SETTINGS_NOTE = "feature settings"
+LEAGUE_RULES = "league_rules"
 
 
 def build_features(store: TableStore, matches: DataFrame, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
     """Replace ``features`` with the training table of a raw match history, and return it."""
+    state = features.prematch_state(matches, settings.rule, settings.form_span)
     with store.commit() as commit:
-        return _store_features(commit, matches, features.prematch_state(matches, settings.rule, settings.form_span))
+        return _store_features(commit, matches, state, settings.stamp())
 
 
 def build_features_and_state(
-    store: TableStore, matches: DataFrame, settings: FeatureSettings = FeatureSettings()
+    store: TableStore,
+    matches: DataFrame,
+    settings: FeatureSettings = FeatureSettings(),
+    league_rules: DataFrame | None = None,
 ) -> None:
-    """As ``build_features``, also storing from the same replay what scoring fixtures needs."""
-    state = materialize(features.prematch_state(matches, settings.rule, settings.form_span))
+    """As ``build_features``, also storing from the same replay what scoring fixtures needs.
+
+    ``league_rules`` gives some leagues their own ``k_factor`` and ``home_advantage``, and is stored as well.
+    """
     with store.commit() as commit:
+        commit.withdraw(LEAGUE_RULES)
+        if league_rules is not None:
+            league_rules = commit.replace(LEAGUE_RULES, league_rules.select("league", *elo.RULE_COLUMNS))
+            cleaning.require_unique(league_rules, ["league"], LEAGUE_RULES)
+        replayed = features.prematch_state(matches, settings.rule, settings.form_span, league_rules=league_rules)
+        state, stamp = materialize(replayed), settings.stamp(league_rules)
         run_together(
             store.spark,
-            lambda: _store_features(commit, matches, state),
-            lambda: store_team_state(commit, state, settings.form_span),
+            lambda: _store_features(commit, matches, state, stamp),
+            lambda: store_team_state(commit, state, stamp),
         )
 
 
-def store_team_state(commit: Commit, state: DataFrame, span: int = form.FORM_SPAN) -> None:
-    """Replace ``team_state`` and ``league_form`` with those that follow from a ``prematch_state``."""
-    run_together(
-        commit.spark,
-        lambda: commit.replace("team_state", state_after(state, span)),
-        lambda: commit.replace("league_form", form.league_means(state)),
-    )
+def store_team_state(commit: Commit, state: DataFrame, stamp: dict) -> None:
+    """Replace ``team_state`` and ``league_form`` with those after a ``prematch_state`` of the stamped settings."""
+    _store_scoring_state(commit, state_after(state, stamp["form_span"]), state, stamp)
+
+
+def store_refreshed_team_state(commit: Commit) -> None:
+    """Replace ``team_state`` and ``league_form`` with those that ``refresh_features`` has arrived at."""
+    ratings = commit.read("ratings").select(*TEAM_KEY, "elo")
+    teams = form.form_of(commit.read("recent_matches")).join(ratings, list(TEAM_KEY))
+    _store_scoring_state(commit, teams, commit.read("prematch_state"), settings_of(commit, "features"))
+
+
+def is_refreshable(store: TableStore, settings: FeatureSettings) -> bool:
+    """Whether ``refresh_features`` can continue from what is stored, under these settings."""
+    return store.has("prematch_state") and settings_of(store, "features") == settings.stamp()
 
 
 def build_refreshable_features(
@@ -62,7 +82,7 @@ def build_refreshable_features(
         replayed = features.prematch_state(matches, settings.rule, settings.form_span)
         state = commit.replace("prematch_state", with_year(replayed), BY_YEAR_AND_LEAGUE)
         commit.withdraw(VERSIONS)
-        commit.note(_SETTINGS_NOTE, asdict(settings))
+        note_settings(commit, "features", settings.stamp())
         run_together(
             store.spark,
             lambda: commit.replace("features", features.training_rows(state)),
@@ -78,7 +98,7 @@ def refresh_features(store: TableStore, messages: DataFrame) -> DataFrame:
     Only the matches that a change can reach are replayed.
     """
     stored_state = store.read("prematch_state")
-    settings = FeatureSettings(**store.noted(_SETTINGS_NOTE))
+    settings = FeatureSettings(**settings_of(store, "features"))
     span = settings.form_span
     with store.commit() as commit:
         rewind = Rewind(stored_state, *accept_results(commit, messages, "features"), features.FEATURE_INPUTS, span)
@@ -99,23 +119,30 @@ def refresh_features(store: TableStore, messages: DataFrame) -> DataFrame:
     return store.read("features")
 
 
-def _store_features(commit: Commit, matches: DataFrame, state: DataFrame) -> DataFrame:
-    table, _ = run_together(
-        commit.spark,
-        lambda: commit.replace("features", features.training_rows(state)),
-        lambda: report(commit, "cleaning", cleaning.audit(matches, keys=())),
-    )
-    labels = table.agg(
+def _store_features(commit: Commit, matches: DataFrame, state: DataFrame, stamp: dict) -> DataFrame:
+    labels = [
         F.count("*").alias("n_rows"),
         *(count_outcome(code).alias(code) for code in OUTCOMES),
         majority_share().alias("majority_share"),
+    ]
+    table, _ = run_together(
+        commit.spark,
+        lambda: replace_and_report(commit, "features", features.training_rows(state), "labels", labels),
+        lambda: report(commit, "cleaning", cleaning.audit(matches, keys=())),
     )
+    cleaning.require_unique(table, ["match_id"], "features")
+    note_settings(commit, "features", stamp)
+    commit.withdraw("prematch_state")
+    return table
+
+
+def _store_scoring_state(commit: Commit, teams: DataFrame, played: DataFrame, stamp: dict) -> None:
+    note_settings(commit, "team_state", stamp)
     run_together(
         commit.spark,
-        lambda: cleaning.require_unique(table, ["match_id"], "features"),
-        lambda: report(commit, "labels", labels),
+        lambda: commit.replace("team_state", teams),
+        lambda: commit.replace("league_form", form.league_means(played)),
     )
-    return table
 
 
 def _recent_matches(span: int, played: DataFrame) -> DataFrame:

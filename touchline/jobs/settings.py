@@ -1,11 +1,16 @@
-"""The settings that shape ratings, form and the player models."""
+"""The settings that shape ratings, form and the player models, and the record of which were used."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from typing import Any
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchline.models.players import TEST_SEASON, TRAIN_SEASON
-from touchline.operators.elo import STANDARD_RULE, EloRule
+from touchline.operators.elo import RULE_COLUMNS, STANDARD_RULE, EloRule
 from touchline.operators.form import FORM_SPAN
 from touchline.operators.players import MIN_MINUTES
+from touchline.sources.store import Commit, Snapshot, TableStore
 
 
 @dataclass(frozen=True)
@@ -21,6 +26,16 @@ class FeatureSettings:
         """The rating rule as the operators take it."""
         return EloRule(self.k_factor, self.home_advantage)
 
+    def stamp(self, league_rules: DataFrame | None = None) -> dict[str, Any]:
+        """A small record that is equal for equal settings, with a checksum of the leagues that have other rules."""
+        if league_rules is None:
+            return asdict(self)
+        usual = {name: getattr(self, name) for name in RULE_COLUMNS}
+        rule = F.array(*RULE_COLUMNS).cast("array<double>")
+        others = league_rules.fillna(usual).where(rule != F.lit([float(value) for value in usual.values()]))
+        n_leagues, checksum = others.agg(F.count("*"), F.bit_xor(F.xxhash64("league", rule))).first()
+        return asdict(self) | ({"leagues_with_own_rule": n_leagues, "checksum": checksum} if n_leagues else {})
+
 
 @dataclass(frozen=True)
 class PlayerSettings:
@@ -29,3 +44,13 @@ class PlayerSettings:
     min_minutes: int = MIN_MINUTES
     train_season: str = TRAIN_SEASON
     test_season: str = TEST_SEASON
+
+
+def note_settings(commit: Commit, output: str, stamp: dict[str, Any]) -> None:
+    """Record the feature settings behind a table or model, in the commit that stores it."""
+    commit.note(f"{output} settings", stamp)
+
+
+def settings_of(store: TableStore | Snapshot, output: str) -> dict[str, Any]:
+    """The stamp of the feature settings behind a table or model; that of the standard ones if none is noted."""
+    return store.noted(f"{output} settings") or FeatureSettings().stamp()

@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.concurrency import run_together
-from touchline.errors import MissingInputError
+from touchline.errors import MissingInputError, SettingsMismatchError
 from touchline.functions.seasons import RUNNING_SEASON, week_start
+from touchline.jobs.features import build_features_and_state
 from touchline.jobs.reporting import log, report
+from touchline.jobs.settings import FeatureSettings, note_settings, settings_of
 from touchline.models import leagues, outcome, walk_forward
 from touchline.models.forest import OutcomeForest, top_features
 from touchline.models.logistic import LogisticModel
+from touchline.models.shared_fit import fit_logistic
 from touchline.models.splits import SeasonSplit
+from touchline.operators.ratings import best_rules
 from touchline.sources.scratch import materialize
 from touchline.sources.store import Commit, TableStore
 
@@ -44,14 +48,42 @@ def train_outcome_model(store: TableStore) -> outcome.Contest:
     return contest
 
 
+def retrain_with_settings(
+    store: TableStore,
+    matches: DataFrame,
+    settings: FeatureSettings = FeatureSettings(),
+    league_rules: DataFrame | None = None,
+) -> None:
+    """Rebuild features and team state with a rating rule per league, and save a logistic model fitted on them.
+
+    Without ``league_rules``, each league takes the rule that the parameter search finds best.
+    """
+    build_features_and_state(store, matches, settings, best_rules(matches) if league_rules is None else league_rules)
+    with store.commit() as commit:
+        save_model(commit, fit_logistic(SeasonSplit.latest(commit.read("features")).train))
+
+
 def save_model(commit: Commit, model: outcome.OutcomeModel | None) -> None:
-    """Make ``model`` the store's outcome model. None withdraws the older one, which is now stale."""
+    """Make ``model`` the store's outcome model, noted with the settings of the stored ``features``.
+
+    None withdraws the older one, which is now stale.
+    """
     if model is None:
         log.warning("The features span fewer than two seasons, so there is no outcome model.")
         commit.withdraw(OUTCOME_MODEL)
     else:
         model.save(commit.spark, commit.folder(OUTCOME_MODEL))
         commit.note(OUTCOME_MODEL, model.name)
+        note_settings(commit, OUTCOME_MODEL, settings_of(commit, "features"))
+
+
+def scoring_state(store: TableStore) -> DataFrame:
+    """The stored ``team_state``, which is refused if the saved model was fitted under other settings."""
+    state = store.read("team_state")
+    of_model, of_state = settings_of(store, OUTCOME_MODEL), settings_of(store, "team_state")
+    if store.has(OUTCOME_MODEL) and of_model != of_state:
+        raise SettingsMismatchError(f"The model was fitted under {of_model}, but the state has {of_state}; retrain.")
+    return state
 
 
 def load_model(store: TableStore) -> outcome.OutcomeModel:

@@ -23,7 +23,7 @@ from touchline.functions.results import home_score
 from touchline.operators.cleaning import clean
 from touchline.operators.periods import POOL_KEY, independent_steps
 from touchline.operators.sides import HomeAndAway, both_sides
-from touchline.operators.skew import by_group_size
+from touchline.operators.skew import by_group_size, splittable
 from touchline.schemas import MATCH_ORDER, PAIRING, TEAM_KEY, fields
 from touchline.sources.scratch import scratch_folder
 
@@ -31,6 +31,8 @@ BASE_RATING = 1500.0
 REPLAY_COLUMNS = ("match_id", *PAIRING, "match_date", "ftr")
 # How many matches each side has played, counting this one; it orders a team's matches cheaply.
 MATCHES_PLAYED = ("home_played", "away_played")
+# Matches that have these columns are rated by their league's own rule instead of the first one given.
+RULE_COLUMNS = ("k_factor", "home_advantage")
 _TENFOLD_ODDS_GAP = 400.0
 
 
@@ -76,6 +78,14 @@ def rated_matches(
     )
 
 
+def with_league_rules(matches: DataFrame, league_rules: DataFrame | None, otherwise: EloRule) -> DataFrame:
+    """Give each row the ``k_factor`` and ``home_advantage`` listed for its league, or else those of ``otherwise``."""
+    if league_rules is None:
+        return matches
+    listed = matches.join(splittable(league_rules.select("league", *RULE_COLUMNS)), "league", "left")
+    return listed.fillna({name: getattr(otherwise, name) for name in RULE_COLUMNS})
+
+
 def closing_ratings(
     rated: DataFrame, rules: Sequence[EloRule] = (STANDARD_RULE,), opening: DataFrame | None = None
 ) -> DataFrame:
@@ -143,10 +153,11 @@ def _replay(rows: DataFrame, group: Sequence[str], rules: Sequence[EloRule], clo
     matches = rows.drop("record", "pool")
     schema, carried = _rated_schema(matches, rules), matches.columns
     newcomer = [0.0] + [BASE_RATING] * len(rules)
-    settings = [(slot, rule.k_factor, rule.home_advantage) for slot, rule in enumerate(rules, start=1)]
+    given = [(slot, rule.k_factor, rule.home_advantage) for slot, rule in enumerate(rules, start=1)]
+    own_rule = [name for name in RULE_COLUMNS if name in carried]
 
     def replay_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_league, records, closing, rated = None, {}, [], None
+        current_league, records, closing, rated, settings = None, {}, [], None, None
 
         def leave_league() -> None:
             if close:
@@ -160,10 +171,11 @@ def _replay(rows: DataFrame, group: Sequence[str], rules: Sequence[EloRule], clo
             for row, (league, home_team, away_team, score) in enumerate(played):
                 if league != current_league:
                     leave_league()
-                    current_league = league
+                    current_league, settings = league, None if own_rule else given
                 if away_team is None:
                     records[home_team] = max(records.get(home_team, []), batch["record"][row].as_py())
                     continue
+                settings = settings or [(1, *(batch[name][row].as_py() for name in own_rule)), *given[1:]]
                 home = records.get(home_team) or records.setdefault(home_team, newcomer.copy())
                 away = records.get(away_team) or records.setdefault(away_team, newcomer.copy())
                 home[0] += 1
@@ -176,7 +188,7 @@ def _replay(rows: DataFrame, group: Sequence[str], rules: Sequence[EloRule], clo
                     home[slot] += change
                     away[slot] -= change
             batch = batch.filter(batch["away_team"].is_valid())
-            added = np.array(values).reshape(-1, 2 + 3 * len(settings)).T
+            added = np.array(values).reshape(-1, 2 + 3 * len(given)).T
             columns = [*batch.select(carried).columns, *added[:2].astype(np.int64), *added[2:], batch["record"]]
             yield (rated := pa.record_batch(columns, schema.names))
             if closing:

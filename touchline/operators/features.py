@@ -22,17 +22,20 @@ def prematch_state(
     span: int = form.FORM_SPAN,
     opening: DataFrame | None = None,
     recent: DataFrame | None = None,
+    league_rules: DataFrame | None = None,
 ) -> DataFrame:
     """Every clean match with both teams' ratings and form before it, complete or not.
 
     To continue an earlier history, pass the ``opening`` ratings and the ``recent`` team log rows
     that it left. A league that fits one task is cleaned, given form and rated after a single shuffle.
+    The leagues listed in ``league_rules`` are rated by their own ``k_factor`` and ``home_advantage``.
     """
+    ruled = partial(elo.with_league_rules, league_rules=league_rules, otherwise=rule)
     return by_group_size(
         matches,
         ["league"],
-        ordinary=lambda rows: elo.replay_by_league(_form_within_league(rows, span, recent), [rule], opening),
-        oversized=lambda rows: elo.replay_by_period(_form_by_team(rows, span, recent), [rule], opening),
+        ordinary=lambda rows: elo.replay_by_league(ruled(_form_within_league(rows, span, recent)), [rule], opening),
+        oversized=lambda rows: elo.replay_by_period(ruled(_form_by_team(rows, span, recent)), [rule], opening),
     )
 
 

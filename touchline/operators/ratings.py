@@ -12,7 +12,7 @@ from touchline.functions.seasons import LAST_SEASON
 from touchline.operators import form
 from touchline.operators.cleaning import clean
 from touchline.operators.components import linked_teams
-from touchline.operators.elo import MATCHES_PLAYED, STANDARD_RULE, EloRule, closing_ratings, rated_matches
+from touchline.operators.elo import MATCHES_PLAYED, RULE_COLUMNS, STANDARD_RULE, EloRule, closing_ratings, rated_matches
 from touchline.operators.ordered import number_rows
 from touchline.operators.sides import both_sides, form_stats
 from touchline.schemas import MATCH_ORDER, PAIRING, TEAM_KEY
@@ -165,6 +165,11 @@ def parameter_search(
     )
 
 
+def best_rules(matches: DataFrame) -> DataFrame:
+    """The ``k_factor`` and ``home_advantage`` that the parameter search marks best for each ``league``."""
+    return parameter_search(matches).where("is_best").select("league", *RULE_COLUMNS)
+
+
 def rating_pools(matches: DataFrame) -> DataFrame:
     """Each team's pool of linked teams, the only teams its rating can be compared with."""
     members = linked_teams(clean(matches, ["match_id", *PAIRING]), ["league"])

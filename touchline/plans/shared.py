@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.concurrency import run_together
 from touchline.jobs import training
 from touchline.jobs.features import build_features_and_state, store_team_state
+from touchline.jobs.settings import FeatureSettings
 from touchline.models.shared_fit import fit_logistic
 from touchline.models.splits import SeasonSplit
 from touchline.operators.features import match_features, prematch_state, training_rows
@@ -41,7 +42,7 @@ def store_with_logistic_model(spark: SparkSession, data_dir: str) -> TableStore:
         run_together(
             spark,
             lambda: training.save_model(commit, fit_logistic(SeasonSplit.latest(training_rows(state)).train)),
-            lambda: store_team_state(commit, state),
+            lambda: store_team_state(commit, state, FeatureSettings().stamp()),
         )
     return store
 
