@@ -70,6 +70,13 @@ def season_features(stints: DataFrame, min_minutes: int = MIN_MINUTES) -> DataFr
     )
 
 
+def expected_goal_rates(stints: DataFrame) -> DataFrame:
+    """Each player season's ``xg_p90`` over its stints with both ``expected_xg`` and minutes; null for 0 minutes."""
+    measured = stints.dropna(subset=["player", "expected_xg", "playing_time_min"])
+    rate = F.try_divide(90 * F.sum("expected_xg"), F.sum("playing_time_min"))
+    return measured.groupBy("season", "player").agg(rate.alias("xg_p90"))
+
+
 def season_pairs(features: DataFrame) -> DataFrame:
     """Each player season with ``next_ga_p90``, the rate of the very next one. Gaps give no pair."""
     career = F.map_from_entries(F.collect_list(F.struct("season", "ga_p90")).over(Window.partitionBy("player")))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.seasons import LAST_SEASON
-from touchline.jobs import dashboard
+from touchline.jobs import dashboard, studies
 from touchline.models import baselines
 from touchline.models import players as models
 from touchline.operators import players, profiles
@@ -96,5 +96,10 @@ def player_next_season_forecast(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def expected_goals_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge projections for the held-out players, with and without the expected goals that some exports carry."""
+    return studies.study_expected_goals(TableStore.scratch(spark), read_table(spark, data_dir, "player_files"))
+
+
 def _pair_split(spark: SparkSession, data_dir: str) -> models.PairSplit:
     return models.PairSplit.of(player_season_features(spark, data_dir))
