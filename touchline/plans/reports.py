@@ -113,3 +113,10 @@ def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     with store.commit() as commit:
         schemas = run_together(spark, *(partial(export, commit, name) for name in exports))
     return catalog.build_catalog(store, dict(zip(exports, schemas)), scratch_database())
+
+
+def migrate_player_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each column when the SQL table of player stints is replaced with the player exports."""
+    store, database = TableStore.scratch(spark), scratch_database()
+    catalog.replace_tables(store, {"players": read_table(spark, data_dir, "player_stints")}, database)
+    return catalog.migrate_players(store, read_table(spark, data_dir, "player_files"), database)
