@@ -3,10 +3,21 @@ from collections import Counter
 from dataclasses import replace
 
 import pytest
+from pyarrow import csv as arrow_csv
 
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, stated
-from tests.support.rows import fixture, land, random_matches, season_file, stint, stored_rows
+from tests.support.rows import (
+    arrow_table,
+    fixture,
+    frame,
+    land,
+    random_matches,
+    season_file,
+    stint,
+    stored_rows,
+    two_seasons,
+)
 from touchline import cli
 from touchline.jobs import dashboard, stages
 from touchline.jobs.reports import ReportSettings
@@ -92,7 +103,7 @@ def test_a_run_from_tables_obeys_its_settings_and_reruns_when_they_change(spark,
     assert stages_run(caplog) == ["load-catalog", "report"]
     assert store.read("all_time_table").count() == 4
 
-    spark.sql(f"DROP TABLE {run.database}.predictions")
+    spark.sql(f"DROP VIEW {run.database}.predictions")
     stages.run_all(run)
     assert stages_run(caplog) == []
     assert spark.table(f"{run.database}.predictions").count() == 1
@@ -112,6 +123,38 @@ def test_a_run_without_a_second_season_has_no_predictions(spark, tmp_path):
     assert [row["n_rows"] for row in counts.collect()] == [2, 0, 1, 2, 0, 0]
 
 
+def test_either_table_runs_alone_from_csv_and_a_later_run_scores_without_refitting(spark, store, tmp_path):
+    def run_on(folder, **tables):
+        (tmp_path / folder).mkdir()
+        for name, rows in tables.items():
+            arrow_csv.write_csv(arrow_table(name, rows).select(sorted(rows[0])), tmp_path / folder / f"{name}.csv")
+        run = stages.Run(str(tmp_path / folder), store, database, from_tables=True)
+        return dict(stages.run_all(run, stages.ALL_OUTPUTS).collect())
+
+    database, matches = scratch_database(), two_seasons(1)
+    expected = dict.fromkeys(stages.ALL_OUTPUTS, 0) | {"players": 1, "top_goalscorers": 1}
+    assert run_on("players", player_stints=[stint(1, "Al", playing_time_90s=10.0)]) == expected and len(expected) == 12
+    assert "match_results" in store.noted("skipped stages")["collect-matches"]
+
+    expected |= {"matches": len(matches), "features": len(brute_force.training_rows(matches))}
+    expected |= {"team_ratings": 4, "home_advantage_by_season": 2, "ratings_vs_points": 4, "best_home_attacks": 4}
+    assert run_on("matches", match_results=matches) == expected
+    model = store.version("outcome_model")
+    expected |= {"fixture_probabilities": 1, "predictions": 1}
+    assert run_on("fixtures", upcoming_fixtures=[fixture(1, "Ash", "Birch")]) == expected
+    assert store.version("outcome_model") == model
+
+
+def test_a_missing_column_and_an_empty_input_folder_are_named(spark, store, tmp_path, capsys):
+    places = ["--input", str(tmp_path), "--output", store.root, "--database", scratch_database()]
+    command = ["run", "--from-tables", *places]
+    assert cli.main(command) == 1
+    assert "match_results table is missing" in capsys.readouterr().err
+    frame(spark, "match_results", two_seasons(1)).drop("hst").write.parquet(str(tmp_path / "match_results.parquet"))
+    assert cli.main(command) == 1
+    assert "lacks the columns hst" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize(
     ("stage", "missing"),
     [
