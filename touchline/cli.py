@@ -9,12 +9,17 @@ from dataclasses import fields
 from pyspark.sql import SparkSession
 
 from touchline.errors import TouchlineError
-from touchline.jobs import stages
-from touchline.jobs.catalog import open_catalog
+from touchline.jobs import matchweek, stages, team_history
+from touchline.jobs.catalog import migrate_players, open_catalog
+from touchline.jobs.history import collected_history
+from touchline.jobs.predictions import project_season
 from touchline.jobs.reporting import log
 from touchline.jobs.reports import ReportSettings
 from touchline.jobs.settings import FeatureSettings, PlayerSettings
+from touchline.operators.name_matching import suggest_names
+from touchline.schemas import VENUES
 from touchline.session import build_session
+from touchline.sources import landed
 from touchline.sources.exports import export_of
 from touchline.sources.store import TableStore
 from touchline.streaming.launch import STREAM_JOBS, launch
@@ -42,18 +47,37 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="touchline", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    run = commands.add_parser("run", parents=[shared], help="run all unfinished stages, or one")
-    run.add_argument("--input", required=True, help="folder of downloads and fixtures")
-    run.add_argument("--database", default=stages.DEFAULT_DATABASE, help="database of the SQL tables")
+    reading = argparse.ArgumentParser(add_help=False, parents=[shared])
+    reading.add_argument("--input", required=True, help="folder of input tables, downloads and fixtures")
+    loading = argparse.ArgumentParser(add_help=False, parents=[reading])
+    loading.add_argument("--database", default=stages.DEFAULT_DATABASE, help="database of the SQL tables")
+
+    run = commands.add_parser("run", parents=[loading], help="run all unfinished stages, or one")
     run.add_argument("--stage", choices=stages.STAGES, help="run only this stage, even if finished")
     run.add_argument("--from-tables", action="store_true", help="start from match_results and player_stints")
-    for title, kind in _SETTINGS.items():
-        group = run.add_argument_group(title.replace("_", " "), kind.__doc__)
-        for setting in fields(kind):
-            flag, default = f"--{setting.name.replace('_', '-')}", setting.default
-            group.add_argument(flag, type=setting.type, default=default, help=f"default: {default}")
+    run.add_argument("--tune-ratings", action="store_true", help="rate each league by the rule that predicts it best")
+    _add_settings(run, *_SETTINGS)
     run.set_defaults(action=_run)
 
+    update = commands.add_parser("update", parents=[loading], help="take in the feed, retrain and predict")
+    _add_settings(update, "feature_settings")
+    update.set_defaults(action=_update)
+
+    migrate = commands.add_parser("migrate-players", parents=[loading], help="load player exports as the SQL table")
+    migrate.set_defaults(action=_migrate_players)
+
+    outlook = commands.add_parser("outlook", parents=[reading], help="project final tables with the saved model")
+    outlook.set_defaults(action=_outlook)
+
+    names = commands.add_parser("check-names", parents=[reading], help="suggest spellings for unseen fixture teams")
+    names.set_defaults(action=_check_names)
+
+    team = commands.add_parser("team", parents=[shared], help="print all stored matches of one team")
+    team.add_argument("league")
+    team.add_argument("team")
+    team.add_argument("--venue", choices=VENUES)
+    team.set_defaults(action=_team)
+
     stream = commands.add_parser("stream", parents=[shared], help="keep a table current as input arrives")
     stream.add_argument("table", choices=STREAM_JOBS)
     stream.add_argument("--input", required=True, help="folder of Parquet input tables")
@@ -72,20 +96,57 @@ def _parser() -> argparse.ArgumentParser:
     locate.add_argument("table")
     locate.set_defaults(action=_locate)
 
-    for command in (sql, show):
+    for command in (update, migrate, outlook, names, team, sql, show):
         command.add_argument("--rows", type=int, default=50, help="how many rows to print (50)")
     return parser
 
 
+def _add_settings(command: argparse.ArgumentParser, *titles: str) -> None:
+    for title in titles:
+        group = command.add_argument_group(title.replace("_", " "), _SETTINGS[title].__doc__)
+        for setting in fields(_SETTINGS[title]):
+            flag, default = f"--{setting.name.replace('_', '-')}", setting.default
+            group.add_argument(flag, type=setting.type, default=default, help=f"default: {default}")
+
+
+def _settings(kind: type, options: argparse.Namespace) -> object:
+    return kind(*(getattr(options, setting.name) for setting in fields(kind)))
+
+
 def _run(store: TableStore, options: argparse.Namespace) -> None:
-    settings = {
-        name: kind(*(getattr(options, setting.name) for setting in fields(kind))) for name, kind in _SETTINGS.items()
-    }
-    run = stages.Run(options.input, store, options.database, from_tables=options.from_tables, **settings)
+    choices = {name: _settings(kind, options) for name, kind in _SETTINGS.items()}
+    choices |= {"from_tables": options.from_tables, "tune_ratings": options.tune_ratings}
+    run = stages.Run(options.input, store, options.database, **choices)
     if options.stage:
         stages.run_stage(run, options.stage)
     else:
-        stages.run_all(run).show()
+        stages.run_all(run, stages.ALL_OUTPUTS).show(truncate=False)
+
+
+def _update(store: TableStore, options: argparse.Namespace) -> None:
+    run = stages.Run(options.input, store, options.database, feature_settings=_settings(FeatureSettings, options))
+    matchweek.run_update(run).show(options.rows, truncate=False)
+
+
+def _migrate_players(store: TableStore, options: argparse.Namespace) -> None:
+    exports = landed.read_input(store.spark, options.input, "player_files")
+    migrate_players(store, exports, options.database).show(options.rows, truncate=False)
+
+
+def _outlook(store: TableStore, options: argparse.Namespace) -> None:
+    table = project_season(store, landed.read_input(store.spark, options.input, "upcoming_fixtures"))
+    table.orderBy("league", table["expected_points"].desc()).show(options.rows, truncate=False)
+
+
+def _check_names(store: TableStore, options: argparse.Namespace) -> None:
+    fixtures = landed.read_input(store.spark, options.input, "upcoming_fixtures")
+    suggest_names(fixtures, collected_history(store)).orderBy("league", "team").show(options.rows, truncate=False)
+
+
+def _team(store: TableStore, options: argparse.Namespace) -> None:
+    team_history.keep_current(store)
+    found = team_history.team_history(store, options.league, options.team, options.venue)
+    found.orderBy("match_date", "match_id").show(options.rows, truncate=False)
 
 
 def _stream(store: TableStore, options: argparse.Namespace) -> None:

@@ -4,22 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.results import PROBABILITIES
-from touchline.jobs import dashboard, predictions, training
+from touchline.jobs import collect, dashboard, matchweek, predictions, stages, studies, training
+from touchline.jobs.features import LEAGUE_RULES, build_features
+from touchline.jobs.settings import FeatureSettings
 from touchline.models import baselines, outcome, walk_forward
 from touchline.models.forest import fit_forest, top_features
 from touchline.models.shared_fit import fit_logistic
-from touchline.operators import features, feed, fixtures
+from touchline.operators import elo, features, feed, fixtures
 from touchline.plans.shared import (
     latest_season_split,
+    scratch_database,
     store_with_better_model,
     store_with_features,
     store_with_logistic_model,
     training_table,
 )
+from touchline.schemas import LEADING_FEATURES
 from touchline.sources.scratch import materialize
+from touchline.sources.season_files import with_match_ids
 from touchline.sources.store import TableStore
 from touchline.sources.tables import has_table, read_table
 
+TUNED_FORM_SPAN = 8
 _HELD_OUT_COLUMNS = ("match_id", "league", "ftr", *PROBABILITIES, "predicted")
 
 
@@ -122,6 +128,35 @@ def fixture_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcome.judge_fixtures(fixtures.with_results(predicted, played))
 
 
+def season_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's expected points from the upcoming fixtures, and its chances of ending first or in the top five."""
+    upcoming = read_table(spark, data_dir, "upcoming_fixtures")
+    return predictions.project_season(store_with_logistic_model(spark, data_dir), upcoming)
+
+
+def retrain_with_tuned_settings(spark: SparkSession, data_dir: str, form_span: int = TUNED_FORM_SPAN) -> DataFrame:
+    """The fixtures' probabilities after rebuilding and retraining with each league's best rule and a longer form."""
+    store, settings = TableStore.scratch(spark), FeatureSettings(form_span=form_span)
+    training.retrain_with_settings(store, read_table(spark, data_dir, "match_results"), settings)
+    predicted = predictions.explained_predictions(store, read_table(spark, data_dir, "upcoming_fixtures"))
+    return elo.with_league_rules(predicted, store.read(LEAGUE_RULES), settings.rule).select(
+        "fixture_id", "league", *elo.RULE_COLUMNS, *LEADING_FEATURES, *PROBABILITIES, "low_confidence"
+    )
+
+
+def bookmaker_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logistic model against the odds in the season files, per league, on the same held-out matches."""
+    store, files = TableStore.scratch(spark), read_table(spark, data_dir, "season_files")
+    build_features(store, materialize(with_match_ids(collect.refresh_seasons(store, files))))
+    return studies.benchmark_against_odds(store, files)
+
+
+def run_matchweek_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predictions of the fixtures still open, after the feed is taken in and the model retrained on everything."""
+    run = stages.Run(data_dir, TableStore.scratch(spark), scratch_database())
+    return matchweek.run_update(run).drop("pick")
+
+
 def _training_rows_without_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     matches = read_table(spark, data_dir, "match_results")
     return features.prematch_form(matches).where(features.is_complete())
