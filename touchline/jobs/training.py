@@ -77,12 +77,16 @@ def save_model(commit: Commit, model: outcome.OutcomeModel | None) -> None:
         note_settings(commit, OUTCOME_MODEL, settings_of(commit, "features"))
 
 
+def require_same_settings(store: TableStore, stamp: dict) -> None:
+    """Fail if there is a saved model, and it was fitted on features of other settings than the stamped ones."""
+    if store.has(OUTCOME_MODEL) and (fitted := settings_of(store, OUTCOME_MODEL)) != stamp:
+        raise SettingsMismatchError(f"The model was fitted under {fitted}, but its input has {stamp}; retrain it.")
+
+
 def scoring_state(store: TableStore) -> DataFrame:
     """The stored ``team_state``, which is refused if the saved model was fitted under other settings."""
     state = store.read("team_state")
-    of_model, of_state = settings_of(store, OUTCOME_MODEL), settings_of(store, "team_state")
-    if store.has(OUTCOME_MODEL) and of_model != of_state:
-        raise SettingsMismatchError(f"The model was fitted under {of_model}, but the state has {of_state}; retrain.")
+    require_same_settings(store, settings_of(store, "team_state"))
     return state
 
 

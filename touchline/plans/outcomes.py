@@ -157,6 +157,12 @@ def run_matchweek_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return matchweek.run_update(run).drop("pick")
 
 
+def point_in_time_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prediction that each match of the running season could have had, from what was reported by its day."""
+    history, messages = (read_table(spark, data_dir, name) for name in ("match_results", "result_feed"))
+    return predictions.reconstruct_predictions(store_with_logistic_model(spark, data_dir), history, messages)
+
+
 def _training_rows_without_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     matches = read_table(spark, data_dir, "match_results")
     return features.prematch_form(matches).where(features.is_complete())
