@@ -50,7 +50,8 @@ def test_a_subsumed_phrase_and_the_weakest_cut_by_hand(spark):
 
 
 @pytest.mark.parametrize("max_words, percent, per_segment", [(5, 100, 1 << 16), (3, 60, 2)])
-def test_random_texts_equal_brute_force(spark, chance, max_words, percent, per_segment):
+def test_random_texts_equal_brute_force(spark, chance, monkeypatch, max_words, percent, per_segment):
+    monkeypatch.setattr(stripes, "BUCKETS_PER_HOP", 16)
     rows = random_rows(chance)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         found = collocations.mine_collocations(documents(spark, rows, COLUMNS), max_words, 3, percent, per_segment)

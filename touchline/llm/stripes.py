@@ -7,20 +7,24 @@ two things about a phrase, and errs only upwards, which costs work but never cha
 * Whether it may be frequent. Only such prefixes get a stripe. A next word is listed only if the phrase
   without its first word may be frequent too; other words, and the end of a piece, count as the empty word.
 * How frequent. The stripe of a common prefix is cut into segments by the next word, so none grows large.
+
+Most stripes are tiny, and a Spark row would cost more than the stripe. So they travel in compressed blocks,
+one per bucket of prefixes. With more buckets than a task can fill blocks for, they take several hops.
 """
 
-from collections.abc import Iterator
-from functools import partial, reduce
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import ranges, run_starts, scramble
+from touchline.llm.arrays import offsets_of, piece_numbers, ranges, run_starts, scramble
 from touchline.llm.batches import binary_pieces, flat_bytes, gathered, portions, split_words
 from touchline.llm.corpus import settle, shuffle_partitions
 
@@ -28,13 +32,15 @@ OCCURRENCES_PER_SEGMENT = 1 << 16
 # The sketch has a byte per slot.
 MAX_SKETCH_SLOTS = 1 << 24
 _SLOTS_PER_PHRASE, _SLOT_SHIFTS = 16, (0, 20, 40)
-_PORTION_BYTES = 6 << 20
+BUCKETS_PER_HOP = 4096
+_SEGMENTS_PER_BUCKET = 16
+_PORTION_BYTES, _MERGE_BYTES = 6 << 20, 32 << 20
 _PIECE_ENDS = b".,;:!?\n\v\f\r"
 _FOLDED = bytes.maketrans(_PIECE_ENDS, b"\n" * len(_PIECE_ENDS)).lower()
 # Segments are numbered from a power of two, which is their number. A stripe that is not cut is segment 1.
 _WHOLE = 1
-_IDENTITY = ["key", "segment", "lang", "prefix"]
-_PARTIAL = "key long, segment long, lang string, prefix string, following map<string, long>"
+_IDENTITY = ["lang", "prefix", "segment"]
+_BLOCK = "bucket int, n_stripes long, n_entries long, size long, content binary"
 _MERGED = "lang string, prefix string, total long, extensions map<string, long>, extension_keys array<long>"
 
 
@@ -46,25 +52,57 @@ def count_stripes(
     A row is one segment of the stripe of a ``lang`` and ``prefix``. The segments' ``total`` adds up to the
     prefix's occurrences, and ``extensions`` maps each word that follows at least ``min_count`` times to its count.
     """
-    spark = texts.sparkSession
-    partitions = shuffle_partitions(spark)
-    # Every word follows the empty prefix, whose stripe therefore gets several segments for each task.
-    sketch, levels = np.uint8([(8 * partitions).bit_length()]), []
+    # Every word follows the empty prefix, and takes at least two bytes with the gap after it.
+    occurrences = (texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // 2
+    n_segments = max(occurrences // per_segment, 8 * shuffle_partitions(texts.sparkSession))
+    sketch, levels = np.uint8([n_segments.bit_length()]), []
     for n_words in range(max_words):
-        shared = spark.sparkContext.broadcast(sketch)
-        built = texts.mapInArrow(partial(_build, n_words=n_words, sketch=shared), _PARTIAL)
-        arranged = built.repartition(partitions, "key", "segment").sortWithinPartitions(*_IDENTITY)
-        levels.append(settle(arranged.mapInArrow(partial(_merge, min_count=min_count), _MERGED)))
-        shared.unpersist()
-        if n_words + 1 == max_words or not (sketch := _sketch(levels[-1], per_segment)).any():
+        n_buckets = occurrences // (per_segment * _SEGMENTS_PER_BUCKET)
+        levels.append(_count_level(texts, n_words, sketch, n_buckets, min_count))
+        extensions = levels[-1].select(F.inline(F.arrays_zip("extension_keys", F.map_values("extensions"))))
+        extensions = extensions.toDF("key", "n")
+        n_phrases, occurrences = extensions.agg(F.count("*"), F.sum("n")).first()
+        if n_words + 1 == max_words or not n_phrases:
             break
+        sketch = _sketch(extensions, n_phrases, per_segment)
     return reduce(DataFrame.union, levels).drop("extension_keys")
 
 
-def _sketch(stripes: DataFrame, per_segment: int) -> np.ndarray:
+def _count_level(texts: DataFrame, n_words: int, sketch: np.ndarray, n_buckets: int, min_count: int) -> DataFrame:
+    partitions, shared = shuffle_partitions(texts.sparkSession), texts.sparkSession.sparkContext.broadcast(sketch)
+    n_buckets, strides = max(n_buckets, partitions), [1]
+    while strides[0] * BUCKETS_PER_HOP < n_buckets:
+        strides.insert(0, strides[0] * BUCKETS_PER_HOP)
+
+    def first_hop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _deal(_build(batches, n_words, shared), n_buckets, strides[0], TaskContext.get().partitionId())
+
+    def further_hop(blocks: GroupedData, stride: int) -> DataFrame:
+        def pass_on(bucket: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from _deal(_unpack(batches), n_buckets, stride, bucket[0].as_py())
+
+        return blocks.applyInArrow(pass_on, _BLOCK)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merged = []
+        for arrived in gathered(_unpack(batches), _MERGE_BYTES):
+            merged = [_add_up(pa.concat_batches([*merged, arrived]))]
+        yield _frequent(merged[0], n_words, min_count)
+
+    def by_bucket(blocks: DataFrame) -> GroupedData:
+        return blocks.repartitionById(partitions, "bucket").groupBy("bucket")
+
+    blocks = texts.mapInArrow(first_hop, _BLOCK)
+    for stride in strides[1:]:
+        blocks = further_hop(by_bucket(blocks), stride)
+    level = settle(by_bucket(blocks).applyInArrow(merge, _MERGED))
+    shared.unpersist()
+    return level
+
+
+def _sketch(extensions: DataFrame, n_phrases: int, per_segment: int) -> np.ndarray:
     """Each extension raises a few slots to its grade: 1 more than the doublings of its own stripe's segments."""
-    extensions = stripes.select(F.inline(F.arrays_zip("extension_keys", F.map_values("extensions")))).toDF("key", "n")
-    n_slots = min(1 << (_SLOTS_PER_PHRASE * extensions.count()).bit_length(), MAX_SKETCH_SLOTS)
+    n_slots = min(1 << (_SLOTS_PER_PHRASE * n_phrases).bit_length(), MAX_SKETCH_SLOTS)
     slots = [F.shiftrightunsigned("key", shift).bitwiseAND(n_slots - 1).cast("int") for shift in _SLOT_SHIFTS]
     grade = (F.greatest(F.ceil(F.log2(F.max("n") / per_segment)), F.lit(0)) + 1).cast("byte").alias("grade")
     raised = extensions.select(F.explode(F.array(*slots)).alias("slot"), "n").groupBy("slot").agg(grade).toArrow()
@@ -124,24 +162,16 @@ def _stripes_of(texts: pa.Array, lang: pa.Scalar, n_words: int, sketch: np.ndarr
     example[stripes] = np.arange(len(at))
 
     spelled = [vocabulary.take(codes[at[example] + step]) for step in range(n_words)] or [pa.repeat("", len(starts))]
-    next_words = vocabulary.take(entries % len(vocabulary))
-    counters = pa.MapArray.from_arrays(np.append(starts, len(entries)), next_words, counts)
-    identity = [keys[at[example]].view(np.int64), segments[example], pa.repeat(lang, len(starts))]
-    return pa.record_batch([*identity, pc.binary_join_element_wise(*spelled, " "), counters], [*_IDENTITY, "following"])
+    identity = [pa.repeat(lang, len(starts)), pc.binary_join_element_wise(*spelled, " "), segments[example]]
+    return _stripes(identity, np.append(starts, len(entries)), vocabulary.take(entries % len(vocabulary)), counts)
 
 
 def _numbered(values: np.ndarray | pa.Array) -> np.ndarray:
     return pc.dictionary_encode(values).indices.to_numpy().astype(np.int64)
 
 
-def _merge(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[pa.RecordBatch]:
-    """Add up sorted stripes as they stream past. Only the sum of the last one waits for the next batch."""
-    unfinished = []
-    for batch in batches:
-        merged = _add_up(pa.concat_batches([*unfinished, batch]))
-        yield _frequent(merged[:-1], min_count)
-        unfinished = [merged[-1:]]
-    yield from (_frequent(last, min_count) for last in unfinished)
+def _stripes(identity: list, offsets: np.ndarray, words: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([*identity, pa.MapArray.from_arrays(offsets, words, counts)], [*_IDENTITY, "following"])
 
 
 def _entries(stripes: pa.RecordBatch) -> tuple[np.ndarray, pa.Array, np.ndarray]:
@@ -153,24 +183,62 @@ def _entries(stripes: pa.RecordBatch) -> tuple[np.ndarray, pa.Array, np.ndarray]
 
 
 def _add_up(stripes: pa.RecordBatch) -> pa.RecordBatch:
-    firsts = run_starts(*(_numbered(stripes[name]) for name in _IDENTITY))
+    """Merge the stripes of each prefix and segment, word by word."""
+    columns = (_numbered(stripes[name]) for name in _IDENTITY)
+    numbers = reduce(lambda earlier, later: _numbered(earlier << 32 | later), columns)
+    example = np.empty(numbers.max() + 1, np.int64)
+    example[numbers] = np.arange(len(numbers))
     offsets, words, counts = _entries(stripes)
     words = words.dictionary_encode()
-    stripe = np.repeat(np.arange(len(firsts)), np.diff(offsets[firsts], append=offsets[-1]))
-    entries = stripe << 32 | words.indices.to_numpy()
+    entries = numbers.repeat(np.diff(offsets)) << 32 | words.indices.to_numpy()
     order = np.argsort(entries)
     distinct = run_starts(entries[order])
     entries, sums = entries[order[distinct]], np.add.reduceat(counts[order], distinct)
     offsets, words = np.append(run_starts(entries >> 32), len(entries)), words.dictionary.take(entries & 0xFFFFFFFF)
-    counters = pa.MapArray.from_arrays(offsets, words, sums, stripes["following"].type)
-    return pa.record_batch([*stripes.select(_IDENTITY).take(firsts).columns, counters], schema=stripes.schema)
+    return _stripes(stripes.select(_IDENTITY).take(example).columns, offsets, words, sums)
 
 
-def _frequent(stripes: pa.RecordBatch, min_count: int) -> pa.RecordBatch:
+def _deal(parts: Iterable[pa.RecordBatch], n_buckets: int, stride: int, sender: int) -> Iterator[pa.RecordBatch]:
+    """A block per run of ``stride`` buckets, for the one of them that serves the sender. A retry deals alike."""
+    for stripes in map(_add_up, gathered(filter(len, parts), _MERGE_BYTES)):
+        prefixes = _extended(_hashes(stripes["lang"]), _hashes(stripes["prefix"]))
+        final = (prefixes + stripes["segment"].to_numpy().view(np.uint64)) % n_buckets
+        buckets = (final // stride * stride + sender % stride).astype(np.int32)
+        stripes, buckets = stripes.take(np.argsort(buckets, kind="stable")), np.sort(buckets)
+        starts = run_starts(buckets)
+        blocks = [_pack(stripes[start:stop]) for start, stop in pairwise([*starts, len(buckets)])]
+        yield pa.RecordBatch.from_pylist(blocks).add_column(0, "bucket", pa.array(buckets[starts]))
+
+
+def _pack(stripes: pa.RecordBatch) -> dict:
+    """All numbers, with the first bytes of each together and so on, followed by all texts."""
+    offsets, words, counts = _entries(stripes)
+    spelling, ends = flat_bytes(pa.concat_arrays([stripes["lang"], stripes["prefix"], words]))
+    numbers = np.concatenate([stripes["segment"], np.diff(offsets), counts, np.diff(ends)], dtype=np.int64)
+    content = numbers.view(np.uint8).reshape(-1, 8).T.tobytes() + spelling.tobytes()
+    sizes = {"n_stripes": len(stripes), "n_entries": len(counts), "size": len(content)}
+    return sizes | {"content": pa.compress(content, "zstd", asbytes=True)}
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in (block for batch in batches for block in batch.to_pylist()):
+        n_stripes, n_entries = block["n_stripes"], block["n_entries"]
+        content = np.frombuffer(pa.decompress(block["content"], block["size"], "zstd"), np.uint8)
+        numbers, spelling = np.split(content, [8 * (4 * n_stripes + 2 * n_entries)])
+        numbers = np.ascontiguousarray(numbers.reshape(8, -1).T).view(np.int64).ravel()
+        segments, sizes, counts, lengths = np.split(numbers, np.cumsum([n_stripes, n_stripes, n_entries]))
+        texts = binary_pieces(spelling, offsets_of(lengths)).view(pa.string())
+        identity = [texts[:n_stripes], texts[n_stripes : 2 * n_stripes], segments]
+        yield _stripes(identity, offsets_of(sizes), texts[2 * n_stripes :], counts)
+
+
+def _frequent(stripes: pa.RecordBatch, n_words: int, min_count: int) -> pa.RecordBatch:
     offsets, words, counts = _entries(stripes)
     kept = np.flatnonzero((counts >= min_count) & (pc.binary_length(words).to_numpy() > 0))
     totals, words, offsets = np.add.reduceat(counts, offsets[:-1]), words.take(kept), np.searchsorted(kept, offsets)
-    keys = _extended(stripes["key"].to_numpy().view(np.uint64).repeat(np.diff(offsets)), _hashes(words))
+    extended = stripes.select(["lang", "prefix"]).take(piece_numbers(np.diff(offsets)))
+    earlier_words = (pc.list_element(pc.split_pattern(extended["prefix"], " "), step) for step in range(n_words))
+    keys = reduce(_extended, map(_hashes, [extended["lang"], *earlier_words, words]))
     summary = {
         "lang": stripes["lang"],
         "prefix": stripes["prefix"],
