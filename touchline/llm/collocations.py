@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from touchline.llm.corpus import settle, valid_text
 from touchline.llm.language import UNDETERMINED
-from touchline.llm.salting import first_per_group, join_salted
+from touchline.llm.salting import join_salted
 from touchline.llm.stripes import OCCURRENCES_PER_SEGMENT, count_stripes
+from touchline.operators.ordered import number_in_slices
 
 MAX_WORDS = 5
 MIN_COUNT = 100
@@ -69,8 +70,8 @@ def score_phrases(stripes: DataFrame, subsuming_percent: int = SUBSUMING_PERCENT
 
 def top_collocations(phrases: DataFrame, limit: int = TOP_PHRASES) -> DataFrame:
     """Each language's first phrases with their ``rank``: by score, then by count, then in code point order."""
-    ranked = first_per_group(phrases, "lang", [F.desc("score"), F.desc("a"), "phrase"], limit, spread_by="phrase")
-    return ranked.select("lang", F.col("rank").cast("long"), *phrases.drop("lang").columns)
+    ranked = number_in_slices(phrases, ["lang"], [F.desc("score"), F.desc("a"), "phrase"], "rank")
+    return ranked.where(F.col("rank") <= limit).select("lang", "rank", *phrases.drop("lang").columns)
 
 
 def _with_part_totals(phrases: DataFrame, prefixes: DataFrame) -> DataFrame:
