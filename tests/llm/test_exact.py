@@ -1,7 +1,10 @@
+from functools import partial
+
 import pytest
 
 from tests.llm.support import bag, documents, stated
 from tests.support.compare import assert_same_rows
+from tests.support.spark import jobs_run
 from touchline.llm import bloom, exact, queries, sql
 from touchline.llm.corpus import settle
 
@@ -26,13 +29,8 @@ def test_the_filter_holds_every_copy_and_hardly_any_unique_text(spark):
 
 def test_more_shards_take_no_more_jobs(spark):
     digested = settle(exact.with_text_digest(documents(spark, {number: str(number % 900) for number in range(1000)})))
-    context, n_jobs = spark.sparkContext, []
-    for words_per_shard in (bloom.WORDS_PER_SHARD, 2):
-        context.setLocalProperty("spark.jobGroup.id", group := f"shards of {words_per_shard}")
-        bloom.filter_of_repeats(digested, "text_sha256", words_per_shard)
-        context.setLocalProperty("spark.jobGroup.id", None)
-        n_jobs.append(len(context.statusTracker().getJobIdsForGroup(group)))
-    assert n_jobs[0] == n_jobs[1] > 0
+    few, many = (jobs_run(spark, partial(bloom.filter_of_repeats, digested, "text_sha256", size)) for size in (999, 2))
+    assert few == many > 0
 
 
 def test_odd_rows(spark):

@@ -125,7 +125,7 @@ def _with_scale(sources: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def _pareto_rank() -> Column:
-    """Random odds over inclusion odds, q, as q / (1 + q) in [0, 1]. Certain documents rank below, hopeless ones above."""
+    """Random odds over inclusion odds, q, as q / (1 + q) in [0, 1]. A chance of 1 ranks below, one of 0 above."""
     draw = (F.shiftrightunsigned(F.xxhash64("lot", "size"), 12) + 0.5) / 2.0**52
     chance = F.col("scale") * F.col("priority")
     against = draw * (1 - chance)
