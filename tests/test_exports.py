@@ -60,6 +60,13 @@ def test_a_file_with_another_header_is_rejected(read, tmp_path, header, name):
         read(str(path), UPCOMING_FIXTURES).collect()
 
 
+def test_stray_quotes_are_an_error_and_lose_no_rows_silently(read, tmp_path):
+    path = tmp_path / "fixtures.csv"
+    path.write_text('fixture_id,league,home_team,away_team\n1,North,Ash,El"m\n2,North,Fir,Oak\n3,North,Ye"w,Ash\n')
+    with pytest.raises(Exception, match="stray quote"):
+        read(str(path), UPCOMING_FIXTURES).collect()
+
+
 def test_an_unfinished_export_counts_as_absent(spark, tmp_path):
     (tmp_path / "part-00000.csv").write_text("fixture_id,league,home_team,away_team\n")
     with pytest.raises(MissingInputError):
