@@ -3,8 +3,9 @@ import pytest
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, records
 from tests.support.rows import fixture, frame, land, two_seasons
+from touchline import cli
 from touchline.errors import DataQualityError, SettingsMismatchError
-from touchline.jobs import dashboard, features, predictions, training
+from touchline.jobs import collect, dashboard, features, predictions, training
 from touchline.jobs.settings import FeatureSettings
 from touchline.operators.features import prematch_state
 from touchline.plans import outcomes
@@ -60,6 +61,15 @@ def test_a_model_and_state_of_different_settings_are_refused(spark, store):
         features.build_features_and_state(store, matches, league_rules=small_table(spark, [("North", 1, 1)] * 2, RULES))
 
 
+def test_a_run_can_rate_each_league_by_its_best_rule(spark, store):
+    collect.adopt_matches(store, frame(spark, "match_results", MATCHES))
+    assert cli.main(["run", "--stage", "build-features", "--tune-ratings", "--input", "", "--output", store.root]) == 0
+    rules = {league: rule for league, *rule in store.read(features.LEAGUE_RULES).collect()}
+    careers = [item for league, rule in rules.items() for item in brute_force.replay(HISTORY[league], *rule)[1].items()]
+    expected = [dict(league=league, team=team, elo=games[-1]["elo"]) for (league, team), games in careers]
+    assert_same_rows(store.read("team_state"), expected)
+
+
 def test_stamps_differ_exactly_when_the_settings_do(spark):
     usual = small_table(spark, [("North", 20, 60), ("South", None, 60)], RULES)
     assert FeatureSettings().stamp(usual) == FeatureSettings().stamp() != FeatureSettings(form_span=8).stamp()

@@ -7,7 +7,7 @@ import pytest
 
 from tests.support.compare import assert_same_rows, by_key
 from tests.support.rows import fixture, land, match, random_matches
-from touchline.jobs.predictions import project_season
+from touchline import cli
 from touchline.models.outlook import season_outlook
 from touchline.plans import outcomes
 from touchline.plans.shared import store_with_logistic_model
@@ -58,7 +58,8 @@ def test_fixtures_are_left_out_by_reason(spark, tmp_path):
     pairings = [("Ash", "Birch")] * 3 + [(None, "Ash")] * 2 + [("New", "Ash"), ("Ash", "Ash"), ("Blank", "Cedar")]
     land(tmp_path, "upcoming_fixtures", [fixture(number, *pair) for number, pair in enumerate(pairings)])
     store = store_with_logistic_model(spark, str(tmp_path))
-    table = project_season(store, spark.read.parquet(str(tmp_path / "upcoming_fixtures.parquet")), trials=100)
+    assert cli.main(["outlook", "--input", str(tmp_path), "--output", store.root]) == 0
+    table = store.read("season_outlook")
     assert dict(table.select("team", "n_fixtures").collect()) == {"Ash": 2, "Birch": 1, "New": 1}
     left_out = {row["reason"]: row["n_fixtures"] for row in store.noted("fixtures left out")}
     assert left_out == {"repeated": 2, "bad_teams": 3, "missing_features": 1}

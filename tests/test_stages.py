@@ -19,7 +19,7 @@ from tests.support.rows import (
     two_seasons,
 )
 from touchline import cli
-from touchline.jobs import dashboard, stages
+from touchline.jobs import catalog, dashboard, stages
 from touchline.jobs.reports import ReportSettings
 from touchline.plans import collection
 from touchline.plans.shared import scratch_database
@@ -145,6 +145,16 @@ def test_either_table_runs_alone_from_csv_and_a_later_run_scores_without_refitti
     assert store.version("outcome_model") == model
 
 
+def test_players_are_migrated_only_once_their_table_is_loaded(spark, store, tmp_path, capsys):
+    land(tmp_path, "player_files", [{"file_id": 1, "body": "player,foot\n,\nAl,left"}])
+    database = scratch_database()
+    command = ["migrate-players", "--input", str(tmp_path), "--output", store.root, "--database", database]
+    assert cli.main(command) == 1 and "players is not loaded" in capsys.readouterr().err
+    catalog.replace_tables(store, {"players": spark.range(2)}, scratch_database())
+    assert cli.main(command) == 0
+    assert spark.table(f"{database}.players").collect() == [("left", "Al")]
+
+
 def test_a_missing_column_and_an_empty_input_folder_are_named(spark, store, tmp_path, capsys):
     places = ["--input", str(tmp_path), "--output", store.root, "--database", scratch_database()]
     command = ["run", "--from-tables", *places]
