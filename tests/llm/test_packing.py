@@ -2,8 +2,10 @@ import os
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -19,6 +21,11 @@ def vocabulary(spark):
     return tokens.share_vocabulary(spark)
 
 
+@pytest.fixture(scope="module")
+def encoder(vocabulary):
+    return tokens.DocumentEncoder(vocabulary.value)
+
+
 @pytest.fixture(scope="module")
 def tokenize():
     """The same vocabulary through another library, on whole texts."""
@@ -83,15 +90,21 @@ def test_sequences_equal_a_naive_best_fit(spark, vocabulary, chance):
 
 
 @pytest.mark.parametrize("gap", ["", "\n", "日本", "\n" * 20_000, " \u00a0" * 20_000 + "\x1c"], ids=len)
-def test_long_unspaced_text_has_the_tokens_of_the_whole(vocabulary, tokenize, chance, gap):
+def test_long_unspaced_text_has_the_tokens_of_the_whole(encoder, tokenize, chance, gap):
     text = gap.join(invented_words(chance, 5000 if len(gap) < 9 else 3)) + gap
-    assert tuple(tokens.document_encoder(vocabulary.value)(text)) == tokenize(text)
+    assert tuple(encoder.encode(pa.array([text]))[0]) == tokenize(text)
+
+
+def test_an_endless_word_or_gap_is_tokenized_whole(encoder):
+    _, lengths = encoder.encode(pa.array(["\x01" * 1_000_000, "\n" * 2_000_001 + "x"]))
+    assert lengths.tolist() == [1_000_001, 1_000_003]
 
 
-def test_an_endless_word_or_gap_is_tokenized_whole(vocabulary):
-    encode = tokens.document_encoder(vocabulary.value)
-    assert len(encode("\x01" * 1_000_000)) == 1_000_001
-    assert len(encode("\n" * 2_000_001 + "x")) == 1_000_003
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.none() | st.text("as't1.é   \n\u00a0\x1c", max_size=30), min_size=1, max_size=6))
+def test_encoding_each_distinct_word_once_changes_no_token(encoder, tokenize, texts):
+    ids, lengths = encoder.encode(pa.array(texts, pa.string()))
+    assert list(map(tuple, np.split(ids, lengths.cumsum()[:-1]))) == list(map(tokenize, texts))
 
 
 def test_an_empty_table(spark, vocabulary):

@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import offsets_of, piece_numbers, ranges
-from touchline.llm.batches import binary_pieces, flat_bytes, portions, slices_by_size
+from touchline.llm.batches import PORTION_BYTES, binary_pieces, flat_bytes, gathered, portions, slices_by_size
 from touchline.llm.bloom import filter_of
 from touchline.llm.corpus import settle, shuffle_partitions, valid_text
-from touchline.llm.tokens import document_encoder
+from touchline.llm.tokens import DocumentEncoder
 
 # What a sequence of each length costs to train on, in tokens: a fixed part, the tokens, and attention.
 SEQUENCE_COSTS = {length: 64 + length + length**2 / 65536 for length in (512, 1024, 2048, 4096, 8192)}
@@ -118,15 +118,14 @@ def _steps(start: Column, stop: Column, step: int) -> Column:
 
 
 def _cut(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, longest: int) -> Iterator[pa.RecordBatch]:
-    encode = None
-    for batch in batches:
-        encode = encode or document_encoder(vocabulary.value)
-        for rows in (batch[portion] for portion in portions(batch["text"])):
-            encoded = [encode(text.as_py()) for text in rows["text"]]
-            lengths = np.int64([len(tokens) for tokens in encoded])
+    encoder = None
+    for batch in gathered(batches):
+        encoder = encoder or DocumentEncoder(vocabulary.value)
+        for rows in (batch[portion] for portion in portions(batch["text"], 2 * PORTION_BYTES)):
+            ids, lengths = encoder.encode(rows["text"])
             row, starts = piece_numbers(-(-lengths // longest)), longest * ranges(0, -(-lengths // longest))
             sizes = np.minimum(lengths[row] - starts, longest)
-            tokens, owners = binary_pieces(np.concatenate(encoded), offsets_of(sizes)), rows.drop_columns("text")
+            tokens, owners = binary_pieces(ids, offsets_of(sizes)), rows.drop_columns("text")
             names = [*owners.column_names, "token_start", "n_tokens", "tokens"]
             yield pa.record_batch([*owners.take(row).columns, starts, sizes, tokens], names)
 

@@ -3,17 +3,19 @@
 import base64
 import os
 import re
-from collections.abc import Callable
-from functools import cache
+from collections.abc import Iterator
 from itertools import cycle
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 from touchline.errors import MissingInputError
+from touchline.llm.arrays import offsets_of, ranges
+from touchline.llm.batches import binary_pieces, flat_bytes
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -39,19 +41,55 @@ def share_vocabulary(spark: SparkSession, ranks_file: str | None = None) -> Broa
     return spark.sparkContext.broadcast(tokenizer_file(ranks_file, DEFAULT_RANKS_FILE).read_bytes())
 
 
-def document_encoder(vocabulary: bytes) -> Callable[[str | None], np.ndarray]:
-    """A function from a whole text to its token ids and the first free id as its end, in the narrowest type."""
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-    end_of_document = np.uint32([max(ranks.values()) + 1])
+class DocumentEncoder:
+    """Gives whole texts their token ids, in the narrowest type, each followed by the first free id as its end."""
 
-    @cache
-    def encoding(pattern: str) -> tiktoken.Encoding:
-        return tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    def __init__(self, vocabulary: bytes):
+        self._ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
+        self._end_id = max(self._ranks.values()) + 1
+        self._token_bytes = np.zeros(self._end_id, np.int32)
+        self._token_bytes[list(self._ranks.values())] = list(map(len, self._ranks))
+        self._encodings: dict[str, tiktoken.Encoding] = {}
 
-    def encode(text: str | None) -> np.ndarray:
-        parts = _LONG_BLANK.split(text) if len(text or "") >= _LONG_RUN else [text or ""]
-        patterns = cycle([SPLIT_PATTERN, r"\s+"])
-        ids = [encoding(pattern).encode_to_numpy(part, disallowed_special=()) for part, pattern in zip(parts, patterns)]
-        return np.concatenate([*ids, end_of_document]).astype(np.min_scalar_type(end_of_document[0]))
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and the number that each has. A null text is empty.
 
-    return encode
+        The pattern always splits between a visible character and a space. The words between such cuts can
+        be put in any order, so each distinct one is encoded only once.
+        """
+        data, offsets = flat_bytes(texts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = _is_visible(data[:-1]) & (data[1:] == ord(" "))
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        words = binary_pieces(data, cuts).dictionary_encode()
+        ids, starts, stops = self._encode_words(words.dictionary)
+        codes = words.indices.to_numpy()
+        lengths = (stops - starts)[codes]
+        ends = offsets_of(lengths)[np.searchsorted(cuts, offsets)]
+        return np.insert(ids[ranges(starts[codes], lengths)], ends[1:], self._end_id), np.diff(ends) + 1
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all words, and where each starts and stops. Only a text's outer words need calls of their own."""
+        data, offsets = flat_bytes(words)
+        is_inner = (data[offsets[:-1]] == ord(" ")) & _is_visible(data[offsets[1:] - 1])
+        texts = [*words.filter(~is_inner).to_pylist(), flat_bytes(words.filter(is_inner))[0].tobytes()]
+        ids = np.concatenate([part for text in texts for part in self._encode_text(text.decode())])
+        order = np.argsort(is_inner, kind="stable")
+        edges = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(np.diff(offsets)[order]))
+        places = np.argsort(order)
+        return ids.astype(np.min_scalar_type(self._end_id)), edges[places], edges[places + 1]
+
+    def _encode_text(self, text: str) -> Iterator[np.ndarray]:
+        # A long run holds at least 16 of every 1,024th character, which is far cheaper to look for.
+        may_have_run = len(text) >= _LONG_RUN and re.search(r"\s{16}", text[:: _LONG_RUN // 16])
+        for part, pattern in zip(_LONG_BLANK.split(text) if may_have_run else [text], cycle([SPLIT_PATTERN, r"\s+"])):
+            if pattern not in self._encodings:
+                self._encodings[pattern] = tiktoken.Encoding(
+                    "corpus", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={}
+                )
+            yield self._encodings[pattern].encode_to_numpy(part, disallowed_special=())
+
+
+def _is_visible(data: np.ndarray) -> np.ndarray:
+    return (ord("!") <= data) & (data <= ord("~"))
