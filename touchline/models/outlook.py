@@ -21,7 +21,7 @@ from touchline.sources.scratch import materialize
 # A chance then has a standard error of at most 0.005.
 TRIALS = 10_000
 TOP_PLACES = 5
-_TRIALS_PER_BLOCK = 250
+_TRIALS_PER_BLOCK, _TRIALS_PER_ROW = 250, 10
 _RESULTS_PER_TASK, _MOST_TASKS = 4_000_000, 200_000
 
 
@@ -64,18 +64,26 @@ def _finishes(sides: DataFrame, trials: int, spread_by: Sequence[str]) -> DataFr
     n_cores = sides.sparkSession.sparkContext.defaultParallelism
     n_tasks = min(max(n_results // _RESULTS_PER_TASK, n_cores), _MOST_TASKS)
     first_trial = F.col("block") * _TRIALS_PER_BLOCK
-    luck = F.xxhash64("lot", "trial") / 2.0**64 * F.col("sign") + 0.5
-    points = F.when(luck < F.col("p_win"), 3).when(luck < F.col("p_win") + F.col("p_draw"), 1).otherwise(0)
+    firsts = F.sequence(first_trial, first_trial + _TRIALS_PER_BLOCK - 1, F.lit(_TRIALS_PER_ROW))
+    totals = F.array(*(F.sum(_points(F.col("first") + step)) for step in range(_TRIALS_PER_ROW)))
     table = Window.partitionBy("trial", "league_no", "block").orderBy(F.desc("points"))
     return (
         sides.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(math.ceil(trials / _TRIALS_PER_BLOCK) - 1))))
         .repartition(n_tasks, *spread_by, "block")
-        .withColumn("trial", F.explode(F.sequence(first_trial, first_trial + _TRIALS_PER_BLOCK - 1)))
+        .withColumn("first", F.explode(firsts))
+        .groupBy("league_no", "team_no", "block", "first")
+        .agg(totals.alias("totals"))
+        .select("league_no", "team_no", "block", "first", F.posexplode_outer("totals").alias("step", "points"))
+        .withColumn("trial", F.col("first") + F.col("step"))
         .where(F.col("trial") < trials)
-        .groupBy("league_no", "team_no", "block", "trial")
-        .agg(F.sum(points).alias("points"))
         .withColumn("rank", F.rank().over(table))
         .where(F.col("rank") <= TOP_PLACES)
         .groupBy("team_no")
         .agg(F.count_if(F.col("rank") == 1).alias("n_first"), F.count("*").alias("n_top_five"))
     )
+
+
+def _points(trial: Column) -> Column:
+    luck = F.xxhash64("lot", trial) * 2.0**-64 * F.col("sign") + 0.5
+    wins, avoids_defeat = luck < F.col("p_win"), luck < F.col("p_win") + F.col("p_draw")
+    return 2 * wins.cast("int") + avoids_defeat.cast("int")
