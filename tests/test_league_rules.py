@@ -2,13 +2,14 @@ import pytest
 
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, records
-from tests.support.rows import fixture, frame, land, two_seasons
+from tests.support.rows import fixture, frame, land, match, message, two_seasons
 from touchline import cli
 from touchline.errors import DataQualityError, SettingsMismatchError
 from touchline.jobs import collect, dashboard, features, predictions, training
 from touchline.jobs.settings import FeatureSettings
 from touchline.operators.features import prematch_state
 from touchline.plans import outcomes
+from touchline.schemas import LEADING_FEATURES
 from touchline.sources.tables import small_table
 
 RULES = "league string, k_factor int, home_advantage int"
@@ -70,6 +71,18 @@ def test_a_run_can_rate_each_league_by_its_best_rule(spark, store):
     assert_same_rows(store.read("team_state"), expected)
 
 
+def test_the_rules_hold_through_a_refresh_and_in_hindsight(spark, store):
+    matches, rules = frame(spark, "match_results", HISTORY["North"]), small_table(spark, [("North", 40, 0)], RULES)
+    played = [match(900 + n, "Ash", "Dale", "A", 367 + 2 * n, season="2627") for n in range(2)]
+    news = [message(n, version) for n, version in enumerate([match(3, day=2, season="2425"), *played])]
+    messages, merged = frame(spark, "result_feed", news), brute_force.merged(HISTORY["North"], news)
+    features.build_refreshable_features(store, matches, FeatureSettings(form_span=3), rules)
+    names = ["match_id", *LEADING_FEATURES]
+    expected = [{name: row[name] for name in names} for row in brute_force.training_rows(merged, 40, 0, 3)]
+    assert_same_rows(features.refresh_features(store, messages), expected)
+    assert_same_rows(predictions.reconstruct_predictions(store, matches, messages), expected[-2:])
+
+
 def test_stamps_differ_exactly_when_the_settings_do(spark):
     usual = small_table(spark, [("North", 20, 60), ("South", None, 60)], RULES)
     assert FeatureSettings().stamp(usual) == FeatureSettings().stamp() != FeatureSettings(form_span=8).stamp()

@@ -1,5 +1,6 @@
 """Building the stored ``features`` table, and keeping it up to date from the result feed."""
 
+from dataclasses import fields
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -26,6 +27,7 @@ def build_features(store: TableStore, matches: DataFrame, settings: FeatureSetti
     """Replace ``features`` with the training table of a raw match history, and return it."""
     state = features.prematch_state(matches, settings.rule, settings.form_span)
     with store.commit() as commit:
+        commit.withdraw(LEAGUE_RULES)
         return _store_features(commit, matches, state, settings.stamp())
 
 
@@ -40,10 +42,7 @@ def build_features_and_state(
     ``league_rules`` gives some leagues their own ``k_factor`` and ``home_advantage``, and is stored as well.
     """
     with store.commit() as commit:
-        commit.withdraw(LEAGUE_RULES)
-        if league_rules is not None:
-            league_rules = commit.replace(LEAGUE_RULES, league_rules.select("league", *elo.RULE_COLUMNS))
-            cleaning.require_unique(league_rules, ["league"], LEAGUE_RULES)
+        league_rules = _store_league_rules(commit, league_rules)
         replayed = features.prematch_state(matches, settings.rule, settings.form_span, league_rules=league_rules)
         state, stamp = materialize(replayed), settings.stamp(league_rules)
         run_together(
@@ -65,24 +64,30 @@ def store_refreshed_team_state(commit: Commit) -> None:
     _store_scoring_state(commit, teams, commit.read("prematch_state"), settings_of(commit, "features"))
 
 
-def is_refreshable(store: TableStore, settings: FeatureSettings) -> bool:
-    """Whether ``refresh_features`` can continue from what is stored, under these settings."""
-    return store.has("prematch_state") and settings_of(store, "features") == settings.stamp()
+def stored_settings(store: TableStore) -> tuple[FeatureSettings, DataFrame | None]:
+    """The settings of the stored ``features``, and their league rules if they have any."""
+    stamp = settings_of(store, "features")
+    settings = FeatureSettings(*(stamp[field.name] for field in fields(FeatureSettings)))
+    return settings, store.read(LEAGUE_RULES) if store.has(LEAGUE_RULES) else None
 
 
 def build_refreshable_features(
-    store: TableStore, matches: DataFrame, settings: FeatureSettings = FeatureSettings()
+    store: TableStore,
+    matches: DataFrame,
+    settings: FeatureSettings = FeatureSettings(),
+    league_rules: DataFrame | None = None,
 ) -> None:
     """Store ``features`` together with what ``refresh_features`` continues from.
 
-    That is the ``settings``, ``prematch_state``, which also has the incomplete matches, and each
-    team's state: ``ratings`` and ``recent_matches``.
+    That is the ``settings`` and any ``league_rules``, ``prematch_state``, which also has the incomplete matches,
+    and each team's state: ``ratings`` and ``recent_matches``.
     """
     with store.commit() as commit:
-        replayed = features.prematch_state(matches, settings.rule, settings.form_span)
+        league_rules = _store_league_rules(commit, league_rules)
+        replayed = features.prematch_state(matches, settings.rule, settings.form_span, league_rules=league_rules)
         state = commit.replace("prematch_state", with_year(replayed), BY_YEAR_AND_LEAGUE)
         commit.withdraw(VERSIONS)
-        note_settings(commit, "features", settings.stamp())
+        note_settings(commit, "features", settings.stamp(league_rules))
         run_together(
             store.spark,
             lambda: commit.replace("features", features.training_rows(state)),
@@ -98,7 +103,7 @@ def refresh_features(store: TableStore, messages: DataFrame) -> DataFrame:
     Only the matches that a change can reach are replayed.
     """
     stored_state = store.read("prematch_state")
-    settings = FeatureSettings(**settings_of(store, "features"))
+    settings, rules = stored_settings(store)
     span = settings.form_span
     with store.commit() as commit:
         rewind = Rewind(stored_state, *accept_results(commit, messages, "features"), features.FEATURE_INPUTS, span)
@@ -107,7 +112,7 @@ def refresh_features(store: TableStore, messages: DataFrame) -> DataFrame:
             lambda: rewind.state_at_cut(commit.read("ratings"), elo.closing_ratings),
             lambda: rewind.state_at_cut(commit.read("recent_matches"), partial(_recent_matches, span)),
         )
-        replayed = materialize(features.prematch_state(rewind.pending, settings.rule, span, ratings, recent))
+        replayed = materialize(features.prematch_state(rewind.pending, settings.rule, span, ratings, recent, rules))
         still_recent = form.recent_matches(recent.unionByName(team_log(replayed)), span)
         run_together(
             store.spark,
@@ -136,6 +141,15 @@ def _store_features(commit: Commit, matches: DataFrame, state: DataFrame, stamp:
     return table
 
 
+def _store_league_rules(commit: Commit, league_rules: DataFrame | None) -> DataFrame | None:
+    if league_rules is None:
+        commit.withdraw(LEAGUE_RULES)
+        return None
+    stored = commit.replace(LEAGUE_RULES, league_rules.select("league", *elo.RULE_COLUMNS))
+    cleaning.require_unique(stored, ["league"], LEAGUE_RULES)
+    return stored
+
+
 def _store_scoring_state(commit: Commit, teams: DataFrame, played: DataFrame, stamp: dict) -> None:
     note_settings(commit, "team_state", stamp)
     run_together(

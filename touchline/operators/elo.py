@@ -86,6 +86,11 @@ def with_league_rules(matches: DataFrame, league_rules: DataFrame | None, otherw
     return listed.fillna({name: getattr(otherwise, name) for name in RULE_COLUMNS})
 
 
+def carried_rule(matches: DataFrame) -> list[str]:
+    """The columns that ``with_league_rules`` has added to the matches, if any."""
+    return [name for name in RULE_COLUMNS if name in matches.columns]
+
+
 def closing_ratings(
     rated: DataFrame, rules: Sequence[EloRule] = (STANDARD_RULE,), opening: DataFrame | None = None
 ) -> DataFrame:
@@ -154,7 +159,7 @@ def _replay(rows: DataFrame, group: Sequence[str], rules: Sequence[EloRule], clo
     schema, carried = _rated_schema(matches, rules), matches.columns
     newcomer = [0.0] + [BASE_RATING] * len(rules)
     given = [(slot, rule.k_factor, rule.home_advantage) for slot, rule in enumerate(rules, start=1)]
-    own_rule = [name for name in RULE_COLUMNS if name in carried]
+    own_rule = carried_rule(matches)
 
     def replay_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current_league, records, closing, rated, settings = None, {}, [], None, None

@@ -32,7 +32,14 @@ _VIEWPOINT = ("viewpoint", "day", "without")
 _SHOWN = ("match_id", "league", "match_date", "home_team", "away_team")
 
 
-def features_as_known(played: DataFrame, history: DataFrame, messages: DataFrame) -> DataFrame:
+def features_as_known(
+    played: DataFrame,
+    history: DataFrame,
+    messages: DataFrame,
+    rule: elo.EloRule = elo.STANDARD_RULE,
+    span: int = form.FORM_SPAN,
+    league_rules: DataFrame | None = None,
+) -> DataFrame:
     """The 13 features and ``low_confidence`` of each ``played`` match, as a fixture at 00:00 UTC on its day.
 
     What is known then is the ``history`` merged with the ``messages`` sent before, without the match itself
@@ -40,6 +47,7 @@ def features_as_known(played: DataFrame, history: DataFrame, messages: DataFrame
     """
     played = materialize(played.select(*_SHOWN, "ftr", F.col("match_date").alias("day")))
     starts = played.groupBy("league").agg(F.min("day").alias("start"))
+    starts = elo.with_league_rules(starts, league_rules, rule)
     versions = materialize(counting_versions(history, messages).join(splittable(starts), "league"))
     premature = versions.join(played.select("match_id", "league", "day"), ["match_id", "league"]).where(_counts("day"))
     own = [F.col("match_id").alias("without"), (F.col("match_date") < F.col("start")).alias("without_is_old")]
@@ -51,8 +59,8 @@ def features_as_known(played: DataFrame, history: DataFrame, messages: DataFrame
     sides = materialize(both_sides(looking, ["league", *_VIEWPOINT, "without_is_old"]).drop("venue").distinct())
     ratings, recent, averages = run_together(
         played.sparkSession,
-        lambda: materialize(_ratings(sides, versions)),
-        lambda: materialize(_recent_form(sides, versions)),
+        lambda: materialize(_ratings(sides, versions, rule)),
+        lambda: materialize(_recent_form(sides, versions, span)),
         lambda: materialize(_league_averages(looking.select("league", *_VIEWPOINT).distinct(), versions)),
     )
     fixtures = looking.select("match_id", "viewpoint", "home_team", "away_team").toDF("fixture_id", *PAIRING)
@@ -83,11 +91,11 @@ def _always_counts() -> Column:
     return (F.col("first_day") <= F.col("start")) & F.col("last_day").isNull()
 
 
-def _recent_form(sides: DataFrame, versions: DataFrame) -> DataFrame:
+def _recent_form(sides: DataFrame, versions: DataFrame, span: int) -> DataFrame:
     log = team_log(versions, ["league", "start", *MATCH_ORDER, *_INTERVAL])
-    candidates = form.recent_matches(log.where(_always_counts())).unionByName(log.where(~_always_counts()))
+    candidates = form.recent_matches(log.where(_always_counts()), span).unionByName(log.where(~_always_counts()))
     known = sides.join(candidates, list(TEAM_KEY)).where(_counts("day", "without"))
-    return form.form_of(form.recent_matches(known.withColumn("league", F.col("viewpoint"))))
+    return form.form_of(form.recent_matches(known.withColumn("league", F.col("viewpoint")), span))
 
 
 def _league_averages(viewpoints: DataFrame, versions: DataFrame) -> DataFrame:
@@ -113,13 +121,13 @@ def _league_averages(viewpoints: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
-def _ratings(sides: DataFrame, versions: DataFrame) -> DataFrame:
+def _ratings(sides: DataFrame, versions: DataFrame, rule: elo.EloRule) -> DataFrame:
     cuts = versions.where(~_always_counts()).groupBy("league").agg(F.min("match_date").alias("cut"))
     versions = materialize(versions.join(splittable(cuts), "league"))
     is_settled, is_old = F.col("match_date") < F.col("cut"), F.col("match_date") < F.col("start")
     ratings, old_pools, season_pools = run_together(
         sides.sparkSession,
-        lambda: materialize(elo.closing_ratings(elo.rated_matches(versions.where(is_settled)))),
+        lambda: _closing_ratings(versions.where(is_settled), None, rule),
         lambda: _pools(versions.where(~is_settled)),
         lambda: _pools(versions.where(~is_old)),
     )
@@ -134,11 +142,11 @@ def _ratings(sides: DataFrame, versions: DataFrame) -> DataFrame:
     epochs = days.groupBy("league", "pool", "day").agg(n_changes).withColumn("as_of", F.min("day").over(alike))
     at_start = {"earlier": F.col("league"), "skipped": F.when(F.col("without_is_old"), F.col("without"))}
     sides = sides.join(epochs, ["league", "pool", "day"]).withColumns(at_start)
-    sides, ratings = _replay(sides, amended, old_pools, ratings)
+    sides, ratings = _replay(sides, amended, old_pools, ratings, rule)
 
     on_the_day = {"earlier": F.col("replay"), "as_of": F.col("day"), "skipped": F.col("without")}
     sides = sides.drop("pool").join(season_pools, list(TEAM_KEY)).withColumns(on_the_day)
-    sides, ratings = _replay(sides, _in_pools(versions.where(~is_old), season_pools), season_pools, ratings)
+    sides, ratings = _replay(sides, _in_pools(versions.where(~is_old), season_pools), season_pools, ratings, rule)
     found = sides.join(ratings.withColumnRenamed("league", "replay"), ["replay", "team"])
     return found.select(F.col("viewpoint").alias("league"), "team", "elo")
 
@@ -151,7 +159,9 @@ def _in_pools(versions: DataFrame, pools: DataFrame) -> DataFrame:
     return versions.join(pools.withColumnRenamed("team", "home_team"), ["league", "home_team"])
 
 
-def _replay(sides: DataFrame, versions: DataFrame, pools: DataFrame, ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _replay(
+    sides: DataFrame, versions: DataFrame, pools: DataFrame, ratings: DataFrame, rule: elo.EloRule
+) -> tuple[DataFrame, DataFrame]:
     """Continue each side's ``earlier`` replay with its pool's versions ``as_of`` a day, but for one ``skipped``.
 
     Gives the sides with the name of their ``replay``, and the ratings that each replay ends with.
@@ -163,9 +173,15 @@ def _replay(sides: DataFrame, versions: DataFrame, pools: DataFrame, ratings: Da
         ratings.withColumnRenamed("league", "earlier"), ["earlier", "team"]
     )
     known = versions.join(splittable(replays), ["league", "pool"]).where(_counts("as_of", "skipped"))
+    own_rule = elo.carried_rule(versions)
     opening, matches = run_together(
         sides.sparkSession,
         lambda: materialize(inherited.withColumn("league", F.col("replay")).select(ratings.columns)),
-        lambda: materialize(known.withColumn("league", F.col("replay")).select(*elo.REPLAY_COLUMNS)),
+        lambda: materialize(known.withColumn("league", F.col("replay")).select(*elo.REPLAY_COLUMNS, *own_rule)),
     )
-    return sides, materialize(elo.closing_ratings(elo.rated_matches(matches, opening=opening), opening=opening))
+    return sides, _closing_ratings(matches, opening, rule)
+
+
+def _closing_ratings(matches: DataFrame, opening: DataFrame | None, rule: elo.EloRule) -> DataFrame:
+    rated = elo.rated_matches(matches, elo.carried_rule(matches), [rule], opening)
+    return materialize(elo.closing_ratings(rated, [rule], opening))
