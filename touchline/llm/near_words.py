@@ -34,7 +34,7 @@ SAMPLE_LETTERS = 1 << 22
 _SAMPLE_LETTERS_PER_CELL, _LEAST_CELL_LETTERS = 1 << 10, 1 << 12
 _QUERY_BYTES, _RESPELLED_LETTERS = 1 << 17, 1 << 21
 _RESIDENT, _SAME_LENGTH, _ONE_LONGER = range(3)
-_NOTHING = -1
+_NOTHING, _COPY_STEP = -1, 1 << 32
 _ROUTED = "letters string, length long, cell long, role long"
 _EDITS = "letters string, edits array<struct<lost int, gained int>>"
 
@@ -47,7 +47,7 @@ def near_pairs(words: DataFrame, cell_letters: int = CELL_LETTERS) -> DataFrame:
     letters = F.array_join(F.sort_array(F.split("word", "")), "").alias("letters")
     spelled = settle(words.select(F.struct("*").alias("row"), letters, _spelling_key(F.col("word")).alias("key")))
     vectors = settle(spelled.groupBy("letters").agg(F.count("*").alias("n_words")))
-    found = _possible_edits(vectors.select("letters"), cell_letters).groupBy("letters")
+    found = in_cells(vectors.select("letters"), cell_letters).mapInArrow(_search_cells, _EDITS).groupBy("letters")
     edits = settle(found.agg(F.flatten(F.collect_list("edits")).alias("edits")).join(vectors, "letters"))
 
     editable = join_salted(spelled.select("row.word", "letters"), edits, "letters", size="n_words", spread_by=["word"])
@@ -59,16 +59,15 @@ def near_pairs(words: DataFrame, cell_letters: int = CELL_LETTERS) -> DataFrame:
     return matched.where(edited == F.col("other.word")).select("one", "other")
 
 
-def _possible_edits(vectors: DataFrame, cell_letters: int) -> DataFrame:
-    """The edits that turn a vector into another one; of two equally long vectors, only one has the edit."""
+def in_cells(vectors: DataFrame, cell_letters: int) -> DataFrame:
+    """Each vector of sorted ``letters`` in its own ``length`` and ``cell``, and in those that it has to visit."""
     partitions = shuffle_partitions(vectors.sparkSession)
     vectors = vectors.withColumn("length", F.length("letters"))
     n_letters = vectors.agg(F.sum("length")).first()[0] or 1
     cell_letters = min(cell_letters, max(n_letters // (4 * partitions), _LEAST_CELL_LETTERS))
     route = partial(_route, tops=_share_tree_tops(vectors, n_letters, cell_letters))
     routed = vectors.sortWithinPartitions("length").mapInArrow(route, _ROUTED)
-    cells = routed.repartition(partitions, "length", "cell").sortWithinPartitions("length", "cell", "role")
-    return cells.mapInArrow(_search_cells, _EDITS)
+    return routed.repartition(partitions, "length", "cell").sortWithinPartitions("length", "cell", "role")
 
 
 def _share_tree_tops(vectors: DataFrame, n_letters: int, cell_letters: int) -> Broadcast:
@@ -90,12 +89,18 @@ def _runs(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[tuple[tuple
 
 
 def _route(batches: Iterator[pa.RecordBatch], tops: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Where the next length has many times more vectors, a length's cells are copied and share those visitors."""
+
     def cells(length: int, marks: np.ndarray, lose: int, gain: int) -> list[np.ndarray]:
         if length not in tops.value:
             return [np.arange(len(marks)), np.zeros(len(marks), np.int64)]
         found = kdtree.search(kdtree.KdTree(*tops.value[length]), marks, lose, gain)
         return [np.concatenate(column) for column in zip(*found)]
 
+    def n_copies(length: int) -> int:
+        own, longer = (len(kdtree.KdTree(*top).point) if (top := tops.value.get(length + n)) else 1 for n in (0, 1))
+        return max((longer + 1) // (own + 1), 1)
+
     def sent(letters: pa.Array, length: int, role: int, rows: np.ndarray, cell: np.ndarray) -> pa.RecordBatch:
         length, role = np.full(len(rows), length), np.full(len(rows), role)
         return pa.record_batch({"letters": letters.take(rows), "length": length, "cell": cell, "role": role})
@@ -106,14 +111,20 @@ def _route(batches: Iterator[pa.RecordBatch], tops: Broadcast) -> Iterator[pa.Re
             residents, homes = cells(length, marks, lose=0, gain=0)
             visitors, visited = cells(length, marks, lose=1, gain=1)
             onward = visited > homes[np.argsort(residents)][visitors]
-            yield sent(letters, length, _RESIDENT, residents, homes)
+            for copy in range(n_copies(length)):
+                yield sent(letters, length, _RESIDENT, residents, homes + copy * _COPY_STEP)
             yield sent(letters, length, _SAME_LENGTH, visitors[onward], visited[onward])
-            yield sent(letters, length - 1, _ONE_LONGER, *cells(length - 1, marks, lose=1, gain=0))
+            visitors, visited = cells(length - 1, marks, lose=1, gain=0)
+            copies = scramble(marks.view(np.uint64)).sum(axis=1).view(np.int64) % n_copies(length - 1)
+            yield sent(letters, length - 1, _ONE_LONGER, visitors, visited + copies[visitors] * _COPY_STEP)
 
 
 def _search_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A cell's residents come first and are held as a tree. Its visitors only stream past."""
-    for _, cell in groupby(_runs(batches, "length", "cell", "role"), key=lambda run: run[0][:2]):
+    """The edits that turn a vector into another one; of two equally long vectors, only one has the edit.
+
+    A cell's residents come first and are held as a tree. Its visitors only stream past.
+    """
+    for (_, number), cell in groupby(_runs(batches, "length", "cell", "role"), key=lambda run: run[0][:2]):
         tree = None
         for role, runs in groupby(cell, key=lambda run: run[0][2]):
             runs = (letters for _, letters in runs)
@@ -121,7 +132,8 @@ def _search_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 runs = [pa.concat_arrays(runs)]
                 residents = kdtree.count_marks(runs[0])
                 tree = kdtree.index_points(residents)
-            for run in runs if tree else ():
+            is_repeat = role == _RESIDENT and number >= _COPY_STEP
+            for run in runs if tree and not is_repeat else ():
                 for portion in portions(run, _QUERY_BYTES):
                     yield from _search(tree, residents, run[portion], role)
 
