@@ -53,7 +53,7 @@ def count_stripes(
     prefix's occurrences, and ``extensions`` maps each word that follows at least ``min_count`` times to its count.
     """
     # Every word follows the empty prefix, and takes at least two bytes with the gap after it.
-    occurrences = (texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // 2
+    occurrences = most_words = (texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // 2
     n_segments = max(occurrences // per_segment, 8 * shuffle_partitions(texts.sparkSession))
     sketch, levels = np.uint8([n_segments.bit_length()]), []
     for n_words in range(max_words):
@@ -65,6 +65,8 @@ def count_stripes(
         if n_words + 1 == max_words or not n_phrases:
             break
         sketch = _sketch(extensions, n_phrases, per_segment)
+        # The buckets also have to hold the rare prefixes that pass the sketch by chance.
+        occurrences += int(most_words * np.mean(sketch > 0) ** len(_SLOT_SHIFTS))
     return reduce(DataFrame.union, levels).drop("extension_keys")
 
 
