@@ -21,7 +21,7 @@ from touchline.llm.arrays import offsets_of, piece_numbers, ranges, run_starts
 from touchline.llm.batches import PORTION_BYTES, Words, binary_pieces, code_points, flat_bytes, portions, split_words
 from touchline.llm.bloom import filter_of
 from touchline.llm.corpus import settle, valid_text
-from touchline.llm.salting import first_per_group
+from touchline.operators.ordered import number_in_slices
 
 UNDETERMINED = "und"
 DOCUMENTS_PER_LANGUAGE = 5000
@@ -92,8 +92,8 @@ def fit_language_model(labelled: DataFrame, documents_per_language: int = DOCUME
     """
     lot = F.struct("lang", F.xxhash64("text").alias("hash")).alias("lot")
     labelled = labelled.select("text", "lang").dropna().select(lot, valid_text())
-    lots = labelled.select("lot.*").distinct()
-    drawn = settle(first_per_group(lots, "lang", ["hash"], documents_per_language, spread_by="hash"))
+    lots = number_in_slices(labelled.select("lot.*").distinct(), ["lang"], ["hash"], "place")
+    drawn = settle(lots.where(F.col("place") <= documents_per_language))
     languages = sorted(row.lang for row in drawn.select("lang").distinct().collect())
     wanted = drawn.select(F.struct("lang", "hash").alias("lot"))
     sample = filter_of(wanted, "lot").split(labelled)[0].distinct().join(wanted, "lot", "left_semi")
