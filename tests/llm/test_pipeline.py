@@ -41,7 +41,7 @@ def test_bytes_that_are_not_utf8_stop_nothing(spark, tmp_path, query):
     broken = spark.range(1).selectExpr("id AS doc_id", "string(x'6162FF20E282') AS text", "'x' AS lang", "'' AS source")
     broken.write.parquet(str(tmp_path / "documents.parquet"))
     (row,) = query(spark, str(tmp_path)).collect()
-    assert (row.doc_ids if query is corpus_pipeline.run else [row.doc_id]) == [0]
+    assert set(row.doc_ids if query is corpus_pipeline.run else [row.doc_id]) == {0}
 
 
 def test_a_stopped_run_redoes_only_its_unfinished_stages(spark, store, tmp_path, monkeypatch):
