@@ -1,6 +1,7 @@
 """CSV exports. The odd texts and broken files are made up for the tests."""
 
 import csv
+import shutil
 from functools import partial
 from itertools import product
 
@@ -13,6 +14,7 @@ from tests.support.spark import many_partitions, settings
 from touchline.errors import MissingInputError
 from touchline.schemas import MATCH_RESULTS, UPCOMING_FIXTURES
 from touchline.sources.exports import export_of, read_export, write_export
+from touchline.sources.landed import read_input
 
 
 @pytest.fixture
@@ -67,6 +69,15 @@ def test_stray_quotes_are_an_error_and_lose_no_rows_silently(read, tmp_path):
         read(str(path), UPCOMING_FIXTURES).collect()
 
 
+@pytest.mark.parametrize("name", ["upcoming_fixtures", "upcoming_fixtures.csv"])
+@pytest.mark.parametrize("rows", [[], [fixture(1, "", None), fixture(2, "A\nsh", " Elm ")]])
+def test_an_export_serves_as_an_input_table(spark, store, tmp_path, name, rows):
+    with store.commit() as commit:
+        write_export(commit, "fixtures", frame(spark, "upcoming_fixtures", rows))
+    shutil.copytree(store.location(export_of("fixtures")).removeprefix("file:"), tmp_path / name)
+    assert_same_rows(read_input(spark, str(tmp_path), "upcoming_fixtures"), rows)
+
+
 def test_an_unfinished_export_counts_as_absent(spark, tmp_path):
     (tmp_path / "part-00000.csv").write_text("fixture_id,league,home_team,away_team\n")
     with pytest.raises(MissingInputError):
