@@ -9,6 +9,7 @@ from touchline.sources.scratch import materialize
 
 GROUP_LIMIT_SETTING = "spark.touchline.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 1_000_000
+SALTS_PER_PARTITION = 2
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -41,6 +42,41 @@ def by_group_size(
     return result if large is None else result.unionByName(oversized(large))
 
 
+def join_evenly(
+    rows: DataFrame,
+    others: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    *,
+    sizes: DataFrame | None = None,
+    limit: int | None = None,
+) -> DataFrame:
+    """The inner or left join of stored ``rows`` with ``others``, in which no key's rows crowd one task.
+
+    A key is hot if it has more than ``limit`` rows, by default the group limit, and more than half a shuffle
+    partition's share. Its rows are dealt over several salts by the hash of the columns ``spread_by``, and its
+    ``others`` are repeated for each. Only the hot keys are broadcast, of which there are under two per partition.
+
+    Null keys match nothing and are not split. ``sizes`` spares the counting, if each key's ``count`` is known.
+    """
+    spark, keys, n_rows = rows.sparkSession, list(keys), rows.count()
+    share = n_rows / (SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    per_salt = max(share, limit or group_limit(spark))
+    if n_rows <= per_salt:
+        return rows.join(others, keys, how)
+    # A name that is longer than all others clashes with none.
+    salt = "salt".ljust(max(map(len, [*rows.columns, *others.columns])) + 1, "_")
+    crowded = (rows.groupBy(keys).count() if sizes is None else sizes).where(F.col("count") > per_salt)
+    hot = materialize(crowded.select(*keys, F.ceil(F.col("count") / per_salt).alias(salt)))
+    if hot.isEmpty():
+        return rows.join(others, keys, how)
+    n_salts = F.coalesce(salt, F.lit(1))
+    dealt = rows.join(F.broadcast(hot), keys, "left").withColumn(salt, F.pmod(F.xxhash64(*spread_by), n_salts))
+    repeated = others.join(F.broadcast(hot), keys, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.join(repeated, [*keys, salt], how).drop(salt)
+
+
 def splittable(summary: DataFrame) -> DataFrame:
     """Give a per-group ``summary`` a shuffle of its own, without which Spark cannot split a hot group's join."""
     return summary.hint("rebalance")
