@@ -49,7 +49,7 @@ def test_a_large_league_is_replayed_in_bounded_pools_to_the_same_bits(spark, lim
     assert sum(pool_sizes) == len(brute_force.played(rows))
 
 
-@pytest.mark.parametrize("operator", [cleaning.numbered_clean_matches, ratings.parameter_search])
+@pytest.mark.parametrize("operator", [cleaning.numbered_clean_matches, ratings.parameter_search, ratings.rating_pools])
 def test_other_operators_agree_on_both_routes(spark, limit_groups_to, operator):
     matches = frame(spark, "match_results", pyramid())
     expected = records(operator(matches))

@@ -11,7 +11,7 @@ from touchline.functions.results import OUTCOMES, class_index, count_outcome
 from touchline.models import evaluation, newton
 from touchline.models.logistic import MODEL_TYPE, model_table, score_by_group
 from touchline.models.shared_fit import Fit, fit_together
-from touchline.operators.skew import by_group_size
+from touchline.operators.skew import by_group_size, join_evenly
 from touchline.schemas import MATCH_FEATURES
 from touchline.sources.scratch import scratch_folder
 
@@ -41,7 +41,7 @@ def fit_league_models(features: DataFrame, splits: DataFrame) -> DataFrame:
     A league that fits a task is fitted there. The rows of a larger one stay spread over the cluster.
     """
     train = (
-        features.join(splits.where("trained"), "league")
+        join_evenly(features, splits.where("trained"), ["league"], MATCH_FEATURES)
         .where(F.col("season") != F.col("test_season"))
         .select("league", "ftr", *MATCH_FEATURES)
     )
@@ -50,9 +50,9 @@ def fit_league_models(features: DataFrame, splits: DataFrame) -> DataFrame:
 
 def judge_league_models(features: DataFrame, splits: DataFrame, models: DataFrame) -> DataFrame:
     """Each league's scores on its test season; null for a league without a model."""
-    test = features.join(splits, "league").where(F.col("season") == F.col("test_season"))
     return (
-        score_by_group(test, models, "league")
+        score_by_group(features, splits.join(models, "league", "left"), "league", salted=True)
+        .where(F.col("season") == F.col("test_season"))
         .groupBy(splits.columns)
         .agg(F.count("*").alias("n_test"), *evaluation.probability_scores())
         .select(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.results import OUTCOMES, PROBABILITY_OF
 from touchline.models.scaling import Scaling, require_features
+from touchline.operators.skew import join_evenly
 from touchline.schemas import MATCH_FEATURES
 from touchline.sources import files
 from touchline.sources.tables import small_table
@@ -68,9 +69,14 @@ def model_table(rows: DataFrame, key: str, models: Mapping[object, LogisticModel
     return small_table(rows.sparkSession, listed, columns)
 
 
-def score_by_group(rows: DataFrame, models: DataFrame, key: str) -> DataFrame:
-    """Score each row with the ``model`` (of ``MODEL_TYPE``) listed for its ``key``, if there is one."""
-    return _with_probabilities(rows.join(_with_weights(models, MATCH_FEATURES), key, "left"), MATCH_FEATURES)
+def score_by_group(rows: DataFrame, models: DataFrame, key: str, salted: bool = False) -> DataFrame:
+    """Score each row with the ``model`` (of ``MODEL_TYPE``) listed for its ``key``, if there is one.
+
+    Where the models can be too many to broadcast, store the rows and have the join ``salted``.
+    """
+    weights = _with_weights(models, MATCH_FEATURES)
+    weighted = join_evenly(rows, weights, [key], MATCH_FEATURES, "left") if salted else rows.join(weights, key, "left")
+    return _with_probabilities(weighted, MATCH_FEATURES)
 
 
 def _with_weights(models: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -15,6 +15,7 @@ from touchline.operators.components import linked_teams
 from touchline.operators.elo import MATCHES_PLAYED, RULE_COLUMNS, STANDARD_RULE, EloRule, closing_ratings, rated_matches
 from touchline.operators.ordered import number_rows
 from touchline.operators.sides import both_sides, form_stats
+from touchline.operators.skew import join_evenly
 from touchline.schemas import MATCH_ORDER, PAIRING, TEAM_KEY
 from touchline.sources.scratch import materialize
 
@@ -173,13 +174,11 @@ def best_rules(matches: DataFrame) -> DataFrame:
 def rating_pools(matches: DataFrame) -> DataFrame:
     """Each team's pool of linked teams, the only teams its rating can be compared with."""
     members = linked_teams(clean(matches, ["match_id", *PAIRING]), ["league"])
-    pools = members.groupBy("league", "pool").agg(
-        F.min("team").alias("pool_name"),
-        F.count("*").alias("pool_teams"),
-        F.sum("hosted").alias("pool_matches"),
-    )
+    totals = [F.min("team").alias("pool_name"), F.count("*").alias("pool_teams"), F.sum("hosted").alias("pool_matches")]
+    pools = materialize(members.groupBy("league", "pool").agg(*totals))
     leagues = pools.groupBy("league").agg(F.count("*").alias("league_pools"))
-    return members.join(pools.join(leagues, "league"), ["league", "pool"]).drop("pool", "hosted")
+    counted = join_evenly(pools, leagues, ["league"], ["pool"])
+    return join_evenly(members, counted, ["league", "pool"], ["team"]).drop("pool", "hosted")
 
 
 def _team_seasons(matches: DataFrame) -> DataFrame:

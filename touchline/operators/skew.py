@@ -71,9 +71,9 @@ def join_evenly(
     hot = materialize(crowded.select(*keys, F.ceil(F.col("count") / per_salt).alias(salt)))
     if hot.isEmpty():
         return rows.join(others, keys, how)
-    n_salts = F.coalesce(salt, F.lit(1))
-    dealt = rows.join(F.broadcast(hot), keys, "left").withColumn(salt, F.pmod(F.xxhash64(*spread_by), n_salts))
-    repeated = others.join(F.broadcast(hot), keys, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    hot, n_salts = F.broadcast(hot), F.coalesce(salt, F.lit(1))
+    dealt = rows.join(hot, keys, "left").withColumn(salt, F.pmod(F.xxhash64(*spread_by), n_salts))
+    repeated = others.join(hot, keys, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return dealt.join(repeated, [*keys, salt], how).drop(salt)
 
 
