@@ -12,7 +12,7 @@ from touchline.errors import TouchlineError
 from touchline.jobs import matchweek, stages, team_history
 from touchline.jobs.catalog import migrate_players, open_catalog
 from touchline.jobs.history import collected_history
-from touchline.jobs.predictions import project_season
+from touchline.jobs.predictions import project_running_season, project_season
 from touchline.jobs.reporting import log
 from touchline.jobs.reports import ReportSettings
 from touchline.jobs.settings import FeatureSettings, PlayerSettings
@@ -67,6 +67,7 @@ def _parser() -> argparse.ArgumentParser:
     migrate.set_defaults(action=_migrate_players)
 
     outlook = commands.add_parser("outlook", parents=[reading], help="project final tables with the saved model")
+    outlook.add_argument("--running", action="store_true", help="start from the points earned by the last update")
     outlook.set_defaults(action=_outlook)
 
     names = commands.add_parser("check-names", parents=[reading], help="suggest spellings for unseen fixture teams")
@@ -134,7 +135,11 @@ def _migrate_players(store: TableStore, options: argparse.Namespace) -> None:
 
 
 def _outlook(store: TableStore, options: argparse.Namespace) -> None:
-    table = project_season(store, landed.read_input(store.spark, options.input, "upcoming_fixtures"))
+    fixtures = landed.read_input(store.spark, options.input, "upcoming_fixtures")
+    if options.running:
+        table = project_running_season(store, fixtures, matchweek.played_so_far(store))
+    else:
+        table = project_season(store, fixtures)
     table.orderBy("league", table["expected_points"].desc()).show(options.rows, truncate=False)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from touchline.functions.results import PROBABILITIES
 from touchline.operators.features import is_complete
 from touchline.operators.sides import both_sides
-from touchline.operators.skew import group_limit, splittable
+from touchline.operators.skew import group_limit, join_evenly
 from touchline.schemas import PAIRING, TEAM_KEY
 from touchline.sources.scratch import materialize
 
@@ -34,21 +34,30 @@ def left_out_reason() -> Column:
     )
 
 
-def season_outlook(fixtures: DataFrame, trials: int = TRIALS, seed: int = 42) -> DataFrame:
+def season_outlook(
+    fixtures: DataFrame, trials: int = TRIALS, seed: int = 42, standings: DataFrame | None = None
+) -> DataFrame:
     """Each team's ``n_fixtures``, ``expected_points``, and chances ``p_first`` and ``p_top_five``.
 
-    ``fixtures`` are distinct pairings with probabilities, which end independently. Teams start at 0
-    points, and level ones share the better rank.
+    ``fixtures`` are distinct pairings with probabilities, which end independently. Teams start at 0, or at
+    their ``points`` in the ``standings``, and are then ranked even without a fixture. Level ones share the better rank.
     """
     home_win, draw, away_win = map(F.col, PROBABILITIES)
     lots = fixtures.withColumn("lot", F.xxhash64(*PAIRING, F.lit(seed)))
     # A trial draws a number from -0.5 to 0.5. Low ones favour the home side, so the away side sees it mirrored.
     sides = both_sides(lots, ["league", "lot", "p_draw"], p_win=(home_win, away_win), sign=(F.lit(1), F.lit(-1)))
-    expected = F.sum((3 * F.col("p_win") + draw).cast("decimal(20,18)")).cast("double")
-    totals = sides.groupBy(*TEAM_KEY).agg(F.count("*").alias("n_fixtures"), expected.alias("expected_points"))
+    sides = sides.withColumn("earned", F.lit(0))
+    if standings is not None:
+        # Earned points enter each trial as one more result, which can be neither won nor drawn.
+        earned = standings.select(*TEAM_KEY, F.col("points").alias("earned"))
+        certain = earned.withColumns({"p_win": F.lit(0.0), "p_draw": F.lit(0.0), "sign": F.lit(0)})
+        sides = sides.unionByName(certain, allowMissingColumns=True)
+    expected = F.sum((3 * F.col("p_win") + draw).cast("decimal(20,18)")).cast("double") + F.sum("earned")
+    totals = sides.groupBy(*TEAM_KEY).agg(F.count("lot").alias("n_fixtures"), expected.alias("expected_points"))
     teams = materialize(totals.withColumn("team_no", F.monotonically_increasing_id()))
-    leagues = teams.groupBy("league").agg(F.min("team_no").alias("league_no"), F.sum("n_fixtures").alias("n_sides"))
-    numbered = materialize(sides.join(teams, list(TEAM_KEY)).join(splittable(leagues), "league"))
+    n_sides = F.sum(F.col("n_fixtures") + int(standings is not None))
+    leagues = teams.groupBy("league").agg(F.min("team_no").alias("league_no"), n_sides.alias("n_sides"))
+    numbered = materialize(sides.join(join_evenly(teams, leagues, ["league"], ["team"]), list(TEAM_KEY)))
 
     # A league's block of trials is played and ranked in one task if it fits, and otherwise team by team.
     fits = F.col("n_sides") * _TRIALS_PER_BLOCK <= group_limit(fixtures.sparkSession)
@@ -86,4 +95,4 @@ def _finishes(sides: DataFrame, trials: int, spread_by: Sequence[str]) -> DataFr
 def _points(trial: Column) -> Column:
     luck = F.xxhash64("lot", trial) * 2.0**-64 * F.col("sign") + 0.5
     wins, avoids_defeat = luck < F.col("p_win"), luck < F.col("p_win") + F.col("p_draw")
-    return 2 * wins.cast("int") + avoids_defeat.cast("int")
+    return 2 * wins.cast("int") + avoids_defeat.cast("int") + F.col("earned")

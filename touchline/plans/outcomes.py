@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from touchline.functions.results import PROBABILITIES
 from touchline.jobs import collect, dashboard, matchweek, predictions, stages, studies, training
-from touchline.jobs.features import LEAGUE_RULES, build_features
+from touchline.jobs.features import LEAGUE_RULES, build_features, build_features_and_state
 from touchline.jobs.settings import FeatureSettings
 from touchline.models import baselines, outcome, walk_forward
 from touchline.models.forest import fit_forest, top_features
 from touchline.models.shared_fit import fit_logistic
-from touchline.operators import elo, features, feed, fixtures
+from touchline.operators import elo, features, feed, fixtures, title_race
 from touchline.plans.shared import (
     latest_season_split,
     scratch_database,
@@ -134,6 +134,23 @@ def season_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.project_season(store_with_logistic_model(spark, data_dir), upcoming)
 
 
+def season_rank_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running season's tables, with the best and worst rank that the open fixtures leave to each team."""
+    played = materialize(feed.played_in(feed.latest_versions(read_table(spark, data_dir, "result_feed"))))
+    return title_race.rank_bounds(title_race.table_so_far(read_table(spark, data_dir, "upcoming_fixtures"), played))
+
+
+def running_season_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's final points and chances, from those it has earned and a model fitted on all results so far."""
+    store = TableStore.scratch(spark)
+    versions = materialize(feed.latest_versions(read_table(spark, data_dir, "result_feed")))
+    build_features_and_state(store, materialize(feed.overlay(read_table(spark, data_dir, "match_results"), versions)))
+    with store.commit() as commit:
+        training.save_model(commit, fit_logistic(commit.read("features")))
+    upcoming = read_table(spark, data_dir, "upcoming_fixtures")
+    return predictions.project_running_season(store, upcoming, feed.played_in(versions))
+
+
 def retrain_with_tuned_settings(spark: SparkSession, data_dir: str, form_span: int = TUNED_FORM_SPAN) -> DataFrame:
     """The fixtures' probabilities after rebuilding and retraining with each league's best rule and a longer form."""
     store, settings = TableStore.scratch(spark), FeatureSettings(form_span=form_span)
