@@ -132,8 +132,9 @@ def retrain_weekly(
     if store.has("weekly_scores"):
         finished = set(walk_forward.periods_of(store.read("weekly_scores"), "week_start"))
         weeks = [week for week in weeks if week not in finished]
+    known = walk_forward.summarize_before(weekly, "week_start", weeks)
     for due in list(batched(weeks, weeks_per_commit)) or [()]:
-        models = walk_forward.fit_before(weekly, "week_start", due, near=_latest_weekly_model(store))
+        models = walk_forward.fit_before(weekly, "week_start", due, near=_latest_weekly_model(store), known=known)
         with store.commit() as commit:
             commit.append("weekly_models", models)
             commit.append("weekly_scores", walk_forward.judge(tested, models).drop("baseline"))

@@ -31,16 +31,28 @@ def fit_logistic(train: DataFrame, penalty: float = 1.0) -> LogisticModel | None
     return fit_together(train, F.lit(0), [Fit(range(1), penalty)])[0]
 
 
+def summarize_parts(rows: DataFrame, part: Column) -> list[dict]:
+    """The class counts and moments of each ``part``, in order, from which any fit's scaling follows."""
+    summaries = rows.withColumn("part", part).groupBy("part").agg(class_counts(), *moments(MATCH_FEATURES))
+    return [summary.asDict() for summary in sorted(summaries.collect())]
+
+
 def fit_together(
-    rows: DataFrame, part: Column, fits: Sequence[Fit], near: LogisticModel | None = None
+    rows: DataFrame,
+    part: Column,
+    fits: Sequence[Fit],
+    near: LogisticModel | None = None,
+    summaries: Sequence[dict] | None = None,
 ) -> list[LogisticModel | None]:
     """The model of each fit, or None if it has no rows. ``part`` numbers each row's part.
 
     Starting from a model that is ``near`` the optimum saves passes and does not change the optimum.
+    Known ``summaries`` of the parts save another; a part may have several.
     """
     n_parts = max((fit.parts.stop for fit in fits), default=0)
     train = rows.withColumn("part", part).where(F.col("part") < n_parts)
-    summaries = sorted(train.groupBy("part").agg(class_counts(), *moments(MATCH_FEATURES)).collect())
+    if summaries is None:
+        summaries = summarize_parts(train, F.col("part"))
     scalings, searches = {}, {}
     for fit in fits:
         if own := [summary for summary in summaries if summary["part"] in fit.parts]:

@@ -1,13 +1,14 @@
 """Backtests in which every period is predicted by a model fitted on the periods before it."""
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.models import evaluation
 from touchline.models.logistic import LogisticModel, model_table, score_by_group
-from touchline.models.shared_fit import Fit, fit_together
+from touchline.models.shared_fit import Fit, fit_together, summarize_parts
 
 
 def periods_of(rows: DataFrame, period: str) -> list:
@@ -20,14 +21,25 @@ def season_backtest(features: DataFrame) -> DataFrame:
     return judge(features, fit_before(features, "season", periods_of(features, "season")[1:]))
 
 
-def fit_before(rows: DataFrame, period: str, cutoffs: Sequence, near: LogisticModel | None = None) -> DataFrame:
+def summarize_before(rows: DataFrame, period: str, cutoffs: Sequence) -> dict:
+    """By ascending cutoff, the summary of the rows that lie before it but before no earlier one, if there are any."""
+    summaries = summarize_parts(rows, _cutoffs_passed(period, cutoffs)) if cutoffs else []
+    return {cutoffs[summary["part"]]: summary for summary in summaries if summary["part"] < len(cutoffs)}
+
+
+def fit_before(
+    rows: DataFrame, period: str, cutoffs: Sequence, near: LogisticModel | None = None, known: Mapping | None = None
+) -> DataFrame:
     """For each of the ascending ``cutoffs``, the ``model`` of the rows of earlier periods, or null.
 
     The training sets overlap almost entirely, so all are fitted in the same passes. They start from
-    ``near``, the model of a period shortly before, if there is one.
+    ``near``, the model of a period shortly before, if there is one. Their scalings are added up from what is
+    ``known`` from ``summarize_before``, for these cutoffs and any others, so that many calls can share that pass.
     """
-    cutoffs_passed = sum(((F.col(period) >= cutoff).cast("int") for cutoff in cutoffs), F.lit(0))
-    models = fit_together(rows, cutoffs_passed, [Fit(range(n + 1)) for n in range(len(cutoffs))], near)
+    known = summarize_before(rows, period, cutoffs) if known is None else known
+    summaries = [summary | {"part": bisect_left(cutoffs, cutoff)} for cutoff, summary in known.items()]
+    fits = [Fit(range(n + 1)) for n in range(len(cutoffs))]
+    models = fit_together(rows, _cutoffs_passed(period, cutoffs), fits, near, summaries)
     return model_table(rows, period, dict(zip(cutoffs, models)))
 
 
@@ -41,3 +53,7 @@ def judge(tested: DataFrame, models: DataFrame) -> DataFrame:
         .groupBy(period, "n_train")
         .agg(F.count("*").alias("n_test"), *evaluation.probability_scores())
     )
+
+
+def _cutoffs_passed(period: str, cutoffs: Sequence) -> Column:
+    return sum(((F.col(period) >= cutoff).cast("int") for cutoff in cutoffs), F.lit(0))
