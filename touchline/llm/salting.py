@@ -7,12 +7,18 @@ summary's row is repeated for each salt, so the result is that of the plain join
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.operators.skew import SALTS_PER_PARTITION
+
 MIN_SALT_ROWS_SETTING = "spark.touchline.llm.minSaltRows"
 DEFAULT_MIN_SALT_ROWS = 256
-_SALTS_PER_PARTITION = 2
+
+
+def min_salt_rows(spark: SparkSession) -> int:
+    """The number of rows up to which a key is never split."""
+    return max(int(spark.conf.get(MIN_SALT_ROWS_SETTING, str(DEFAULT_MIN_SALT_ROWS))), 1)
 
 
 def join_salted(
@@ -45,7 +51,7 @@ def join_salted(
 
 
 def _rows_per_salt(summary: DataFrame, size: str) -> float:
-    settings = summary.sparkSession.conf
-    n_salts = _SALTS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+    spark = summary.sparkSession
+    n_salts = SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_rows = summary.agg(F.sum(size)).first()[0] or 0
-    return max(n_rows / n_salts, int(settings.get(MIN_SALT_ROWS_SETTING, str(DEFAULT_MIN_SALT_ROWS))), 1)
+    return max(n_rows / n_salts, min_salt_rows(spark))

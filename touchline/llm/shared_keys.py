@@ -2,7 +2,7 @@
 
 Keys travel in packed arrays, one per bucket of the key space, because a Spark row per key would cost
 several times the key. A task sends each key to its bucket only once, with a count. Further occurrences
-are dealt out by owner and learn the totals through a join, which Spark splits when a key is hot.
+are dealt out by owner and learn the totals through a join, which is salted where a key is hot.
 
 With more buckets than a task can fill arrays for, keys reach theirs in several hops, as in a radix sort.
 Every hop merges the counts, so that a hot key never crowds its bucket.
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.arrays import run_starts, scramble
 from touchline.llm.corpus import settle
+from touchline.llm.salting import join_salted
 
 KEYS_PER_BUCKET = 500_000
 BUCKETS_PER_HOP = 16_384
@@ -67,7 +68,7 @@ def shared_keys(
     known = counted.where(F.col("holders") > 0)
     totals = known.where(F.col("owner") == F.col("first_owner")).drop("owner", "payload")
     further = counted.where(F.col("holders") == 0).select("key", "owner", "payload")
-    return known.unionByName(further.join(totals, "key"))
+    return known.unionByName(join_salted(further, totals, "key", size="holders", spread_by=["owner"]))
 
 
 def _by_bucket(packed: DataFrame) -> GroupedData:

@@ -27,7 +27,9 @@ from touchline.llm.batches import binary_pieces, flat_bytes, slices_by_size, who
 from touchline.llm.bloom import annotate, join_few
 from touchline.llm.bwt import least_of_equal_strings
 from touchline.llm.corpus import one_row_per_id, settle
+from touchline.llm.salting import join_salted, min_salt_rows
 from touchline.llm.shared_keys import Occurrences, shared_keys
+from touchline.operators.skew import join_evenly
 
 MIN_LENGTH = 50
 SHARD_BYTES = 1 << 18
@@ -129,12 +131,14 @@ def _shared_fragments(undecided: DataFrame, length: int, anchor_length: int, rou
 
 def _judge(fragments: DataFrame, length: int, shard_bytes: int, may_salt: bool) -> DataFrame:
     """The stretches of the fragments that are ``repeated``, and those that remain ``undecided``."""
-    distinct = fragments.groupBy("route", "digest", "fragment")
-    distinct = settle(distinct.agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")))
-    loads = distinct.groupBy("route").agg(F.ceil(F.sum(F.length("fragment")) / shard_bytes).alias("n_shards"))
+    copies = [F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count("*").alias("count")]
+    distinct = settle(fragments.groupBy("route", "digest", "fragment").agg(*copies))
+    n_shards = F.ceil(F.sum(F.length("fragment")) / shard_bytes)
+    loads = distinct.groupBy("route").agg(n_shards.alias("n_shards"), F.count("*").alias("n_fragments"))
+    crowded = settle(loads.where((F.col("n_shards") > 1) & may_salt))
     salt = F.pmod(F.xxhash64("digest"), F.col("n_shards"))
     holders = settle(
-        distinct.join(settle(loads.where((F.col("n_shards") > 1) & may_salt)), "route", "left")
+        join_salted(distinct.drop("count"), crowded, "route", size="n_fragments", spread_by=["digest"], how="left")
         .withColumns({"shard": F.xxhash64("route", salt), "salted": salt.isNotNull()})
         .repartition("shard")
         .sortWithinPartitions("shard")
@@ -145,9 +149,10 @@ def _judge(fragments: DataFrame, length: int, shard_bytes: int, may_salt: bool)
     )
     repeated, start = F.col("holder") < F.col("id"), F.col("start") + F.col("offset")
     undecided = F.when(~repeated, F.col("undecided")).alias("undecided")
+    places, limit = fragments.select("id", "start", "digest"), min_salt_rows(fragments.sparkSession)
+    common = distinct.where(F.col("count") > limit).groupBy("digest").agg(F.sum("count").alias("count"))
     return settle(
-        fragments.select("id", "start", "digest")
-        .join(holders, "digest")
+        join_evenly(places, holders, ["digest"], ["id", "start"], sizes=common, limit=limit)
         .where(repeated | (F.length("undecided") > 0))
         .select("id", start.alias("start"), "size", repeated.alias("repeated"), undecided)
     )
