@@ -3,7 +3,7 @@
 Rows that are likely to be similar are put into one group, and groups are cut into cells of bounded
 size. A tile is a cell on its own, or a cell with a bounded party of guests: rows of smaller groups that
 share a key with it, and rows of earlier cells of its own group. Two rows thus meet in at most one tile
-however many keys they share, and a hot key becomes many bounded tasks.
+however many keys they share, and a hot key becomes many bounded tiles, which the tasks share by weight.
 
 ``postings`` are rows of ``shared_keys`` with a flag ``visiting``; two visitors of a key need not meet.
 ``members`` have an ``id``, a ``group``, their ``bytes`` and the ``component`` that they are already known
@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 from touchline.llm.arrays import run_starts
 from touchline.llm.batches import whole_groups
 from touchline.llm.bloom import join_few
-from touchline.llm.corpus import settle
-from touchline.llm.salting import join_salted
+from touchline.llm.corpus import settle, shuffle_partitions
+from touchline.llm.salting import join_salted, min_salt_rows
+from touchline.operators.ordered import number_in_slices
+from touchline.operators.skew import join_evenly
 
 CELL_BYTES_SETTING = "spark.touchline.llm.cellBytes"
 DEFAULT_CELL_BYTES = 1 << 20
-_CELL = ["group", "lot"]
+_CELL, _TILE = ["group", "lot"], ["cell", "party"]
 
 # A comparison is given a tile's rows and how many of them are the cell's own. It answers with the
 # positions of the linked rows, for each a position that it is connected to, and its number of links.
@@ -62,7 +64,7 @@ def compare_in_tiles(members: DataFrame, postings: DataFrame, contents: DataFram
     alone = cells.where(~F.col("connected")).select(*_CELL, "cell", F.lit(0))
     hosting = seats.select("id", *_CELL).join(invited.drop("id").distinct().union(alone), _CELL)
     places = hosting.withColumn("side", F.lit(0)).unionByName(invited.withColumn("side", F.lit(1)))
-    return _compare(places.join(members.select("id", "component"), "id"), contents, compare)
+    return _compare(places.join(members.select("id", "component", "bytes"), "id"), contents, compare)
 
 
 def compare_within_large_groups(members: DataFrame, contents: DataFrame, compare: Comparison) -> DataFrame | None:
@@ -102,11 +104,10 @@ def _guests(seats: DataFrame, postings: DataFrame) -> DataFrame:
     by_cell = held.groupBy("key", F.col("standing").alias("host"), "lot")
     by_cell = settle(by_cell.agg(F.bool_and("visiting").alias("away")))
     # Going by group first keeps a key that is hot within one group from pairing its rows with all its cells.
+    hosts, limit = settle(by_cell.select("key", "host").distinct()), min_salt_rows(seats.sparkSession)
+    visits = join_evenly(held.drop("lot"), hosts, ["key"], ["id"], limit=limit).where(F.col("standing") < F.col("host"))
     foreign = (
-        held.drop("lot")
-        .join(settle(by_cell.select("key", "host").distinct()), "key")
-        .where(F.col("standing") < F.col("host"))
-        .join(by_cell, ["key", "host"])
+        join_evenly(settle(visits.drop("standing")), by_cell, ["key", "host"], ["id"], limit=limit)
         .where(~(F.col("visiting") & F.col("away")))
         .select("id", "bytes", "host.group", "lot")
     )
@@ -115,17 +116,27 @@ def _guests(seats: DataFrame, postings: DataFrame) -> DataFrame:
     return foreign.distinct().union(unsettled.select("id", "bytes", "group", later_cells))
 
 
-def _compare(places: DataFrame, contents: DataFrame, compare: Comparison) -> DataFrame:
-    keys = ["cell", "party"]
+def deal_tiles(places: DataFrame, n_tasks: int) -> DataFrame:
+    """Add each tile's ``task`` to its stored ``places``.
+
+    The tasks take tiles in turn, heaviest first, so that their loads differ by at most one tile's ``bytes``.
+    """
+    weights = places.groupBy(*_TILE).agg(F.sum("bytes").alias("weight"))
+    turns = number_in_slices(weights, [], [F.desc("weight"), *_TILE], "turn")
+    return places.join(turns.select(*_TILE, ((F.col("turn") - 1) % n_tasks).cast("int").alias("task")), _TILE)
 
+
+def _compare(places: DataFrame, contents: DataFrame, compare: Comparison) -> DataFrame:
     def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_groups(batches, keys):
+        for rows in whole_groups(batches, _TILE):
             ids, sides, found = rows["id"].to_numpy(), rows["side"].to_numpy(), []
-            for start, stop in pairwise([*run_starts(*(rows[key].to_numpy() for key in keys)).tolist(), len(ids)]):
+            for start, stop in pairwise([*run_starts(*(rows[key].to_numpy() for key in _TILE)).tolist(), len(ids)]):
                 linked, others, counts = compare(rows[start:stop], np.count_nonzero(sides[start:stop] == 0))
                 found.append((ids[start + linked], ids[start + others], counts))
             yield pa.record_batch([np.concatenate(column) for column in zip(*found)], ["id", "other", "n_links"])
 
-    seated = join_few(contents, settle(places.select("id", "component", *keys, "side")), "id")
-    arranged = seated.repartition(*keys).sortWithinPartitions(*keys, "side", "id")
+    n_tasks = shuffle_partitions(places.sparkSession)
+    dealt = deal_tiles(settle(places.select("id", "component", *_TILE, "side", "bytes")), n_tasks)
+    seated = join_few(contents, settle(dealt.drop("bytes")), "id")
+    arranged = seated.repartitionById(n_tasks, "task").sortWithinPartitions(*_TILE, "side", "id")
     return settle(arranged.mapInArrow(compare_tiles, "id long, other long, n_links long"))
