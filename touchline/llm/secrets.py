@@ -3,6 +3,7 @@
 A version's content is addressed by its digest, the blob. The ledger holds what each version of each
 rule found in each blob. A run scans only the pairs of blob and rule version that the ledger lacks, so a
 copied, renamed or reverted file costs no scan, and a changed rule rescans with that rule alone.
+A run reads the whole ledger, but shuffles little more of it than the entries of its own blobs.
 """
 
 import hashlib
@@ -69,14 +70,15 @@ def scan_versions(
     blob = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
     addressed = versions.select(F.struct(*keys).alias("keys"), blob.alias("blob"), valid_text())
     index = settle(addressed.drop("text"))
-    blobs = _distinct_blobs(index, store, rules)
-    if not (store.has(LEDGER) and blobs.where(F.size("rules") > 0).isEmpty()):
+    blobs, is_first = _distinct_blobs(index, store, rules), not store.has(LEDGER)
+    if is_first or not blobs.where(F.size("rules") > 0).isEmpty():
         wanted = _texts_to_scan(addressed, blobs, rules)
         entries = wanted.mapInArrow(partial(_scan, rules=tuple(rules)), _ENTRY).dropDuplicates(["blob"])
         with store.commit() as commit:
             commit.append(LEDGER, entries)
 
-    hits = store.read(LEDGER).where(F.size("found") > 0).groupBy("blob")
+    hits = store.read(LEDGER).where(F.size("found") > 0)
+    hits = (hits if is_first else join_few(hits, blobs.select("blob"), "blob")).groupBy("blob")
     findings = hits.agg(_current_findings(F.flatten(F.collect_list("found")), rules).alias("findings"))
     known = blobs.select("blob", "copies").join(findings, "blob", "left")
     notable = settle(known.where((F.col("copies") > 1) | F.col("findings").isNotNull()))
@@ -94,7 +96,9 @@ def _distinct_blobs(index: DataFrame, store: TableStore, rules: Sequence[Rule])
     blobs = index.groupBy("blob").agg(F.count("*").alias("copies"), F.min(_place()).alias("place"))
     missing = F.lit([rule.version for rule in rules])
     if store.has(LEDGER):
-        seen = store.read(LEDGER).groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))
+        blobs = settle(blobs)
+        entries = filter_of(blobs, "blob").split(store.read(LEDGER))[0]
+        seen = entries.groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))
         blobs, missing = blobs.join(seen, "blob", "left"), F.array_except(missing, F.coalesce("seen", F.array()))
     return settle(blobs.select("blob", "copies", "place", missing.alias("rules")))
 
