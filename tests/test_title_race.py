@@ -88,7 +88,8 @@ def test_the_outlook_follows_corrections_and_annulments_in_a_query_and_after_an_
     merged = brute_force.merged(history, feed)
     inputs = [brute_force.fixture_inputs(row, merged) for row in listed[:2]]
     names = [column.split()[0] for column in SCORED.split(",")]
-    still_open = [[row[name] for name in names] for row in brute_force.scored(brute_force.training_rows(merged), inputs)]
+    scored = brute_force.scored(brute_force.training_rows(merged), inputs)
+    still_open = [[row[name] for name in names] for row in scored]
     found = by_key(outcomes.running_season_outlook(spark, str(tmp_path)), "team")
     assert_near_enumeration(found, {"Ash": 1, "Birch": 3, "Dale": 1}, still_open)
 

@@ -40,7 +40,7 @@ def season_outlook(
     """Each team's ``n_fixtures``, ``expected_points``, and chances ``p_first`` and ``p_top_five``.
 
     ``fixtures`` are distinct pairings with probabilities, which end independently. Teams start at 0, or at
-    their ``points`` in the ``standings``, and are then ranked even without a fixture. Level ones share the better rank.
+    their ``points`` in the ``standings``, where they need no fixture to be ranked. Level ones share the better rank.
     """
     home_win, draw, away_win = map(F.col, PROBABILITIES)
     lots = fixtures.withColumn("lot", F.xxhash64(*PAIRING, F.lit(seed)))
