@@ -19,8 +19,9 @@ _MERGE_TYPE = 2
 class PieceModel(NamedTuple):
     """A vocabulary, in which a space stands for the space mark.
 
-    ``ids`` and ``scores`` are those of the pieces that text can merge into. ``surfaces`` has what every id
-    decodes to, and ``byte_ids`` the id of each byte of a character that has no piece.
+    ``ids`` and ``scores`` are those of the pieces that text can merge into. ``whole_ids`` are those of the
+    user-defined pieces, which never merge and are ``protected`` from normalisation. ``surfaces`` has what every id
+    decodes to, and ``byte_ids``, if the model falls back on bytes, the id of each byte of a character without a piece.
     """
 
     ids: dict[str, int]
@@ -31,28 +32,31 @@ class PieceModel(NamedTuple):
     begin_id: int
     end_id: int
     leading_space: bool
+    squeezes_spaces: bool
+    character_map: bytes
+    whole_ids: dict[str, int]
+    protected: list[str]
 
 
 def parse_model(content: bytes) -> PieceModel:
     """The vocabulary of a ``.model`` file. A model that could not be applied exactly is refused."""
-    sections = dict(_fields(content))
-    trainer, normalizer = (dict(_fields(sections.get(number, b""))) for number in (_TRAINER, _NORMALIZER))
-    entries = [dict(_fields(entry)) for number, entry in _fields(content) if number == _PIECE]
+    sections = list(_fields(content))
+    trainer, normalizer, denormalizer = (_merged(sections, part) for part in (_TRAINER, _NORMALIZER, _DENORMALIZER))
+    entries = [dict(_fields(entry)) for number, entry in sections if number == _PIECE]
     texts, kinds = [entry[_TEXT].decode() for entry in entries], [entry.get(_KIND, NORMAL) for entry in entries]
     unsupported = {
         "is not of the merge type": trainer.get(_MODEL_TYPE) != _MERGE_TYPE,
-        "has no byte fallback": not trainer.get(_BYTE_FALLBACK),
-        "maps characters": normalizer.get(_CHARACTER_MAP) or sections.get(_DENORMALIZER),
-        "squeezes spaces": normalizer.get(_SQUEEZE_SPACES, True),
+        "maps characters after decoding": denormalizer.get(_CHARACTER_MAP),
         "does not mark spaces before words": trainer.get(_SPACE_AS_SUFFIX) or not normalizer.get(_MARK_SPACES, True),
-        "has user-defined or unused pieces": {USER_DEFINED, UNUSED} & set(kinds),
+        "has unused pieces": UNUSED in kinds,
     }
     if reasons := [reason for reason, holds in unsupported.items() if holds]:
         raise DataQualityError(f"This SentencePiece model cannot be used: it {' and '.join(reasons)}.")
 
     ids = {text.replace(SPACE_MARK, " "): number for number, text in enumerate(texts) if kinds[number] == NORMAL}
-    byte_ids = [texts.index(f"<0x{value:02X}>") for value in range(256)]
-    surfaces = {number: piece.encode() for piece, number in ids.items()}
+    defined = {text: number for number, text in enumerate(texts) if kinds[number] == USER_DEFINED}
+    byte_ids = [texts.index(f"<0x{value:02X}>") for value in range(256)] if trainer.get(_BYTE_FALLBACK) else []
+    surfaces = {number: piece.replace(SPACE_MARK, " ").encode() for piece, number in [*ids.items(), *defined.items()]}
     surfaces |= {number: bytes([value]) for value, number in enumerate(byte_ids)}
     surfaces[kinds.index(UNKNOWN)] = trainer.get(_UNKNOWN_SURFACE, " \u2047 ".encode())
     return PieceModel(
@@ -64,9 +68,19 @@ def parse_model(content: bytes) -> PieceModel:
         begin_id=texts.index(trainer.get(_BEGIN_PIECE, b"<s>").decode()),
         end_id=texts.index(trainer.get(_END_PIECE, b"</s>").decode()),
         leading_space=bool(normalizer.get(_LEADING_SPACE, True)),
+        squeezes_spaces=bool(normalizer.get(_SQUEEZE_SPACES, True)),
+        character_map=normalizer.get(_CHARACTER_MAP, b""),
+        # Spaces are marked before pieces are looked for, so a piece with a plain space is never found.
+        whole_ids={text.replace(SPACE_MARK, " "): number for text, number in defined.items() if " " not in text},
+        protected=list(defined),
     )
 
 
+def _merged(sections: list[tuple[int, bytes]], wanted: int) -> dict[int, int | bytes]:
+    """The fields of a section. If it is given several times, later fields override earlier ones."""
+    return dict(_fields(b"".join(section for number, section in sections if number == wanted)))
+
+
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """The number and the raw value of each field of a protocol buffer."""
     position = 0

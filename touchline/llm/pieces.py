@@ -16,16 +16,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import offsets_of
+from touchline.llm.arrays import offsets_of, ranges
 from touchline.llm.backtracking import Backtracker, index_pieces
 from touchline.llm.batches import binary_pieces, flat_bytes, portions, slices_by_size
-from touchline.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel, parse_model
+from touchline.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, USER_DEFINED, PieceModel, parse_model
+from touchline.llm.piece_text import Normalizer, as_text, longest_of
 from touchline.llm.tokens import tokenizer_file
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 _PORTION_BYTES, _PORTION_IDS = 1 << 20, 1 << 19
 _REMEMBERED_SEGMENTS, _LONGEST_REMEMBERED = 1 << 18, 64
-_STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
 def share_piece_model(spark: SparkSession, model_file: str | None = None) -> Broadcast:
@@ -41,6 +41,9 @@ def encode_texts(docs: DataFrame, model: Broadcast, begin: bool = True, end: boo
     that is not UTF-8 counts as U+FFFD, and strings such as ``</s>`` are ordinary text. Of merges with equal
     scores the leftmost comes first. A very long text is encoded by one task, in linear time and memory.
 
+    The model's own rules apply: it may map characters and squeeze spaces first, and its user-defined pieces are
+    never split. If it has no pieces for bytes, a run of characters without a piece gives one unknown id.
+
     Each row is encoded on its own, repeated ones too. Other columns pass through; ``token_ids`` is replaced.
     """
 
@@ -58,8 +61,8 @@ def encode_texts(docs: DataFrame, model: Broadcast, begin: bool = True, end: boo
 def decode_ids(rows: DataFrame, model: Broadcast) -> DataFrame:
     """Add ``text``, decoded from ``token_ids``.
 
-    This undoes ``encode_texts``, except that a space mark in the original comes back as a space. Control ids
-    give nothing, and a byte that forms no character gives U+FFFD. A null id, or one outside the vocabulary,
+    This undoes ``encode_texts`` but for the model's normalisation, and a space mark comes back as a space. Control
+    ids give nothing, and a byte that forms no character gives U+FFFD. A null id, or one outside the vocabulary,
     reads as the unknown piece. A null or empty list gives the empty text, and a very long one is decoded
     whole. Each row is decoded on its own. Other columns pass through; ``text`` is replaced.
     """
@@ -79,10 +82,12 @@ class _Encoder:
         self._model, self._backtracker = model, Backtracker(model.scores, *index)
         self._opening, self._closing = array("i", [model.begin_id] * begin), array("i", [model.end_id] * end)
         self._remembered_ids = lru_cache(_REMEMBERED_SEGMENTS)(self._ids)
+        self._normalizer = Normalizer(model) if model.character_map or model.squeezes_spaces else None
+        self._whole_piece, self._unknown = re.compile(longest_of(model.whole_ids)), model.kinds.index(UNKNOWN)
         # Two bytes are kept together inside a character, and if they follow each other in some piece.
         self._separable = np.ones((256, 256), bool)
         self._separable[:, 0x80:0xC0] = False
-        spelled = np.frombuffer(b"\xff".join(piece.encode() for piece in model.ids), np.uint8)
+        spelled = np.frombuffer(b"\xff".join(piece.encode() for piece in model.ids | model.whole_ids), np.uint8)
         self._separable[spelled[:-1], spelled[1:]] = False
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -98,51 +103,62 @@ class _Encoder:
         in_order = pa.array(ids, pa.binary()).take(segments.indices)
         joined = pc.binary_join(pa.ListArray.from_arrays(np.searchsorted(cuts, offsets), in_order), b"")
         data, offsets = flat_bytes(pc.binary_join_element_wise(bytes(self._opening), joined, bytes(self._closing), b""))
-        return pa.ListArray.from_arrays(offsets // 4, data.view(np.int32))
+        return self._lists(offsets // 4, data.view(np.int32))
+
+    def _lists(self, rows: np.ndarray, ids: np.ndarray) -> pa.Array:
+        """Cut the ids into rows. A run of unknown ids, which may span several segments, becomes one."""
+        if self._model.byte_ids:
+            return pa.ListArray.from_arrays(rows, ids)
+        repeats = np.setdiff1d(np.flatnonzero((ids[:-1] == self._unknown) & (ids[1:] == self._unknown)) + 1, rows)
+        return pa.ListArray.from_arrays(rows - np.searchsorted(repeats, rows), np.delete(ids, repeats))
 
     def _normalized(self, texts: pa.Array) -> pa.Array:
+        if self._normalizer:
+            return pa.array(map(self._normalizer.normalize, texts.to_pylist()), pa.large_string())
         texts = pc.replace_substring(texts.cast(pa.binary()), SPACE_MARK, " ")
         if not self._model.leading_space:
             return texts
         return pc.if_else(pc.equal(texts, b""), texts, pc.binary_join_element_wise(b" ", texts, b""))
 
     def _ids(self, segment: bytes) -> bytes:
-        known, ids = self._model.ids, array("i")
-        for piece in self._backtracker.split(_as_text(segment)):
+        whole, ids = self._model.whole_ids, array("i")
+        for stretch in filter(None, self._whole_piece.split(as_text(segment))):
+            ids.extend([whole[stretch]] if stretch in whole else self._merged_ids(stretch))
+        return ids.tobytes()
+
+    def _merged_ids(self, text: str) -> Iterator[int]:
+        known, byte_ids = self._model.ids, self._model.byte_ids
+        for piece in self._backtracker.split(text):
             if piece in known:
-                ids.append(known[piece])
+                yield known[piece]
+            elif byte_ids:
+                yield from (byte_ids[byte] for byte in piece.replace(" ", SPACE_MARK).encode())
             else:
-                ids.extend(self._model.byte_ids[byte] for byte in piece.replace(" ", SPACE_MARK).encode())
-        return ids.tobytes()
+                yield self._unknown
 
 
 class _Decoder:
     def __init__(self, model: PieceModel):
         self._kinds, self._unknown = np.int8(model.kinds), model.kinds.index(UNKNOWN)
+        trims = model.leading_space or model.squeezes_spaces
         as_first = [
-            surface.removeprefix(b" ") if kind == NORMAL and model.leading_space else surface
+            surface.removeprefix(b" ") if kind in (NORMAL, USER_DEFINED) and trims else surface
             for surface, kind in zip(model.surfaces, model.kinds)
         ]
+        # Where spaces are squeezed, a lone space does not open a text, so the next piece is trimmed as well.
+        self._opens = np.array(list(map(bool, as_first))) if model.squeezes_spaces else self._kinds != CONTROL
         self._surfaces = pa.array([*model.surfaces, *as_first], pa.large_binary())
 
     def decode(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()
         ids = np.where((0 <= ids) & (ids < len(self._kinds)), ids, self._unknown)
         kinds, rows = self._kinds[ids], offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        visible = np.append(np.flatnonzero(kinds != CONTROL), len(ids))
+        visible = np.append(np.flatnonzero(self._opens[ids]), len(ids))
         firsts = visible[np.searchsorted(visible, rows[:-1])]
-        ids[firsts[firsts < rows[1:]]] += len(self._kinds)
+        ids[ranges(rows[:-1], np.minimum(firsts + 1, rows[1:]) - rows[:-1])] += len(self._kinds)
         data, offsets = flat_bytes(self._surfaces.take(ids))
 
         # Bytes on the two sides of a control id never form one character.
         cuts = np.union1d(rows, np.flatnonzero((kinds[:-1] == BYTE) & (kinds[1:] == CONTROL)) + 1)
-        stretches = pa.array(map(_as_text, binary_pieces(data, offsets[cuts]).to_pylist()), pa.string())
+        stretches = pa.array(map(as_text, binary_pieces(data, offsets[cuts]).to_pylist()), pa.string())
         return pc.binary_join(pa.ListArray.from_arrays(np.searchsorted(cuts, rows), stretches), "")
-
-
-def _as_text(data: bytes) -> str:
-    """Decode UTF-8 with a replacement for each single byte that is not part of a character."""
-    try:
-        return data.decode()
-    except UnicodeDecodeError:
-        return _STRAY_BYTE.sub("\ufffd", data.decode(errors="surrogateescape"))
