@@ -54,9 +54,13 @@ def fit_groves(
         prepared.unpersist()
 
 
-def sample_means(groves: Sequence[Model]) -> list[float]:
-    """The mean label in the bootstrap sample of each regression tree; 0 if the sample is empty."""
-    return [tree.rootNode().prediction() for grove in groves for tree in grove._java_obj.trees()]
+def share_with_rows(groves: Sequence[Model]) -> float:
+    """The share of regression trees whose bootstrap sample was not empty. All labels must have been positive.
+
+    Only the single leaf of a tree without rows then predicts 0, which a grove's description shows.
+    """
+    n_empty = sum(grove.toDebugString.count("Predict: 0.0\n") for grove in groves)
+    return (N_TREES - n_empty) / N_TREES
 
 
 def with_mean_votes(
