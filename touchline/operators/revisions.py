@@ -1,5 +1,7 @@
 """What the source changed between successive downloads of a season."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,18 +9,19 @@ from touchline.operators.ordered import number_rows
 from touchline.schemas import MATCH_COLUMNS, MATCH_IDENTITY, SEASON_KEY
 from touchline.sources.scratch import materialize
 
+_AS_FETCHED = ("fetched_at", "file_id")
 _SAME_MATCH = ("match_date", "home_team", "away_team")
 _COMPARED = tuple(name for name in MATCH_COLUMNS if name not in MATCH_IDENTITY)
 
 
-def download_changes(lines: DataFrame, files: DataFrame) -> DataFrame:
+def download_changes(lines: DataFrame, files: DataFrame, order: Sequence[str] = _AS_FETCHED) -> DataFrame:
     """The matches that each of the usable ``files`` has ``added``, ``corrected`` or ``withdrawn``.
 
-    ``lines`` are the files' matches. A file is compared with the one of its season that was fetched before it.
+    ``lines`` are the files' matches. A file is compared with the one of its season before it in ``order``.
     A match is a date and two teams, with nulls equal, and its last line in a file counts. So a match that
     moves to another day is withdrawn and added.
     """
-    numbered = materialize(number_rows(files, SEASON_KEY, ["fetched_at", "file_id"], "version"))
+    numbered = materialize(number_rows(files, SEASON_KEY, order, "version"))
     earlier = numbered.select(*SEASON_KEY, F.col("version") + 1, "file_id").toDF(*SEASON_KEY, "version", "previous")
     # Every file takes part in its own comparison as the new one, and in the next as the old one.
     roles = numbered.join(earlier, [*SEASON_KEY, "version"], "left").select(
