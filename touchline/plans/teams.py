@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.jobs import dashboard
-from touchline.operators import form, ratings, sides
+from touchline.operators import aliases, form, ratings, sides
 from touchline.operators.cleaning import clean
 from touchline.schemas import FORM_STATS
+from touchline.sources.scratch import materialize
 from touchline.sources.store import TableStore
 from touchline.sources.tables import read_table
 
@@ -76,3 +77,14 @@ def team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_rated_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five rows of each league in the dashboard's ratings table."""
     return ratings.top_rated(ratings.team_ratings(read_table(spark, data_dir, "match_results")))
+
+
+def team_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names in the history that are only another spelling of a team, each with the usual one."""
+    return aliases.team_aliases(read_table(spark, data_dir, "match_results"))
+
+
+def merged_team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team's rating once the matches entered under its aliases count for it, and how far that moved it."""
+    matches = read_table(spark, data_dir, "match_results")
+    return aliases.merged_ratings(matches, materialize(aliases.team_aliases(matches)))
