@@ -23,6 +23,8 @@ TRIALS = 10_000
 TOP_PLACES = 5
 _TRIALS_PER_BLOCK, _TRIALS_PER_ROW = 250, 10
 _RESULTS_PER_TASK, _MOST_TASKS = 4_000_000, 200_000
+_PLACES = ("first", "top_five")
+_POINTS = {"win": 3, "draw": 1, "loss": 0}
 
 
 def left_out_reason() -> Column:
@@ -42,11 +44,59 @@ def season_outlook(
     ``fixtures`` are distinct pairings with probabilities, which end independently. Teams start at 0, or at
     their ``points`` in the ``standings``, where they need no fixture to be ranked. Level ones share the better rank.
     """
+    teams, sides = _teams_and_sides(fixtures, seed, standings)
+    counts = [F.count_if(F.col("rank") == 1).alias("n_first"), F.count("*").alias("n_top_five")]
+    finishes = _top_places(sides, trials).groupBy("team_no").agg(*counts)
+    chances = [(F.zeroifnull(f"n_{place}") / trials).alias(f"p_{place}") for place in _PLACES]
+    return teams.join(finishes, "team_no", "left").select(*TEAM_KEY, "n_fixtures", "expected_points", *chances)
+
+
+def fixture_stakes(
+    fixtures: DataFrame, trials: int = TRIALS, seed: int = 42, standings: DataFrame | None = None
+) -> DataFrame:
+    """What hangs on each fixture: for both its teams, their chances after a win, a draw and a loss in it.
+
+    ``first_if_win`` to ``top_five_if_loss`` are shares of the trials of ``season_outlook`` that had that result,
+    so they are less certain for an unlikely one, and null if no trial had it. ``first_swing`` and
+    ``top_five_swing`` are the differences between winning and losing.
+    """
+    _, sides = _teams_and_sides(fixtures, seed, standings)
+    side_key, trial, kinds = ["team_no", "lot"], F.col("trial"), ("played", *_PLACES)
+    lists = [F.collect_list(F.when(F.col("rank") == 1, trial)).alias("first"), F.collect_list(trial).alias("top_five")]
+    finishes = materialize(_top_places(sides, trials).groupBy("team_no", "block").agg(*lists))
+    playing, first_trial = sides.where(F.col("lot").isNotNull()), F.col("block") * _TRIALS_PER_BLOCK
+    # Results are drawn again from their hashes, so only the numbers of the trials that ended well are shuffled.
+    counts = (
+        _in_blocks(playing, trials, ["team_no"])
+        .join(finishes, ["team_no", "block"], "left")
+        .withColumn("played", F.sequence(first_trial, F.least(first_trial + _TRIALS_PER_BLOCK, F.lit(trials)) - 1))
+        .select("*", F.posexplode(F.array(*kinds)).alias("kind", "trials"))
+        .withColumn("trial", F.explode("trials"))
+        .groupBy(*side_key, "kind", _points(trial).alias("points"))
+        .count()
+    )
+
+    def n_trials(kind: str, result: str) -> Column:
+        is_meant = (F.col("kind") == kinds.index(kind)) & (F.col("points") == _POINTS[result])
+        return F.sum(F.when(is_meant, F.col("count")).otherwise(0))
+
+    chances = {
+        f"{place}_if_{result}": F.try_divide(n_trials(place, result), n_trials("played", result))
+        for place in _PLACES
+        for result in _POINTS
+    }
+    swings = [(F.col(f"{place}_if_win") - F.col(f"{place}_if_loss")).alias(f"{place}_swing") for place in _PLACES]
+    by_side = counts.groupBy(side_key).agg(*(chance.alias(name) for name, chance in chances.items()))
+    return playing.join(by_side, side_key).select(*TEAM_KEY, "opponent", "venue", "p_win", "p_draw", *chances, *swings)
+
+
+def _teams_and_sides(fixtures: DataFrame, seed: int, standings: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The numbered teams with their expected points, and each team's side of every fixture."""
     home_win, draw, away_win = map(F.col, PROBABILITIES)
     lots = fixtures.withColumn("lot", F.xxhash64(*PAIRING, F.lit(seed)))
     # A trial draws a number from -0.5 to 0.5. Low ones favour the home side, so the away side sees it mirrored.
-    sides = both_sides(lots, ["league", "lot", "p_draw"], p_win=(home_win, away_win), sign=(F.lit(1), F.lit(-1)))
-    sides = sides.withColumn("earned", F.lit(0))
+    own = {"opponent": ("away_team", "home_team"), "p_win": (home_win, away_win), "sign": (F.lit(1), F.lit(-1))}
+    sides = both_sides(lots, ["league", "lot", "p_draw"], **own).withColumn("earned", F.lit(0))
     if standings is not None:
         # Earned points enter each trial as one more result, which can be neither won nor drawn.
         earned = standings.select(*TEAM_KEY, F.col("points").alias("earned"))
@@ -57,28 +107,33 @@ def season_outlook(
     teams = materialize(totals.withColumn("team_no", F.monotonically_increasing_id()))
     n_sides = F.sum(F.col("n_fixtures") + int(standings is not None))
     leagues = teams.groupBy("league").agg(F.min("team_no").alias("league_no"), n_sides.alias("n_sides"))
-    numbered = materialize(sides.join(join_evenly(teams, leagues, ["league"], ["team"]), list(TEAM_KEY)))
+    return teams, materialize(sides.join(join_evenly(teams, leagues, ["league"], ["team"]), list(TEAM_KEY)))
 
-    # A league's block of trials is played and ranked in one task if it fits, and otherwise team by team.
-    fits = F.col("n_sides") * _TRIALS_PER_BLOCK <= group_limit(fixtures.sparkSession)
-    finishes = _finishes(numbered.where(fits), trials, ["league_no"])
-    finishes = finishes.union(_finishes(numbered.where(~fits), trials, ["league_no", "team_no"]))
-    chances = [(F.zeroifnull(f"n_{name}") / trials).alias(f"p_{name}") for name in ("first", "top_five")]
-    return teams.join(finishes, "team_no", "left").select(*totals.columns, *chances)
 
+def _top_places(sides: DataFrame, trials: int) -> DataFrame:
+    """A league's block of trials is played and ranked in one task if it fits, and otherwise team by team."""
+    fits = F.col("n_sides") * _TRIALS_PER_BLOCK <= group_limit(sides.sparkSession)
+    whole = _finishes(sides.where(fits), trials, ["league_no"])
+    return whole.union(_finishes(sides.where(~fits), trials, ["league_no", "team_no"]))
 
-def _finishes(sides: DataFrame, trials: int, spread_by: Sequence[str]) -> DataFrame:
-    """How often each team ends first and in the top places. Only those places of a trial leave a task."""
+
+def _in_blocks(sides: DataFrame, trials: int, spread_by: Sequence[str]) -> DataFrame:
+    """Each side once for every ``block`` of trials, in as many tasks as all their results call for."""
     n_results = sides.count() * trials
     n_cores = sides.sparkSession.sparkContext.defaultParallelism
     n_tasks = min(max(n_results // _RESULTS_PER_TASK, n_cores), _MOST_TASKS)
+    blocks = F.sequence(F.lit(0), F.lit(math.ceil(trials / _TRIALS_PER_BLOCK) - 1))
+    return sides.withColumn("block", F.explode(blocks)).repartition(n_tasks, *spread_by, "block")
+
+
+def _finishes(sides: DataFrame, trials: int, spread_by: Sequence[str]) -> DataFrame:
+    """The teams in the top places of each ``trial``, with their ``rank``. Only those places leave a task."""
     first_trial = F.col("block") * _TRIALS_PER_BLOCK
     firsts = F.sequence(first_trial, first_trial + _TRIALS_PER_BLOCK - 1, F.lit(_TRIALS_PER_ROW))
     totals = F.array(*(F.sum(_points(F.col("first") + step)) for step in range(_TRIALS_PER_ROW)))
     table = Window.partitionBy("trial", "league_no", "block").orderBy(F.desc("points"))
     return (
-        sides.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(math.ceil(trials / _TRIALS_PER_BLOCK) - 1))))
-        .repartition(n_tasks, *spread_by, "block")
+        _in_blocks(sides, trials, spread_by)
         .withColumn("first", F.explode(firsts))
         .groupBy("league_no", "team_no", "block", "first")
         .agg(totals.alias("totals"))
@@ -87,8 +142,7 @@ def _finishes(sides: DataFrame, trials: int, spread_by: Sequence[str]) -> DataFr
         .where(F.col("trial") < trials)
         .withColumn("rank", F.rank().over(table))
         .where(F.col("rank") <= TOP_PLACES)
-        .groupBy("team_no")
-        .agg(F.count_if(F.col("rank") == 1).alias("n_first"), F.count("*").alias("n_top_five"))
+        .select("team_no", "block", "trial", "rank")
     )
 
 

@@ -134,6 +134,12 @@ def season_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.project_season(store_with_logistic_model(spark, data_dir), upcoming)
 
 
+def fixture_stakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For both teams of each upcoming fixture, the chances of ending first or in the top five after each result."""
+    upcoming = read_table(spark, data_dir, "upcoming_fixtures")
+    return predictions.weigh_fixtures(store_with_logistic_model(spark, data_dir), upcoming)
+
+
 def season_rank_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running season's tables, with the best and worst rank that the open fixtures leave to each team."""
     played = materialize(feed.played_in(feed.latest_versions(read_table(spark, data_dir, "result_feed"))))
