@@ -8,7 +8,7 @@ import pytest
 from tests.support.compare import assert_same_rows, by_key
 from tests.support.rows import fixture, land, match, random_matches
 from touchline import cli
-from touchline.models.outlook import season_outlook
+from touchline.models.outlook import fixture_stakes, season_outlook
 from touchline.plans import outcomes
 from touchline.plans.shared import store_with_logistic_model
 from touchline.sources.tables import small_table
@@ -51,6 +51,36 @@ def test_chances_are_near_full_enumeration_and_the_same_however_they_are_spread(
     assert_same_rows(season_outlook(small_table(spark, rows[::-1], SCORED).repartition(5)), list(found.values()), 0)
 
 
+def test_stakes_are_near_enumeration_with_the_result_fixed_and_the_same_however_spread(spark, limit_groups_to):
+    rows = [("Ring", *pair, 0.45, 0.25, 0.3) for pair in zip("ABCDEFG", "BCDEFGA")]
+    found = by_key(fixture_stakes(small_table(spark, rows, SCORED)), "team", "opponent", "venue")
+    assert len(found) == 2 * len(rows)
+    for (number, (league, home, away, *_)), end in product(enumerate(rows), range(3)):
+        certain = (league, home, away, *(float(end == other) for other in range(3)))
+        expected = enumerated([*rows[:number], certain, *rows[number + 1 :]])
+        for side, own_end in (((home, away, "home"), end), ((away, home, "away"), 2 - end)):
+            for place in ("first", "top_five"):
+                chance = found[side][f"{place}_if_{('win', 'draw', 'loss')[own_end]}"]
+                assert chance == pytest.approx(expected[league, side[0]][f"p_{place}"], abs=0.035)
+
+    limit_groups_to(1000)
+    assert_same_rows(fixture_stakes(small_table(spark, rows[::-1], SCORED).repartition(5)), list(found.values()), 0)
+
+
+def test_stakes_of_a_last_round_by_hand(spark):
+    last_round = small_table(spark, [("North", "A", "B", 0.5, 0.2, 0.3), ("North", "C", "D", 1.0, 0.0, 0.0)], SCORED)
+    points = [("North", team, earned) for team, earned in zip("ABCDE", (10, 11, 0, 0, 12))]
+    standings = small_table(spark, points, "league string, team string, points long")
+    stakes = fixture_stakes(last_round, trials=333, standings=standings)
+    shown = stakes.select("team", "first_if_win", "first_if_draw", "first_if_loss", "first_swing")
+    assert sorted(map(tuple, shown.collect())) == [
+        ("A", 1, 0, 0, 1),
+        ("B", 1, 1, 0, 1),
+        ("C", 0, None, None, None),
+        ("D", None, None, 0, None),
+    ]
+
+
 def test_fixtures_are_left_out_by_reason(spark, tmp_path):
     teams = ["Ash", "Birch", "Cedar"]
     history = random_matches(1, 40, teams, range(30), season="2425") + random_matches(2, 20, teams, range(40, 60), 100)
@@ -64,6 +94,9 @@ def test_fixtures_are_left_out_by_reason(spark, tmp_path):
     left_out = {row["reason"]: row["n_fixtures"] for row in store.noted("fixtures left out")}
     assert left_out == {"repeated": 2, "bad_teams": 3, "missing_features": 1}
 
+    assert cli.main(["stakes", "--input", str(tmp_path), "--output", store.root]) == 0
+    assert sorted(row.team for row in store.read("fixture_stakes").collect()) == ["Ash", "Ash", "Birch", "New"]
+
 
 def test_there_is_no_outlook_without_a_model(spark, tmp_path):
     land(tmp_path, "match_results", [match(1), match(2, day=1)])

@@ -6,13 +6,14 @@ import sys
 from collections.abc import Sequence
 from dataclasses import fields
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from touchline.errors import TouchlineError
-from touchline.jobs import matchweek, stages, team_history
+from touchline.jobs import downloads, matchweek, stages, team_history
 from touchline.jobs.catalog import migrate_players, open_catalog
 from touchline.jobs.history import collected_history
-from touchline.jobs.predictions import project_running_season, project_season
+from touchline.jobs.names import under_known_names
+from touchline.jobs.predictions import project_running_season, project_season, weigh_fixtures
 from touchline.jobs.reporting import log
 from touchline.jobs.reports import ReportSettings
 from touchline.jobs.settings import FeatureSettings, PlayerSettings
@@ -56,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--stage", choices=stages.STAGES, help="run only this stage, even if finished")
     run.add_argument("--from-tables", action="store_true", help="start from match_results and player_stints")
     run.add_argument("--tune-ratings", action="store_true", help="rate each league by the rule that predicts it best")
+    run.add_argument("--correct-names", action="store_true", help="merge team aliases and correct mistyped fixtures")
     _add_settings(run, *_SETTINGS)
     run.set_defaults(action=_run)
 
@@ -67,9 +69,20 @@ def _parser() -> argparse.ArgumentParser:
     migrate.set_defaults(action=_migrate_players)
 
     outlook = commands.add_parser("outlook", parents=[reading], help="project final tables with the saved model")
-    outlook.add_argument("--running", action="store_true", help="start from the points earned by the last update")
     outlook.set_defaults(action=_outlook)
 
+    stakes = commands.add_parser("stakes", parents=[reading], help="list the fixtures on which titles hang most")
+    stakes.set_defaults(action=_stakes)
+    for command in (outlook, stakes):
+        command.add_argument("--running", action="store_true", help="start from the points earned by the last update")
+
+    changes = commands.add_parser("changes", parents=[shared], help="list what each registered download changed")
+    changes.set_defaults(action=_changes)
+
+    withdraw = commands.add_parser("withdraw", parents=[shared], help="take downloads back and restore earlier ones")
+    withdraw.add_argument("download_ids", nargs="+", type=int, metavar="download_id")
+    withdraw.set_defaults(action=_withdraw)
+
     names = commands.add_parser("check-names", parents=[reading], help="suggest spellings for unseen fixture teams")
     names.set_defaults(action=_check_names)
 
@@ -97,7 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     locate.add_argument("table")
     locate.set_defaults(action=_locate)
 
-    for command in (update, migrate, outlook, names, team, sql, show):
+    for command in (update, migrate, outlook, stakes, changes, names, team, sql, show):
         command.add_argument("--rows", type=int, default=50, help="how many rows to print (50)")
     return parser
 
@@ -116,7 +129,7 @@ def _settings(kind: type, options: argparse.Namespace) -> object:
 
 def _run(store: TableStore, options: argparse.Namespace) -> None:
     choices = {name: _settings(kind, options) for name, kind in _SETTINGS.items()}
-    choices |= {"from_tables": options.from_tables, "tune_ratings": options.tune_ratings}
+    choices |= {name: getattr(options, name) for name in ("from_tables", "tune_ratings", "correct_names")}
     run = stages.Run(options.input, store, options.database, **choices)
     if options.stage:
         stages.run_stage(run, options.stage)
@@ -134,8 +147,12 @@ def _migrate_players(store: TableStore, options: argparse.Namespace) -> None:
     migrate_players(store, exports, options.database).show(options.rows, truncate=False)
 
 
+def _fixtures(store: TableStore, options: argparse.Namespace) -> DataFrame:
+    return under_known_names(store, landed.read_input(store.spark, options.input, "upcoming_fixtures"))
+
+
 def _outlook(store: TableStore, options: argparse.Namespace) -> None:
-    fixtures = landed.read_input(store.spark, options.input, "upcoming_fixtures")
+    fixtures = _fixtures(store, options)
     if options.running:
         table = project_running_season(store, fixtures, matchweek.played_so_far(store))
     else:
@@ -143,6 +160,22 @@ def _outlook(store: TableStore, options: argparse.Namespace) -> None:
     table.orderBy("league", table["expected_points"].desc()).show(options.rows, truncate=False)
 
 
+def _stakes(store: TableStore, options: argparse.Namespace) -> None:
+    played = matchweek.played_so_far(store) if options.running else None
+    stakes = weigh_fixtures(store, _fixtures(store, options), played)
+    order = [stakes["first_swing"].desc(), "league", "team", "opponent", "venue"]
+    stakes.orderBy(*order).show(options.rows, truncate=False)
+
+
+def _changes(store: TableStore, options: argparse.Namespace) -> None:
+    changes = downloads.log_changes(store)
+    changes.orderBy(changes["file_id"].desc(), "change_type", "line_no").show(options.rows, truncate=False)
+
+
+def _withdraw(store: TableStore, options: argparse.Namespace) -> None:
+    downloads.withdraw_downloads(store, options.download_ids)
+
+
 def _check_names(store: TableStore, options: argparse.Namespace) -> None:
     fixtures = landed.read_input(store.spark, options.input, "upcoming_fixtures")
     suggest_names(fixtures, collected_history(store)).orderBy("league", "team").show(options.rows, truncate=False)
