@@ -7,6 +7,7 @@ import pytest
 
 from tests.support.compare import assert_same_rows, by_key
 from tests.support.rows import fixture, land, match, random_matches
+from tests.support.spark import physical_plan
 from touchline import cli
 from touchline.models.outlook import fixture_stakes, season_outlook
 from touchline.plans import outcomes
@@ -102,3 +103,16 @@ def test_there_is_no_outlook_without_a_model(spark, tmp_path):
     land(tmp_path, "match_results", [match(1), match(2, day=1)])
     land(tmp_path, "upcoming_fixtures", [fixture(1, "Ash", "Birch")])
     assert outcomes.season_outlook(spark, str(tmp_path)).collect() == []
+
+
+def test_a_side_is_shuffled_once_however_many_trials_it_plays(spark):
+    rows = [("Ring", *pair, 0.45, 0.25, 0.3) for pair in zip("ABCDEFG", "BCDEFGA")]
+    plan = physical_plan(fixture_stakes(small_table(spark, rows, SCORED)))
+    assert (plan.count("Generate"), plan.count("Exchange")) == (0, 2)
+
+
+def test_a_result_follows_from_the_hash_of_its_pairing_and_trial(spark):
+    pairing = small_table(spark, [("Two", "A", "B", 0.45, 0.25, 0.3)], SCORED)
+    luck = "xxhash64(xxhash64(league, home_team, away_team, 42), int(id)) * pow(2, -64) + 0.5"
+    n_unbeaten = pairing.crossJoin(spark.range(3000)).where(f"{luck} < p_home + p_draw").count()
+    assert by_key(season_outlook(pairing, trials=3000), "team")["A"]["p_first"] == n_unbeaten / 3000

@@ -5,14 +5,17 @@ fixtures many times. A result is read off a hash of the pairing and the trial's
 the same one wherever they are computed, and nothing depends on the order of rows or on lost tasks.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.results import PROBABILITIES
+from touchline.models.trials import TOP_PLACES, Trials
 from touchline.operators.features import is_complete
+from touchline.operators.ordered import top_per_group
 from touchline.operators.sides import both_sides
 from touchline.operators.skew import group_limit, join_evenly
 from touchline.schemas import PAIRING, TEAM_KEY
@@ -20,11 +23,12 @@ from touchline.sources.scratch import materialize
 
 # A chance then has a standard error of at most 0.005.
 TRIALS = 10_000
-TOP_PLACES = 5
-_TRIALS_PER_BLOCK, _TRIALS_PER_ROW = 250, 10
-_RESULTS_PER_TASK, _MOST_TASKS = 4_000_000, 200_000
+# A result is a few bytes, so this many count as one row towards the limit of a group.
+_RESULTS_PER_ROW = 10
+_RESULTS_PER_TASK, _MOST_TASKS = 200_000_000, 200_000
+_CELL = ("league_no", "cell")
 _PLACES = ("first", "top_five")
-_POINTS = {"win": 3, "draw": 1, "loss": 0}
+_RESULTS = ("win", "draw", "loss")
 
 
 def left_out_reason() -> Column:
@@ -44,9 +48,15 @@ def season_outlook(
     ``fixtures`` are distinct pairings with probabilities, which end independently. Teams start at 0, or at
     their ``points`` in the ``standings``, where they need no fixture to be ranked. Level ones share the better rank.
     """
+
+    def count_finishes(cell: pa.Table, bars: pa.Table) -> pa.Table:
+        played = Trials(cell, trials)
+        first, top_five = played.finishes(bars)
+        return pa.table({"team_no": played.teams, "n_first": first.sum(axis=1), "n_top_five": top_five.sum(axis=1)})
+
     teams, sides = _teams_and_sides(fixtures, seed, standings)
-    counts = [F.count_if(F.col("rank") == 1).alias("n_first"), F.count("*").alias("n_top_five")]
-    finishes = _top_places(sides, trials).groupBy("team_no").agg(*counts)
+    unnamed = sides.drop(*TEAM_KEY, "opponent", "venue")
+    finishes = _play(unnamed, trials, count_finishes, "team_no long, n_first long, n_top_five long")
     chances = [(F.zeroifnull(f"n_{place}") / trials).alias(f"p_{place}") for place in _PLACES]
     return teams.join(finishes, "team_no", "left").select(*TEAM_KEY, "n_fixtures", "expected_points", *chances)
 
@@ -61,33 +71,24 @@ def fixture_stakes(
     ``top_five_swing`` are the differences between winning and losing.
     """
     _, sides = _teams_and_sides(fixtures, seed, standings)
-    side_key, trial, kinds = ["team_no", "lot"], F.col("trial"), ("played", *_PLACES)
-    lists = [F.collect_list(F.when(F.col("rank") == 1, trial)).alias("first"), F.collect_list(trial).alias("top_five")]
-    finishes = materialize(_top_places(sides, trials).groupBy("team_no", "block").agg(*lists))
-    playing, first_trial = sides.where(F.col("lot").isNotNull()), F.col("block") * _TRIALS_PER_BLOCK
-    # Results are drawn again from their hashes, so only the numbers of the trials that ended well are shuffled.
-    counts = (
-        _in_blocks(playing, trials, ["team_no"])
-        .join(finishes, ["team_no", "block"], "left")
-        .withColumn("played", F.sequence(first_trial, F.least(first_trial + _TRIALS_PER_BLOCK, F.lit(trials)) - 1))
-        .select("*", F.posexplode(F.array(*kinds)).alias("kind", "trials"))
-        .withColumn("trial", F.explode("trials"))
-        .groupBy(*side_key, "kind", _points(trial).alias("points"))
-        .count()
-    )
+    shown, kinds = [*TEAM_KEY, "opponent", "venue", "p_win", "p_draw"], ("played", *_PLACES)
+
+    def count_results(cell: pa.Table, bars: pa.Table) -> pa.Table:
+        counts = pa.array(Trials(cell, trials).results_by_finish(bars), pa.list_(pa.int64()))
+        return cell.select(shown).append_column("counts", counts).filter(cell["lot"].is_valid())
 
     def n_trials(kind: str, result: str) -> Column:
-        is_meant = (F.col("kind") == kinds.index(kind)) & (F.col("points") == _POINTS[result])
-        return F.sum(F.when(is_meant, F.col("count")).otherwise(0))
+        return F.col("counts")[kinds.index(kind) * len(_RESULTS) + _RESULTS.index(result)]
 
     chances = {
         f"{place}_if_{result}": F.try_divide(n_trials(place, result), n_trials("played", result))
         for place in _PLACES
-        for result in _POINTS
+        for result in _RESULTS
     }
     swings = [(F.col(f"{place}_if_win") - F.col(f"{place}_if_loss")).alias(f"{place}_swing") for place in _PLACES]
-    by_side = counts.groupBy(side_key).agg(*(chance.alias(name) for name, chance in chances.items()))
-    return playing.join(by_side, side_key).select(*TEAM_KEY, "opponent", "venue", "p_win", "p_draw", *chances, *swings)
+    columns = f"{sides.select(shown).schema.toNullable().toDDL()}, counts array<long>"
+    counted = _play(sides, trials, count_results, columns)
+    return counted.withColumns(chances).select(*shown, *chances, *swings)
 
 
 def _teams_and_sides(fixtures: DataFrame, seed: int, standings: DataFrame | None) -> tuple[DataFrame, DataFrame]:
@@ -110,43 +111,33 @@ def _teams_and_sides(fixtures: DataFrame, seed: int, standings: DataFrame | None
     return teams, materialize(sides.join(join_evenly(teams, leagues, ["league"], ["team"]), list(TEAM_KEY)))
 
 
-def _top_places(sides: DataFrame, trials: int) -> DataFrame:
-    """A league's block of trials is played and ranked in one task if it fits, and otherwise team by team."""
-    fits = F.col("n_sides") * _TRIALS_PER_BLOCK <= group_limit(sides.sparkSession)
-    whole = _finishes(sides.where(fits), trials, ["league_no"])
-    return whole.union(_finishes(sides.where(~fits), trials, ["league_no", "team_no"]))
+def _play(sides: DataFrame, trials: int, count: Callable[[pa.Table, pa.Table], pa.Table], columns: str) -> DataFrame:
+    """Cut each league into cells of whole teams, and ``count`` each cell's trials against its league's bars."""
+    spark = sides.sparkSession
+    n_tasks = min(max(sides.count() * trials // _RESULTS_PER_TASK, spark.sparkContext.defaultParallelism), _MOST_TASKS)
+    n_cells = F.ceil(F.col("n_sides") * trials / (_RESULTS_PER_ROW * group_limit(spark)))
+    seated = sides.withColumns({"cell": F.pmod(F.xxhash64("team_no"), n_cells), "seed": F.xxhash64("lot")})
+    divided = seated.where(n_cells > 1)
+    bars = materialize(divided.select(*_CELL).distinct().join(_bars(divided, trials, n_tasks), "league_no"))
+    cells, bars = (rows.repartition(n_tasks, *_CELL).groupBy(*_CELL) for rows in (seated, bars))
+    return cells.cogroup(bars).applyInArrow(count, columns)
 
 
-def _in_blocks(sides: DataFrame, trials: int, spread_by: Sequence[str]) -> DataFrame:
-    """Each side once for every ``block`` of trials, in as many tasks as all their results call for."""
-    n_results = sides.count() * trials
-    n_cores = sides.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(max(n_results // _RESULTS_PER_TASK, n_cores), _MOST_TASKS)
-    blocks = F.sequence(F.lit(0), F.lit(math.ceil(trials / _TRIALS_PER_BLOCK) - 1))
-    return sides.withColumn("block", F.explode(blocks)).repartition(n_tasks, *spread_by, "block")
+def _bars(seated: DataFrame, trials: int, n_tasks: int) -> DataFrame:
+    """For each league of several cells, the points that end ``first`` and in the ``top_five``, trial by trial."""
 
+    def top_points(cell: pa.Table) -> pa.Table:
+        points = Trials(cell, trials).top_points().ravel()
+        numbers = np.arange(len(points), dtype=np.int32) % trials
+        return pa.table({"league_no": pa.repeat(cell["league_no"][0], len(points)), "trial": numbers, "points": points})
 
-def _finishes(sides: DataFrame, trials: int, spread_by: Sequence[str]) -> DataFrame:
-    """The teams in the top places of each ``trial``, with their ``rank``. Only those places leave a task."""
-    first_trial = F.col("block") * _TRIALS_PER_BLOCK
-    firsts = F.sequence(first_trial, first_trial + _TRIALS_PER_BLOCK - 1, F.lit(_TRIALS_PER_ROW))
-    totals = F.array(*(F.sum(_points(F.col("first") + step)) for step in range(_TRIALS_PER_ROW)))
-    table = Window.partitionBy("trial", "league_no", "block").orderBy(F.desc("points"))
+    cells = seated.repartition(n_tasks, *_CELL).groupBy(*_CELL)
+    leaders = cells.applyInArrow(top_points, "league_no long, trial int, points int")
     return (
-        _in_blocks(sides, trials, spread_by)
-        .withColumn("first", F.explode(firsts))
-        .groupBy("league_no", "team_no", "block", "first")
-        .agg(totals.alias("totals"))
-        .select("league_no", "team_no", "block", "first", F.posexplode_outer("totals").alias("step", "points"))
-        .withColumn("trial", F.col("first") + F.col("step"))
-        .where(F.col("trial") < trials)
-        .withColumn("rank", F.rank().over(table))
-        .where(F.col("rank") <= TOP_PLACES)
-        .select("team_no", "block", "trial", "rank")
+        top_per_group(leaders, ["trial", "league_no"], [F.desc("points")], TOP_PLACES)
+        .groupBy("trial", "league_no")
+        .agg(F.max("points").alias("first"), F.min("points").alias("top_five"))
+        .groupBy("league_no")
+        .agg(F.sort_array(F.collect_list(F.struct("trial", *_PLACES))).alias("bars"))
+        .select("league_no", *(F.col("bars")[place].alias(place) for place in _PLACES))
     )
-
-
-def _points(trial: Column) -> Column:
-    luck = F.xxhash64("lot", trial) * 2.0**-64 * F.col("sign") + 0.5
-    wins, avoids_defeat = luck < F.col("p_win"), luck < F.col("p_win") + F.col("p_draw")
-    return 2 * wins.cast("int") + avoids_defeat.cast("int") + F.col("earned")
