@@ -8,7 +8,7 @@ state of knowledge, and the replays share their beginnings:
 2. From there to the season's start, a pool of linked teams is replayed once for each day that amended it.
 3. Within the season, each of its smaller pools is replayed once for each day on which it plays.
 
-A replay is given a name that takes the league's place, so that all of them are rated side by side.
+All replays of a pool share one pass over its matches.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,9 +20,11 @@ from touchline.operators import elo, feed, form
 from touchline.operators.cleaning import clean
 from touchline.operators.components import linked_teams
 from touchline.operators.fixtures import fixture_features
-from touchline.operators.ordered import top_per_group
+from touchline.operators.ordered import number_in_window, top_per_group
+from touchline.operators.periods import POOL_KEY
+from touchline.operators.replays import ratings_by_view
 from touchline.operators.sides import both_sides, team_log
-from touchline.operators.skew import splittable
+from touchline.operators.skew import by_group_size, gathered
 from touchline.schemas import FORM_STATS, MATCH_FEATURES, MATCH_ORDER, PAIRING, TEAM_KEY
 from touchline.sources.scratch import materialize
 
@@ -47,9 +49,10 @@ def features_as_known(
     """
     played = materialize(played.select(*_SHOWN, "ftr", F.col("match_date").alias("day")))
     starts = played.groupBy("league").agg(F.min("day").alias("start"))
-    starts = elo.with_league_rules(starts, league_rules, rule)
-    versions = materialize(counting_versions(history, messages).join(splittable(starts), "league"))
-    premature = versions.join(played.select("match_id", "league", "day"), ["match_id", "league"]).where(_counts("day"))
+    starts = materialize(elo.with_league_rules(starts, league_rules, rule))
+    versions = materialize(counting_versions(history, messages).join(starts, "league"))
+    replaced = versions.where(F.col("last_day").isNotNull())
+    premature = replaced.join(played.select("match_id", "league", "day"), ["match_id", "league"]).where(_counts("day"))
     own = [F.col("match_id").alias("without"), (F.col("match_date") < F.col("start")).alias("without_is_old")]
     looking = materialize(
         played.join(premature.select("match_id", *own), "match_id", "left").withColumn(
@@ -76,7 +79,15 @@ def counting_versions(history: DataFrame, messages: DataFrame) -> DataFrame:
     daily = top_per_group(messages.withColumn("sent_day", sent_day), ["match_id", "sent_day"], newest_first, 1)
     sent = daily.withColumn("last_day", F.lead("sent_day").over(Window.partitionBy("match_id").orderBy("sent_day")))
     first_news = messages.groupBy("match_id").agg(F.min(sent_day).alias("last_day"))
-    stored = clean(history, form.LOG_INPUTS).join(first_news, "match_id", "left")
+    # Few stored matches have news, so picking these by id first usually spares the history a second shuffle.
+    amended, n_rows = materialize(first_news.join(history, "match_id", "left_semi")), history.count()
+    stored = by_group_size(
+        history,
+        ["league"],
+        ordinary=lambda rows: clean(gathered(rows, ["league"], n_rows), form.LOG_INPUTS),
+        oversized=lambda rows: clean(rows, form.LOG_INPUTS),
+        n_rows=n_rows,
+    ).join(amended, "match_id", "left")
     first_day = F.date_add(F.greatest("match_date", "sent_day"), 1).alias("first_day")
     versions = stored.unionByName(sent.where(is_clean()), allowMissingColumns=True)
     return versions.select(*form.LOG_INPUTS, first_day, "last_day")
@@ -123,16 +134,17 @@ def _league_averages(viewpoints: DataFrame, versions: DataFrame) -> DataFrame:
 
 def _ratings(sides: DataFrame, versions: DataFrame, rule: elo.EloRule) -> DataFrame:
     cuts = versions.where(~_always_counts()).groupBy("league").agg(F.min("match_date").alias("cut"))
-    versions = materialize(versions.join(splittable(cuts), "league"))
+    versions = versions.join(materialize(cuts), "league")
     is_settled, is_old = F.col("match_date") < F.col("cut"), F.col("match_date") < F.col("start")
+    settled, versions = versions.where(is_settled), materialize(versions.where(~is_settled))
     ratings, old_pools, season_pools = run_together(
         sides.sparkSession,
-        lambda: _closing_ratings(versions.where(is_settled), None, rule),
-        lambda: _pools(versions.where(~is_settled)),
+        lambda: _closing_ratings(settled, rule),
+        lambda: _pools(versions),
         lambda: _pools(versions.where(~is_old)),
     )
 
-    amended = _in_pools(versions.where(~is_settled & is_old), old_pools)
+    amended = _in_pools(versions.where(is_old), old_pools)
     changes = F.explode(F.array("first_day", F.date_add("last_day", 1))).alias("change")
     news = amended.select("league", "pool", "start", changes).where(F.col("change") > F.col("start")).distinct()
     sides = sides.join(old_pools, list(TEAM_KEY))
@@ -140,15 +152,15 @@ def _ratings(sides: DataFrame, versions: DataFrame, rule: elo.EloRule) -> DataFr
     days = sides.select("league", "pool", "day").distinct().join(news, ["league", "pool"], "left")
     alike = Window.partitionBy("league", "pool", "n_changes")
     epochs = days.groupBy("league", "pool", "day").agg(n_changes).withColumn("as_of", F.min("day").over(alike))
-    at_start = {"earlier": F.col("league"), "skipped": F.when(F.col("without_is_old"), F.col("without"))}
+    at_start = {"earlier": F.lit(0), "skipped": F.when(F.col("without_is_old"), F.col("without"))}
     sides = sides.join(epochs, ["league", "pool", "day"]).withColumns(at_start)
     sides, ratings = _replay(sides, amended, old_pools, ratings, rule)
 
-    on_the_day = {"earlier": F.col("replay"), "as_of": F.col("day"), "skipped": F.col("without")}
-    sides = sides.drop("pool").join(season_pools, list(TEAM_KEY)).withColumns(on_the_day)
+    on_the_day = {"earlier": F.col("view"), "as_of": F.col("day"), "skipped": F.col("without")}
+    sides = sides.drop("pool").join(season_pools, list(TEAM_KEY)).withColumns(on_the_day).drop("view")
     sides, ratings = _replay(sides, _in_pools(versions.where(~is_old), season_pools), season_pools, ratings, rule)
-    found = sides.join(ratings.withColumnRenamed("league", "replay"), ["replay", "team"])
-    return found.select(F.col("viewpoint").alias("league"), "team", "elo")
+    found = sides.join(ratings, list(TEAM_KEY))
+    return found.select(F.col("viewpoint").alias("league"), "team", F.get("elos", "view").alias("elo"))
 
 
 def _pools(versions: DataFrame) -> DataFrame:
@@ -164,24 +176,16 @@ def _replay(
 ) -> tuple[DataFrame, DataFrame]:
     """Continue each side's ``earlier`` replay with its pool's versions ``as_of`` a day, but for one ``skipped``.
 
-    Gives the sides with the name of their ``replay``, and the ratings that each replay ends with.
+    Gives the sides with the number of their replay, as ``view``, and each team's ``elos`` after every replay.
     """
-    identity = ["earlier", "pool", "as_of", "skipped"]
-    sides = materialize(sides.withColumn("replay", F.md5(F.to_json(F.struct(*identity)))))
-    replays = sides.select("league", "replay", *identity).distinct()
-    inherited = replays.join(pools, ["league", "pool"]).join(
-        ratings.withColumnRenamed("league", "earlier"), ["earlier", "team"]
-    )
-    known = versions.join(splittable(replays), ["league", "pool"]).where(_counts("as_of", "skipped"))
-    own_rule = elo.carried_rule(versions)
-    opening, matches = run_together(
-        sides.sparkSession,
-        lambda: materialize(inherited.withColumn("league", F.col("replay")).select(ratings.columns)),
-        lambda: materialize(known.withColumn("league", F.col("replay")).select(*elo.REPLAY_COLUMNS, *own_rule)),
-    )
-    return sides, _closing_ratings(matches, opening, rule)
+    identity = ["earlier", "as_of", "skipped"]
+    sides = materialize(sides.withColumn("replay", F.to_json(F.struct(*identity))))
+    numbered = number_in_window(sides.select(*POOL_KEY, "replay", *identity).distinct(), POOL_KEY, ["replay"], "view")
+    views = materialize(numbered.withColumn("view", (F.col("view") - 1).cast("int")))
+    closing = ratings_by_view(versions, views, pools.join(ratings, list(TEAM_KEY), "left"), rule)
+    return sides.join(views.drop(*identity), [*POOL_KEY, "replay"]), materialize(closing)
 
 
-def _closing_ratings(matches: DataFrame, opening: DataFrame | None, rule: elo.EloRule) -> DataFrame:
-    rated = elo.rated_matches(matches, elo.carried_rule(matches), [rule], opening)
-    return materialize(elo.closing_ratings(rated, [rule], opening))
+def _closing_ratings(matches: DataFrame, rule: elo.EloRule) -> DataFrame:
+    rated = elo.rated_matches(matches, elo.carried_rule(matches), [rule])
+    return materialize(elo.closing_ratings(rated, [rule]).select(*TEAM_KEY, F.array("elo").alias("elos")))
