@@ -107,7 +107,7 @@ def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def export(commit: Commit, name: str) -> StructType:
         rows = exports[name]()
-        write_export(commit, name, rows)
+        write_export(commit, name, rows, compression="gzip")
         return rows.schema
 
     with store.commit() as commit:
