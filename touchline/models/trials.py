@@ -4,6 +4,7 @@ A team comes with all its ``sides``, each of which has the ``seed`` of its fixtu
 """
 
 import sys
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +25,16 @@ class Trials:
         self._numbers = _rotated(np.arange(n_trials, dtype=np.uint64) * _P1)
         seeds = _rotated(sides["seed"].to_numpy().view(np.uint64) + _P5 + 4)
         self._sides = list(zip(seeds, *(sides[name].to_numpy() for name in ("sign", "p_win", "p_draw"))))
-        self.points, self._played = np.zeros((len(self.teams), n_trials), np.int32), []
-        for owner, side, earned in zip(self._owners, self._sides, sides["earned"].to_pylist()):
-            wins, unbeaten = _draw(self._numbers, *side)
-            self.points[owner] += 2 * wins.view(np.int8) + unbeaten.view(np.int8)
-            if earned:
-                self.points[owner] += earned
-            self._played.append(_result_counts(wins, unbeaten))
+        self.points, self._played = np.zeros((len(self.teams), n_trials), np.int32), [None] * len(seeds)
+        earned = sides["earned"].to_pylist()
+        for seed, of_fixture in groupby(np.argsort(seeds).tolist(), seeds.__getitem__):
+            hashes = _hashed(self._numbers, seed)
+            for side in of_fixture:
+                wins, unbeaten = _draw(hashes, *self._sides[side][1:])
+                self.points[self._owners[side]] += 2 * wins.view(np.int8) + unbeaten.view(np.int8)
+                if earned[side]:
+                    self.points[self._owners[side]] += earned[side]
+                self._played[side] = _result_counts(wins, unbeaten)
 
     def top_points(self) -> np.ndarray:
         """The points in the top places of each trial, the best last."""
@@ -49,9 +53,9 @@ class Trials:
         first, top_five = self.finishes(bars)
         good = [(self._numbers[chosen], is_first[chosen]) for is_first, chosen in zip(first, top_five)]
         counts = []
-        for owner, side, played in zip(self._owners, self._sides, self._played):
+        for owner, (seed, *chances), played in zip(self._owners, self._sides, self._played):
             numbers, is_first = good[owner]
-            wins, unbeaten = _draw(numbers, *side)
+            wins, unbeaten = _draw(_hashed(numbers, seed), *chances)
             as_first = _result_counts(wins & is_first, unbeaten & is_first, np.count_nonzero(is_first))
             counts.append([*played, *as_first, *_result_counts(wins, unbeaten)])
         return counts
@@ -61,8 +65,8 @@ def _rotated(values: np.ndarray) -> np.ndarray:
     return values << 23 | values >> 41
 
 
-def _draw(numbers: np.ndarray, seed: np.uint64, sign: int, p_win: float, p_draw: float) -> tuple[np.ndarray, ...]:
-    """Whether a side wins, and whether it avoids defeat, by the seeded XXH64 hash of each trial's number."""
+def _hashed(numbers: np.ndarray, seed: np.uint64) -> np.ndarray:
+    """The seeded XXH64 hash of each trial's number, which both sides of a fixture share."""
     hashes = numbers ^ seed
     hashes *= _P2
     hashes += _P3
@@ -70,7 +74,12 @@ def _draw(numbers: np.ndarray, seed: np.uint64, sign: int, p_win: float, p_draw:
         hashes ^= hashes >> shift
         hashes *= prime
     hashes ^= hashes >> 32
-    luck = hashes.view(np.int64) * (2.0**-64 * sign)
+    return hashes.view(np.int64).astype(float)
+
+
+def _draw(hashes: np.ndarray, sign: int, p_win: float, p_draw: float) -> tuple[np.ndarray, ...]:
+    """Whether a side wins, and whether it avoids defeat, in each trial."""
+    luck = hashes * (2.0**-64 * sign)
     luck += 0.5
     return luck < p_win, luck < p_win + p_draw
 
