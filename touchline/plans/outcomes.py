@@ -150,7 +150,8 @@ def running_season_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's final points and chances, from those it has earned and a model fitted on all results so far."""
     store = TableStore.scratch(spark)
     versions = materialize(feed.latest_versions(read_table(spark, data_dir, "result_feed")))
-    build_features_and_state(store, materialize(feed.overlay(read_table(spark, data_dir, "match_results"), versions)))
+    merged = feed.overlay(read_table(spark, data_dir, "match_results"), versions)
+    build_features_and_state(store, materialize(merged.select(*features.FEATURE_INPUTS)))
     with store.commit() as commit:
         training.save_model(commit, fit_logistic(commit.read("features")))
     upcoming = read_table(spark, data_dir, "upcoming_fixtures")
