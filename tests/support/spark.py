@@ -1,7 +1,9 @@
 """The tests' session, and ways to look into plans and to interrupt jobs."""
 
+import time
 import uuid
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -67,6 +69,23 @@ def jobs_run(spark, action) -> int:
     return len(context.statusTracker().getJobIdsForGroup(group))
 
 
+def shuffle_files(spark) -> set[str]:
+    """The names of the shuffle files that are on the local disk."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {path.name for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+
+@contextmanager
+def leaving_no_shuffles(spark):
+    """Fail if shuffle files of the block outlast it. Spark removes them in the background, so it is given a moment."""
+    before = shuffle_files(spark)
+    yield
+    deadline = time.monotonic() + 10
+    while (left := shuffle_files(spark) - before) and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not left
+
+
 @contextmanager
 def stopped_before_publishing():
     """The job in the block writes all its data and then dies, just before its commit shows."""
