@@ -7,8 +7,10 @@ from tests.support import brute_force
 from tests.support.compare import assert_same_rows
 from tests.support.rows import land, two_seasons
 from tests.support.spark import leaving_no_shuffles
+from touchline.jobs import features as feature_jobs
 from touchline.plans import shared
 from touchline.session import SHUFFLE_CLEANUP_SETTING
+from touchline.sources.tables import read_table
 
 ROWS = two_seasons(0) + two_seasons(1, league="South")[:40]
 
@@ -35,3 +37,12 @@ def test_the_training_table_is_narrow_and_all_that_its_making_leaves(spark, hist
     assert not {"match_date", "home_team", "away_team", "elo_diff"} & set(pq.read_table(stored).column_names)
     assert_same_rows(table, brute_force.features(ROWS, table.columns))
     assert spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+
+
+def test_the_replayed_matches_go_once_features_and_team_state_are_stored(spark, store, history_dir, scratch_tables):
+    with leaving_no_shuffles(spark):
+        feature_jobs.build_features_and_state(store, read_table(spark, history_dir, "match_results"))
+    assert not scratch_tables()
+    table = store.read("features")
+    assert_same_rows(table, brute_force.features(ROWS, table.columns))
+    assert store.read("team_state").count() == len(brute_force.ratings(ROWS))
