@@ -46,3 +46,12 @@ def test_the_replayed_matches_go_once_features_and_team_state_are_stored(spark,
     table = store.read("features")
     assert_same_rows(table, brute_force.features(ROWS, table.columns))
     assert store.read("team_state").count() == len(brute_force.ratings(ROWS))
+
+
+def test_only_the_replayed_matches_are_kept_while_features_and_team_state_are_written(
+    spark, store, history_dir, scratch_tables, monkeypatch
+):
+    kept = []
+    monkeypatch.setattr(feature_jobs, "store_team_state", lambda *_: kept.extend(scratch_tables()))
+    feature_jobs.build_features_and_state(store, read_table(spark, history_dir, "match_results"))
+    assert len(kept) == 1
