@@ -55,3 +55,10 @@ def test_only_the_replayed_matches_are_kept_while_features_and_team_state_are_wr
     monkeypatch.setattr(feature_jobs, "store_team_state", lambda *_: kept.extend(scratch_tables()))
     feature_jobs.build_features_and_state(store, read_table(spark, history_dir, "match_results"))
     assert len(kept) == 1
+
+
+def test_training_starts_with_nothing_on_disk_but_the_stored_features(spark, history_dir, scratch_tables):
+    with leaving_no_shuffles(spark):
+        table = shared.store_with_features(spark, history_dir).read("features")
+    assert not scratch_tables()
+    assert_same_rows(table, brute_force.features(ROWS, table.columns))
