@@ -7,6 +7,7 @@ from tests.support import brute_force
 from tests.support.compare import assert_same_rows
 from tests.support.rows import land, two_seasons
 from tests.support.spark import leaving_no_shuffles
+from touchline.jobs import catalog, stages
 from touchline.jobs import features as feature_jobs
 from touchline.plans import shared
 from touchline.session import SHUFFLE_CLEANUP_SETTING
@@ -62,3 +63,11 @@ def test_training_starts_with_nothing_on_disk_but_the_stored_features(spark, his
         table = shared.store_with_features(spark, history_dir).read("features")
     assert not scratch_tables()
     assert_same_rows(table, brute_force.features(ROWS, table.columns))
+
+
+def test_a_run_loads_its_working_tables_from_compressed_exports(spark, store, history_dir, tmp_path):
+    run = stages.Run(history_dir, store, shared.scratch_database(), from_tables=True)
+    for stage in ("collect-matches", "load-catalog"):
+        stages.run_stage(run, stage)
+    assert {path.suffix for path in tmp_path.glob("store/data/matches_csv-*/content/part-*")} == {".gz"}
+    assert_same_rows(store.read(catalog.STORED_AS["matches"]), read_table(spark, history_dir, "match_results"))
