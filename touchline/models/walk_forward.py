@@ -44,11 +44,14 @@ def fit_before(
 
 
 def judge(tested: DataFrame, models: DataFrame) -> DataFrame:
-    """Score the ``tested`` rows of each period in ``models``, a table made by ``fit_before``."""
+    """Score the ``tested`` rows of each period in ``models``, a table made by ``fit_before``.
+
+    There is only one model for each period, so they are broadcast; a shuffle would give a whole period to one task.
+    """
     period = models.columns[0]
     counted = models.withColumn("n_train", F.coalesce("model.n_train", F.lit(0)))
     return (
-        score_by_group(tested, counted, period)
+        score_by_group(tested, F.broadcast(counted), period)
         .where(F.col("n_train").isNotNull())
         .groupBy(period, "n_train")
         .agg(F.count("*").alias("n_test"), *evaluation.probability_scores())
