@@ -1,5 +1,6 @@
 """A logistic outcome model of its own for every league."""
 
+from functools import partial
 from itertools import batched
 
 import pandas as pd
@@ -11,7 +12,7 @@ from touchline.functions.results import OUTCOMES, class_index, count_outcome
 from touchline.models import evaluation, newton
 from touchline.models.logistic import MODEL_TYPE, model_table, score_by_group
 from touchline.models.shared_fit import Fit, fit_together
-from touchline.operators.skew import by_group_size, join_evenly
+from touchline.operators.skew import by_group_size, dealt, join_evenly
 from touchline.schemas import MATCH_FEATURES
 from touchline.sources.scratch import scratch_folder
 
@@ -41,18 +42,22 @@ def fit_league_models(features: DataFrame, splits: DataFrame) -> DataFrame:
     A league that fits a task is fitted there. The rows of a larger one stay spread over the cluster.
     """
     train = (
-        join_evenly(features, splits.where("trained"), ["league"], MATCH_FEATURES)
+        join_evenly(features, splits.where("trained"), ["league"], MATCH_FEATURES, more_tasks=True)
         .where(F.col("season") != F.col("test_season"))
         .select("league", "ftr", *MATCH_FEATURES)
     )
-    return by_group_size(train, ["league"], ordinary=_fit_in_tasks, oversized=_fit_across_tasks)
+    n_rows = train.count()
+    in_tasks = partial(_fit_in_tasks, n_rows=n_rows)
+    return by_group_size(train, ["league"], ordinary=in_tasks, oversized=_fit_across_tasks, n_rows=n_rows)
 
 
 def judge_league_models(features: DataFrame, splits: DataFrame, models: DataFrame) -> DataFrame:
     """Each league's scores on its test season; null for a league without a model."""
+    # An equality would become a further key of the join, which would then lose its own number of tasks.
+    is_tested = F.col("season").between(F.col("test_season"), F.col("test_season"))
     return (
         score_by_group(features, splits.join(models, "league", "left"), "league", salted=True)
-        .where(F.col("season") == F.col("test_season"))
+        .where(is_tested)
         .groupBy(splits.columns)
         .agg(F.count("*").alias("n_test"), *evaluation.probability_scores())
         .select(
@@ -61,7 +66,7 @@ def judge_league_models(features: DataFrame, splits: DataFrame, models: DataFram
     )
 
 
-def _fit_in_tasks(train: DataFrame) -> DataFrame:
+def _fit_in_tasks(train: DataFrame, n_rows: int) -> DataFrame:
     names = {"features": list(MATCH_FEATURES), "classes": list(OUTCOMES)}
 
     def fit(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
@@ -69,7 +74,7 @@ def _fit_in_tasks(train: DataFrame) -> DataFrame:
         return pd.DataFrame({"league": key, "model": [{**names, **fitted, "n_train": len(rows)}]})
 
     labelled = train.withColumn("label", class_index()).drop("ftr")
-    return labelled.groupBy("league").applyInPandas(fit, _MODEL_TABLE)
+    return dealt(labelled, ["league"], n_rows).groupBy("league").applyInPandas(fit, _MODEL_TABLE)
 
 
 def _fit_across_tasks(train: DataFrame) -> DataFrame:
